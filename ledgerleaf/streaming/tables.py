@@ -1,0 +1,90 @@
+"""The Parquet tables that streams write, one folder for each micro-batch.
+
+Spark may run a batch again after a stop. The batch then overwrites its own folder, and reads the
+table as it was before it, so nothing is lost or counted twice.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+
+from ledgerleaf.operators.upserts import latest_per_key
+from ledgerleaf.workspace import matching_paths
+
+BATCH_ID = "batch_id"
+REMOVED = "is_removed"
+
+_BEFORE_FIRST_BATCH = -1
+
+
+class BatchLog:
+    """An append-only table. Any Parquet reader sees it as partitioned by ``batch_id``."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType) -> None:
+        self.spark = spark
+        self.folder = folder
+        self.schema = schema
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Write the rows of one batch."""
+        rows.select(*self.schema.names).write.mode("overwrite").parquet(self._path(batch_id))
+
+    def batch_ids(self, before: int | None = None) -> list[int]:
+        """The batches that were written completely, in order."""
+        markers = matching_paths(self.spark, f"{self._path('*')}/_SUCCESS")
+        ids = (int(marker.split("/")[-2].partition("=")[2]) for marker in markers)
+        return sorted(number for number in ids if before is None or number < before)
+
+    def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
+        """The rows, with their ``batch_id``, of the given batches or of all complete ones."""
+        batch_ids = self.batch_ids() if batch_ids is None else batch_ids
+        schema = StructType([*self.schema, StructField(BATCH_ID, LongType())])
+        if not batch_ids:
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*map(self._path, batch_ids))
+
+    def _path(self, batch_id: int | str) -> str:
+        return f"{self.folder}/{BATCH_ID}={batch_id}"
+
+
+class KeyedTable:
+    """A table with one row for each key, kept as a snapshot and a log of the changes since.
+
+    A batch writes only the rows it changes, so its cost does not grow with the table. Every
+    ``snapshot_every`` batches the changes are folded into a new snapshot, which keeps reads cheap.
+    Superseded folders are left for the operator's retention policy to expire.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: StructType, keys: Sequence[str], snapshot_every: int = 50
+    ) -> None:
+        self.keys = list(keys)
+        self.snapshot_every = snapshot_every
+        self._snapshots = BatchLog(spark, f"{folder}/snapshots", schema)
+        self._changes = BatchLog(spark, f"{folder}/changes", StructType([*schema, StructField(REMOVED, BooleanType())]))
+
+    def seed(self, rows: DataFrame) -> None:
+        """Start the table with ``rows``, unless an earlier run has done so."""
+        if not self._snapshots.batch_ids():
+            self._snapshots.append(rows, _BEFORE_FIRST_BATCH)
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Write one batch's rows, one for each key. A row with ``is_removed`` set deletes its key."""
+        self._changes.append(rows if REMOVED in rows.columns else rows.withColumn(REMOVED, F.lit(False)), batch_id)
+        if batch_id - max(self._snapshots.batch_ids(), default=_BEFORE_FIRST_BATCH) >= self.snapshot_every:
+            self._snapshots.append(self.read(), batch_id)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table now, or as it was before the given batch."""
+        snapshot_ids = self._snapshots.batch_ids(before)[-1:]
+        snapshot = self._snapshots.read(snapshot_ids).drop(BATCH_ID)
+        since = max(snapshot_ids, default=_BEFORE_FIRST_BATCH)
+        change_ids = [number for number in self._changes.batch_ids(before) if number > since]
+        if not change_ids:
+            return snapshot
+        changes = self._changes.read(change_ids)
+        latest = changes if len(change_ids) == 1 else latest_per_key(changes, self.keys, BATCH_ID)
+        unchanged = snapshot.join(changes, self.keys, "left_anti").select(*snapshot.columns)
+        return unchanged.unionByName(latest.where(~F.col(REMOVED)).select(*snapshot.columns))
