@@ -27,11 +27,8 @@ def ordinal_to_date(ordinal: Column) -> Column:
 
 def ymd_to_date(ymd: Column) -> Column:
     """20240229 gives 2024-02-29. An unreal date gives null."""
-    year = F.when(ymd.between(1000_01_01, 9999_12_31), quotient(ymd, 10_000).cast("int"))
-    month = quotient(ymd % 10_000, 100).cast("int")
-    month_start = F.make_date(year, F.when(month.between(1, 12), month), F.lit(1))
-    day = F.date_add(month_start, ymd % 100 - 1)
-    return F.when(F.month(day) == month, day)
+    digits, dash = F.when(ymd.between(1000_01_01, 9999_12_31), ymd).cast("string"), F.lit("-")
+    return F.overlay(F.overlay(digits, dash, 7, 0), dash, 5, 0).try_cast("date")
 
 
 def date_to_ordinal(day: Column) -> Column:

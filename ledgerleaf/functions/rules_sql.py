@@ -11,13 +11,15 @@ HAS_LEDGER_KEY = " AND ".join(f"{name} IS NOT NULL" for name in LEDGER_KEY.split
 SIGNED_AMOUNT = "coalesce(CASE glsign WHEN 'Cr' THEN amt WHEN 'Db' THEN -amt END, 0)"
 DOC_TYPE = "upper(coalesce(doc_type, 'PDF'))"
 PAGE_NO = "(CASE WHEN line_no <= 25 THEN 1 ELSE 2 + (line_no - 26) // 34 END)::BIGINT"
-INTERNAL_ACCOUNT = "CASE WHEN regexp_full_match(eftacc, ' *[0-9]{1,18} *') THEN trim(eftacc, ' ')::BIGINT END"
+INTERNAL_ACCOUNT = (
+    "CASE WHEN regexp_full_match(eftacc, ' *[0-9]{1,18} *') THEN trim(eftacc, ' ')::BIGINT END"
+)
 
 
 def _real_date(column: str, pattern: str, digits: int) -> str:
     parsed = f"try_strptime({column}::VARCHAR, '{pattern}')"
     prints_back = f"strftime({parsed}, '{pattern}') = {column}::VARCHAR"
-    return f"(CASE WHEN length({column}::VARCHAR) = {digits} AND {prints_back} THEN {parsed}::DATE END)"
+    return f"if(length({column}::VARCHAR) = {digits} AND {prints_back}, {parsed}::DATE, NULL)"
 
 
 def ordinal_date(column: str) -> str:
@@ -45,7 +47,7 @@ def trimmed(column: str) -> str:
 def integer(column: str, data_type: str = "BIGINT") -> str:
     """Typed text as an integer, null unless it is an optional sign and digits within range."""
     text = trimmed(column)
-    return f"(CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+') THEN try_cast({text} AS {data_type}) END)"
+    return f"if(regexp_full_match({text}, '[+-]?[0-9]+'), try_cast({text} AS {data_type}), NULL)"
 
 
 def millis(column: str) -> str:
@@ -82,7 +84,9 @@ def periods(requests: str = "requests") -> str:
 MATCHES = "tracct = acctno AND trdate BETWEEN first_day AND last_day"
 MOMENT = f"({ordinal_date('trdate')} + {clock_time('trtime')})"
 LINE_NO = f"row_number() OVER (PARTITION BY job_id, nip ORDER BY {POSTING_ORDER})"
-REPORT_NAME = f"concat_ws('_', 'report', job_id, nip, acctno, start_date, end_date) || '.' || lower({DOC_TYPE})"
+REPORT_NAME = f"""
+    concat_ws('_', 'report', job_id, nip, acctno, start_date, end_date)
+    || '.' || lower({DOC_TYPE})"""
 
 DISPLAY_NAMES = "account_no, txn_date, txn_time, description, txn_type, amount_text"
 DISPLAY_COLUMNS = f"""

@@ -1,36 +1,33 @@
-"""Trimming, and strict parsing of typed text."""
+"""Trimming, and strict parsing of typed text.
+
+In Spark's patterns ``\\s`` is ASCII white space. Its casts ignore such padding but accept more
+forms than we do, so a pattern decides whether a text is cast at all.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ASCII_WHITE_SPACE = " \t\n\v\f\r"
+INTEGER_FORM = "[+-]?[0-9]+"
 
 # Everything that ``str.strip`` removes; the last such character is the ideographic space.
-UNICODE_WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
-
-INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
+_UNICODE_WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 
-def trim_ascii(text: Column) -> Column:
-    """Strip ASCII white space from both ends. Spark's ``trim`` strips spaces only."""
-    return F.btrim(text, F.lit(ASCII_WHITE_SPACE))
+def trim_unicode(text: Column) -> Column:
+    """Strip white space of any script from both ends. Spark's ``trim`` strips spaces only."""
+    return F.btrim(text, F.lit(_UNICODE_WHITE_SPACE))
 
 
-def trim_unicode(text: Column) -> Column:
-    """Strip white space of any script from both ends."""
-    return F.btrim(text, F.lit(UNICODE_WHITE_SPACE))
+def has_form(text: Column, pattern: str) -> Column:
+    """Whether the whole text matches the pattern, apart from ASCII white space at its ends."""
+    return text.rlike(rf"\A\s*+{pattern}\s*\z")
 
 
 def is_blank(text: Column) -> Column:
     """Whether the text is null, empty or only ASCII white space."""
-    return text.isNull() | text.rlike(r"\A\s*\z")
-
-
-def is_integer(text: Column) -> Column:
-    """Whether the trimmed text is an optional sign and ASCII digits, of any size."""
-    return trim_ascii(text).rlike(INTEGER_PATTERN)
+    return text.isNull() | has_form(text, "")
 
 
 def parse_integer(text: Column, data_type: str = "bigint") -> Column:
-    """The integer that the text spells, or null if it spells none that fits ``data_type``."""
-    return F.when(is_integer(text), trim_ascii(text).try_cast(data_type))
+    """The value of an optional sign and ASCII digits; null for other text or if it does not fit."""
+    return F.when(has_form(text, INTEGER_FORM), text.try_cast(data_type))

@@ -4,12 +4,13 @@ from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DecimalType, IntegralType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, DateType, DecimalType, IntegralType, StringType, StructType
 
 from ledgerleaf.functions.dates import date_to_ordinal
-from ledgerleaf.functions.text import INTEGER_PATTERN, is_blank, trim_ascii
+from ledgerleaf.functions.text import INTEGER_FORM, has_form, is_blank
 
-_ISO_DATE_PATTERN = r"\A[1-9][0-9]{3}-[0-9]{2}-[0-9]{2}\z"
+_DATE_FORM = "[1-9][0-9]{3}-[0-9]{2}-[0-9]{2}"
+_VIOLATION = "struct<column_name: string, problem: string, raw_value: string>"
 
 
 def conform_schema(
@@ -21,64 +22,57 @@ def conform_schema(
 ) -> DataFrame:
     """The ``keep`` columns, the columns of ``schema`` in their types, and ``violations``.
 
-    Numbers and dates are read after trimming, and become null if blank or unreadable. Text stays
-    as it is, and an absent column is null. Dates are written ``yyyy-MM-dd``; those named in
+    Numbers and dates may be padded, and become null if blank or unreadable. Text stays as it is,
+    and an absent column is null. Dates are written ``yyyy-MM-dd``; those named in
     ``ordinal_dates`` are stored as ``yyyyDDD``.
 
     A violation has a ``column_name``, the ``raw_value`` and a ``problem``: ``MISSING`` in a column
     that is not nullable, ``MALFORMED``, ``OUT_OF_RANGE``, or ``TOO_LONG`` by ``max_lengths``.
     """
-    raw = {
-        name: (F.col(name) if name in rows.columns else F.lit(None)).cast("string")
-        for name in schema.names
-    }
-    converted = rows.select(
-        *keep,
-        *(_convert(raw[c.name], c, c.name in ordinal_dates).alias(c.name) for c in schema),
-        *(text.alias(f"_raw_{name}") for name, text in raw.items()),
-    )
-    violations = []
+    values, violations = {}, [F.lit(None).cast(_VIOLATION)]
     for column in schema:
-        text = F.col(f"_raw_{column.name}")
-        max_length = (max_lengths or {}).get(column.name)
-        problem = _problem(text, column, column.name in ordinal_dates, max_length)
-        if problem is not None:
-            violation = F.struct(
-                F.lit(column.name).alias("column_name"),
-                problem.alias("problem"),
-                text.alias("raw_value"),
+        name, typed_name = column.name, f"_typed_{column.name}"
+        text = (F.col(name) if name in rows.columns else F.lit(None)).cast("string")
+        written_as = DateType() if name in ordinal_dates else column.dataType
+        value = _parse(text, written_as)
+        values[typed_name] = date_to_ordinal(value) if name in ordinal_dates else value
+
+        problem = F.when(is_blank(text), None if column.nullable else "MISSING")
+        if not isinstance(written_as, StringType):
+            problem = F.when(
+                F.isnull(typed_name), problem.otherwise(_why_unreadable(text, written_as))
             )
-            violations.append(F.when(problem.isNotNull(), violation))
-    listed = F.array_compact(F.array(*violations))
-    return converted.select(*keep, *schema.names, listed.alias("violations"))
+        elif name in (max_lengths or {}):
+            problem = F.when(F.length(text) > max_lengths[name], "TOO_LONG").otherwise(problem)
+        elif column.nullable:
+            continue
+        violations.append(
+            F.when(problem.isNotNull(), F.struct(F.lit(name), problem, text).cast(_VIOLATION))
+        )
+    return rows.withColumns(values).select(
+        *keep,
+        *(F.col(typed_name).alias(name) for typed_name, name in zip(values, schema.names)),
+        F.array_compact(F.array(*violations)).alias("violations"),
+    )
 
 
-def _number_pattern(column: StructField) -> str:
-    if isinstance(column.dataType, DecimalType) and column.dataType.scale:
-        return rf"\A[+-]?[0-9]+(\.[0-9]{{1,{column.dataType.scale}}})?\z"
-    if isinstance(column.dataType, DecimalType | IntegralType):
-        return INTEGER_PATTERN
-    raise TypeError(f"Cannot conform {column.name} to {column.dataType.simpleString()}.")
+def _form(data_type: DataType) -> str:
+    if isinstance(data_type, DateType):
+        return _DATE_FORM
+    if isinstance(data_type, DecimalType) and data_type.scale:
+        return rf"{INTEGER_FORM}(\.[0-9]{{1,{data_type.scale}}})?"
+    if isinstance(data_type, DecimalType | IntegralType):
+        return INTEGER_FORM
+    raise TypeError(f"Cannot conform text to {data_type.simpleString()}.")
 
 
-def _convert(raw: Column, column: StructField, is_ordinal: bool) -> Column:
-    if isinstance(column.dataType, StringType):
-        return raw
-    text = trim_ascii(raw)
-    if is_ordinal or isinstance(column.dataType, DateType):
-        day = F.when(text.rlike(_ISO_DATE_PATTERN), text.try_cast("date"))
-        return date_to_ordinal(day) if is_ordinal else day
-    return F.when(text.rlike(_number_pattern(column)), text.try_cast(column.dataType))
+def _parse(text: Column, data_type: DataType) -> Column:
+    if isinstance(data_type, StringType):
+        return text
+    return F.when(has_form(text, _form(data_type)), text.try_cast(data_type))
 
 
-def _problem(raw: Column, column: StructField, is_ordinal: bool, max_length: int | None) -> Column | None:
-    """The column's problem, null where it has none. ``None`` if it can never have one."""
-    missing = F.lit(None if column.nullable else "MISSING").cast("string")
-    if isinstance(column.dataType, StringType):
-        if max_length is not None:
-            return F.when(F.length(raw) > max_length, "TOO_LONG").when(is_blank(raw), missing)
-        return None if column.nullable else F.when(is_blank(raw), missing)
-    reason = F.when(is_blank(raw), missing)
-    if not (is_ordinal or isinstance(column.dataType, DateType)):
-        reason = reason.when(trim_ascii(raw).rlike(_number_pattern(column)), "OUT_OF_RANGE")
-    return F.when(F.col(column.name).isNull(), reason.otherwise("MALFORMED"))
+def _why_unreadable(text: Column, data_type: DataType) -> Column:
+    if isinstance(data_type, DateType):
+        return F.lit("MALFORMED")
+    return F.when(has_form(text, _form(data_type)), "OUT_OF_RANGE").otherwise("MALFORMED")

@@ -38,7 +38,9 @@ def join_at_start(rows: DataFrame, per_request: DataFrame, counter: str) -> Data
     return rows.join(per_request.withColumn(counter, start), [*REQUEST_KEY, counter], "left")
 
 
-def document_lines(lines: DataFrame, request_headers: DataFrame, generated_at: datetime) -> DataFrame:
+def document_lines(
+    lines: DataFrame, request_headers: DataFrame, generated_at: datetime
+) -> DataFrame:
     """Documents line by line: the header on the first line and the footer on the last."""
     stamp, footer = marks(generated_at)
     return paginate_lines(join_at_start(lines, request_headers, "line_no")).select(
@@ -51,7 +53,9 @@ def document_lines(lines: DataFrame, request_headers: DataFrame, generated_at: d
     )
 
 
-def document_pages(lines: DataFrame, request_headers: DataFrame, generated_at: datetime) -> DataFrame:
+def document_pages(
+    lines: DataFrame, request_headers: DataFrame, generated_at: datetime
+) -> DataFrame:
     """Documents page by page: the header on the first page and the footer on the last."""
     stamp, footer = marks(generated_at)
     pages = (

@@ -9,7 +9,7 @@ splits the partitions of hub nodes adaptively.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerleaf.operators.skew import SLICE, Slices, sliced_join
+from ledgerleaf.operators.skew import MAX_BROADCAST_ROWS, SLICE, Slices, sliced_join
 from ledgerleaf.workspace import materialize, materialize_measuring
 
 BEGINNING_OF_TIME = -(2**63)
@@ -40,16 +40,24 @@ def follow_parents(parents: DataFrame) -> DataFrame:
     in_ring = ~ahead["done"] & (ahead["least"] == F.col("far_least"))
     advanced = [
         F.col("node"),
-        F.when(in_ring, F.col("far_least")).otherwise(F.coalesce(ahead["root"], "root")).alias("root"),
-        F.when(ahead.isNull(), F.col("hops")).when(~in_ring, F.col("hops") + ahead["hops"]).alias("hops"),
+        F.when(in_ring, F.col("far_least"))
+        .otherwise(F.coalesce(ahead["root"], "root"))
+        .alias("root"),
+        F.when(ahead.isNull(), F.col("hops"))
+        .when(~in_ring, F.col("hops") + ahead["hops"])
+        .alias("hops"),
         F.least("least", ahead["least"]).alias("least"),
         ahead["least"].alias("far_least"),
         (ahead.isNull() | ahead["done"] | in_ring).alias("done"),
     ]
-    as_target = [F.col("node").alias("root"), F.struct("root", "hops", "least", "done").alias("ahead")]
+    as_target = [
+        F.col("node").alias("root"), F.struct("root", "hops", "least", "done").alias("ahead")
+    ]
     while counts["pending"]:
         moved = state.where(~done).join(state.select(*as_target), "root", "left").select(*advanced)
-        state, counts = materialize_measuring(moved.unionByName(state.where(done)), pending=F.count_if(~done))
+        state, counts = materialize_measuring(
+            moved.unionByName(state.where(done)), pending=F.count_if(~done)
+        )
     return state.select("node", "root", "hops")
 
 
@@ -82,34 +90,48 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def earliest_arrivals(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """The earliest ``moment`` at which each ``node`` is reached from the ``node``s of ``sources``.
 
-    An edge leads from ``src`` to ``dst`` at a ``moment``, a 64-bit integer. Each edge of a path must
-    be strictly later than the one before. Sources have no row. Only nodes whose arrival has just
-    improved send offers, and there is one iteration for each edge of the longest best path.
+    An edge leads from ``src`` to ``dst`` at a ``moment``, a 64-bit integer. Each edge of a path
+    must be strictly later than the one before. Sources have no row. Only nodes whose arrival has
+    just improved send offers, and there is one iteration for each edge of the longest best path.
     """
     edges = materialize(edges.where(F.col("src") != F.col("dst")).distinct())
-    start = sources.select("node", F.lit(BEGINNING_OF_TIME).alias("arrival"), F.lit(True).alias("improved"))
+    start = sources.select(
+        "node", F.lit(BEGINNING_OF_TIME).alias("arrival"), F.lit(True).alias("improved")
+    )
     state, counts = materialize_measuring(start, improved=F.count("*"))
 
     leaves_later = (F.col("src") == F.col("node")) & (F.col("moment") > F.col("arrival"))
     offer, known = F.min("moment"), F.min("arrival")
-    best = [F.least(offer, known).alias("arrival"), F.coalesce(offer < known, known.isNull()).alias("improved")]
+    best = [
+        F.least(offer, known).alias("arrival"),
+        F.coalesce(offer < known, known.isNull()).alias("improved"),
+    ]
     while counts["improved"]:
-        offers = edges.join(state.where("improved"), leaves_later).select(F.col("dst").alias("node"), "moment")
+        senders = state.where("improved")
+        if counts["improved"] <= MAX_BROADCAST_ROWS:
+            senders = F.broadcast(senders)
+        offers = edges.join(senders, leaves_later).select(F.col("dst").alias("node"), "moment")
         merged = offers.unionByName(state, allowMissingColumns=True).groupBy("node").agg(*best)
         state, counts = materialize_measuring(merged, improved=F.count_if("improved"))
-    return state.where(F.col("arrival") > BEGINNING_OF_TIME).select("node", F.col("arrival").alias("moment"))
+    return state.where(F.col("arrival") > BEGINNING_OF_TIME).select(
+        "node", F.col("arrival").alias("moment")
+    )
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """Each ``node``'s PageRank ``score`` and ``in_degree``, for distinct ``src``, ``dst``, ``weight``.
+    """Each ``node``'s PageRank ``score`` and ``in_degree``.
 
-    A score has two parts: what the node ``received`` along edges, and a ``base`` that is the same for
-    all. The base is whatever the edges did not pass on, by damping or at nodes without edges, so it
-    follows from one sum.
+    ``edges`` has a ``weight`` for each distinct ``src`` and ``dst``. A score has two parts: what
+    the node ``received`` along edges, and a ``base`` that is the same for all. The base is whatever
+    the edges did not pass on, by damping or at nodes without edges, so it follows from one sum.
     """
     edges, counts = materialize_measuring(edges, edges=F.count("*"))
-    ends = edges.selectExpr("stack(2, src, weight, 0L, dst, 0L, 1L) AS (node, out_weight, in_degree)")
-    nodes = ends.groupBy("node").agg(*(F.sum(name).alias(name) for name in ("out_weight", "in_degree")))
+    ends = edges.selectExpr(
+        "stack(2, src, weight, 0L, dst, 0L, 1L) AS (node, out_weight, in_degree)"
+    )
+    nodes = ends.groupBy("node").agg(
+        *(F.sum(name).alias(name) for name in ("out_weight", "in_degree"))
+    )
     nodes, totals = materialize_measuring(nodes, nodes=F.count("*"))
     node_count = max(totals["nodes"], 1)
 
@@ -117,13 +139,20 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     senders = nodes.select(F.col("node").alias("src"), "out_weight")
     share = (F.col("weight") / F.col("out_weight") * damping).alias("share")
     # Cached in the layout of the join, the edges are shuffled once rather than in every iteration.
-    links = sliced_join(edges, senders, slices).select("src", SLICE, "dst", share).repartition("src", SLICE).persist()
+    links = (
+        sliced_join(edges, senders, slices)
+        .select("src", SLICE, "dst", share)
+        .repartition("src", SLICE)
+        .persist()
+    )
 
     received = F.coalesce("received", F.lit(0.0))
     inflow, base = nodes.select("node", F.lit(0.0).alias("received")), 1 / node_count
     try:
         for _ in range(iterations):
-            sent = links.join(slices.replicate(inflow.withColumnRenamed("node", "src")), ["src", SLICE], "left")
+            sent = links.join(
+                slices.replicate(inflow.withColumnRenamed("node", "src")), ["src", SLICE], "left"
+            )
             inflow = sent.groupBy(F.col("dst").alias("node")).agg(
                 F.sum((received + base) * F.col("share")).alias("received")
             )
@@ -131,4 +160,6 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
             base = (1 - (totals["passed"] or 0)) / node_count
     finally:
         links.unpersist()
-    return nodes.join(inflow, "node", "left").select("node", (received + base).alias("score"), "in_degree")
+    return nodes.join(inflow, "node", "left").select(
+        "node", (received + base).alias("score"), "in_degree"
+    )

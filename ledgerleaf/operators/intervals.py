@@ -55,8 +55,12 @@ def least_covering(intervals: DataFrame, key: str, start: str, end: str, value:
         .withColumn("level", F.explode(levels))
         .select("*", F.inline(roles))
         .where((F.col("block").bitwiseAND(width) != 0) & (F.col("block") <= F.col("rank_count")))
-        .select(key, start, end, value, "block", "asks", F.bitwise_not(end).alias("latest_end_first"))
+        .select(
+            key, start, end, value, "block", "asks", F.bitwise_not(end).alias("latest_end_first")
+        )
     )
     offered = earlier_min(F.when(~F.col("asks"), F.col(value)))
-    answered = with_measures(entries, [key, "block"], ["latest_end_first", "asks", start], {"least": offered})
+    answered = with_measures(
+        entries, [key, "block"], ["latest_end_first", "asks", start], {"least": offered}
+    )
     return answered.where("asks").groupBy(key, start, end).agg(F.min("least").alias(value))

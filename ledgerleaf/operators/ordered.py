@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ledgerleaf.operators.skew import SLICE, Slices
+from ledgerleaf.operators.skew import MAX_BROADCAST_ROWS, SLICE, Slices
 from ledgerleaf.workspace import materialize
 
 
@@ -129,52 +129,64 @@ def with_measures(
     order: Sequence[str],
     measures: Mapping[str, Measure],
     slices: Slices | None = None,
+    hot_groups: int | None = None,
+    shuffled_by: Sequence[str] = (),
 ) -> DataFrame:
     """Add the named measures over each key's rows in ascending ``order``.
 
-    ``slices`` default to those of ``rows``. Slices fitted on a cheaper table, or on only some of
-    ``keys``, do as well. Rows that come from a ``sliced_join`` keep its slices and its shuffle.
+    ``slices`` default to those of ``rows``. Slices fitted on a cheaper table do as well, and so do
+    slices on only some of ``keys``; ``hot_groups`` may then bound the values of ``keys`` within a
+    hot key.
+
+    Rows that already have a slice column, as after a ``sliced_join``, keep its shuffle;
+    ``shuffled_by`` names any other columns of that shuffle, which must not vary within a key's
+    slice. The result has the slice column too, so that a later join or window can reuse the layout.
     """
     slices = slices or Slices.fit(rows, keys, order)
     already_sliced = SLICE in rows.columns
     sliced = rows if already_sliced else slices.assign(rows)
-    spread = sliced
-    if slices.any_hot and not already_sliced:
-        # Spark would otherwise accept an earlier shuffle on the keys alone.
-        spread = sliced.repartition(*keys, SLICE)
-    window = Window.partitionBy(*keys, SLICE).orderBy(*order)
-    result = spread.withColumns({name: each.within(window) for name, each in measures.items()})
-    if slices.any_hot:
-        same_slice = [F.col(name).eqNullSafe(F.col(f"_carry_{name}")) for name in [*keys, SLICE]]
-        carries = _carries(sliced, keys, order, measures, slices)
-        result = result.join(carries, reduce(operator.and_, same_slice), "left").withColumns(
-            {name: m.combine(F.col(name), F.col(f"_carry_{name}")) for name, m in measures.items()}
+    window = Window.partitionBy(*keys, SLICE, *shuffled_by).orderBy(*order)
+    within = {name: measure.within(window) for name, measure in measures.items()}
+    if not slices.any_hot:
+        return sliced.withColumns(within)
+
+    carries = _carries(sliced.where(slices.is_hot()), keys, order, measures)
+    if set(keys) == set(slices.keys):
+        hot_groups = 1
+    if hot_groups is not None and hot_groups * slices.hot_slice_count <= MAX_BROADCAST_ROWS:
+        carries = F.broadcast(carries)
+    else:
+        carries = materialize(carries)  # Once written, Spark picks the join by the true size.
+
+    # Without the repartition, Spark would accept an earlier shuffle on the keys alone.
+    spread = sliced if already_sliced else sliced.repartition(*slices.keys, SLICE)
+    same_slice = (F.col(name).eqNullSafe(F.col(f"_carry_{name}")) for name in [*keys, SLICE])
+    return (
+        spread.withColumns(within)
+        .join(carries, reduce(operator.and_, same_slice), "left")
+        .select(
+            *sliced.columns,
+            *(
+                m.combine(F.col(name), F.col(f"_carry_{name}")).alias(name)
+                for name, m in measures.items()
+            ),
         )
-    return result.select(*rows.columns, *measures)
+    )
 
 
 def _carries(
-    sliced: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    measures: Mapping[str, Measure],
-    slices: Slices,
+    hot_rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]
 ) -> DataFrame:
-    """One row for each slice of a hot key, holding what the other slices carry into it."""
-    summaries = (
-        sliced.where(slices.is_hot())
-        .groupBy(*keys, SLICE)
-        .agg(*(each.summary(F.struct(*order)).alias(name) for name, each in measures.items()))
-    )
-    window = Window.partitionBy(*keys).orderBy(SLICE)
-    carries = summaries.select(
-        *(F.col(name).alias(f"_carry_{name}") for name in [*keys, SLICE]),
-        *(m.carried(F.col(name), window).alias(f"_carry_{name}") for name, m in measures.items()),
+    """One row for each slice, holding what the key's other slices carry into it."""
+    sort_key, window = F.struct(*order), Window.partitionBy(*keys).orderBy(SLICE)
+    return (
+        hot_rows.groupBy(*keys, SLICE)
+        .agg(*(measure.summary(sort_key).alias(name) for name, measure in measures.items()))
+        .withColumns(
+            {name: measure.carried(F.col(name), window) for name, measure in measures.items()}
+        )
+        .toDF(*(f"_carry_{name}" for name in [*keys, SLICE, *measures]))
     )
-    if set(keys) == set(slices.keys):
-        return F.broadcast(carries)  # At most two rows for each fence.
-    # With finer keys there is no such bound. Once written, Spark picks the join by the true size.
-    return materialize(carries)
 
 
 def top_rows(

@@ -4,29 +4,34 @@ Periods are rewritten as ordinal dates and compared with ``trdate`` as stored. T
 no parsing, and a posting with an unreal date still falls in the periods that enclose its number.
 """
 
+from collections.abc import Mapping
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerleaf.functions.dates import ymd_to_ordinal
 from ledgerleaf.functions.money import CREDIT, DEBIT, total
+from ledgerleaf.operators.ordered import Measure, with_measures
 from ledgerleaf.operators.skew import SLICE, Slices, sliced_join
 from ledgerleaf.sources.schemas import POSTING_ORDER, REQUEST_KEY
 
 _REQUEST_SLICE = "_request_slice"
+_DAY_SLICE = "_day_slice"
+_MAX_PUSHED_ACCOUNTS = 1000
+
 
-# One statement within the result of ``match_requests``. The key of the request would be enough;
-# naming the join columns too lets a window over a statement reuse the join's shuffle.
-STATEMENT_KEYS = ["tracct", _REQUEST_SLICE, *REQUEST_KEY]
+@cache
+def _period_columns() -> dict[str, Column]:
+    return {
+        "first_day": ymd_to_ordinal(F.col("start_date")),
+        "last_day": ymd_to_ordinal(F.col("end_date")),
+    }
 
 
 def with_period(requests: DataFrame) -> DataFrame:
     """Add the period's ends as ordinal dates, ``first_day`` and ``last_day``; null if unreal."""
-    return requests.withColumns(
-        {
-            "first_day": ymd_to_ordinal(F.col("start_date")),
-            "last_day": ymd_to_ordinal(F.col("end_date")),
-        }
-    )
+    return requests.withColumns(_period_columns())
 
 
 def valid_periods(requests: DataFrame) -> DataFrame:
@@ -45,19 +50,60 @@ def account_slices(ledger: DataFrame) -> Slices:
     return Slices.fit(ledger, ["tracct"], POSTING_ORDER)
 
 
-def match_requests(requests: DataFrame, ledger: DataFrame, slices: Slices | None = None) -> DataFrame:
-    """One row for each request and posting of its account and period.
+def narrow_to_accounts(ledger: DataFrame, requests: DataFrame) -> DataFrame:
+    """If the requests are few, as in a stream's batch, push their accounts into the ledger scan.
+
+    A clustered ledger is then read only where those accounts lie.
+    """
+    first_rows = requests.select("acctno").dropna().take(_MAX_PUSHED_ACCOUNTS + 1)
+    if len(first_rows) > _MAX_PUSHED_ACCOUNTS:
+        return ledger
+    accounts = sorted({account for (account,) in first_rows})
+    return ledger.where(f"tracct IN ({', '.join(map(str, accounts)) or 'NULL'})")
+
+
+def match_requests(
+    requests: DataFrame,
+    ledger: DataFrame,
+    slices: Slices | None = None,
+    condition: Column | None = None,
+    measures: Mapping[str, Measure] | None = None,
+) -> DataFrame:
+    """One row for each request and posting of its account and period that meet ``condition``.
 
     Either side may be hot. A large account is cut into slices, and a request goes only to those
     its period overlaps. A slice that very many requests ask for is in turn copied to several
     tasks, each of which serves some of them.
+
+    ``measures`` are taken over each request's postings in ledger order. They run in the layout of
+    the join, so the ledger is shuffled once for both.
     """
-    slices = slices or account_slices(ledger)
+    if slices is None:
+        ledger = narrow_to_accounts(ledger, requests)
+        slices = account_slices(ledger)
     periods = valid_periods(requests).withColumnRenamed("acctno", "tracct")
+    request_count, hot_requests, earliest, latest = periods.agg(
+        F.count("*"), F.count_if(slices.is_hot()), F.min("first_day"), F.max("last_day")
+    ).first()
+
     visits = slices.replicate(periods, between=("first_day", "last_day"))
-    crowds = Slices.fit(visits, ["tracct", SLICE], REQUEST_KEY, row_count=requests.count())
-    postings = ledger if SLICE in ledger.columns else slices.assign(ledger)
-    return sliced_join(visits, postings, crowds, name=_REQUEST_SLICE).where(in_period())
+    crowds = Slices.fit(visits, ["tracct", SLICE], REQUEST_KEY, request_count)
+    postings = ledger.where(F.col("trdate").between(earliest, latest))
+    if SLICE not in postings.columns:
+        postings = slices.assign(postings)
+    matches = sliced_join(visits, postings, crowds, name=_REQUEST_SLICE)
+    matches = matches.where(in_period() if condition is None else in_period() & condition)
+    if measures:
+        matches = with_measures(
+            matches,
+            ["tracct", *REQUEST_KEY],
+            POSTING_ORDER,
+            measures,
+            slices,
+            hot_groups=hot_requests,
+            shuffled_by=[_REQUEST_SLICE],
+        )
+    return matches.drop(SLICE, _REQUEST_SLICE)
 
 
 def day_totals(ledger: DataFrame) -> DataFrame:
@@ -75,12 +121,14 @@ def day_totals(ledger: DataFrame) -> DataFrame:
 
 
 def join_days(requests: DataFrame, ledger: DataFrame, condition: Column, how: str) -> DataFrame:
-    """Join requests to the ``day_totals`` of their account that meet ``condition``.
+    """Inner or left join of requests to the ``day_totals`` of their account that meet a condition.
 
-    Both sides are shuffled afresh, so adaptive execution can split an account that very many
-    requests name. Grouping the result by ``acctno`` would keep it from doing so.
+    An account that very many requests name is spread over tasks, each with a copy of its days.
     """
-    return requests.join(day_totals(ledger), (F.col("acctno") == F.col("tracct")) & condition, how)
+    slices = Slices.fit(requests, ["acctno"], REQUEST_KEY)
+    days = slices.replicate(day_totals(ledger).withColumn("acctno", F.col("tracct")), _DAY_SLICE)
+    same_slice = (F.col("acctno") == F.col("tracct")) & (F.col(SLICE) == F.col(_DAY_SLICE))
+    return slices.assign(requests).join(days.drop("acctno"), same_slice & condition, how)
 
 
 def count_lines(requests: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The life of a request: the form it is typed into, its outcome, its completion and its tracking."""
+"""The life of a request: its form, its outcome, its completion and its tracking."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from ledgerleaf.functions.requests import (
     update_sets,
     update_sets_status,
 )
-from ledgerleaf.functions.text import is_blank, is_integer, parse_integer
+from ledgerleaf.functions.text import INTEGER_FORM, has_form, is_blank, parse_integer
 from ledgerleaf.operators.periods import with_period
 from ledgerleaf.operators.upserts import column_write, written_value
 from ledgerleaf.sources.schemas import DOC_TYPE_LENGTH, REQUEST_KEY
@@ -38,11 +38,12 @@ def form_errors(check_calendar: bool) -> Column:
     for name, data_type in _FORM_INTEGERS.items():
         text = F.col(name)
         value = parse_integer(text, data_type)
-        error = (
+        why_unreadable = (
             F.when(is_blank(text), f"{name}:missing")
-            .when(~is_integer(text), f"{name}:not_integer")
-            .when(value.isNull(), f"{name}:out_of_range")
+            .when(has_form(text, INTEGER_FORM), f"{name}:out_of_range")
+            .otherwise(f"{name}:not_integer")
         )
+        error = F.when(value.isNull(), why_unreadable)
         if check_calendar and name in _FORM_DATES:
             error = error.when(ymd_to_date(value).isNull(), f"{name}:not_date")
         errors.append(error)
@@ -93,7 +94,7 @@ def with_doc_type(requests: DataFrame) -> DataFrame:
 
 
 def with_outcome(requests: DataFrame, line_counts: DataFrame) -> DataFrame:
-    """Normalize ``doc_type``, and add each request's ``line_count``, ``outcome`` and ``report_name``.
+    """Normalize ``doc_type``, and add ``line_count``, ``outcome`` and ``report_name``.
 
     The arguments are checked first, then whether there are lines, then the type. So a bad
     type without lines is ``NO_DATA``. Only a ``COMPLETED`` request has a report.
@@ -132,7 +133,9 @@ def worker_writes() -> dict[str, Column]:
 def shown_status(status_write: Column, link_write: Column) -> list[Column]:
     """``job_status`` and ``download`` of a request, given the winning ``worker_writes``."""
     status = written_value(status_write, SUBMITTED)
-    return [status.alias("job_status"), download_link(status, link_write["value"]).alias("download")]
+    return [
+        status.alias("job_status"), download_link(status, link_write["value"]).alias("download")
+    ]
 
 
 def tracking_columns() -> list[Column]:

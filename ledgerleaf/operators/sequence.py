@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerleaf.operators.ordered import position, with_measures
-from ledgerleaf.operators.skew import Slices
+from ledgerleaf.operators.skew import SLICE, Slices
 
 MAX_ID = 2**63 - 1
 
@@ -22,7 +22,7 @@ def assign_sequence(
         raise ValueError(f"The next value {next_value} is outside the sequence {low}..{high}.")
     size, first_offset, row_count = high - low + 1, next_value - low, rows.count()
     slices = Slices.fit(rows, [], order, row_count)
-    numbered = with_measures(rows, [], order, {"sequence_id": position()}, slices)
+    numbered = with_measures(rows, [], order, {"sequence_id": position()}, slices).drop(SLICE)
     # Decimal literals, because the offset passes the 64-bit range just before it wraps.
     wrapped = F.expr(f"cast((sequence_id - 1 + {first_offset}BD) % {size}BD + {low}BD AS BIGINT)")
     return numbered.withColumn("sequence_id", wrapped), low + (first_offset + row_count) % size

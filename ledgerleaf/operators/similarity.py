@@ -9,6 +9,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerleaf.session import task_count
+
 MAX_EDITS = 2
 
 _LONGEST_SHORT_TEXT = 48
@@ -18,28 +20,34 @@ _GROWTHS = [(0, 0), (1, -1), (-1, 1), (1, 0), (0, 1), (1, 1), (2, 0), (0, 2)]
 
 
 def close_pairs(texts: DataFrame) -> DataFrame:
-    """For distinct values of ``text``: each close ``text_a`` < ``text_b`` and its ``edit_distance``."""
+    """Each close ``text_a`` < ``text_b`` and its ``edit_distance``. No ``text`` may come twice."""
     # Signatures multiply the rows a hundredfold, so even a small input is spread over all tasks.
-    texts = texts.repartition(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), "text")
+    texts = texts.repartition(task_count(texts.sparkSession))
     length = F.length("text")
     # The two ranges overlap, so both texts of a close pair lie in one of them.
     short = _deletion_signatures(texts.where(length <= _LONGEST_SHORT_TEXT))
     long = texts.where(length > _LONGEST_SHORT_TEXT - MAX_EDITS)
-    candidates = _sharing(short, short, F.col("a") < F.col("b")).unionByName(
-        _sharing(_segment_signatures(long, [(0, 0)]), _segment_signatures(long, _GROWTHS), F.col("a") != F.col("b"))
+    short_candidates = _sharing(short, short).where(F.col("a") < F.col("b"))
+    long_candidates = (
+        _sharing(_segment_signatures(long, [(0, 0)]), _segment_signatures(long, _GROWTHS))
+        .where(F.col("a") != F.col("b"))
+        .select(F.least("a", "b"), F.greatest("a", "b"))
+        .distinct()
     )
-    measured = candidates.select(
-        F.least("a", "b").alias("text_a"),
-        F.greatest("a", "b").alias("text_b"),
-        F.levenshtein("a", "b", MAX_EDITS).alias("edit_distance"),
+    return (
+        short_candidates.union(long_candidates)
+        .toDF("text_a", "text_b")
+        .withColumn("edit_distance", F.levenshtein("text_a", "text_b", MAX_EDITS))
+        .where(F.col("edit_distance") >= 0)
+        .distinct()
     )
-    return measured.where(F.col("edit_distance") >= 0).distinct()
 
 
-def _sharing(left: DataFrame, right: DataFrame, condition: Column) -> DataFrame:
+def _sharing(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The texts ``a`` and ``b`` that have a signature in common, once for each such signature."""
     # Spark sizes an exploded table by its input and would broadcast it; the hint rules that out.
-    joined = left.toDF("a", "signature").hint("merge").join(right.toDF("b", "signature"), "signature")
-    return joined.where(condition)
+    left = left.toDF("a", "signature").hint("merge")
+    return left.join(right.toDF("b", "signature"), "signature").select("a", "b")
 
 
 def _deletion_signatures(texts: DataFrame) -> DataFrame:
@@ -60,17 +68,23 @@ def _deletion_signatures(texts: DataFrame) -> DataFrame:
 def _segment_signatures(texts: DataFrame, growths: list[tuple[int, int]]) -> DataFrame:
     """What is left after cutting out two of six segments: a fixed number for a text of any length.
 
-    Two edits touch at most two segments of the shorter text of a pair. The longer text tries each of
-    the ``growths`` that those segments can have had.
+    Two edits touch at most two segments of the shorter text of a pair. The longer text tries each
+    of the ``growths`` that those segments can have had.
     """
-    choices = ", ".join(str(cut + growth) for cut in combinations(range(_SEGMENTS), 2) for growth in growths)
-    cuts = texts.selectExpr("text", f"inline(array({choices})) AS (first, second, first_growth, second_growth)")
+    choices = ", ".join(
+        str(cut + growth) for cut in combinations(range(_SEGMENTS), 2) for growth in growths
+    )
+    cuts = texts.selectExpr(
+        "text", f"inline(array({choices})) AS (first, second, first_growth, second_growth)"
+    )
     first, second, shift = F.col("first"), F.col("second"), F.col("first_growth")
     growth = shift + F.col("second_growth")
     shorter_length = F.length("text") - growth
 
     def between(start: Column, end: Column, offset: Column) -> Column:
-        low, high = (F.floor(edge * shorter_length / _SEGMENTS).cast("int") for edge in (start, end))
+        low, high = (
+            F.floor(edge * shorter_length / _SEGMENTS).cast("int") for edge in (start, end)
+        )
         return F.substring("text", low + offset + 1, high - low)
 
     kept = (

@@ -16,13 +16,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
+from ledgerleaf.session import task_count
+
 SLICE = "_slice"
 
 # Keys with fewer rows than this are never cut: a smaller task costs more to start than to run.
 MIN_SLICE_ROWS_SETTING = "spark.ledgerleaf.minSliceRows"
 _DEFAULT_MIN_SLICE_ROWS = 20_000
 
-_SLICES_PER_PARTITION = 8
+# Tables of short rows may be broadcast once they are known to have no more rows than this.
+MAX_BROADCAST_ROWS = 200_000
+
+_SLICES_PER_TASK = 8
 _SAMPLES_PER_SLICE = 32
 _KEY_HASH = "_key_hash"
 
@@ -42,16 +47,20 @@ class Slices:
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int | None = None
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        row_count: int | None = None,
     ) -> "Slices":
         """Find the fences of ``rows``. The ``order`` columns should tell a key's rows apart.
 
         Only these columns are read. If ``rows`` are costly to count, pass a rough ``row_count``.
         """
-        conf = rows.sparkSession.conf
+        spark = rows.sparkSession
         fields = [StructType([rows.schema[name] for name in names]) for names in (keys, order)]
-        max_slices = _SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions"))
-        min_rows = int(conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
+        max_slices = _SLICES_PER_TASK * task_count(spark)
+        min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
         row_count = rows.count() if row_count is None else row_count
         if row_count <= min_rows:
             return cls(*fields)
@@ -81,6 +90,11 @@ class Slices:
         """Whether any key is cut at all."""
         return bool(self.json_fences)
 
+    @property
+    def hot_slice_count(self) -> int:
+        """How many slices the hot keys have in all."""
+        return len(self.json_fences) + len(self.hot_key_hashes)
+
     def is_hot(self) -> Column:
         """Whether a row's key is cut."""
         return self._hash().isin(*sorted(self.hot_key_hashes))
@@ -103,7 +117,9 @@ class Slices:
         if not self.any_hot:
             return rows.withColumn(name, F.lit(0))
         low, high = ([between[0]], [between[1]]) if between else ([], [])
-        span = F.sequence(self._count_fences(operator.lt, low), self._count_fences(operator.le, high))
+        span = F.sequence(
+            self._count_fences(operator.lt, low), self._count_fences(operator.le, high)
+        )
         numbers = F.when(self.is_hot(), span).otherwise(F.array(F.lit(0)))
         return rows.withColumn(name, F.explode(numbers))
 
@@ -137,3 +153,9 @@ def sliced_join(
     The slice column stays in the result, so a window over it can reuse the join's shuffle.
     """
     return slices.assign(rows, name).join(slices.replicate(other, name), [*slices.keys, name], how)
+
+
+def spread_scan(table: DataFrame) -> DataFrame:
+    """Deal out a table of few files to all cores, ahead of work that is costly for each row."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores) if len(table.inputFiles()) < cores else table

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerleaf.functions.dates import date_to_ordinal, format_hms, ordinal_to_iso
 from ledgerleaf.functions.money import format_amount, sign_label
 from ledgerleaf.operators.ordered import group_size, position, with_measures
-from ledgerleaf.operators.periods import STATEMENT_KEYS, account_slices, match_requests
+from ledgerleaf.operators.periods import match_requests
 from ledgerleaf.operators.skew import Slices
 from ledgerleaf.sources.schemas import LEDGER_KEY, POSTING_ORDER
 
@@ -28,6 +29,8 @@ LINE_HEADINGS = {
 }
 LINE_COLUMNS = list(LINE_HEADINGS)
 
+_NUMBERING = {"line_no": position(), "line_count": group_size()}
+
 
 def filter_account(ledger: DataFrame, account: int) -> DataFrame:
     """The postings of one account."""
@@ -41,16 +44,17 @@ def filter_period(ledger: DataFrame, start: date, end: date) -> DataFrame:
     )
 
 
-def display_columns() -> list[Column]:
+@cache
+def display_columns() -> tuple[Column, ...]:
     """The six values that a statement prints for a posting."""
-    return [
+    return (
         F.col("tracct").alias("account_no"),
         ordinal_to_iso(F.col("trdate")).alias("txn_date"),
         format_hms(F.col("trtime")).alias("txn_time"),
         F.col("trremk").alias("description"),
         sign_label(F.col("glsign")).alias("txn_type"),
         format_amount(F.col("amt")).alias("amount_text"),
-    ]
+    )
 
 
 def statement_lines(numbered: DataFrame, *leading: Column | str) -> DataFrame:
@@ -65,8 +69,7 @@ def number_lines(
     slices: Slices | None = None,
 ) -> DataFrame:
     """Add ``line_no`` and ``line_count`` to postings, of which ``keys`` name the statement."""
-    measures = {"line_no": position(), "line_count": group_size()}
-    return with_measures(postings, keys, order, measures, slices)
+    return with_measures(postings, keys, order, _NUMBERING, slices)
 
 
 def account_postings(ledger: DataFrame, account: int, start: date, end: date) -> DataFrame:
@@ -76,9 +79,10 @@ def account_postings(ledger: DataFrame, account: int, start: date, end: date) ->
 
 
 def requested_postings(
-    requests: DataFrame, ledger: DataFrame, slices: Slices | None = None
+    requests: DataFrame,
+    ledger: DataFrame,
+    slices: Slices | None = None,
+    condition: Column | None = None,
 ) -> DataFrame:
-    """The numbered postings of every request, with the request's columns other than ``acctno``."""
-    slices = slices or account_slices(ledger)
-    matches = match_requests(requests, ledger.select(*SHOWN_COLUMNS), slices)
-    return number_lines(matches, STATEMENT_KEYS, slices=slices)
+    """The result of ``match_requests``, with ``line_no`` and ``line_count`` for each request."""
+    return match_requests(requests, ledger, slices, condition, _NUMBERING)

@@ -20,7 +20,9 @@ def latest_per_key(changes: DataFrame, keys: Sequence[str], order_by: str) -> Da
     return top_rows(changes, keys, [order_by], 1, "_recency").drop("_recency")
 
 
-def upsert_rows(base: DataFrame, changes: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:
+def upsert_rows(
+    base: DataFrame, changes: DataFrame, keys: Sequence[str], order_by: str
+) -> DataFrame:
     """``base`` after whole-row writes. A write's nulls replace stored values like any other."""
     latest = latest_per_key(changes, keys, order_by).select(*base.columns)
     untouched = base.join(changes.select(*keys).distinct(), list(keys), "left_anti")

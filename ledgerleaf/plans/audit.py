@@ -3,6 +3,8 @@
 A request discloses the postings of its account and period once its status is ``COMPLETED``.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,12 +23,16 @@ _HOUR_MILLIS = 3_600_000
 
 
 def _disclosures(spark: SparkSession, tables: Tables) -> DataFrame:
-    return valid_periods(read_table(spark, tables, "requests").where(F.col("job_status") == COMPLETED))
+    return valid_periods(
+        read_table(spark, tables, "requests").where(F.col("job_status") == COMPLETED)
+    )
 
 
 def _requests_with_owner(spark: SparkSession, tables: Tables) -> DataFrame:
     """All requests with the owner's ``cifno`` and ``is_exposed`` flag, null without an owner."""
-    customers = read_table(spark, tables, "demography").select("cifno", (F.col("pep") == "Y").alias("is_exposed"))
+    customers = read_table(spark, tables, "demography").select(
+        "cifno", (F.col("pep") == "Y").alias("is_exposed")
+    )
     owners = read_table(spark, tables, "accounts").join(customers, "cifno")
     return read_table(spark, tables, "requests").join(owners, "acctno", "left")
 
@@ -37,7 +43,10 @@ def disclosed_periods(spark: SparkSession, tables: Tables) -> DataFrame:
     Periods merge if they overlap or one starts the day after another ends.
     """
     requests = _disclosures(spark, tables).select(
-        "acctno", "nip", ymd_to_date(F.col("start_date")).alias("start"), ymd_to_date(F.col("end_date")).alias("end")
+        "acctno",
+        "nip",
+        ymd_to_date(F.col("start_date")).alias("start"),
+        ymd_to_date(F.col("end_date")).alias("end"),
     )
     starts = requests.groupBy("acctno", "start").agg(F.max("end").alias("end"))
     spans = with_span_start(starts, ["acctno"], "start", "end", max_gap=1).drop("end")
@@ -69,13 +78,20 @@ def staff_access_audit(spark: SparkSession, tables: Tables) -> DataFrame:
     )
     # A request shows whole days, so distinct postings are the postings of distinct days.
     disclosed = (
-        join_days(_disclosures(spark, tables), read_table(spark, tables, "ledger"), in_period(), "inner")
+        join_days(
+            _disclosures(spark, tables), read_table(spark, tables, "ledger"), in_period(), "inner"
+        )
         .groupBy("nip", req_month, "tracct", "trdate")
-        .agg(F.sum("posting_count").alias("lines_disclosed"), F.max("posting_count").alias("postings_disclosed"))
+        .agg(
+            F.sum("posting_count").alias("lines_disclosed"),
+            F.max("posting_count").alias("postings_disclosed"),
+        )
         .drop("tracct", "trdate")
     )
     both = asked.unionByName(disclosed, allowMissingColumns=True)
-    return both.groupBy("nip", "req_month").agg(*(total(name).alias(name) for name in both.columns[2:]))
+    return both.groupBy("nip", "req_month").agg(
+        *(total(name).alias(name) for name in both.columns[2:])
+    )
 
 
 def posting_disclosure_trace(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -103,7 +119,7 @@ def posting_disclosure_trace(spark: SparkSession, tables: Tables) -> DataFrame:
 def unusual_requester_days(
     spark: SparkSession,
     tables: Tables,
-    office_hours: tuple[int, int] = (6, 20),
+    office_hours: Sequence[int] = (6, 20),
     long_period_days: int = 92,
     prior_days: float = 5.0,
     alert_score: float = 12.0,
@@ -111,13 +127,13 @@ def unusual_requester_days(
     """Every staff member's working days, ranked by how far they exceed that person's own habits.
 
     Five signals are counted for each day: requests, different customers, requests about politically
-    exposed customers, requests outside ``office_hours`` (UTC) and requests for long periods. What is
-    usual is the person's mean over their *other* days, so a spree cannot excuse itself, blended with
-    ``prior_days`` days of the all-staff mean, so a short history is not taken at its word. A busy
-    shared login is thus measured against its own level.
+    exposed customers, requests outside ``office_hours`` (UTC) and requests for long periods. What
+    is usual is the person's mean over their *other* days, so a spree cannot excuse itself, blended
+    with ``prior_days`` days of the all-staff mean, so a short history is not taken at its word. A
+    busy shared login is thus measured against its own level.
 
-    ``anomaly_score`` adds up the Poisson log-likelihood ratios of the signals that are above what is
-    usual; ``main_signal`` names the largest. Days from ``alert_score`` up are ``is_suspicious``.
+    ``anomaly_score`` adds up the Poisson log-likelihood ratios of the signals that are above what
+    is usual; ``main_signal`` names the largest. Days from ``alert_score`` up are ``is_suspicious``.
     """
     hour = quotient(F.pmod("job_id", F.lit(24 * _HOUR_MILLIS)), _HOUR_MILLIS)
     period_days = F.datediff(ymd_to_date(F.col("end_date")), ymd_to_date(F.col("start_date"))) + 1
@@ -138,13 +154,20 @@ def unusual_requester_days(
     person = Window.partitionBy("nip")
     other_days = F.count("*").over(person) - 1
     usual = {
-        f"usual_{name}": (F.sum(name).over(person) - F.col(name) + prior_days * (staff_means[name] or 0))
+        f"usual_{name}": (
+            F.sum(name).over(person) - F.col(name) + prior_days * (staff_means[name] or 0)
+        )
         / (other_days + prior_days)
         for name in signals
     }
     surprises = {name: _poisson_surprise(F.col(name), F.col(f"usual_{name}")) for name in signals}
     score = F.round(sum(surprises.values()), 6)
-    largest = F.greatest(*(F.struct(value.alias("size"), F.lit(name).alias("name")) for name, value in surprises.items()))
+    largest = F.greatest(
+        *(
+            F.struct(value.alias("size"), F.lit(name).alias("name"))
+            for name, value in surprises.items()
+        )
+    )
     scored = days.withColumns(usual).select(
         "nip",
         "request_day",
@@ -155,7 +178,9 @@ def unusual_requester_days(
         F.round("usual_request_count", 3).alias("usual_request_count"),
     )
     worst_first = materialize(scored.withColumn("worst_first", -F.col("anomaly_score")))
-    ranked = with_measures(worst_first, [], ["worst_first", "nip", "request_day"], {"anomaly_rank": position()})
+    ranked = with_measures(
+        worst_first, [], ["worst_first", "nip", "request_day"], {"anomaly_rank": position()}
+    )
     return ranked.select("anomaly_rank", *scored.columns)
 
 
@@ -163,9 +188,14 @@ def _request_day() -> Column:
     """The stored request date or, if that is unreal, the UTC date of the job id."""
     epoch_day = quotient(F.col("job_id"), 24 * _HOUR_MILLIS)
     in_calendar = epoch_day.between(0, F.unix_date(F.expr("DATE '9999-12-31'")))
-    return F.coalesce(ymd_to_date(F.col("req_date")), F.date_from_unix_date(F.when(in_calendar, epoch_day).cast("int")))
+    return F.coalesce(
+        ymd_to_date(F.col("req_date")),
+        F.date_from_unix_date(F.when(in_calendar, epoch_day).cast("int")),
+    )
 
 
 def _poisson_surprise(count: Column, usual: Column) -> Column:
-    """How unlikely ``count`` is at the ``usual`` rate, as a log-likelihood ratio; 0 if not above it."""
-    return F.when(count > usual, count * F.log(F.try_divide(count, usual)) - (count - usual)).otherwise(0.0)
+    """The log-likelihood ratio of ``count`` against the ``usual`` rate; 0 if not above it."""
+    return F.when(
+        count > usual, count * F.log(F.try_divide(count, usual)) - (count - usual)
+    ).otherwise(0.0)

@@ -12,15 +12,8 @@ from pyspark.sql import functions as F
 from ledgerleaf.functions.dates import month_text, ordinal_to_date
 from ledgerleaf.functions.money import format_amount, signed_amount, total
 from ledgerleaf.operators.ordered import running_sum, so_far, with_measures
-from ledgerleaf.operators.periods import (
-    STATEMENT_KEYS,
-    account_slices,
-    in_period,
-    join_days,
-    match_requests,
-    valid_periods,
-)
-from ledgerleaf.operators.statements import number_lines
+from ledgerleaf.operators.periods import account_slices, in_period, join_days, valid_periods
+from ledgerleaf.operators.statements import requested_postings
 from ledgerleaf.plans.defaults import CYCLE_END, CYCLE_START
 from ledgerleaf.sources.schemas import LEDGER_KEY, POSTING_ORDER, REQUEST_KEY
 from ledgerleaf.sources.tables import Tables, read_table
@@ -56,23 +49,26 @@ def statement_running_balances(spark: SparkSession, tables: Tables) -> DataFrame
     slices = account_slices(ledger)
     signed = signed_amount(F.col("amt"), F.col("glsign")).alias("signed_amount")
     postings = with_measures(
-        slices.assign(ledger.select(*LEDGER_KEY, signed)),
+        ledger.select(*LEDGER_KEY, signed),
         ["tracct"],
         POSTING_ORDER,
         {"balance": running_sum(F.col("signed_amount"))},
         slices,
     )
-    matches = match_requests(read_table(spark, tables, "requests"), postings, slices)
-    return number_lines(matches, STATEMENT_KEYS, slices=slices).select(
-        *REQUEST_KEY, "line_no", "signed_amount", "balance", format_amount(F.col("balance")).alias("balance_text")
+    return requested_postings(read_table(spark, tables, "requests"), postings, slices).select(
+        *REQUEST_KEY,
+        "line_no",
+        "signed_amount",
+        "balance",
+        format_amount(F.col("balance")).alias("balance_text"),
     )
 
 
 def _balance_steps(postings: DataFrame, day: Column, start: date, end: date) -> DataFrame:
     """One row for each account and ``day`` with postings: its totals and the balance after it.
 
-    The balance holds from ``held_from`` to ``held_to``, both kept within the period. All days before
-    the period count as the day before it, and all days after it as the day after it.
+    The balance holds from ``held_from`` to ``held_to``, both kept within the period. All days
+    before the period count as the day before it, and all days after it as the day after it.
     """
     eve, morrow = F.lit(start - timedelta(days=1)), F.lit(end + timedelta(days=1))
     days = (
@@ -102,7 +98,9 @@ def account_daily_balances(
     Quiet days carry the balance forward. Postings before the period count towards the balance;
     those with an unreal date do not.
     """
-    steps = _balance_steps(read_table(spark, tables, "ledger"), ordinal_to_date(F.col("trdate")), start, end)
+    steps = _balance_steps(
+        read_table(spark, tables, "ledger"), ordinal_to_date(F.col("trdate")), start, end
+    )
     is_active = F.col("balance_date") == F.col("day")
     return (
         steps.where(F.col("held_from") <= F.col("held_to"))
@@ -111,7 +109,10 @@ def account_daily_balances(
         .select(
             "tracct",
             "balance_date",
-            *(F.when(is_active, F.col(name)).otherwise(0).alias(name) for name in ("posting_count", "net_amount")),
+            *(
+                F.when(is_active, F.col(name)).otherwise(0).alias(name)
+                for name in ("posting_count", "net_amount")
+            ),
             "balance",
         )
     )
@@ -135,12 +136,20 @@ def average_monthly_balances(
         F.lit(0).cast("decimal(38,2)").alias("balance"),
     )
     stretches = steps.select(
-        "tracct", F.inline(F.array(F.struct("held_from", "held_to", balance), F.when(F.col("is_first"), before_first)))
+        "tracct",
+        F.inline(
+            F.array(
+                F.struct("held_from", "held_to", balance), F.when(F.col("is_first"), before_first)
+            )
+        ),
     ).where(F.col("held_from") <= F.col("held_to"))
     months = F.sequence(F.trunc("held_from", "month"), F.col("held_to"), F.expr("INTERVAL 1 MONTH"))
     return (
         stretches.withColumn("month", F.explode(months))
-        .withColumn("days", F.datediff(F.least("held_to", F.last_day(month)), F.greatest("held_from", month)) + 1)
+        .withColumn(
+            "days",
+            F.datediff(F.least("held_to", F.last_day(month)), F.greatest("held_from", month)) + 1,
+        )
         .groupBy("tracct", month)
         .agg(
             (F.sum(balance * days) / F.sum(days)).cast("decimal(38,2)").alias("average_balance"),

@@ -2,7 +2,10 @@
 
 from ledgerleaf.functions import rules_sql as rule
 
-_DAYS = "(SELECT unnest(generate_series(DATE '2023-12-01', DATE '2024-03-31', INTERVAL 1 DAY))::DATE AS day)"
+_DAYS = """(
+    SELECT generate_series::DATE AS day
+    FROM generate_series(DATE '2023-12-01', DATE '2024-03-31', INTERVAL 1 DAY)
+)"""
 _IN_PERIOD = "trdate BETWEEN first_day AND last_day"
 
 STATEMENT_TOTALS = f"""

@@ -32,7 +32,8 @@ def ledger_quality_report(spark: SparkSession, tables: Tables) -> DataFrame:
     """For each rule, how many postings and accounts would print wrongly on a statement."""
     rules = _quality_rules()
     per_account = read_table(spark, tables, "ledger").groupBy("tracct").agg(
-        F.count("*").alias("postings"), *(F.count_if(fails).alias(name) for name, fails in rules.items())
+        F.count("*").alias("postings"),
+        *(F.count_if(fails).alias(name) for name, fails in rules.items()),
     )
     findings = (
         F.struct(
@@ -70,7 +71,9 @@ def branch_journal_totals(spark: SparkSession, tables: Tables) -> DataFrame:
         "credit_total": F.when(sign == CREDIT, amount),
         "other_total": F.when(sign.isNull() | ~sign.isin(DEBIT, CREDIT), amount),
     }
-    postings = read_table(spark, tables, "ledger").withColumn("txn_month", month_text(ordinal_to_date(F.col("trdate"))))
+    postings = read_table(spark, tables, "ledger").withColumn(
+        "txn_month", month_text(ordinal_to_date(F.col("trdate")))
+    )
     # The rollup copies its input once for each level, so it gets sums rather than postings.
     per_account = postings.groupBy(*levels, "tracct").agg(
         F.count("*").alias("postings"), *(F.sum(side).alias(name) for name, side in sides.items())
@@ -105,7 +108,10 @@ def duplicate_postings(spark: SparkSession, tables: Tables, max_gap_seconds: int
     )
     gap = F.col("second") - F.col("before.second")
     return paired.where(gap <= max_gap_seconds).select(
-        *LEDGER_KEY, "amt", F.col("before.seq_numb").alias("previous_seq_numb"), gap.cast("int").alias("gap_seconds")
+        *LEDGER_KEY,
+        "amt",
+        F.col("before.seq_numb").alias("previous_seq_numb"),
+        gap.cast("int").alias("gap_seconds"),
     )
 
 
@@ -148,10 +154,14 @@ def account_link_gaps(spark: SparkSession, tables: Tables) -> DataFrame:
     """
     accounts = read_table(spark, tables, "accounts")
     customers = read_table(spark, tables, "demography").select("cifno")
-    postings = read_table(spark, tables, "ledger").select(F.col("tracct").alias("acctno"), F.lit(True).alias("posted"))
+    postings = read_table(spark, tables, "ledger").select(
+        F.col("tracct").alias("acctno"), F.lit(True).alias("posted")
+    )
     requests = read_table(spark, tables, "requests").select("acctno", F.lit(False).alias("posted"))
-    in_use = postings.unionByName(requests).where(F.col("acctno").isNotNull()).groupBy("acctno").agg(
-        F.count_if("posted").alias("posting_count"), F.count_if(~F.col("posted")).alias("request_count")
+    uses = postings.unionByName(requests).where(F.col("acctno").isNotNull())
+    in_use = uses.groupBy("acctno").agg(
+        F.count_if("posted").alias("posting_count"),
+        F.count_if(~F.col("posted")).alias("request_count"),
     )
 
     loose = F.upper(F.trim("cifno"))

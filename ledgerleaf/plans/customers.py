@@ -9,7 +9,7 @@ from ledgerleaf.functions.text import is_blank
 from ledgerleaf.operators.customers import account_headers, attach_header, customer_header
 from ledgerleaf.operators.graphs import connected_components, follow_parents
 from ledgerleaf.operators.similarity import close_pairs
-from ledgerleaf.operators.skew import Slices, sliced_join
+from ledgerleaf.operators.skew import Slices, sliced_join, spread_scan
 from ledgerleaf.sources.schemas import DEMOGRAPHY
 from ledgerleaf.sources.tables import Tables, read_table
 from ledgerleaf.workspace import materialize
@@ -24,7 +24,9 @@ def customer_headers(spark: SparkSession, tables: Tables) -> DataFrame:
 
 def statement_headers(spark: SparkSession, tables: Tables) -> DataFrame:
     """The account owner's header for every request; all ``-`` if the owner is unknown."""
-    owners = account_headers(read_table(spark, tables, "accounts"), read_table(spark, tables, "demography"))
+    owners = account_headers(
+        read_table(spark, tables, "accounts"), read_table(spark, tables, "demography")
+    )
     return attach_header(read_table(spark, tables, "requests"), owners)
 
 
@@ -36,12 +38,17 @@ def customer_column_profile(spark: SparkSession, tables: Tables) -> DataFrame:
     """
     names = DEMOGRAPHY.names
     as_text = ", ".join(f"cast({name} AS STRING)" for name in names)
-    cells = read_table(spark, tables, "demography").selectExpr(f"posexplode(array({as_text})) AS (column_no, value)")
+    customers = spread_scan(read_table(spark, tables, "demography"))
+    cells = customers.selectExpr(f"posexplode(array({as_text})) AS (column_no, value)")
     values = cells.groupBy("column_no", "value").agg(F.count("*").alias("rows"))
-    every_column = spark.range(len(names), numPartitions=1).select(F.col("id").cast("int").alias("column_no"))
+    every_column = spark.range(len(names), numPartitions=1).select(
+        F.col("id").cast("int").alias("column_no")
+    )
 
     value, rows, column_no = F.col("value"), F.col("rows"), F.col("column_no")
-    is_text = ~column_no.isin([no for no, column in enumerate(DEMOGRAPHY) if column.dataType != StringType()])
+    is_text = ~column_no.isin(
+        [no for no, column in enumerate(DEMOGRAPHY) if column.dataType != StringType()]
+    )
     return (
         values.unionByName(every_column, allowMissingColumns=True)
         .groupBy(column_no)
@@ -67,7 +74,9 @@ def customer_master_resolution(spark: SparkSession, tables: Tables) -> DataFrame
     customers = read_table(spark, tables, "demography")
     links = customers.select(F.col("cifno").alias("node"), F.col("cif_induk").alias("parent"))
     known = customers.select(F.col("cifno").alias("parent"))
-    roots = follow_parents(links.where(F.col("node") != F.col("parent")).join(known, "parent", "left_semi"))
+    roots = follow_parents(
+        links.where(F.col("node") != F.col("parent")).join(known, "parent", "left_semi")
+    )
     masters = customers.join(roots, F.col("cifno") == F.col("node"), "left").select(
         "cifno",
         F.coalesce("root", "cifno").alias("master_cifno"),
@@ -119,16 +128,18 @@ def duplicate_customer_groups(spark: SparkSession, tables: Tables) -> DataFrame:
 def _named_records(spark: SparkSession, tables: Tables, min_length: int) -> DataFrame:
     """Customers with their name as ``text``, in upper case and with single spaces."""
     name = F.trim(F.regexp_replace(F.upper("nama_lengkap"), r"\s+", " "))
-    records = read_table(spark, tables, "demography").select(name.alias("text"), "cifno", "tanggal_lahir")
+    records = read_table(spark, tables, "demography").select(
+        name.alias("text"), "cifno", "tanggal_lahir"
+    )
     return records.where(F.length("text") >= min_length)
 
 
 def similar_customer_names(spark: SparkSession, tables: Tables, min_length: int = 12) -> DataFrame:
     """Every pair of customers whose names are at most two edits apart, as candidates for merging.
 
-    The search runs on distinct names; records are paired only to write the result. That result grows
-    with the square of the number of namesakes. ``customer_name_variants`` reports the same finds
-    with one row for each pair of spellings.
+    The search runs on distinct names; records are paired only to write the result. That result
+    grows with the square of the number of namesakes. ``customer_name_variants`` reports the same
+    finds with one row for each pair of spellings.
     """
     records = _named_records(spark, tables, min_length)
     names = records.groupBy("text").agg(F.count("*").alias("records"))
@@ -137,18 +148,24 @@ def similar_customer_names(spark: SparkSession, tables: Tables, min_length: int
 
     first = records.toDF("text_a", "one", "one_birth_date")
     second = records.toDF("text_b", "other", "other_birth_date")
-    pairs = sliced_join(second, name_pairs.join(first, "text_a"), Slices.fit(second, ["text_b"], ["other"]))
+    pairs = sliced_join(
+        second, name_pairs.join(first, "text_a"), Slices.fit(second, ["text_b"], ["other"])
+    )
     return pairs.where((F.col("edit_distance") > 0) | (F.col("one") < F.col("other"))).select(
         F.least("one", "other").alias("cifno_a"),
         F.greatest("one", "other").alias("cifno_b"),
         "edit_distance",
-        F.coalesce(F.col("one_birth_date") == F.col("other_birth_date"), F.lit(False)).alias("same_birth_date"),
+        F.coalesce(F.col("one_birth_date") == F.col("other_birth_date"), F.lit(False)).alias(
+            "same_birth_date"
+        ),
     )
 
 
 def customer_name_variants(spark: SparkSession, tables: Tables, min_length: int = 12) -> DataFrame:
     """Every pair of different spellings at most two edits apart, with how many records use each."""
-    names = materialize(_named_records(spark, tables, min_length).groupBy("text").agg(F.count("*").alias("records")))
+    names = materialize(
+        _named_records(spark, tables, min_length).groupBy("text").agg(F.count("*").alias("records"))
+    )
     return (
         close_pairs(names.select("text"))
         .toDF("name_a", "name_b", "edit_distance")

@@ -9,17 +9,29 @@ from pyspark.sql import functions as F
 from ledgerleaf.functions.dates import month_text, ordinal_to_date
 from ledgerleaf.functions.money import CREDIT, DEBIT, payee_text
 from ledgerleaf.operators.ordered import so_far
+from ledgerleaf.operators.skew import MAX_BROADCAST_ROWS, Slices, sliced_join
+from ledgerleaf.session import task_count
+from ledgerleaf.sources.schemas import LEDGER_KEY
 from ledgerleaf.sources.tables import Tables, read_table
-from ledgerleaf.workspace import materialize
+from ledgerleaf.workspace import materialize_measuring
 
+_SKETCHES_PER_TASK_SLOT = 3
 
-def approx_active_accounts(spark: SparkSession, tables: Tables, log2_registers: int = 14) -> DataFrame:
+
+def _ledger_for_sketching(spark: SparkSession, tables: Tables) -> DataFrame:
+    """The ledger in few enough tasks that the sketches to merge do not grow with its size."""
+    return read_table(spark, tables, "ledger").coalesce(_SKETCHES_PER_TASK_SLOT * task_count(spark))
+
+
+def approx_active_accounts(
+    spark: SparkSession, tables: Tables, log2_registers: int = 14
+) -> DataFrame:
     """The postings and estimated distinct accounts by branch and month, with ``ALL`` for totals.
 
     The ledger is sketched once (HyperLogLog), and the totals merge those sketches, so an account
     counts once in them. The default size has a standard error of 0.8%.
     """
-    postings = read_table(spark, tables, "ledger").select(
+    postings = _ledger_for_sketching(spark, tables).select(
         F.coalesce(F.col("trbr").cast("string"), F.lit("UNKNOWN")).alias("branch"),
         month_text(ordinal_to_date(F.col("trdate"))).alias("txn_month"),
         "tracct",
@@ -27,7 +39,10 @@ def approx_active_accounts(spark: SparkSession, tables: Tables, log2_registers:
     return (
         postings.where(F.col("txn_month").isNotNull())
         .groupBy("branch", "txn_month")
-        .agg(F.count("*").alias("postings"), F.hll_sketch_agg("tracct", log2_registers).alias("sketch"))
+        .agg(
+            F.count("*").alias("postings"),
+            F.hll_sketch_agg("tracct", log2_registers).alias("sketch"),
+        )
         .cube("branch", "txn_month")
         .agg(
             F.sum("postings").alias("posting_count"),
@@ -51,22 +66,30 @@ def approx_amount_quantiles(
     """
     group = ["trancd", "glsign"]
     postings = (
-        read_table(spark, tables, "ledger")
+        _ledger_for_sketching(spark, tables)
         .where(F.col("glsign").isin(DEBIT, CREDIT))
         .dropna(subset=["trancd", "amt"])
-        .select(*group, "amt", F.col("amt").cast("double").alias("rough"))
+        .withColumn("rough", F.col("amt").cast("double"))
     )
-    sketched = materialize(
+    sketched, sizes = materialize_measuring(
         postings.groupBy(*group).agg(
-            F.percentile_approx("rough", [percent / 100 for percent in percents], accuracy).alias("cuts"),
+            F.percentile_approx("rough", [percent / 100 for percent in percents], accuracy).alias(
+                "cuts"
+            ),
             F.count("*").alias("posting_count"),
-        )
+        ),
+        groups=F.count("*"),
     )
+    if sizes["groups"] <= MAX_BROADCAST_ROWS:
+        with_cuts = postings.join(F.broadcast(sketched), group)
+    else:
+        with_cuts = sliced_join(postings, sketched, Slices.fit(postings, group, LEDGER_KEY))
+
     # Amounts at a cut are counted one by one; all others by the stretch between cuts they are in.
     rough, cuts = F.col("rough"), F.col("cuts")
     stretch = sum((rough > cuts[index]).cast("int") for index in range(len(percents)))
     at_cut = F.when(F.array_contains(cuts, rough), F.col("amt"))
-    counts = postings.join(sketched, group).groupBy(*group, stretch.alias("stretch"), at_cut.alias("amount")).count()
+    counts = with_cuts.groupBy(*group, stretch.alias("stretch"), at_cut.alias("amount")).count()
 
     ascending = Window.partitionBy(*group).orderBy("stretch", F.asc_nulls_first("amount"))
     reaches_rank = F.col("last_rank") * 100 >= F.col("posting_count") * F.col("pct")
@@ -76,22 +99,30 @@ def approx_amount_quantiles(
         .select("*", F.inline(F.arrays_zip(F.lit(list(percents)).alias("pct"), cuts.alias("cut"))))
         .where(F.col("amount").cast("double") == F.col("cut"))
         .groupBy(*group, "pct", "posting_count")
-        .agg(F.coalesce(F.min(F.when(reaches_rank, F.col("amount"))), F.max("amount")).alias("amount"))
+        .agg(
+            F.coalesce(F.min(F.when(reaches_rank, F.col("amount"))), F.max("amount")).alias(
+                "amount"
+            )
+        )
     )
 
 
-def approx_frequent_payees(spark: SparkSession, tables: Tables, min_share: float = 0.002) -> DataFrame:
+def approx_frequent_payees(
+    spark: SparkSession, tables: Tables, min_share: float = 0.002
+) -> DataFrame:
     """The payees that receive a large share of all debit postings, from one pass over the ledger.
 
-    Every payee with at least ``min_share`` of the postings is listed and none with less than half of
-    that. A count is off by at most a quarter of ``min_share`` of all postings.
+    Every payee with at least ``min_share`` of the postings is listed and none with less than half
+    of that. A count is off by at most a quarter of ``min_share`` of all postings.
     """
     max_listed = math.ceil(2 / min_share)
     # A frequent-items sketch of m counters errs by less than 3.5 / m of the total.
     counters = math.ceil(3.5 / (min_share / 4))
-    debits = read_table(spark, tables, "ledger").where(F.col("glsign") == DEBIT)
+    debits = _ledger_for_sketching(spark, tables).where(F.col("glsign") == DEBIT)
     summary = debits.select(payee_text(F.col("eftacc")).alias("payee")).dropna().agg(
-        F.call_function("approx_top_k", F.col("payee"), F.lit(max_listed), F.lit(counters)).alias("top"),
+        F.call_function("approx_top_k", F.col("payee"), F.lit(max_listed), F.lit(counters)).alias(
+            "top"
+        ),
         F.count("*").alias("total_count"),
     )
     return summary.select(F.inline("top").alias("payee", "estimated_count"), "total_count").where(

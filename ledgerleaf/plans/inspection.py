@@ -18,6 +18,7 @@ from ledgerleaf.operators.documents import marks, paginate_lines
 from ledgerleaf.operators.periods import count_lines, match_requests
 from ledgerleaf.operators.requests import own_report_name
 from ledgerleaf.operators.sequence import assign_sequence
+from ledgerleaf.operators.skew import SLICE
 from ledgerleaf.operators.statements import (
     display_columns,
     filter_account,
@@ -37,26 +38,35 @@ def declared_ledger(spark: SparkSession, tables: Tables) -> DataFrame:
     return read_table(spark, tables, "ledger")
 
 
-def account_ledger(spark: SparkSession, tables: Tables, account: int = defaults.COLLECTION_ACCOUNT) -> DataFrame:
+def account_ledger(
+    spark: SparkSession, tables: Tables, account: int = defaults.COLLECTION_ACCOUNT
+) -> DataFrame:
     """The postings of one account, with all their columns."""
     return filter_account(read_table(spark, tables, "ledger"), account)
 
 
 def period_ledger(
-    spark: SparkSession, tables: Tables, start: date = defaults.QUARTER_START, end: date = defaults.CYCLE_END
+    spark: SparkSession,
+    tables: Tables,
+    start: date = defaults.QUARTER_START,
+    end: date = defaults.CYCLE_END,
 ) -> DataFrame:
     """The postings of one period, with all their columns."""
     return filter_period(read_table(spark, tables, "ledger"), start, end)
 
 
-def customer_record(spark: SparkSession, tables: Tables, cifno: str = defaults.COLLECTION_OWNER) -> DataFrame:
+def customer_record(
+    spark: SparkSession, tables: Tables, cifno: str = defaults.COLLECTION_OWNER
+) -> DataFrame:
     """One customer's record, with all its columns."""
     return lookup_customer(read_table(spark, tables, "demography"), cifno)
 
 
 def request_postings(spark: SparkSession, tables: Tables) -> DataFrame:
     """The key of each request with the key of each posting that it selects."""
-    matches = match_requests(read_table(spark, tables, "requests"), read_table(spark, tables, "ledger"))
+    matches = match_requests(
+        read_table(spark, tables, "requests"), read_table(spark, tables, "ledger")
+    )
     return matches.select(*REQUEST_KEY, *LEDGER_KEY)
 
 
@@ -73,7 +83,9 @@ def request_serial_numbers(spark: SparkSession, tables: Tables, next_value: int
 
 def posting_line_numbers(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each posting's place in its account's whole history, and the length of that history."""
-    return number_lines(read_table(spark, tables, "ledger").select(*LEDGER_KEY), ["tracct"])
+    return number_lines(read_table(spark, tables, "ledger").select(*LEDGER_KEY), ["tracct"]).drop(
+        SLICE
+    )
 
 
 def printed_postings(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -84,12 +96,16 @@ def printed_postings(spark: SparkSession, tables: Tables) -> DataFrame:
 def posting_sides(spark: SparkSession, tables: Tables) -> DataFrame:
     """The debit and credit sides that each posting's amount and sign imply."""
     debit, credit = split_debit_credit(F.col("amt"), F.col("glsign"))
-    return read_table(spark, tables, "ledger").select(*LEDGER_KEY, debit.alias("debit"), credit.alias("kredit"))
+    return read_table(spark, tables, "ledger").select(
+        *LEDGER_KEY, debit.alias("debit"), credit.alias("kredit")
+    )
 
 
 def statement_page_index(spark: SparkSession, tables: Tables) -> DataFrame:
     """For each page of each request's statement, the lines and the dates that it runs over."""
-    postings = requested_postings(read_table(spark, tables, "requests"), read_table(spark, tables, "ledger"))
+    postings = requested_postings(
+        read_table(spark, tables, "requests"), read_table(spark, tables, "ledger")
+    )
     return paginate_lines(postings).groupBy(*REQUEST_KEY, "page_no").agg(
         F.min("line_no").alias("first_line"),
         F.max("line_no").alias("last_line"),
@@ -100,7 +116,9 @@ def statement_page_index(spark: SparkSession, tables: Tables) -> DataFrame:
 
 def account_owner_headers(spark: SparkSession, tables: Tables) -> DataFrame:
     """The header printed for each account that has an owner."""
-    return account_headers(read_table(spark, tables, "accounts"), read_table(spark, tables, "demography"))
+    return account_headers(
+        read_table(spark, tables, "accounts"), read_table(spark, tables, "demography")
+    )
 
 
 def printed_headers(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -131,7 +149,9 @@ def report_names(spark: SparkSession, tables: Tables) -> DataFrame:
     return requests.select(*REQUEST_KEY, own_report_name().alias("report_name"))
 
 
-def printed_marks(spark: SparkSession, tables: Tables, generated_at: datetime = defaults.GENERATED_AT) -> DataFrame:
+def printed_marks(
+    spark: SparkSession, tables: Tables, generated_at: datetime = defaults.GENERATED_AT
+) -> DataFrame:
     """The stamp and the footer of each PDF request's document."""
     stamp, footer = marks(generated_at)
     requests = of_types(read_table(spark, tables, "requests"), (PDF,))
@@ -174,11 +194,15 @@ def doc_type_map(spark: SparkSession, tables: Tables) -> DataFrame:
 
 def period_end_map(spark: SparkSession, tables: Tables) -> DataFrame:
     """The ledger date that each requested start or end date is compared with; null if unreal."""
-    ends = read_table(spark, tables, "requests").select(F.explode(F.array("start_date", "end_date")).alias("period_end"))
+    ends = read_table(spark, tables, "requests").select(
+        F.explode(F.array("start_date", "end_date")).alias("period_end")
+    )
     return _value_map(ends, "period_end", ymd_to_ordinal(F.col("period_end")).alias("trdate"))
 
 
 def write_date_map(spark: SparkSession, tables: Tables) -> DataFrame:
     """The ledger date of each day on which writes were sent to the ledger."""
-    days = read_table(spark, tables, "ledger_upserts").select(F.col("written_at").cast("date").alias("written_on"))
+    days = read_table(spark, tables, "ledger_upserts").select(
+        F.col("written_at").cast("date").alias("written_on")
+    )
     return _value_map(days, "written_on", date_to_ordinal(F.col("written_on")).alias("trdate"))

@@ -97,5 +97,7 @@ PERIOD_END_MAP = _value_map(
 )
 
 WRITE_DATE_MAP = _value_map(
-    "ledger_upserts", "written_at::DATE AS written_on", "strftime(written_at, '%Y%j')::INT AS trdate"
+    "ledger_upserts",
+    "written_at::DATE AS written_on",
+    "strftime(written_at, '%Y%j')::INT AS trdate",
 )

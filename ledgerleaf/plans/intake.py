@@ -17,10 +17,14 @@ REQUEST_BUCKETS = 3
 def write_request_table(requests: DataFrame, out_dir: str) -> DataFrame:
     """Store the table ``requests`` in its buckets, newest job first, and read it."""
     newest_first = [F.desc("job_id"), F.col("nip")]
-    return write_clustered(requests, out_dir, "requests", REQUEST_KEY, REQUEST_BUCKETS, newest_first)
+    return write_clustered(
+        requests, out_dir, "requests", REQUEST_KEY, REQUEST_BUCKETS, newest_first
+    )
 
 
-def request_clustered_write(spark: SparkSession, tables: Tables, out_dir: str | None = None) -> DataFrame:
+def request_clustered_write(
+    spark: SparkSession, tables: Tables, out_dir: str | None = None
+) -> DataFrame:
     """Store the table ``requests`` in three even buckets, newest job first, and read it back."""
     return write_request_table(read_table(spark, tables, "requests"), output_folder(spark, out_dir))
 
@@ -94,5 +98,7 @@ def assign_request_sequence(
     order = ["submitted_at", "form_id"]
     forms = materialize(read_table(spark, tables, "request_forms").select(*order).distinct())
     numbered, following = assign_sequence(forms, order, next_value)
-    write_figures(spark, {"next_value": following}, output_folder(spark, out_dir), "request_sequence")
+    write_figures(
+        spark, {"next_value": following}, output_folder(spark, out_dir), "request_sequence"
+    )
     return numbered.select("form_id", "sequence_id")

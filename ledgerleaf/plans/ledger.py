@@ -12,7 +12,7 @@ from ledgerleaf.functions.dates import date_to_ordinal, ordinal_to_date
 from ledgerleaf.functions.money import split_debit_credit, total
 from ledgerleaf.operators.conform import conform_schema
 from ledgerleaf.operators.ordered import next_row, position, previous_row, with_measures
-from ledgerleaf.operators.skew import Slices
+from ledgerleaf.operators.skew import Slices, spread_scan
 from ledgerleaf.operators.upserts import has_key, upsert_rows
 from ledgerleaf.plans.defaults import CYCLE_END
 from ledgerleaf.sources.schemas import LEDGER, LEDGER_KEY, ORDINAL_DATE_COLUMNS
@@ -27,15 +27,21 @@ _log = logging.getLogger(__name__)
 
 
 def synthetic_ledger(
-    spark: SparkSession, tables: Tables, postings_per_account: int = 40, as_of: date = CYCLE_END, seed: int = 0
+    spark: SparkSession,
+    tables: Tables,
+    postings_per_account: int = 40,
+    as_of: date = CYCLE_END,
+    seed: int = 0,
 ) -> DataFrame:
     """A month of random postings for every listed account, to test loads without real movements."""
-    return generate_ledger(read_table(spark, tables, "accounts"), postings_per_account, as_of, seed=seed)
+    return generate_ledger(
+        read_table(spark, tables, "accounts"), postings_per_account, as_of, seed=seed
+    )
 
 
 def typed_staging(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each staging line in the ledger's types, with its debit and credit sides and violations."""
-    staging = read_table(spark, tables, "ledger_staging")
+    staging = spread_scan(read_table(spark, tables, "ledger_staging"))
     typed = conform_schema(staging, LEDGER, keep=["line_id"], ordinal_dates=ORDINAL_DATE_COLUMNS)
     debit, credit = split_debit_credit(F.col("amt"), F.col("glsign"))
     return typed.withColumns({"debit": debit, "kredit": credit})
@@ -43,10 +49,14 @@ def typed_staging(spark: SparkSession, tables: Tables) -> DataFrame:
 
 def ledger_staging_violations(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every staging value that is ``MISSING``, ``MALFORMED`` or ``OUT_OF_RANGE`` for the ledger."""
-    return typed_staging(spark, tables).select("line_id", F.inline("violations"))
+    # A plain ``inline`` makes Spark add a filter that converts every line a second time.
+    listed = typed_staging(spark, tables).select("line_id", F.inline_outer("violations"))
+    return listed.where(F.col("problem").isNotNull())
 
 
-def ledger_staging_load(spark: SparkSession, tables: Tables, out_dir: str | None = None) -> DataFrame:
+def ledger_staging_load(
+    spark: SparkSession, tables: Tables, out_dir: str | None = None
+) -> DataFrame:
     """Upsert the staging lines that have no violation into the ledger, and return the new ledger.
 
     Of lines with one key the last wins. Writes the tables ``ledger``, ``rejected_staging`` (the
@@ -62,7 +72,9 @@ def ledger_staging_load(spark: SparkSession, tables: Tables, out_dir: str | None
     violations = lines.where(~is_clean).select("line_id", "violations")
     rejected = read_table(spark, tables, "ledger_staging").join(violations, "line_id")
     write_table(rejected, out_dir, "rejected_staging")
-    loaded = upsert_rows(read_table(spark, tables, "ledger"), lines.where(is_clean), LEDGER_KEY, "line_id")
+    loaded = upsert_rows(
+        read_table(spark, tables, "ledger"), lines.where(is_clean), LEDGER_KEY, "line_id"
+    )
     ledger = write_table(loaded, out_dir, "ledger")
     write_figures(spark, counts, out_dir, "load_summary")
     _log.info("Loaded %(lines_loaded)d staging lines and rejected %(lines_rejected)d.", counts)
@@ -90,10 +102,14 @@ def ledger_upsert(spark: SparkSession, tables: Tables, out_dir: str | None = Non
     return write_table(ledger_after_writes(spark, tables), out_dir, "ledger")
 
 
-def ledger_clustered_write(spark: SparkSession, tables: Tables, out_dir: str | None = None) -> DataFrame:
+def ledger_clustered_write(
+    spark: SparkSession, tables: Tables, out_dir: str | None = None
+) -> DataFrame:
     """Store the table ``ledger`` in six even buckets of key-ordered files, and read it back."""
     ledger = read_table(spark, tables, "ledger")
-    return write_clustered(ledger, output_folder(spark, out_dir), "ledger", LEDGER_KEY, LEDGER_BUCKETS)
+    return write_clustered(
+        ledger, output_folder(spark, out_dir), "ledger", LEDGER_KEY, LEDGER_BUCKETS
+    )
 
 
 def control_totals(ledger: DataFrame) -> DataFrame:
@@ -112,7 +128,9 @@ def control_totals(ledger: DataFrame) -> DataFrame:
 def source_control_totals(spark: SparkSession, sources: Mapping[str, Source]) -> DataFrame:
     """The ``control_totals`` of several copies of the ledger, labelled in ``source_format``."""
     per_source = (
-        control_totals(scan_table(spark, source, LEDGER)).select(F.lit(label).alias("source_format"), "*")
+        control_totals(scan_table(spark, source, LEDGER)).select(
+            F.lit(label).alias("source_format"), "*"
+        )
         for label, source in sources.items()
     )
     return reduce(DataFrame.unionByName, per_source)
@@ -127,19 +145,34 @@ def ledger_version_history(spark: SparkSession, tables: Tables) -> DataFrame:
     """
     values = sorted(set(LEDGER.names) - set(LEDGER_KEY))
     writes = read_table(spark, tables, "ledger_upserts").where(has_key(LEDGER_KEY))
-    stored = read_table(spark, tables, "ledger").join(writes.select(*LEDGER_KEY).distinct(), LEDGER_KEY, "left_semi")
+    stored = read_table(spark, tables, "ledger").join(
+        writes.select(*LEDGER_KEY).distinct(), LEDGER_KEY, "left_semi"
+    )
     slices = Slices.fit(writes, LEDGER_KEY, ["upsert_id"])
     # A stored row has no ``upsert_id``, and nulls sort first.
-    states = slices.assign(writes.distinct().unionByName(stored, allowMissingColumns=True))
+    states = writes.distinct().unionByName(stored, allowMissingColumns=True)
 
     before = F.col("before")
     changed_columns = F.array_compact(
-        F.array(*(F.when(before.isNotNull() & ~F.col(name).eqNullSafe(before[name]), name) for name in values))
+        F.array(
+            *(
+                F.when(before.isNotNull() & ~F.col(name).eqNullSafe(before[name]), name)
+                for name in values
+            )
+        )
+    )
+    compared = with_measures(
+        states, LEDGER_KEY, ["upsert_id"], {"before": previous_row(*values)}, slices
+    )
+    versions = compared.where(~before.eqNullSafe(F.struct(*values))).withColumn(
+        "changed_columns", changed_columns
     )
-    compared = with_measures(states, LEDGER_KEY, ["upsert_id"], {"before": previous_row(*values)}, slices)
-    versions = compared.where(~before.eqNullSafe(F.struct(*values))).withColumn("changed_columns", changed_columns)
     numbered = with_measures(
-        versions, LEDGER_KEY, ["upsert_id"], {"version_no": position(), "after": next_row("written_at")}, slices
+        versions,
+        LEDGER_KEY,
+        ["upsert_id"],
+        {"version_no": position(), "after": next_row("written_at")},
+        slices,
     )
     return numbered.select(
         *LEDGER_KEY,
@@ -161,7 +194,9 @@ def late_posting_report(spark: SparkSession, tables: Tables) -> DataFrame:
     ``upsert_id``, and its lag is the days from its posting date to the UTC date of that write.
     """
     writes = read_table(spark, tables, "ledger_upserts").where(has_key(LEDGER_KEY))
-    first_writes = writes.groupBy(*LEDGER_KEY).agg(F.min_by("written_at", "upsert_id").cast("date").alias("arrival"))
+    first_writes = writes.groupBy(*LEDGER_KEY).agg(
+        F.min_by("written_at", "upsert_id").cast("date").alias("arrival")
+    )
     # Reduced to the written keys first, the ledger need not be shuffled when the writes are few.
     stored = read_table(spark, tables, "ledger").join(first_writes, LEDGER_KEY, "left_semi")
     arrivals = first_writes.join(stored, LEDGER_KEY, "left_anti").select(

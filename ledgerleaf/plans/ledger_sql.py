@@ -38,7 +38,9 @@ FROM ledger_staging WHERE problem IS NOT NULL
 
 def _converted(name: str, data_type: str) -> str:
     value = f"try_cast({rule.trimmed(name)} AS {data_type})"
-    return f"strftime({value}, '%Y%j')::INT AS {name}" if data_type == "DATE" else f"{value} AS {name}"
+    return (
+        f"strftime({value}, '%Y%j')::INT AS {name}" if data_type == "DATE" else f"{value} AS {name}"
+    )
 
 
 def _upserted(changes: str, order: str) -> str:
@@ -48,7 +50,9 @@ def _upserted(changes: str, order: str) -> str:
 )"""
 
 
-LEDGER_STAGING_VIOLATIONS = "UNION ALL".join(_problems(name, *form) for name, form in _CHECKED.items())
+LEDGER_STAGING_VIOLATIONS = "UNION ALL".join(
+    _problems(name, *form) for name, form in _CHECKED.items()
+)
 
 _CONVERSIONS = ", ".join(_converted(name, data_type) for name, (_, data_type) in _CHECKED.items())
 _CLEAN_LINES = f"""(
@@ -76,7 +80,8 @@ FROM ledger GROUP BY trdate
 """
 
 _CHANGES = ", ".join(
-    f"if({name} IS DISTINCT FROM lag({name}) OVER posting, '{name}', NULL)" for name in _VALUE_COLUMNS
+    f"if({name} IS DISTINCT FROM lag({name}) OVER posting, '{name}', NULL)"
+    for name in _VALUE_COLUMNS
 )
 
 LEDGER_VERSION_HISTORY = f"""

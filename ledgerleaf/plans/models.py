@@ -5,10 +5,10 @@ from datetime import date, timedelta
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, HashingTF, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerleaf.functions.dates import ordinal_to_date
@@ -39,39 +39,57 @@ def customer_score_model(spark: SparkSession, tables: Tables) -> DataFrame:
     Scored customers whose ``cifno`` ends in 0 or 5 are held out as ``TEST``, the other scored ones
     are ``TRAIN`` and the rest ``UNSCORED``. Columns derived from the score are not used.
     """
-    role = F.when(F.col("score").isNull(), "UNSCORED").when(F.col("cifno").rlike(r"[05]\z"), "TEST").otherwise("TRAIN")
-    categories = [F.concat_ws("=", F.lit(name), F.upper(F.trim(name))) for name in _SCORE_CATEGORIES]
+    role = (
+        F.when(F.col("score").isNull(), "UNSCORED")
+        .when(F.col("cifno").rlike(r"[05]\z"), "TEST")
+        .otherwise("TRAIN")
+    )
+    categories = [
+        F.concat_ws("=", F.lit(name), F.upper(F.trim(name))) for name in _SCORE_CATEGORIES
+    ]
     gaps = [F.when(F.col(name).isNull(), name) for name in _SCORE_NUMBERS]
     customers = read_table(spark, tables, "demography").select(
         "cifno",
         role.alias("row_role"),
         F.col("score").alias("label"),
         F.array_compact(F.array(*categories, *gaps)).alias("traits"),
-        *(F.least(F.greatest(name, F.lit(0)), F.lit(most)).alias(name) for name, most in _SCORE_NUMBERS.items()),
+        *(
+            F.least(F.greatest(name, F.lit(0)), F.lit(most)).alias(name)
+            for name, most in _SCORE_NUMBERS.items()
+        ),
     )
     training = customers.where(F.col("row_role") == "TRAIN")
     if training.isEmpty():
-        return customers.select("cifno", "row_role", F.lit(None).cast("double").alias("predicted_score"))
+        return customers.select(
+            "cifno", "row_role", F.lit(None).cast("double").alias("predicted_score")
+        )
     stages = [
         CountVectorizer(inputCol="traits", outputCol="trait_flags", vocabSize=512),
         VectorAssembler(inputCols=["trait_flags", *_SCORE_NUMBERS], outputCol="features"),
         LinearRegression(solver="normal", regParam=1.0, predictionCol="predicted_score"),
     ]
-    return Pipeline(stages=stages).fit(training).transform(customers).select("cifno", "row_role", "predicted_score")
-
-
-def _posting_clues() -> Column:
-    """The words of the remark, and its opening combined with the sign and the amount's shape."""
-    words = F.split(F.lower(F.trim(F.coalesce("trremk", F.lit("")))), r"\s+")
-    amount, sign = F.abs("amt"), F.coalesce("glsign", F.lit(""))
-    size = F.floor(F.log2(amount + 1))
-    evenness = F.length(F.regexp_extract(amount.cast("string"), r"[0.]*\z", 0))
-    clues = {
-        "opening": (sign, F.slice(words, 1, 1)),
-        "phrase": (sign, F.slice(words, 1, 2)),
-        "amount": (sign, size, evenness),
+    return (
+        Pipeline(stages=stages)
+        .fit(training)
+        .transform(customers)
+        .select("cifno", "row_role", "predicted_score")
+    )
+
+
+def _with_clues(postings: DataFrame) -> DataFrame:
+    """Add ``clues``: all words of the remark, and its opening and the amount's shape by sign."""
+    words = F.split(F.lower(F.trim(F.coalesce("trremk", F.lit("")))), " ")
+    amount = F.abs(F.col("amt").cast("double"))
+    evenness = sum((amount % unit == 0).cast("int") for unit in (1, 100, 1000, 50_000))
+    combined = {
+        "opening": [F.slice("words", 1, 1)],
+        "phrase": [F.slice("words", 1, 2)],
+        "amount": [F.floor(F.log2(amount + 1)), evenness],
     }
-    return F.concat(F.array_distinct(words), F.array(*(F.concat_ws(" ", F.lit(kind), *parts) for kind, parts in clues.items())))
+    clues = F.array(
+        *(F.concat_ws(" ", F.lit(kind), "glsign", *parts) for kind, parts in combined.items())
+    )
+    return postings.withColumn("words", words).withColumn("clues", F.array_union("words", clues))
 
 
 def transaction_code_model(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -80,46 +98,70 @@ def transaction_code_model(spark: SparkSession, tables: Tables) -> DataFrame:
     Coded postings whose ``seq_numb`` is divisible by 5 are held out as ``TEST``, the other coded
     ones are ``TRAIN`` and the rest ``UNCODED``.
     """
-    role = F.when(F.col("trancd").isNull(), "UNCODED").when(F.col("seq_numb") % 5 == 0, "TEST").otherwise("TRAIN")
-    postings = read_table(spark, tables, "ledger").select(
-        *LEDGER_KEY, role.alias("row_role"), "trancd", _posting_clues().alias("clues")
+    role = (
+        F.when(F.col("trancd").isNull(), "UNCODED")
+        .when(F.col("seq_numb") % 5 == 0, "TEST")
+        .otherwise("TRAIN")
     )
-    training = postings.where(F.col("row_role") == "TRAIN")
-    if training.isEmpty():
-        return postings.select(*LEDGER_KEY, "row_role", F.lit(None).cast("int").alias("predicted_trancd"))
-    stages = [
-        StringIndexer(inputCol="trancd", outputCol="label", handleInvalid="keep"),
-        CountVectorizer(inputCol="clues", outputCol="features", vocabSize=2**14, minDF=1e-4),
-        NaiveBayes(smoothing=0.1, rawPredictionCol="", probabilityCol=""),
-    ]
-    model = Pipeline(stages=stages).fit(training)
-    codes = F.lit([int(label) for label in model.stages[0].labels])
-    return model.transform(postings).select(
-        *LEDGER_KEY, "row_role", codes[F.col("prediction").cast("int")].alias("predicted_trancd")
+    postings = read_table(spark, tables, "ledger").withColumn("row_role", role)
+    is_training = F.col("row_role") == "TRAIN"
+    indexer = StringIndexer(inputCol="trancd", outputCol="label").fit(postings.where(is_training))
+    if not indexer.labels:
+        return postings.select(
+            *LEDGER_KEY, "row_role", F.lit(None).cast("int").alias("predicted_trancd")
+        )
+
+    described = HashingTF(inputCol="clues", outputCol="features", numFeatures=2**15).transform(
+        _with_clues(postings)
+    )
+    learner = NaiveBayes(smoothing=0.3, rawPredictionCol="", probabilityCol="")
+    model = learner.fit(indexer.transform(described.where(is_training)))
+    code = F.lit([int(label) for label in indexer.labels])[F.col("prediction").cast("int")]
+    return model.transform(described).select(
+        *LEDGER_KEY, "row_role", code.alias("predicted_trancd")
     )
 
 
-def account_segments(spark: SparkSession, tables: Tables, segments: int = 5, attempts: int = 3) -> DataFrame:
+def account_segments(
+    spark: SparkSession,
+    tables: Tables,
+    segments: int = 5,
+    max_unexplained: float = 0.55,
+    attempts: int = 4,
+) -> DataFrame:
     """Accounts clustered by the share of each transaction code among their postings.
 
-    K-means can settle in a poor split, so the best of several seeded ``attempts`` is kept.
+    K-means can settle in a poor split. If one leaves more than ``max_unexplained`` of the variance,
+    other seeds are tried, up to ``attempts`` in all, and the best is kept.
     """
     code = F.col("trancd")
-    shares = F.array(*(F.count_if(code == value) / F.count("*") for value in TRANSACTION_CODES))
-    profiles, counts = materialize_measuring(
+    shares = {
+        f"share_{value}": F.count_if(code == value) / F.count("*") for value in TRANSACTION_CODES
+    }
+    profiles, overall = materialize_measuring(
         read_table(spark, tables, "ledger")
         .where(code.between(min(TRANSACTION_CODES), max(TRANSACTION_CODES)))
         .groupBy("tracct")
-        .agg(F.count("*").alias("posting_count"), shares.alias("shares"))
-        .sortWithinPartitions("tracct"),
-        accounts=F.count("*"),
+        .agg(
+            F.count("*").alias("posting_count"),
+            *(share.alias(name) for name, share in shares.items()),
+        ),
+        squares=sum(map(F.var_pop, shares)) * F.count("*"),
     )
-    if not counts["accounts"]:
+    if not overall["squares"]:
         return profiles.select("tracct", "posting_count", F.lit(0).alias("segment_no"))
-    points = profiles.withColumn("features", array_to_vector(F.col("shares")))
-    models = (KMeans(k=segments, seed=seed, tol=1e-3, predictionCol="segment_no").fit(points) for seed in range(attempts))
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(points).select("tracct", "posting_count", "segment_no")
+
+    points = profiles.withColumn("features", array_to_vector(F.array(*shares)))
+    # Spark's k-means fails unless its start finds k different points, at least one in each step.
+    k = profiles.select(*shares).distinct().limit(segments).count()
+    learner = KMeans(k=k, initSteps=k, tol=1e-3, predictionCol="segment_no")
+    models = {}
+    for seed in range(attempts):
+        model = learner.setSeed(seed).fit(points)
+        models[model.summary.trainingCost] = model
+        if min(models) <= max_unexplained * overall["squares"]:
+            break
+    return models[min(models)].transform(points).select("tracct", "posting_count", "segment_no")
 
 
 def posting_volume_forecast(
@@ -149,14 +191,18 @@ def posting_volume_forecast(
     learned = volumes.where(F.col("day") <= cutoff)
 
     # Days without postings count as zeros, so the weights come from the calendar.
-    calendar = spark.range((cutoff - start).days + 1).select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("day"))
+    calendar = spark.range((cutoff - start).days + 1).select(
+        F.date_add(F.lit(start), F.col("id").cast("int")).alias("day")
+    )
     weekdays = learned.groupBy(weekday).agg(weighted.alias("volume")).join(
         calendar.groupBy(weekday).agg(F.sum(weight).alias("days")), "weekday"
     )
     branches = learned.groupBy("trbr").agg(weighted.alias("branch_volume"))
     share = F.col("branch_volume") / learned.agg(weighted).scalar()
     return (
-        branches.withColumn("day", F.explode(F.lit([cutoff + timedelta(days=n + 1) for n in range(horizon_days)])))
+        branches.withColumn(
+            "day", F.explode(F.lit([cutoff + timedelta(days=n + 1) for n in range(horizon_days)]))
+        )
         .join(volumes, ["trbr", "day"], "left")
         .select("*", weekday)
         .join(F.broadcast(weekdays), "weekday", "left")  # At most seven rows.
@@ -164,6 +210,8 @@ def posting_volume_forecast(
             "trbr",
             F.col("day").alias("forecast_date"),
             F.coalesce("actual_count", F.lit(0)).alias("actual_count"),
-            F.coalesce(share * F.col("volume") / F.col("days"), F.lit(0.0)).alias("predicted_count"),
+            F.coalesce(share * F.col("volume") / F.col("days"), F.lit(0.0)).alias(
+                "predicted_count"
+            ),
         )
     )

@@ -18,7 +18,9 @@ from ledgerleaf.sources.tables import Tables, read_table
 _WEEK_SECONDS = 7 * SECONDS_PER_DAY
 
 
-def dormant_account_reactivations(spark: SparkSession, tables: Tables, min_gap_days: int = 45) -> DataFrame:
+def dormant_account_reactivations(
+    spark: SparkSession, tables: Tables, min_gap_days: int = 45
+) -> DataFrame:
     """The days on which an account moved again after a long pause, and the requests made meanwhile.
 
     Staff who look into a dormant account shortly before it wakes are a classic sign of fraud.
@@ -26,13 +28,17 @@ def dormant_account_reactivations(spark: SparkSession, tables: Tables, min_gap_d
     postings = read_table(spark, tables, "ledger").select(
         "tracct", ordinal_to_date(F.col("trdate")).alias("day"), F.lit(True).alias("posted")
     )
-    requests = read_table(spark, tables, "requests").select("acctno", ymd_to_date(F.col("req_date")), F.lit(False))
+    requests = read_table(spark, tables, "requests").select(
+        "acctno", ymd_to_date(F.col("req_date")), F.lit(False)
+    )
     days = postings.union(requests).dropna().groupBy("tracct", "day").agg(
         F.count_if("posted").alias("posting_count"), F.count_if(~F.col("posted")).alias("requests")
     )
     by_day = Window.partitionBy("tracct").orderBy("day")
     paused_after = F.lag("day").over(by_day)
-    requests_in_gap = F.col("requests_so_far") - F.col("requests") - F.lag("requests_so_far").over(by_day)
+    requests_in_gap = (
+        F.col("requests_so_far") - F.col("requests") - F.lag("requests_so_far").over(by_day)
+    )
     return (
         days.withColumn("requests_so_far", F.sum("requests").over(so_far(by_day)))
         .where(F.col("posting_count") > 0)
@@ -56,9 +62,14 @@ def daily_turnover_over_profile(spark: SparkSession, tables: Tables) -> DataFram
     """
     declared = F.col("trx_normal_harian")
     limits = read_table(spark, tables, "demography").select(
-        "cifno", F.when(declared.rlike(r"\A[0-9]{1,18}\z"), declared.try_cast("bigint")).alias("daily_limit")
+        "cifno",
+        F.when(declared.rlike(r"\A[0-9]{1,18}\z"), declared.try_cast("bigint")).alias(
+            "daily_limit"
+        ),
+    )
+    owners = read_table(spark, tables, "accounts").join(
+        limits.where(F.col("daily_limit") > 0), "cifno"
     )
-    owners = read_table(spark, tables, "accounts").join(limits.where(F.col("daily_limit") > 0), "cifno")
     account_days = (
         read_table(spark, tables, "ledger")
         .where(F.col("amt").isNotNull())
@@ -130,9 +141,12 @@ def peak_debit_outflow(spark: SparkSession, tables: Tables) -> DataFrame:
     window = Window.partitionBy("tracct", "week").orderBy("second")
 
     def last_day_total(name: str) -> Column:
-        # A difference of running sums takes linear time; Spark re-adds a sliding frame for each row.
+        # A difference of running sums takes linear time; Spark re-adds a sliding frame for each
+        # row.
         until_now = F.sum(name).over(so_far(window))
-        until_a_day_ago = F.sum(name).over(window.rangeBetween(Window.unboundedPreceding, -SECONDS_PER_DAY))
+        until_a_day_ago = F.sum(name).over(
+            window.rangeBetween(Window.unboundedPreceding, -SECONDS_PER_DAY)
+        )
         return until_now - F.coalesce(until_a_day_ago, F.lit(0))
 
     span = F.struct(

@@ -2,7 +2,9 @@
 
 from ledgerleaf.functions import rules_sql as rule
 
-_DATED = f"(SELECT *, {rule.ordinal_date('trdate')} AS txn_day FROM ledger WHERE txn_day IS NOT NULL)"
+_DATED = (
+    f"(SELECT *, {rule.ordinal_date('trdate')} AS txn_day FROM ledger WHERE txn_day IS NOT NULL)"
+)
 
 DORMANT_ACCOUNT_REACTIVATIONS = f"""
 WITH gaps AS (

@@ -29,7 +29,9 @@ from ledgerleaf.workspace import materialize
 
 def document_headers(spark: SparkSession, tables: Tables, requests: DataFrame) -> DataFrame:
     """The customer header of each PDF request. CSV files carry no customer details."""
-    owners = account_headers(read_table(spark, tables, "accounts"), read_table(spark, tables, "demography"))
+    owners = account_headers(
+        read_table(spark, tables, "accounts"), read_table(spark, tables, "demography")
+    )
     return attach_header(of_types(requests, (PDF,)), owners)
 
 
@@ -52,13 +54,19 @@ def batch_csv_export(spark: SparkSession, tables: Tables, out_dir: str | None =
     return headings.unionByName(records)
 
 
-def statement_csv_files(spark: SparkSession, tables: Tables, out_dir: str | None = None) -> DataFrame:
+def statement_csv_files(
+    spark: SparkSession, tables: Tables, out_dir: str | None = None
+) -> DataFrame:
     """Publish the files of ``batch_csv_export`` without keeping their records, and list them."""
     requests = of_types(read_table(spark, tables, "requests"), (CSV,))
-    return export_csv(report_lines(requests, read_table(spark, tables, "ledger")), report_folder(spark, out_dir))
+    return export_csv(
+        report_lines(requests, read_table(spark, tables, "ledger")), report_folder(spark, out_dir)
+    )
 
 
-def preview_documents(spark: SparkSession, tables: Tables, generated_at: datetime = GENERATED_AT) -> DataFrame:
+def preview_documents(
+    spark: SparkSession, tables: Tables, generated_at: datetime = GENERATED_AT
+) -> DataFrame:
     """The pages that ``batch_statement_documents`` would publish. Nothing is written."""
     requests = of_types(read_table(spark, tables, "requests"), (PDF,))
     lines = report_lines(requests, read_table(spark, tables, "ledger"))
@@ -102,7 +110,7 @@ def statement_pdf_files(
     return manifest.withColumn("page_count", page_of(F.col("line_count")))
 
 
-def completed_requests(spark: SparkSession, tables: Tables) -> DataFrame:
+def _completed_requests(spark: SparkSession, tables: Tables) -> DataFrame:
     """The stored requests whose reports have been handed out."""
     return of_types(read_table(spark, tables, "requests").where(F.col("job_status") == COMPLETED))
 
@@ -117,7 +125,7 @@ def rebuild_report_folder(
 
     This restores a report folder that was lost, or fills a new one.
     """
-    requests = completed_requests(spark, tables)
+    requests = _completed_requests(spark, tables)
     return publish_reports(
         report_lines(requests, read_table(spark, tables, "ledger")),
         document_headers(spark, tables, requests),
@@ -138,11 +146,13 @@ def republish_corrected_reports(
     none before, ``KEPT`` if all lines read as before, else ``REPLACED``. Lines are only built for
     requests whose period holds a write that alters something a statement shows.
     """
-    requests = completed_requests(spark, tables)
+    requests = _completed_requests(spark, tables)
     ledger = read_table(spark, tables, "ledger").select(*SHOWN_COLUMNS)
     corrections = materialize(_visible_writes(ledger, read_table(spark, tables, "ledger_upserts")))
     corrected = ledger.join(corrections, LEDGER_KEY, "left_anti").unionByName(corrections)
-    touched = materialize(requests.join(count_lines(requests, corrections), REQUEST_KEY, "left_semi"))
+    touched = materialize(
+        requests.join(count_lines(requests, corrections), REQUEST_KEY, "left_semi")
+    )
 
     new_lines = materialize(report_lines(touched, corrected))
     changes = materialize(_changed_reports(report_lines(touched, ledger), new_lines))
@@ -161,7 +171,9 @@ def republish_corrected_reports(
     )
     return (
         before.join(changes, REQUEST_KEY, "full")
-        .withColumns({"lines_after": F.coalesce("lines_after", "lines_before"), "report_action": action})
+        .withColumns(
+            {"lines_after": F.coalesce("lines_after", "lines_before"), "report_action": action}
+        )
         .fillna(0, ["lines_before", "changed_lines"])
     )
 

@@ -12,7 +12,9 @@ from ledgerleaf.plans.statements_sql import lines_of
 
 _CSV_REQUESTS = f"(FROM requests WHERE {rule.DOC_TYPE} = 'CSV')"
 _PDF_REQUESTS = f"(FROM requests WHERE {rule.DOC_TYPE} = 'PDF')"
-_COMPLETED_REQUESTS = f"(FROM requests WHERE job_status = 'COMPLETED' AND {rule.DOC_TYPE} IN ('PDF', 'CSV'))"
+_COMPLETED_REQUESTS = (
+    f"(FROM requests WHERE job_status = 'COMPLETED' AND {rule.DOC_TYPE} IN ('PDF', 'CSV'))"
+)
 _WAITING_REQUESTS = "(FROM requests WHERE job_status = 'SUBMITTED')"
 
 BATCH_CSV_EXPORT = rf"""

@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from ledgerleaf.functions.dates import ordinal_to_date
 from ledgerleaf.operators.intervals import least_covering
-from ledgerleaf.operators.periods import count_lines, in_period, join_days, valid_periods, with_period
+from ledgerleaf.operators.periods import (
+    count_lines,
+    in_period,
+    join_days,
+    valid_periods,
+    with_period,
+)
 from ledgerleaf.operators.requests import with_outcome
 from ledgerleaf.operators.skew import Slices, sliced_join
 from ledgerleaf.sources.schemas import REQUEST_KEY
@@ -65,7 +71,9 @@ def reusable_requests(spark: SparkSession, tables: Tables) -> DataFrame:
     sources = least_covering(periods, "acctno", "start_date", "end_date", "source")
 
     source = F.col("source")
-    same_period = (source["start_date"] == F.col("start_date")) & (source["end_date"] == F.col("end_date"))
+    same_period = (source["start_date"] == F.col("start_date")) & (
+        source["end_date"] == F.col("end_date")
+    )
     return (
         sliced_join(requests, sources, Slices.fit(stored, period_key, REQUEST_KEY))
         .where(source < request)

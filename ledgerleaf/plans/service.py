@@ -6,29 +6,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerleaf.functions.requests import SUBMITTED, download_link
-from ledgerleaf.operators.periods import count_lines
+from ledgerleaf.operators.periods import count_lines, narrow_to_accounts
 from ledgerleaf.operators.requests import rejected_forms, stamp_forms, with_outcome
 from ledgerleaf.operators.upserts import latest_per_key
 from ledgerleaf.plans.defaults import GENERATED_AT
 from ledgerleaf.plans.intake import write_request_table
 from ledgerleaf.plans.publishing import document_headers
-from ledgerleaf.reports.publish import of_other_types, of_types, publish_reports, report_folder, report_lines
+from ledgerleaf.reports.publish import (
+    of_other_types,
+    of_types,
+    publish_reports,
+    report_folder,
+    report_lines,
+)
 from ledgerleaf.sources.schemas import REQUEST_KEY, REQUESTS
 from ledgerleaf.sources.sinks import write_table
 from ledgerleaf.sources.tables import Tables, read_table
 from ledgerleaf.workspace import materialize, output_folder
 
 
-def outcomes_after_publishing(requests: DataFrame, ledger: DataFrame, manifest: DataFrame) -> DataFrame:
+def outcomes_after_publishing(
+    requests: DataFrame, ledger: DataFrame, manifest: DataFrame
+) -> DataFrame:
     """Each request's ``outcome``, ``line_count``, ``report_name`` and ``location``.
 
     A PDF or CSV request takes its line count from the manifest, so it is ``COMPLETED`` only if its
     file is whole. The ledger is consulted for requests of other types alone.
     """
+    others = of_other_types(requests)
     counts = manifest.select(*REQUEST_KEY, "line_count", "location").unionByName(
-        count_lines(of_other_types(requests), ledger), allowMissingColumns=True
+        count_lines(others, narrow_to_accounts(ledger, others)), allowMissingColumns=True
+    )
+    return with_outcome(requests, counts).select(
+        *REQUEST_KEY, "outcome", "line_count", "report_name", "location"
     )
-    return with_outcome(requests, counts).select(*REQUEST_KEY, "outcome", "line_count", "report_name", "location")
 
 
 def _serve_queue(
@@ -47,15 +58,13 @@ def _serve_queue(
         report_folder(spark, out_dir),
         generated_at,
     )
-    outcomes = outcomes_after_publishing(waiting, ledger, manifest)
-    updated = materialize(
-        requests.join(outcomes, REQUEST_KEY, "left").withColumns(
-            {
-                "served": F.col("outcome").isNotNull(),
-                "job_status": F.coalesce("outcome", "job_status"),
-                "link_download": F.coalesce("location", "link_download"),
-            }
-        )
+    outcomes = materialize(outcomes_after_publishing(waiting, ledger, manifest))
+    updated = requests.join(outcomes, REQUEST_KEY, "left").withColumns(
+        {
+            "served": F.col("outcome").isNotNull(),
+            "job_status": F.coalesce("outcome", "job_status"),
+            "link_download": F.coalesce("location", "link_download"),
+        }
     )
     write_request_table(updated.select(*REQUESTS.names), out_dir)
     return updated
@@ -74,7 +83,9 @@ def fulfil_submitted_requests(
     """
     requests = read_table(spark, tables, "requests")
     updated = _serve_queue(spark, tables, requests, output_folder(spark, out_dir), generated_at)
-    return updated.select(*REQUEST_KEY, "served", "job_status", "line_count", "report_name", "link_download")
+    return updated.select(
+        *REQUEST_KEY, "served", "job_status", "line_count", "report_name", "link_download"
+    )
 
 
 def form_to_download(

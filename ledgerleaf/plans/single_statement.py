@@ -7,8 +7,9 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerleaf.functions.documents import UNKNOWN
 from ledgerleaf.functions.requests import CSV, DOC_TYPES, PDF
-from ledgerleaf.operators.customers import account_headers, attach_header
+from ledgerleaf.operators.customers import HEADER_COLUMNS, account_headers
 from ledgerleaf.operators.documents import document_lines
 from ledgerleaf.operators.statements import LINE_COLUMNS, account_postings, statement_lines
 from ledgerleaf.plans.defaults import COLLECTION_ACCOUNT, GENERATED_AT, SHARED_LOGIN
@@ -87,7 +88,9 @@ def publish_statement(
     """
     ledger = read_table(spark, tables, "ledger")
     postings = request.add_to(account_postings(ledger, request.account, *request.period()))
-    lines, counts = materialize_measuring(statement_lines(postings, *REPORT_COLUMNS), lines=F.count("*"))
+    lines, counts = materialize_measuring(
+        statement_lines(postings, *REPORT_COLUMNS), lines=F.count("*")
+    )
     doc_type, folder = request.doc_type.upper(), report_folder(spark, out_dir)
     if counts["lines"] and doc_type not in DOC_TYPES:
         raise ValueError(f"The document type must be PDF or CSV, not {request.doc_type!r}.")
@@ -105,9 +108,10 @@ def publish_statement(
 
 def _request_header(spark: SparkSession, tables: Tables, request: StatementRequest) -> DataFrame:
     account = read_table(spark, tables, "accounts").where(F.col("acctno") == request.account)
-    # ``acctno`` and ``cifno`` are unique, so each broadcast holds at most one row.
+    # Account numbers are unique, so the broadcast holds at most one row.
     owner = account_headers(F.broadcast(account), read_table(spark, tables, "demography"))
-    return materialize(attach_header(request.add_to(spark.range(1, numPartitions=1)), F.broadcast(owner)))
+    header = owner.agg(*(F.max(name).alias(name) for name in HEADER_COLUMNS)).fillna(UNKNOWN)
+    return materialize(request.add_to(header).select(*REQUEST_KEY, *HEADER_COLUMNS))
 
 
 def account_statement_csv(

@@ -11,8 +11,8 @@ from ledgerleaf.functions.documents import UNKNOWN
 from ledgerleaf.operators.customers import account_headers
 from ledgerleaf.operators.documents import paginate_lines
 from ledgerleaf.operators.ordered import earlier_min, top_rows, with_measures
-from ledgerleaf.operators.periods import STATEMENT_KEYS, account_slices, match_requests
-from ledgerleaf.operators.skew import Slices, sliced_join
+from ledgerleaf.operators.periods import account_slices
+from ledgerleaf.operators.skew import SLICE, Slices, sliced_join
 from ledgerleaf.operators.statements import (
     SHOWN_COLUMNS,
     display_columns,
@@ -69,8 +69,10 @@ def monthly_statement_run(
     ).select(F.col("acctno").alias("tracct"), "full_name")
 
     slices = account_slices(ledger)
-    named = sliced_join(postings, names, slices, "left").fillna(UNKNOWN, ["full_name"])
-    paged = paginate_lines(number_lines(named, ["txn_month", "tracct"], slices=slices))
+    # One shuffle serves both the numbering and the join.
+    numbered = number_lines(postings, ["txn_month", "tracct"], slices=slices)
+    named = numbered.join(slices.replicate(names), ["tracct", SLICE], "left")
+    paged = paginate_lines(named.fillna(UNKNOWN, ["full_name"]))
     lines = paged.select("txn_month", "page_no", "line_no", *display_columns(), "full_name")
     return write_table(
         lines,
@@ -114,13 +116,15 @@ def statements_as_of_request(spark: SparkSession, tables: Tables) -> DataFrame:
     ledger = read_table(spark, tables, "ledger").select(*SHOWN_COLUMNS)
     writes = read_table(spark, tables, "ledger_upserts").where(has_key(LEDGER_KEY))
     slices = account_slices(ledger.unionByName(writes.select(*SHOWN_COLUMNS)))
-    matches = match_requests(
-        read_table(spark, tables, "requests"), _posting_versions(ledger, writes), slices
-    )
     moment, since, until = F.col("job_id"), F.col("shown_from"), F.col("shown_until")
-    seen = matches.where((since.isNull() | (since <= moment)) & (until.isNull() | (moment < until)))
-    return number_lines(seen, STATEMENT_KEYS, slices=slices).select(
-        *REQUEST_KEY, "line_no", *display_columns(), "upsert_id", until.isNotNull().alias("superseded")
+    is_seen = (since.isNull() | (since <= moment)) & (until.isNull() | (moment < until))
+    requests = read_table(spark, tables, "requests")
+    return requested_postings(requests, _posting_versions(ledger, writes), slices, is_seen).select(
+        *REQUEST_KEY,
+        "line_no",
+        *display_columns(),
+        "upsert_id",
+        until.isNotNull().alias("superseded"),
     )
 
 
@@ -145,4 +149,4 @@ def _posting_versions(ledger: DataFrame, writes: DataFrame) -> DataFrame:
     )
     first_writes = timed.groupBy(*LEDGER_KEY).agg(F.min("shown_from").alias("shown_until"))
     stored = ledger.join(first_writes, LEDGER_KEY, "left")
-    return stored.unionByName(written.drop("newest_first"), allowMissingColumns=True)
+    return stored.unionByName(written.drop("newest_first", SLICE), allowMissingColumns=True)

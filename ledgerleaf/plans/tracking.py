@@ -52,7 +52,9 @@ def requests_after_updates(spark: SparkSession, tables: Tables) -> DataFrame:
     )
 
 
-def request_status_upsert(spark: SparkSession, tables: Tables, out_dir: str | None = None) -> DataFrame:
+def request_status_upsert(
+    spark: SparkSession, tables: Tables, out_dir: str | None = None
+) -> DataFrame:
     """Apply the workers' writes of status and link, write the table ``requests`` and return it."""
     updated = requests_after_updates(spark, tables)
     return write_request_table(updated, output_folder(spark, out_dir)).drop(BUCKET)
@@ -70,7 +72,9 @@ def track_requests(spark: SparkSession, tables: Tables) -> DataFrame:
     """
     typed = F.col("job_id")
     lookups = read_table(spark, tables, "track_lookups").select(
-        "lookup_id", (typed.isNull() | (typed == "")).alias("is_empty"), parse_integer(typed).alias("wanted")
+        "lookup_id",
+        (typed.isNull() | (typed == "")).alias("is_empty"),
+        parse_integer(typed).alias("wanted"),
     )
     result = (
         F.when(F.col("is_empty"), "NO_INPUT")
@@ -112,7 +116,9 @@ def status_at_lookup(spark: SparkSession, tables: Tables) -> DataFrame:
     )
     order = ["moment", "is_lookup", "event_id"]
     slices = Slices.fit(visits.unionByName(updates, allowMissingColumns=True), ["job_id"], order)
-    lookups = visits.distinct().join(read_table(spark, tables, "requests").select(*REQUEST_KEY), "job_id")
+    lookups = visits.distinct().join(
+        read_table(spark, tables, "requests").select(*REQUEST_KEY), "job_id"
+    )
     timeline = with_measures(
         lookups.unionByName(updates.distinct(), allowMissingColumns=True),
         REQUEST_KEY,
@@ -135,10 +141,13 @@ def request_turnaround(spark: SparkSession, tables: Tables) -> DataFrame:
     """
     group = ["req_date", "doc_type"]
     requests = with_completion(
-        with_doc_type(read_table(spark, tables, "requests")), read_table(spark, tables, "request_updates")
+        with_doc_type(read_table(spark, tables, "requests")),
+        read_table(spark, tables, "request_updates"),
     )
     finished, submitted = epoch_millis(F.col("completed_at")), F.col("job_id")
-    wait = F.when(finished > submitted, F.try_subtract(finished, submitted)).when(finished.isNotNull(), 0)
+    wait = F.when(finished > submitted, F.try_subtract(finished, submitted)).when(
+        finished.isNotNull(), 0
+    )
     waits = materialize(requests.select(*group, *REQUEST_KEY, wait.alias("wait")))
 
     ranked = with_measures(
@@ -149,7 +158,9 @@ def request_turnaround(spark: SparkSession, tables: Tables) -> DataFrame:
     )
     percentiles = ranked.groupBy(*group).agg(
         *(
-            F.max(F.when(F.col("rank") == quotient(F.col("size") * percent + 99, 100), F.col("wait"))).alias(name)
+            F.max(
+                F.when(F.col("rank") == quotient(F.col("size") * percent + 99, 100), F.col("wait"))
+            ).alias(name)
             for name, percent in {"p50_ms": 50, "p95_ms": 95, "max_ms": 100}.items()
         )
     )
@@ -157,7 +168,9 @@ def request_turnaround(spark: SparkSession, tables: Tables) -> DataFrame:
         F.count("*").alias("request_count"), F.count("wait").alias("completed_count")
     )
     both = counts.unionByName(percentiles, allowMissingColumns=True)
-    return both.groupBy(*group).agg(*(F.max(name).alias(name) for name in both.columns[len(group) :]))
+    return both.groupBy(*group).agg(
+        *(F.max(name).alias(name) for name in both.columns[len(group) :])
+    )
 
 
 def request_backlog_hourly(
@@ -177,13 +190,17 @@ def request_backlog_hourly(
         hour = F.ceil((second - origin) / _HOUR_SECONDS)
         return F.greatest(F.least(hour, F.lit(hour_count)), F.lit(0)).cast("long")
 
-    requests = with_completion(read_table(spark, tables, "requests"), read_table(spark, tables, "request_updates"))
+    requests = with_completion(
+        read_table(spark, tables, "requests"), read_table(spark, tables, "request_updates")
+    )
     stays = requests.select(
         "job_id",
         first_hour_from(F.col("job_id").cast("decimal(19,0)") / 1000).alias("enters"),
         first_hour_from(epoch_seconds(F.col("completed_at"))).alias("leaves"),
     ).where(F.col("enters") < F.col("leaves"))
-    moves = stays.selectExpr("stack(2, enters, 1, NULL, leaves, -1, job_id) AS (hour, change, leaving_job)")
+    moves = stays.selectExpr(
+        "stack(2, enters, 1, NULL, leaves, -1, job_id) AS (hour, change, leaving_job)"
+    )
     hours = (
         moves.unionByName(spark.range(hour_count).toDF("hour"), allowMissingColumns=True)
         .groupBy("hour")

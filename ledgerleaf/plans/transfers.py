@@ -20,8 +20,10 @@ def _transfers(spark: SparkSession, tables: Tables) -> DataFrame:
     return payments.withColumns(ends).where(F.col("src") != F.col("dst"))
 
 
-def exposed_funds_trace(spark: SparkSession, tables: Tables, min_amount: int = 1_000_000) -> DataFrame:
-    """The accounts that money from politically exposed customers could have reached, and when first.
+def exposed_funds_trace(
+    spark: SparkSession, tables: Tables, min_amount: int = 1_000_000
+) -> DataFrame:
+    """Where money from politically exposed customers could have gone, and when it first arrived.
 
     Money moves along chains of any length, each transfer strictly later than the one before and of
     at least ``min_amount``. The result tells an inquiry which statements to ask for.

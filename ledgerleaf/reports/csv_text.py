@@ -1,5 +1,7 @@
 """Statement lines as CSV records."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ def csv_field(text: Column) -> Column:
     return F.when(text.rlike('[,"\r\n]'), quoted).otherwise(text)
 
 
+@cache
 def csv_record() -> Column:
     """A statement line's record, without a line end. Null and empty values are empty fields."""
     fields = (

@@ -70,11 +70,15 @@ class ReportWriter:
         return f"{self._staging}/{part['report_name']}.{part['part_no']}"
 
     def _staged_pages(self, part: dict) -> Iterator[bytes]:
-        with self._file_system.open_input_stream(self._part_path(part), None, _BUFFER_BYTES) as file:
+        with self._file_system.open_input_stream(
+            self._part_path(part), None, _BUFFER_BYTES
+        ) as file:
             yield from map(file.read, part["page_sizes"])
 
     def _publish(self, name: str, pages: Iterable[bytes]) -> int:
-        return self._write(f"{self._folder}/{name}", pdf_chunks(pages) if name.endswith(".pdf") else pages)
+        return self._write(
+            f"{self._folder}/{name}", pdf_chunks(pages) if name.endswith(".pdf") else pages
+        )
 
     def _write(self, path: str, chunks: Iterable[bytes]) -> int:
         if not self._has_staging:

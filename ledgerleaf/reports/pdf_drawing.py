@@ -5,6 +5,8 @@ text in order. Values are set in a fixed-width font, which makes it plain arithm
 their cells. Nothing is ever cut off: a long value is wrapped and set smaller.
 """
 
+from dataclasses import dataclass
+from functools import cache
 from itertools import accumulate
 
 from pyspark.sql import Column
@@ -19,16 +21,15 @@ CUSTOMER_TITLE = "INFORMASI NASABAH"
 LINES_TITLE = "MUTASI TRANSAKSI"
 
 # Lengths are in points.
-_WIDTHS = dict(zip(LINE_COLUMNS, (34, 72, 76, 60, 168, 66, 88)))
-_LEFTS = dict(zip(LINE_COLUMNS, accumulate(_WIDTHS.values(), initial=0)))
-_TABLE_WIDTH = sum(_WIDTHS.values())
+_COLUMN_WIDTHS = (34, 72, 76, 60, 168, 66, 88)
+_TABLE_WIDTH = sum(_COLUMN_WIDTHS)
 _TOP_MARGIN = 56
 _ROW_HEIGHT = 18
 _PADDING = 3
 _LINE_FONT, _HEADER_FONT = 7, 9
-_BASELINE = 6.9
 _GLYPH_WIDTH = 0.6
 
+_NEXT_ROW = f"1 0 0 1 0 -{_ROW_HEIGHT} cm"
 _FREE_TEXT = ("description", "txn_type")
 
 
@@ -36,55 +37,89 @@ def _join(*pieces: Column | str) -> Column:
     return F.concat_ws("", *map(F.lit, pieces))
 
 
-def _capacity(width: float, font: float) -> int:
-    return int(width / (_GLYPH_WIDTH * font))
+@dataclass(frozen=True)
+class _Box:
+    """A place for text: its left edge, the height of its middle, its size and its font size."""
 
+    left: int
+    middle: int
+    width: int
+    height: int
+    font: int
 
-def _free_text(text: Column, left: float, middle: float, width: float, height: float, font: int) -> Column:
-    """Any text, fitted in a box.
+    @property
+    def capacity(self) -> int:
+        return int(self.width / (_GLYPH_WIDTH * self.font))
+
+    @property
+    def move_to_start(self) -> str:
+        return f"1 0 0 1 {self.left} {self.middle - 0.3 * self.font:g} Tm"
+
+
+_CELLS = {
+    name: _Box(left + _PADDING, _ROW_HEIGHT // 2, width - 2 * _PADDING, _ROW_HEIGHT - 2, _LINE_FONT)
+    for name, left, width in zip(
+        LINE_COLUMNS, accumulate(_COLUMN_WIDTHS, initial=0), _COLUMN_WIDTHS
+    )
+}
+
+
+def _free_text(text: Column, box: _Box) -> Column:
+    """Any text in a box. Most is short, plain ASCII and needs neither escaping nor wrapping."""
+    is_simple = text.rlike(rf"\A[ -~&&[^()\\]]{{0,{box.capacity}}}\z")
+    simple = _join(f"{box.move_to_start}(", text, ")Tj\n")
+    return F.when(is_simple, simple).when(text.isNotNull(), _wrapped_text(text, box))
+
+
+def _wrapped_text(text: Column, box: _Box) -> Column:
+    """Text in as many rows as let it be set largest.
 
     The font has Latin-1 only and shows ``?`` for other characters. The exact text is attached for
     searching and copying.
     """
-    capacity = _capacity(width, font)
-    is_simple = text.rlike(rf"\A[ -~&&[^()\\]]{{0,{capacity}}}\z")
-    simple = _join(f"1 0 0 1 {left} {middle - 0.3 * font:g} Tm(", text, ")Tj\n")
+
+    def draw_row(row: Column) -> Column:
+        latin = F.regexp_replace(F.regexp_replace(row, r"\s", " "), r"[^ -~\xA0-\xFF]", "?")
+        return _join("<", F.hex(F.encode(latin, "ISO-8859-1")), ">'")
 
     length = F.length(text)
-    row_count = F.least(F.ceil(length / capacity), F.ceil(F.sqrt(length * (_GLYPH_WIDTH * height / width))))
-    row_length = F.greatest(F.lit(capacity), F.ceil(length / row_count))
-    size = F.least(F.lit(float(font)), height / row_count, width / _GLYPH_WIDTH / row_length)
-    latin = F.regexp_replace(F.regexp_replace(text, r"\s", " "), r"[^ -~\xA0-\xFF]", "?")
-    rows = F.regexp_replace(
-        F.hex(F.encode(latin, "ISO-8859-1")), F.format_string(".{1,%d}", row_length * 2), "<$0>'"
+    filling_the_box = F.sqrt(length * (_GLYPH_WIDTH * box.height / box.width))
+    row_count = F.ceil(F.least(length / box.capacity, filling_the_box))
+    row_length = F.greatest(F.lit(box.capacity), F.ceil(length / row_count))
+    size = F.least(
+        F.lit(float(box.font)), box.height / row_count, box.width / _GLYPH_WIDTH / row_length
     )
-    wrapped = F.format_string(
-        f"/Span<</ActualText<%1$s>>>BDC/Mono %2$.4f Tf %2$.4f TL 1 0 0 1 {left} %3$.4f Tm%4$s EMC"
-        f"/Mono {font} Tf\n",
+    rows = F.regexp_extract_all(text, F.format_string("(?s).{1,%d}", row_length), 0)
+    return F.format_string(
+        "/Span<</ActualText<%1$s>>>BDC/Mono %2$.4f Tf %2$.4f TL "
+        f"1 0 0 1 {box.left} %3$.4f Tm%4$s EMC/Mono {box.font} Tf\n",
         F.hex(F.encode(text, "UTF-16")),
         size,
-        middle + size * (row_count / 2 + 0.2),
-        rows,
+        box.middle + size * (row_count / 2 + 0.2),
+        F.array_join(F.transform(rows, draw_row), ""),
     )
-    return F.when(is_simple, simple).when(text.isNotNull(), wrapped)
 
 
 def _cell(name: str) -> Column:
-    left, width = _LEFTS[name] + _PADDING, _WIDTHS[name] - 2 * _PADDING
+    box = _CELLS[name]
     if name in _FREE_TEXT:
-        return _free_text(F.col(name), left, _ROW_HEIGHT / 2, width, _ROW_HEIGHT - 2, _LINE_FONT)
+        return _free_text(F.col(name), box)
     # Numbers, dates and times need no escaping. One that is too long is narrowed.
-    text, capacity = F.col(name).cast("string"), _capacity(width, _LINE_FONT)
-    start = f"1 0 0 1 {left} {_BASELINE} Tm"
-    aligned = F.lpad(text, capacity, " ") if name == "amount_text" else text
-    narrowed = _join(f"{start} ", F.floor(100 * capacity / F.length(text)), " Tz(", text, ")Tj 100 Tz\n")
-    return F.when(F.length(text) > capacity, narrowed).otherwise(_join(f"{start}(", aligned, ")Tj\n"))
+    text = F.col(name).cast("string")
+    aligned = F.lpad(text, box.capacity, " ") if name == "amount_text" else text
+    percent = F.floor(100 * box.capacity / F.length(text))
+    narrowed = F.format_string(f"{box.move_to_start} %d Tz(%s)Tj 100 Tz\n", percent, text)
+    plain = _join(f"{box.move_to_start}(", aligned, ")Tj\n")
+    return F.when(F.length(text) > box.capacity, narrowed).when(text.isNotNull(), plain)
 
 
 def _watermark(stamp: Column) -> Column:
     """The stamp in faint grey, tiled over the whole page at a slant of 30 degrees."""
     across, down, step_x, step_y = 7, 13, 140, 80
-    row = _join(F.repeat(_join("(", stamp, f")Tj {step_x} 0 Td"), across), f" {-across * step_x} {step_y} Td\n")
+    row = _join(
+        F.repeat(_join("(", stamp, f")Tj {step_x} 0 Td"), across),
+        f" {-across * step_x} {step_y} Td\n",
+    )
     start = "q/Faint gs 0.5 g BT/Bold 18 Tf 0.866 -0.5 0.5 0.866 -340 215 Tm\n"
     return _join(start, F.repeat(row, down), "ET Q\n")
 
@@ -92,12 +127,12 @@ def _watermark(stamp: Column) -> Column:
 def _column_headings() -> str:
     band = f"0.243 0.373 0.541 rg 0 0 {_TABLE_WIDTH} {_ROW_HEIGHT} re f"
     labels = " ".join(
-        f"1 0 0 1 {_LEFTS[name] + _PADDING} {_BASELINE} Tm({heading})Tj"
-        for name, heading in LINE_HEADINGS.items()
+        f"{_CELLS[name].move_to_start}({text})Tj" for name, text in LINE_HEADINGS.items()
     )
-    return f"1 0 0 1 0 -{_ROW_HEIGHT} cm {band} 0.96 g BT/Bold 6.5 Tf {labels} ET 0 g\n"
+    return f"{_NEXT_ROW} {band} 0.96 g BT/Bold 6.5 Tf {labels} ET 0 g\n"
 
 
+@cache
 def draw_customer_section() -> Column:
     """The top of a first page, from the header columns. It ends where the table begins."""
     height = (PAGE_LINES - FIRST_PAGE_LINES) * _ROW_HEIGHT
@@ -105,21 +140,30 @@ def draw_customer_section() -> Column:
     pieces = [f"BT/Bold 14 Tf 0 -14 Td({CUSTOMER_TITLE})Tj\n"]
     for index, (name, label) in enumerate(HEADER_LABELS.items()):
         left, top = index % 2 * field_width, -field_height * (1 + index // 2)
-        pieces.append(f"/Bold {_HEADER_FONT} Tf 1 0 0 1 {left} {top} Tm({label}:)Tj/Mono {_HEADER_FONT} Tf ")
-        pieces.append(_free_text(F.col(name), left, top - 14, field_width - 12, 22, _HEADER_FONT))
-    pieces.append(f"/Bold 14 Tf 1 0 0 1 0 {14 - height} Tm({LINES_TITLE})Tj ET 1 0 0 1 0 -{height} cm\n")
+        pieces.append(
+            f"/Bold {_HEADER_FONT} Tf 1 0 0 1 {left} {top} Tm({label}:)Tj/Mono {_HEADER_FONT} Tf "
+        )
+        pieces.append(
+            _free_text(F.col(name), _Box(left, top - 14, field_width - 12, 22, _HEADER_FONT))
+        )
+    pieces.append(
+        f"/Bold 14 Tf 1 0 0 1 0 {14 - height} Tm({LINES_TITLE})Tj ET 1 0 0 1 0 -{height} cm\n"
+    )
     return _join(*pieces)
 
 
 def draw_page_top(stamp: Column, customer_section: Column) -> Column:
     """What precedes a page's first line. ``customer_section`` is null on later pages."""
-    origin = f"1 0 0 1 {(PAGE_WIDTH - _TABLE_WIDTH) / 2:g} {PAGE_HEIGHT - _TOP_MARGIN} cm 0.5 G 0.3 w\n"
+    origin = (
+        f"1 0 0 1 {(PAGE_WIDTH - _TABLE_WIDTH) / 2:g} {PAGE_HEIGHT - _TOP_MARGIN} cm 0.5 G 0.3 w\n"
+    )
     return _join(_watermark(stamp), origin, customer_section, _column_headings())
 
 
+@cache
 def draw_line() -> Column:
     """One row of the table, from the line columns."""
-    start = f"1 0 0 1 0 -{_ROW_HEIGHT} cm 0 0 {_TABLE_WIDTH} {_ROW_HEIGHT} re S BT/Mono {_LINE_FONT} Tf\n"
+    start = f"{_NEXT_ROW} 0 0 {_TABLE_WIDTH} {_ROW_HEIGHT} re S BT/Mono {_LINE_FONT} Tf\n"
     return _join(start, *map(_cell, LINE_COLUMNS), "ET\n")
 
 

@@ -21,6 +21,7 @@ from ledgerleaf.operators.statements import requested_postings, statement_lines
 from ledgerleaf.reports import files, pdf_drawing, pdf_file
 from ledgerleaf.reports.csv_text import csv_text
 from ledgerleaf.reports.files import RECEIPT, ReportWriter, receipt_batches
+from ledgerleaf.session import task_count
 from ledgerleaf.sources.schemas import REQUEST_KEY
 from ledgerleaf.workspace import (
     materialize,
@@ -79,7 +80,9 @@ def publish_reports(
     and ``byte_count``.
     """
     line_no = F.col("line_no")
-    sections = request_headers.select(*REQUEST_KEY, pdf_drawing.draw_customer_section().alias("section"))
+    sections = request_headers.select(
+        *REQUEST_KEY, pdf_drawing.draw_customer_section().alias("section")
+    )
     parts = join_at_start(_in_parts(lines, pages_per_part), sections, "part_no")
     parts = parts.withColumn("section", F.when(line_no == 1, F.col("section")))
     stamp, footer = marks(generated_at)
@@ -89,7 +92,9 @@ def publish_reports(
         pdf_drawing.draw_line(),
         F.when(line_no == F.col("line_count"), pdf_drawing.draw_footer(footer)),
     )
-    return _write_files(parts, F.when(F.col("doc_type") == CSV, csv_text()).otherwise(pdf_text), folder)
+    return _write_files(
+        parts, F.when(F.col("doc_type") == CSV, csv_text()).otherwise(pdf_text), folder
+    )
 
 
 def _in_parts(lines: DataFrame, pages_per_part: int) -> DataFrame:
@@ -112,12 +117,13 @@ def _write_files(parts: DataFrame, text: Column, folder: str) -> DataFrame:
     with temporary_folder(spark, folder) as staging_name:
         target = (qualified_uri(spark, folder), staging_name)
         written = rendered.mapInArrow(
-            lambda batches: receipt_batches(ReportWriter(*target).write_parts(batches)), receipt_schema
+            lambda batches: receipt_batches(ReportWriter(*target).write_parts(batches)),
+            receipt_schema,
         )
         receipts, counts = materialize_measuring(written, staged=F.count("page_sizes"))
         if counts["staged"]:
             # Few rows stand for many bytes here, so the task count is not left to their size.
-            tasks = min(counts["staged"], int(spark.conf.get("spark.sql.shuffle.partitions")))
+            tasks = min(counts["staged"], task_count(spark))
             joined = (
                 receipts.where(F.col("page_sizes").isNotNull())
                 .repartition(tasks, "report_name")

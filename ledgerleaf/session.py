@@ -1,21 +1,37 @@
-"""The Spark session used by the command line."""
+"""Starting a Spark session and reading its settings. Jobs also run in the caller's own session."""
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Recording a Python call site for every column expression triples the time to build a plan.
+    # Streams and iterations run the same few hundred generated classes again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site for every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Streams never drop late rows, so their state grows and belongs on disk rather than on the heap.
+_SETTINGS_IF_UNSET = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session, or join the running one. ``settings`` win over the defaults."""
-    conf = SparkConf().setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
-    return SparkSession.builder.appName(app_name).config(conf=conf).getOrCreate()
+    """Start a session, or join the running one. ``settings`` win over the defaults here."""
+    builder = SparkSession.builder.appName(app_name)
+    spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for name, value in _SETTINGS_IF_UNSET.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks keep the cluster busy: its shuffle partitions, or its cores if more."""
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)

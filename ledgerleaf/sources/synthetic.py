@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerleaf.functions.dates import date_to_ordinal
 from ledgerleaf.functions.money import CREDIT, DEBIT, split_debit_credit
+from ledgerleaf.session import task_count
 from ledgerleaf.sources.schemas import LEDGER
 
 _POSTINGS_PER_BLOCK = 10_000
@@ -27,8 +28,10 @@ def generate_ledger(
     block_starts = F.sequence(F.lit(1).cast("long"), last, F.lit(_POSTINGS_PER_BLOCK))
     block_end = F.least(F.col("block_start") + (_POSTINGS_PER_BLOCK - 1), last)
     keys = (
-        accounts.select(F.col("acctno").alias("tracct"), F.explode(block_starts).alias("block_start"))
-        .repartition(int(accounts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        accounts.select(
+            F.col("acctno").alias("tracct"), F.explode(block_starts).alias("block_start")
+        )
+        .repartition(task_count(accounts.sparkSession))
         .select("tracct", F.explode(F.sequence("block_start", block_end)).alias("seq_numb"))
     )
 
@@ -45,7 +48,9 @@ def generate_ledger(
     values = {
         "tracct": F.col("tracct"),
         "trdate": day,
-        "trtime": draw("hour", 0, 23) * 10_000 + draw("minute", 0, 59) * 100 + draw("second", 0, 59),
+        "trtime": draw("hour", 0, 23) * 10_000
+        + draw("minute", 0, 59) * 100
+        + draw("second", 0, 59),
         "seq_numb": F.col("seq_numb"),
         "trbr": draw("branch", 1, 10),
         "trancd": draw("code", 1, 9),
@@ -62,4 +67,6 @@ def generate_ledger(
         "kredit": credit,
         "glsign": sign,
     }
-    return keys.select(*(values.get(c.name, F.lit("")).cast(c.dataType).alias(c.name) for c in LEDGER))
+    return keys.select(
+        *(values.get(c.name, F.lit("")).cast(c.dataType).alias(c.name) for c in LEDGER)
+    )

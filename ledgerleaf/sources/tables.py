@@ -79,7 +79,8 @@ def _cast_to(rows: DataFrame, schema: StructType) -> DataFrame:
 def _load(reader, source: Source, schema: StructType, location: str | None) -> DataFrame:
     reader = reader.options(**source.read_options())
     if source.format in FILE_FORMATS:
-        return reader.format(source.format).schema(schema).load(location)
+        # Spark appends partition columns that are not declared, such as the bucket.
+        return reader.format(source.format).schema(schema).load(location).selectExpr(*schema.names)
     # Catalogs and connectors bring a schema of their own and refuse to be given one.
     if source.format == "table":
         return _cast_to(reader.table(location), schema)

@@ -14,7 +14,7 @@ from ledgerleaf.workspace import materialize
 def stream_request_intake(
     spark: SparkSession, tables: Tables, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep ``live_requests`` current from the form posts; forms with errors go to ``rejected_forms``.
+    """Keep ``live_requests`` current from the form posts; bad forms go to ``rejected_forms``.
 
     A request has the values of its accepted form with the highest ``form_id``, whenever that
     arrives, and the ``form_count`` of its different accepted forms.
@@ -25,7 +25,10 @@ def stream_request_intake(
     rejected_id = F.when(~F.col("accepted"), F.col("form_id")).alias("rejected_id")
     groups = (
         forms.groupBy(*REQUEST_KEY, rejected_id)
-        .agg(F.max(F.struct("form_id", *FORM_COLUMNS, "error_text")).alias("form"), F.count("*").alias("form_count"))
+        .agg(
+            F.max(F.struct("form_id", *FORM_COLUMNS, "error_text")).alias("form"),
+            F.count("*").alias("form_count"),
+        )
         .select(*REQUEST_KEY, "form.*", "form_count")
     )
     request_schema = groups.select(*REQUEST_KEY, *FORM_COLUMNS, "form_id", "form_count").schema
@@ -56,7 +59,9 @@ def stream_requester_bursts(
     job = StreamJob(spark, "requester_bursts", tables, out_dir, pace)
     key = ["nip", "window_start"]
     forms = job.source("request_forms").select(
-        "form_id", "submitted_at", *(parse_integer(F.col(name)).alias(name) for name in ("nip", "acctno"))
+        "form_id",
+        "submitted_at",
+        *(parse_integer(F.col(name)).alias(name) for name in ("nip", "acctno")),
     ).dropna()
 
     def in_windows(rows: DataFrame, column: str) -> DataFrame:

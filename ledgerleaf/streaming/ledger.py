@@ -39,7 +39,11 @@ def _never_written(ledger: DataFrame) -> DataFrame:
 def _days_of(postings: DataFrame) -> Column:
     """A filter that lets a scan skip the dates that ``postings`` do not have, if they have few."""
     days = postings.select("trdate").distinct().take(_MAX_PUSHED_DAYS + 1)
-    return F.col("trdate").isin([day for day, in days]) if len(days) <= _MAX_PUSHED_DAYS else F.lit(True)
+    return (
+        F.col("trdate").isin([day for day, in days])
+        if len(days) <= _MAX_PUSHED_DAYS
+        else F.lit(True)
+    )
 
 
 def _newer_than(postings: DataFrame, stored: DataFrame) -> DataFrame:
@@ -60,7 +64,9 @@ def stream_ledger_upserts(
     """
     job = StreamJob(spark, "ledger_upserts", tables, out_dir, pace)
     writes = job.source("ledger_upserts")
-    ledger = job.seeded_table("live_ledger", _never_written(read_table(spark, tables, "ledger")), LEDGER_KEY)
+    ledger = job.seeded_table(
+        "live_ledger", _never_written(read_table(spark, tables, "ledger")), LEDGER_KEY
+    )
     rejected = job.keyed_table("rejected_writes", writes.schema, ["upsert_id"])
 
     def apply_writes(batch: DataFrame, batch_id: int) -> None:
@@ -90,7 +96,11 @@ def stream_account_day_totals(
     def apply_writes(batch: DataFrame, batch_id: int) -> None:
         postings = materialize(_as_postings(batch, columns), spark)
         on_written_days = _days_of(postings)
-        stored = materialize(counted.read(before=batch_id).where(on_written_days).join(postings, LEDGER_KEY, "left_semi"))
+        stored = materialize(
+            counted.read(before=batch_id)
+            .where(on_written_days)
+            .join(postings, LEDGER_KEY, "left_semi")
+        )
         added = materialize(_newer_than(postings, stored))
         taken_back = day_totals(stored.join(added, LEDGER_KEY, "left_semi")).withColumns(
             {name: F.col(name) * -1 for name in _DAY_FIGURES}
@@ -99,7 +109,10 @@ def stream_account_day_totals(
         touched = before.join(added.select(*_ACCOUNT_DAY).distinct(), _ACCOUNT_DAY, "left_semi")
         terms = touched.unionByName(day_totals(added)).unionByName(taken_back)
         counted.upsert(added, batch_id)
-        totals.upsert(terms.groupBy(*_ACCOUNT_DAY).agg(*(F.sum(name).alias(name) for name in _DAY_FIGURES)), batch_id)
+        totals.upsert(
+            terms.groupBy(*_ACCOUNT_DAY).agg(*(F.sum(name).alias(name) for name in _DAY_FIGURES)),
+            batch_id,
+        )
 
     job.run(job.source("ledger_upserts"), apply_writes)
     return totals.read()
@@ -126,7 +139,9 @@ def stream_stale_statements(
         new_writes, counts = materialize_measuring(batch, spark, writes=F.count("*"))
         completed = read_table(spark, tables, "requests").where(F.col("job_status") == COMPLETED)
         slices = Slices.fit(new_writes, ["tracct"], ["trdate", "upsert_id"], counts["writes"])
-        hits = match_requests(completed, new_writes, slices).where(F.col("written_ms") > F.col("job_id"))
+        hits = match_requests(completed, new_writes, slices).where(
+            F.col("written_ms") > F.col("job_id")
+        )
         alerts.append(hits.withColumn("delay_ms", F.try_subtract("written_ms", "job_id")), batch_id)
 
     job.run(writes, raise_alerts)

@@ -33,7 +33,9 @@ CATCH_UP = Pace()
 class StreamJob:
     """One streaming query, with its checkpoint and tables under ``out_dir``."""
 
-    def __init__(self, spark: SparkSession, name: str, tables: Tables, out_dir: str | None, pace: Pace) -> None:
+    def __init__(
+        self, spark: SparkSession, name: str, tables: Tables, out_dir: str | None, pace: Pace
+    ) -> None:
         self.spark = spark
         self.name = name
         self.tables = tables
@@ -51,7 +53,9 @@ class StreamJob:
 
     def keyed_table(self, name: str, schema: StructType, keys: Sequence[str]) -> KeyedTable:
         """An output table with one row for each key."""
-        return KeyedTable(self.spark, f"{self.out_dir}/{name}", schema, keys, self.pace.snapshot_every)
+        return KeyedTable(
+            self.spark, f"{self.out_dir}/{name}", schema, keys, self.pace.snapshot_every
+        )
 
     def seeded_table(self, name: str, first_rows: DataFrame, keys: Sequence[str]) -> KeyedTable:
         """A ``keyed_table`` that holds ``first_rows`` before the first batch."""
@@ -59,14 +63,21 @@ class StreamJob:
         table.seed(first_rows)
         return table
 
-    def run(self, stream: DataFrame, handle: Callable[[DataFrame, int], object], output_mode: str = "append") -> None:
+    def run(
+        self,
+        stream: DataFrame,
+        handle: Callable[[DataFrame, int], object],
+        output_mode: str = "append",
+    ) -> None:
         """Pass each micro-batch and its id to ``handle``, until the stream ends or is stopped."""
 
         def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
             with scratch_scope(self.spark):
                 handle(batch, batch_id)
 
-        trigger = {"processingTime": self.pace.interval} if self.pace.interval else {"availableNow": True}
+        trigger = (
+            {"processingTime": self.pace.interval} if self.pace.interval else {"availableNow": True}
+        )
         query = (
             stream.writeStream.foreachBatch(handle_and_tidy)
             .outputMode(output_mode)

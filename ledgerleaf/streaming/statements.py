@@ -24,7 +24,10 @@ _LINE_LOG_COLUMNS = """
     line_no BIGINT, account_no BIGINT, txn_date STRING, txn_time STRING,
     description STRING, txn_type STRING, amount_text STRING
 """
-_OUTCOME_COLUMNS = "job_id BIGINT, nip BIGINT, outcome STRING, line_count BIGINT, report_name STRING, location STRING"
+_OUTCOME_COLUMNS = """
+    job_id BIGINT, nip BIGINT,
+    outcome STRING, line_count BIGINT, report_name STRING, location STRING
+"""
 
 
 def stream_statements(
@@ -41,7 +44,9 @@ def stream_statements(
     other tables are read anew for every batch, so a report shows the ledger as it then stands.
     """
     job = StreamJob(spark, "statements", tables, out_dir, pace)
-    waiting = job.source("requests").where(F.col("job_status") == SUBMITTED).dropDuplicates(REQUEST_KEY)
+    waiting = (
+        job.source("requests").where(F.col("job_status") == SUBMITTED).dropDuplicates(REQUEST_KEY)
+    )
     published = job.log("published_lines", StructType.fromDDL(_LINE_LOG_COLUMNS))
     outcomes = job.log("request_outcomes", StructType.fromDDL(_OUTCOME_COLUMNS))
 

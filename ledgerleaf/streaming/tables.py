@@ -43,7 +43,11 @@ class BatchLog:
         schema = StructType([*self.schema, StructField(BATCH_ID, LongType())])
         if not batch_ids:
             return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*map(self._path, batch_ids))
+        return (
+            self.spark.read.schema(schema)
+            .option("basePath", self.folder)
+            .parquet(*map(self._path, batch_ids))
+        )
 
     def _path(self, batch_id: int | str) -> str:
         return f"{self.folder}/{BATCH_ID}={batch_id}"
@@ -58,12 +62,19 @@ class KeyedTable:
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: StructType, keys: Sequence[str], snapshot_every: int = 50
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType,
+        keys: Sequence[str],
+        snapshot_every: int = 50,
     ) -> None:
         self.keys = list(keys)
         self.snapshot_every = snapshot_every
         self._snapshots = BatchLog(spark, f"{folder}/snapshots", schema)
-        self._changes = BatchLog(spark, f"{folder}/changes", StructType([*schema, StructField(REMOVED, BooleanType())]))
+        self._changes = BatchLog(
+            spark, f"{folder}/changes", StructType([*schema, StructField(REMOVED, BooleanType())])
+        )
 
     def seed(self, rows: DataFrame) -> None:
         """Start the table with ``rows``, unless an earlier run has done so."""
@@ -71,9 +82,13 @@ class KeyedTable:
             self._snapshots.append(rows, _BEFORE_FIRST_BATCH)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Write one batch's rows, one for each key. A row with ``is_removed`` set deletes its key."""
-        self._changes.append(rows if REMOVED in rows.columns else rows.withColumn(REMOVED, F.lit(False)), batch_id)
-        if batch_id - max(self._snapshots.batch_ids(), default=_BEFORE_FIRST_BATCH) >= self.snapshot_every:
+        """Write a batch's rows, one for each key. A row with ``is_removed`` deletes its key."""
+        self._changes.append(
+            rows if REMOVED in rows.columns else rows.withColumn(REMOVED, F.lit(False)), batch_id
+        )
+        if batch_id - max(
+            self._snapshots.batch_ids(), default=_BEFORE_FIRST_BATCH
+        ) >= self.snapshot_every:
             self._snapshots.append(self.read(), batch_id)
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -88,3 +103,12 @@ class KeyedTable:
         latest = changes if len(change_ids) == 1 else latest_per_key(changes, self.keys, BATCH_ID)
         unchanged = snapshot.join(changes, self.keys, "left_anti").select(*snapshot.columns)
         return unchanged.unionByName(latest.where(~F.col(REMOVED)).select(*snapshot.columns))
+
+
+def read_keyed_table(spark: SparkSession, folder: str, keys: Sequence[str]) -> DataFrame:
+    """The current rows of a ``KeyedTable``, for a reader outside the stream that writes it."""
+    markers = matching_paths(spark, f"{folder}/*/{BATCH_ID}=*/_SUCCESS")
+    if not markers:
+        raise ValueError(f"No stream has written a table in {folder} yet.")
+    schema = spark.read.parquet(markers[0].removesuffix("_SUCCESS")).drop(REMOVED).schema
+    return KeyedTable(spark, folder, schema, keys).read()

@@ -17,7 +17,9 @@ from ledgerleaf.streaming.runner import CATCH_UP, Pace, StreamJob
 from ledgerleaf.streaming.tables import REMOVED
 from ledgerleaf.workspace import materialize
 
-_SESSION_COLUMNS = "job_id BIGINT, session_start TIMESTAMP_NTZ, session_end TIMESTAMP_NTZ, lookup_count BIGINT"
+_SESSION_COLUMNS = (
+    "job_id BIGINT, session_start TIMESTAMP_NTZ, session_end TIMESTAMP_NTZ, lookup_count BIGINT"
+)
 _MILLISECOND = timedelta(milliseconds=1)
 
 
@@ -61,8 +63,14 @@ def stream_overdue_requests(
     """
     job = StreamJob(spark, "overdue_requests", tables, out_dir, pace)
     allowed_ms = timedelta(minutes=allowed_minutes) // _MILLISECOND
-    requests = job.source("requests").select(*REQUEST_KEY, "acctno", F.lit(True).alias("is_requested"))
-    completions = job.source("request_updates").where(update_sets_status(COMPLETED)).select(*REQUEST_KEY, "updated_at")
+    requests = job.source("requests").select(
+        *REQUEST_KEY, "acctno", F.lit(True).alias("is_requested")
+    )
+    completions = (
+        job.source("request_updates")
+        .where(update_sets_status(COMPLETED))
+        .select(*REQUEST_KEY, "updated_at")
+    )
     in_time = epoch_millis(F.col("completed_at")) - allowed_ms <= F.col("job_id")
     progress = (
         requests.unionByName(completions, allowMissingColumns=True)
@@ -76,7 +84,9 @@ def stream_overdue_requests(
         .drop("is_requested")
     )
     watchlist = job.keyed_table("request_watchlist", progress.schema, REQUEST_KEY)
-    job.run(progress.withColumn(REMOVED, F.coalesce(in_time, F.lit(False))), watchlist.upsert, "update")
+    job.run(
+        progress.withColumn(REMOVED, F.coalesce(in_time, F.lit(False))), watchlist.upsert, "update"
+    )
     if as_of is None:
         return watchlist.read()
     now_ms = (as_of.replace(tzinfo=UTC) - datetime.fromtimestamp(0, UTC)) // _MILLISECOND
@@ -103,7 +113,9 @@ def stream_tracking_sessions(
         .where(F.col("job_id").isNotNull())
         .dropDuplicates(["lookup_id"])
     )
-    sessions = job.keyed_table("tracking_sessions", StructType.fromDDL(_SESSION_COLUMNS), ["job_id", "session_start"])
+    sessions = job.keyed_table(
+        "tracking_sessions", StructType.fromDDL(_SESSION_COLUMNS), ["job_id", "session_start"]
+    )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         pieces = materialize(_session_pieces(batch, gap), spark)
@@ -142,5 +154,7 @@ def _session_changes(stored: DataFrame, pieces: DataFrame, gap: timedelta) -> Da
         )
         .where("is_new")
     )
-    removals = spans.where(is_absorbed).select("job_id", "session_start", F.lit(True).alias(REMOVED))
+    removals = spans.where(is_absorbed).select(
+        "job_id", "session_start", F.lit(True).alias(REMOVED)
+    )
     return merged.withColumn(REMOVED, F.lit(False)).unionByName(removals, allowMissingColumns=True)
