@@ -6,13 +6,14 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from pathlib import Path
 from typing import Any
 
 from ledgerleaf.jobs import all_jobs
 from ledgerleaf.plans.single_statement import StatementRequest, publish_statement
 from ledgerleaf.session import build_session
 from ledgerleaf.sources.sinks import write_table
-from ledgerleaf.sources.tables import Tables, load_sources
+from ledgerleaf.sources.tables import Tables, parse_sources
 from ledgerleaf.streaming.runner import Pace
 from ledgerleaf.workspace import scratch_scope
 
@@ -63,7 +64,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _tables(arguments: argparse.Namespace) -> Tables:
-    return arguments.tables or load_sources(arguments.sources)
+    return arguments.tables or parse_sources(Path(arguments.sources).read_text(encoding="utf-8"))
 
 
 def _now() -> datetime:

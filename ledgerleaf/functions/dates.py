@@ -27,8 +27,9 @@ def ordinal_to_date(ordinal: Column) -> Column:
 
 def ymd_to_date(ymd: Column) -> Column:
     """20240229 gives 2024-02-29. An unreal date gives null."""
-    digits, dash = F.when(ymd.between(1000_01_01, 9999_12_31), ymd).cast("string"), F.lit("-")
-    return F.overlay(F.overlay(digits, dash, 7, 0), dash, 5, 0).try_cast("date")
+    year = F.when(ymd.between(1000_01_01, 9999_12_31), quotient(ymd, 10_000))
+    month, day, midnight = quotient(ymd, 100) % 100, ymd % 100, [F.lit(0)] * 3
+    return F.try_make_timestamp_ntz(year, month, day, *midnight).cast("date")
 
 
 def date_to_ordinal(day: Column) -> Column:
@@ -58,9 +59,10 @@ def month_text(day: Column) -> Column:
 
 def format_hms(packed: Column) -> Column:
     """90507 gives ``09:05:07``. The parts are not checked, so 9999 gives ``00:99:99``."""
-    digits = F.lpad(packed.cast("string"), 6, "0")
-    usual = F.concat_ws(":", *(F.substring(digits, start, 2) for start in (1, 3, 5)))
-    # format_string is several times slower, so it only gets what does not fit in six digits.
+    two_digits = F.split(F.lit(" ".join(f"{number:02}" for number in range(100))), " ")
+    parts = (quotient(packed, 10_000), quotient(packed, 100) % 100, packed % 100)
+    usual = F.concat_ws(":", *(F.get(two_digits, part) for part in parts))
+    # format_string is many times slower than the lookup, so it only gets values out of range.
     unusual = F.format_string(
         "%02d:%02d:%02d", F.floor(packed / 10_000), F.floor(packed % 10_000 / 100), packed % 100
     )

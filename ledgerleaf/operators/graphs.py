@@ -9,7 +9,8 @@ splits the partitions of hub nodes adaptively.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerleaf.operators.skew import MAX_BROADCAST_ROWS, SLICE, Slices, sliced_join
+from ledgerleaf.operators.joins import fits_broadcast
+from ledgerleaf.operators.skew import SLICE, Slices, sliced_join
 from ledgerleaf.workspace import materialize, materialize_measuring
 
 BEGINNING_OF_TIME = -(2**63)
@@ -38,23 +39,19 @@ def follow_parents(parents: DataFrame) -> DataFrame:
 
     ahead, done = F.col("ahead"), F.col("done")
     in_ring = ~ahead["done"] & (ahead["least"] == F.col("far_least"))
+    root = F.when(in_ring, F.col("far_least")).otherwise(F.coalesce(ahead["root"], "root"))
+    hops = F.when(ahead.isNull(), F.col("hops")).when(~in_ring, F.col("hops") + ahead["hops"])
     advanced = [
         F.col("node"),
-        F.when(in_ring, F.col("far_least"))
-        .otherwise(F.coalesce(ahead["root"], "root"))
-        .alias("root"),
-        F.when(ahead.isNull(), F.col("hops"))
-        .when(~in_ring, F.col("hops") + ahead["hops"])
-        .alias("hops"),
+        root.alias("root"),
+        hops.alias("hops"),
         F.least("least", ahead["least"]).alias("least"),
         ahead["least"].alias("far_least"),
         (ahead.isNull() | ahead["done"] | in_ring).alias("done"),
     ]
-    as_target = [
-        F.col("node").alias("root"), F.struct("root", "hops", "least", "done").alias("ahead")
-    ]
     while counts["pending"]:
-        moved = state.where(~done).join(state.select(*as_target), "root", "left").select(*advanced)
+        targets = state.selectExpr("node AS root", "struct(root, hops, least, done) AS ahead")
+        moved = state.where(~done).join(targets, "root", "left").select(*advanced)
         state, counts = materialize_measuring(
             moved.unionByName(state.where(done)), pending=F.count_if(~done)
         )
@@ -108,7 +105,7 @@ def earliest_arrivals(edges: DataFrame, sources: DataFrame) -> DataFrame:
     ]
     while counts["improved"]:
         senders = state.where("improved")
-        if counts["improved"] <= MAX_BROADCAST_ROWS:
+        if fits_broadcast(edges.sparkSession, counts["improved"]):
             senders = F.broadcast(senders)
         offers = edges.join(senders, leaves_later).select(F.col("dst").alias("node"), "moment")
         merged = offers.unionByName(state, allowMissingColumns=True).groupBy("node").agg(*best)

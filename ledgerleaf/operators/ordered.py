@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ledgerleaf.operators.skew import MAX_BROADCAST_ROWS, SLICE, Slices
+from ledgerleaf.operators.skew import SLICE, Slices
 from ledgerleaf.workspace import materialize
 
 
@@ -43,7 +43,8 @@ def earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _whole(window: WindowSpec) -> WindowSpec:
+def whole(window: WindowSpec) -> WindowSpec:
+    """The frame of all rows."""
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
@@ -64,9 +65,9 @@ def position() -> Measure:
 def group_size() -> Measure:
     """The number of rows with the row's key."""
     return Measure(
-        within=lambda window: F.count("*").over(_whole(window)),
+        within=lambda window: F.count("*").over(whole(window)),
         summary=lambda _: F.count("*"),
-        carried=lambda counts, window: F.sum(counts).over(_whole(window)),
+        carried=lambda counts, window: F.sum(counts).over(whole(window)),
         combine=lambda own, carried: F.coalesce(carried, own),
     )
 
@@ -129,37 +130,28 @@ def with_measures(
     order: Sequence[str],
     measures: Mapping[str, Measure],
     slices: Slices | None = None,
-    hot_groups: int | None = None,
-    shuffled_by: Sequence[str] = (),
 ) -> DataFrame:
     """Add the named measures over each key's rows in ascending ``order``.
 
-    ``slices`` default to those of ``rows``. Slices fitted on a cheaper table do as well, and so do
-    slices on only some of ``keys``; ``hot_groups`` may then bound the values of ``keys`` within a
-    hot key.
-
-    Rows that already have a slice column, as after a ``sliced_join``, keep its shuffle;
-    ``shuffled_by`` names any other columns of that shuffle, which must not vary within a key's
-    slice. The result has the slice column too, so that a later join or window can reuse the layout.
+    ``slices`` default to those of ``rows``. Slices fitted on a cheaper table, or on only some of
+    ``keys``, do as well. Rows that already have a slice column, as after a ``sliced_join``, keep
+    its shuffle. The result has that column too, so a later join or window can reuse the layout.
     """
     slices = slices or Slices.fit(rows, keys, order)
-    already_sliced = SLICE in rows.columns
-    sliced = rows if already_sliced else slices.assign(rows)
-    window = Window.partitionBy(*keys, SLICE, *shuffled_by).orderBy(*order)
+    sliced = slices.assign(rows)
+    window = Window.partitionBy(*keys, SLICE).orderBy(*order)
     within = {name: measure.within(window) for name, measure in measures.items()}
     if not slices.any_hot:
         return sliced.withColumns(within)
 
     carries = _carries(sliced.where(slices.is_hot()), keys, order, measures)
     if set(keys) == set(slices.keys):
-        hot_groups = 1
-    if hot_groups is not None and hot_groups * slices.hot_slice_count <= MAX_BROADCAST_ROWS:
-        carries = F.broadcast(carries)
+        carries = F.broadcast(carries)  # One row for each slice, and the fences are capped.
     else:
         carries = materialize(carries)  # Once written, Spark picks the join by the true size.
 
     # Without the repartition, Spark would accept an earlier shuffle on the keys alone.
-    spread = sliced if already_sliced else sliced.repartition(*slices.keys, SLICE)
+    spread = sliced if SLICE in rows.columns else sliced.repartition(*slices.keys, SLICE)
     same_slice = (F.col(name).eqNullSafe(F.col(f"_carry_{name}")) for name in [*keys, SLICE])
     return (
         spread.withColumns(within)

@@ -4,24 +4,30 @@ Periods are rewritten as ordinal dates and compared with ``trdate`` as stored. T
 no parsing, and a posting with an unreal date still falls in the periods that enclose its number.
 """
 
-from collections.abc import Mapping
-from functools import cache
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerleaf.functions.dates import ymd_to_ordinal
+from ledgerleaf.functions.dates import date_to_ordinal, ymd_to_date, ymd_to_ordinal
 from ledgerleaf.functions.money import CREDIT, DEBIT, total
-from ledgerleaf.operators.ordered import Measure, with_measures
-from ledgerleaf.operators.skew import SLICE, Slices, sliced_join
+from ledgerleaf.operators.joins import (
+    MAX_PUSHED_VALUES,
+    as_smaller_side,
+    narrow_if_cheap,
+    push_values,
+)
+from ledgerleaf.operators.ordered import earlier, whole
+from ledgerleaf.operators.skew import SLICE, Slices
+from ledgerleaf.session import built_once
 from ledgerleaf.sources.schemas import POSTING_ORDER, REQUEST_KEY
 
 _REQUEST_SLICE = "_request_slice"
 _DAY_SLICE = "_day_slice"
-_MAX_PUSHED_ACCOUNTS = 1000
+_STATEMENT = ["tracct", *REQUEST_KEY]
 
 
-@cache
+@built_once
 def _period_columns() -> dict[str, Column]:
     return {
         "first_day": ymd_to_ordinal(F.col("start_date")),
@@ -36,13 +42,12 @@ def with_period(requests: DataFrame) -> DataFrame:
 
 def valid_periods(requests: DataFrame) -> DataFrame:
     """The requests that can match a posting: an account, and real dates in the right order."""
-    in_order = F.col("first_day") <= F.col("last_day")
-    return with_period(requests).where(F.col("acctno").isNotNull() & in_order)
+    return with_period(requests).where("acctno IS NOT NULL AND first_day <= last_day")
 
 
 def in_period() -> Column:
     """Whether ``trdate`` lies in the period, both ends included."""
-    return F.col("trdate").between(F.col("first_day"), F.col("last_day"))
+    return F.expr("first_day <= trdate AND trdate <= last_day")
 
 
 def account_slices(ledger: DataFrame) -> Slices:
@@ -50,60 +55,102 @@ def account_slices(ledger: DataFrame) -> Slices:
     return Slices.fit(ledger, ["tracct"], POSTING_ORDER)
 
 
-def narrow_to_accounts(ledger: DataFrame, requests: DataFrame) -> DataFrame:
-    """If the requests are few, as in a stream's batch, push their accounts into the ledger scan.
-
-    A clustered ledger is then read only where those accounts lie.
-    """
-    first_rows = requests.select("acctno").dropna().take(_MAX_PUSHED_ACCOUNTS + 1)
-    if len(first_rows) > _MAX_PUSHED_ACCOUNTS:
-        return ledger
-    accounts = sorted({account for (account,) in first_rows})
-    return ledger.where(f"tracct IN ({', '.join(map(str, accounts)) or 'NULL'})")
+def narrow_to_accounts(
+    ledger: DataFrame, requests: DataFrame, request_count: int | None = None
+) -> DataFrame:
+    """The postings of the requested accounts; all postings if picking them would take a shuffle."""
+    count = requests.count() if request_count is None else request_count
+    return narrow_if_cheap(ledger, requests.selectExpr("acctno AS tracct"), count)
 
 
 def match_requests(
     requests: DataFrame,
     ledger: DataFrame,
     slices: Slices | None = None,
-    condition: Column | None = None,
-    measures: Mapping[str, Measure] | None = None,
+    visible: Sequence[str] = (),
+    numbered: bool = False,
 ) -> DataFrame:
-    """One row for each request and posting of its account and period that meet ``condition``.
+    """One row for each request and posting of its account and period.
 
-    Either side may be hot. A large account is cut into slices, and a request goes only to those
-    its period overlaps. A slice that very many requests ask for is in turn copied to several
-    tasks, each of which serves some of them.
+    Either side may be hot. A large account is cut into slices, and a request visits only those its
+    period overlaps. A slice that very many requests visit is in turn copied to several tasks, each
+    of which serves some of them.
 
-    ``measures`` are taken over each request's postings in ledger order. They run in the layout of
-    the join, so the ledger is shuffled once for both.
+    ``visible`` may name two ledger columns: a request then sees only postings whose first is at
+    most, and whose second is above, its ``job_id``; null sets no limit. ``numbered`` adds each
+    request's ``line_no`` and ``line_count``, within the layout of the join.
     """
+    request_count, earliest, latest = requests.agg(*_extent_columns()).first()
+    accounts = requests.selectExpr("acctno AS tracct")
     if slices is None:
-        ledger = narrow_to_accounts(ledger, requests)
+        if request_count <= MAX_PUSHED_VALUES:
+            ledger = push_values(ledger, accounts)
         slices = account_slices(ledger)
-    periods = valid_periods(requests).withColumnRenamed("acctno", "tracct")
-    request_count, hot_requests, earliest, latest = periods.agg(
-        F.count("*"), F.count_if(slices.is_hot()), F.min("first_day"), F.max("last_day")
-    ).first()
+    postings = slices.assign(ledger.where(F.col("trdate").between(earliest, latest)))
 
+    periods = valid_periods(requests).withColumnRenamed("acctno", "tracct")
     visits = slices.replicate(periods, between=("first_day", "last_day"))
-    crowds = Slices.fit(visits, ["tracct", SLICE], REQUEST_KEY, request_count)
-    postings = ledger.where(F.col("trdate").between(earliest, latest))
-    if SLICE not in postings.columns:
-        postings = slices.assign(postings)
-    matches = sliced_join(visits, postings, crowds, name=_REQUEST_SLICE)
-    matches = matches.where(in_period() if condition is None else in_period() & condition)
-    if measures:
-        matches = with_measures(
-            matches,
-            ["tracct", *REQUEST_KEY],
-            POSTING_ORDER,
-            measures,
-            slices,
-            hot_groups=hot_requests,
-            shuffled_by=[_REQUEST_SLICE],
+    hot_requests = accounts.where(slices.is_hot()).count() if slices.any_hot else 0
+    max_hot_visits = hot_requests * slices.hot_slice_count
+    crowds = Slices.fit(visits, ["tracct", SLICE], REQUEST_KEY, request_count + max_hot_visits)
+    if numbered and hot_requests:
+        offsets = _slice_offsets(visits, postings.where(slices.is_hot()), visible)
+        visits = visits.join(
+            as_smaller_side(offsets, max_hot_visits), [*_STATEMENT, SLICE], "left"
         )
-    return matches.drop(SLICE, _REQUEST_SLICE)
+
+    layout = ["tracct", SLICE, _REQUEST_SLICE]
+    matches = (
+        as_smaller_side(crowds.assign(visits, _REQUEST_SLICE), request_count + max_hot_visits)
+        .join(crowds.replicate(postings, _REQUEST_SLICE), layout)
+        .where(_is_selected(visible))
+    )
+    return (_numbered(matches, layout) if numbered else matches).drop(SLICE, _REQUEST_SLICE)
+
+
+@built_once
+def _extent_columns() -> tuple[Column, Column, Column]:
+    """Aggregates for the number of requests, and the first and last day that any asks for."""
+    earliest, latest = F.min(ymd_to_date(F.col("start_date"))), F.max(
+        ymd_to_date(F.col("end_date"))
+    )
+    return F.count("*"), date_to_ordinal(earliest), date_to_ordinal(latest)
+
+
+def _is_selected(visible: Sequence[str]) -> Column:
+    if not visible:
+        return in_period()
+    moment, since, until = map(F.col, ["job_id", *visible])
+    return in_period() & (since.isNull() | (since <= moment)) & (until.isNull() | (moment < until))
+
+
+def _slice_offsets(visits: DataFrame, hot_postings: DataFrame, visible: Sequence[str]) -> DataFrame:
+    """For each request and slice of a hot account, its lines in earlier slices and in all.
+
+    A period takes whole days, so this needs only the number of postings of each slice and day.
+    """
+    days = hot_postings.groupBy("tracct", SLICE, "trdate", *visible).count()
+    statement = Window.partitionBy(*_STATEMENT).orderBy(SLICE)
+    return (
+        visits.join(days, ["tracct", SLICE])
+        .where(_is_selected(visible))
+        .groupBy(*_STATEMENT, SLICE)
+        .agg(F.sum("count").alias("lines"))
+        .withColumn("lines_before", F.sum("lines").over(earlier(statement)))
+        .withColumn("lines_in_all", F.sum("lines").over(whole(statement)))
+        .drop("lines")
+    )
+
+
+def _numbered(matches: DataFrame, layout: Sequence[str]) -> DataFrame:
+    """Number each request's postings within a slice, and add any ``_slice_offsets``."""
+    window = Window.partitionBy(*REQUEST_KEY, *layout).orderBy(*POSTING_ORDER)
+    line_no, line_count = F.row_number().over(window).cast("long"), F.count("*").over(whole(window))
+    if "lines_before" in matches.columns:
+        line_no += F.coalesce("lines_before", F.lit(0))
+        line_count = F.coalesce("lines_in_all", line_count)
+    numbered = matches.withColumns({"line_no": line_no, "line_count": line_count})
+    return numbered.drop("lines_before", "lines_in_all")
 
 
 def day_totals(ledger: DataFrame) -> DataFrame:
@@ -125,10 +172,12 @@ def join_days(requests: DataFrame, ledger: DataFrame, condition: Column, how: st
 
     An account that very many requests name is spread over tasks, each with a copy of its days.
     """
-    slices = Slices.fit(requests, ["acctno"], REQUEST_KEY)
-    days = slices.replicate(day_totals(ledger).withColumn("acctno", F.col("tracct")), _DAY_SLICE)
-    same_slice = (F.col("acctno") == F.col("tracct")) & (F.col(SLICE) == F.col(_DAY_SLICE))
-    return slices.assign(requests).join(days.drop("acctno"), same_slice & condition, how)
+    request_count = requests.count()
+    crowds = Slices.fit(requests, ["acctno"], REQUEST_KEY, request_count)
+    days = day_totals(narrow_to_accounts(ledger, requests, request_count))
+    copies = crowds.replicate(days.withColumn("acctno", F.col("tracct")), _DAY_SLICE).drop("acctno")
+    same_task = (F.col("acctno") == F.col("tracct")) & (F.col(SLICE) == F.col(_DAY_SLICE))
+    return crowds.assign(requests).join(copies, same_task & condition, how)
 
 
 def count_lines(requests: DataFrame, ledger: DataFrame) -> DataFrame:

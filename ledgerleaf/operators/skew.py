@@ -24,9 +24,6 @@ SLICE = "_slice"
 MIN_SLICE_ROWS_SETTING = "spark.ledgerleaf.minSliceRows"
 _DEFAULT_MIN_SLICE_ROWS = 20_000
 
-# Tables of short rows may be broadcast once they are known to have no more rows than this.
-MAX_BROADCAST_ROWS = 200_000
-
 _SLICES_PER_TASK = 8
 _SAMPLES_PER_SLICE = 32
 _KEY_HASH = "_key_hash"
@@ -100,7 +97,9 @@ class Slices:
         return self._hash().isin(*sorted(self.hot_key_hashes))
 
     def assign(self, rows: DataFrame, name: str = SLICE) -> DataFrame:
-        """Add each row's slice. Within a key, the slice never falls as the order rises."""
+        """Add each row's slice, unless it is there. Within a key, slices follow the order."""
+        if name in rows.columns:
+            return rows
         if not self.any_hot:
             return rows.withColumn(name, F.lit(0))
         number = self._count_fences(operator.lt, self.order_fields.names)

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from datetime import date
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +9,8 @@ from pyspark.sql import functions as F
 from ledgerleaf.functions.dates import date_to_ordinal, format_hms, ordinal_to_iso
 from ledgerleaf.functions.money import format_amount, sign_label
 from ledgerleaf.operators.ordered import group_size, position, with_measures
-from ledgerleaf.operators.periods import match_requests
 from ledgerleaf.operators.skew import Slices
+from ledgerleaf.session import built_once
 from ledgerleaf.sources.schemas import LEDGER_KEY, POSTING_ORDER
 
 # The ledger columns that a statement shows or is ordered by.
@@ -29,8 +28,6 @@ LINE_HEADINGS = {
 }
 LINE_COLUMNS = list(LINE_HEADINGS)
 
-_NUMBERING = {"line_no": position(), "line_count": group_size()}
-
 
 def filter_account(ledger: DataFrame, account: int) -> DataFrame:
     """The postings of one account."""
@@ -44,7 +41,7 @@ def filter_period(ledger: DataFrame, start: date, end: date) -> DataFrame:
     )
 
 
-@cache
+@built_once
 def display_columns() -> tuple[Column, ...]:
     """The six values that a statement prints for a posting."""
     return (
@@ -69,20 +66,11 @@ def number_lines(
     slices: Slices | None = None,
 ) -> DataFrame:
     """Add ``line_no`` and ``line_count`` to postings, of which ``keys`` name the statement."""
-    return with_measures(postings, keys, order, _NUMBERING, slices)
+    measures = {"line_no": position(), "line_count": group_size()}
+    return with_measures(postings, keys, order, measures, slices)
 
 
 def account_postings(ledger: DataFrame, account: int, start: date, end: date) -> DataFrame:
     """The numbered postings of one account and period."""
     postings = filter_period(filter_account(ledger, account), start, end)
     return number_lines(postings.select(*SHOWN_COLUMNS), ["tracct"])
-
-
-def requested_postings(
-    requests: DataFrame,
-    ledger: DataFrame,
-    slices: Slices | None = None,
-    condition: Column | None = None,
-) -> DataFrame:
-    """The result of ``match_requests``, with ``line_no`` and ``line_count`` for each request."""
-    return match_requests(requests, ledger, slices, condition, _NUMBERING)

@@ -77,10 +77,9 @@ def staff_access_audit(spark: SparkSession, tables: Tables) -> DataFrame:
         F.count_if("is_exposed").alias("pep_requests"),
     )
     # A request shows whole days, so distinct postings are the postings of distinct days.
+    ledger = read_table(spark, tables, "ledger")
     disclosed = (
-        join_days(
-            _disclosures(spark, tables), read_table(spark, tables, "ledger"), in_period(), "inner"
-        )
+        join_days(_disclosures(spark, tables), ledger, in_period(), "inner")
         .groupBy("nip", req_month, "tracct", "trdate")
         .agg(
             F.sum("posting_count").alias("lines_disclosed"),
@@ -149,31 +148,15 @@ def unusual_requester_days(
         .groupBy("nip", _request_day().alias("request_day"))
         .agg(*(signal.alias(name) for name, signal in signals.items()))
     )
-    days, staff_means = materialize_measuring(days, **{name: F.avg(name) for name in signals})
-
-    person = Window.partitionBy("nip")
-    other_days = F.count("*").over(person) - 1
-    usual = {
-        f"usual_{name}": (
-            F.sum(name).over(person) - F.col(name) + prior_days * (staff_means[name] or 0)
-        )
-        / (other_days + prior_days)
-        for name in signals
-    }
     surprises = {name: _poisson_surprise(F.col(name), F.col(f"usual_{name}")) for name in signals}
     score = F.round(sum(surprises.values()), 6)
-    largest = F.greatest(
-        *(
-            F.struct(value.alias("size"), F.lit(name).alias("name"))
-            for name, value in surprises.items()
-        )
-    )
-    scored = days.withColumns(usual).select(
+    named = (F.struct(surprises[name].alias("size"), F.lit(name).alias("name")) for name in signals)
+    scored = _with_usual_levels(days, list(signals), prior_days).select(
         "nip",
         "request_day",
         score.alias("anomaly_score"),
         (score >= alert_score).alias("is_suspicious"),
-        F.when(score > 0, largest["name"]).alias("main_signal"),
+        F.when(score > 0, F.greatest(*named)["name"]).alias("main_signal"),
         *signals,
         F.round("usual_request_count", 3).alias("usual_request_count"),
     )
@@ -184,6 +167,18 @@ def unusual_requester_days(
     return ranked.select("anomaly_rank", *scored.columns)
 
 
+def _with_usual_levels(days: DataFrame, signals: Sequence[str], prior_days: float) -> DataFrame:
+    """Add ``usual_<signal>`` to a table with one row for each staff member and day."""
+    days, staff_means = materialize_measuring(days, **{name: F.avg(name) for name in signals})
+    person = Window.partitionBy("nip")
+    weight = F.count("*").over(person) - 1 + prior_days
+    levels = {}
+    for name in signals:
+        on_other_days = F.sum(name).over(person) - F.col(name)
+        levels[f"usual_{name}"] = (on_other_days + prior_days * (staff_means[name] or 0)) / weight
+    return days.withColumns(levels)
+
+
 def _request_day() -> Column:
     """The stored request date or, if that is unreal, the UTC date of the job id."""
     epoch_day = quotient(F.col("job_id"), 24 * _HOUR_MILLIS)

@@ -12,8 +12,14 @@ from pyspark.sql import functions as F
 from ledgerleaf.functions.dates import month_text, ordinal_to_date
 from ledgerleaf.functions.money import format_amount, signed_amount, total
 from ledgerleaf.operators.ordered import running_sum, so_far, with_measures
-from ledgerleaf.operators.periods import account_slices, in_period, join_days, valid_periods
-from ledgerleaf.operators.statements import requested_postings
+from ledgerleaf.operators.periods import (
+    account_slices,
+    in_period,
+    join_days,
+    match_requests,
+    narrow_to_accounts,
+    valid_periods,
+)
 from ledgerleaf.plans.defaults import CYCLE_END, CYCLE_START
 from ledgerleaf.sources.schemas import LEDGER_KEY, POSTING_ORDER, REQUEST_KEY
 from ledgerleaf.sources.tables import Tables, read_table
@@ -45,17 +51,17 @@ def statement_running_balances(spark: SparkSession, tables: Tables) -> DataFrame
     The balance is worked out once for each posting, over the account's whole history, so it is the
     same in every statement that shows the posting.
     """
-    ledger = read_table(spark, tables, "ledger")
+    requests, ledger = read_table(spark, tables, "requests"), read_table(spark, tables, "ledger")
     slices = account_slices(ledger)
     signed = signed_amount(F.col("amt"), F.col("glsign")).alias("signed_amount")
     postings = with_measures(
-        ledger.select(*LEDGER_KEY, signed),
+        narrow_to_accounts(ledger, requests).select(*LEDGER_KEY, signed),
         ["tracct"],
         POSTING_ORDER,
         {"balance": running_sum(F.col("signed_amount"))},
         slices,
     )
-    return requested_postings(read_table(spark, tables, "requests"), postings, slices).select(
+    return match_requests(requests, postings, slices, numbered=True).select(
         *REQUEST_KEY,
         "line_no",
         "signed_amount",
@@ -135,21 +141,16 @@ def average_monthly_balances(
         (F.col("held_from") - 1).alias("held_to"),
         F.lit(0).cast("decimal(38,2)").alias("balance"),
     )
-    stretches = steps.select(
-        "tracct",
-        F.inline(
-            F.array(
-                F.struct("held_from", "held_to", balance), F.when(F.col("is_first"), before_first)
-            )
-        ),
-    ).where(F.col("held_from") <= F.col("held_to"))
+    stretches = F.array(
+        F.struct("held_from", "held_to", balance), F.when(F.col("is_first"), before_first)
+    )
     months = F.sequence(F.trunc("held_from", "month"), F.col("held_to"), F.expr("INTERVAL 1 MONTH"))
+    last_in_month = F.least("held_to", F.last_day(month))
     return (
-        stretches.withColumn("month", F.explode(months))
-        .withColumn(
-            "days",
-            F.datediff(F.least("held_to", F.last_day(month)), F.greatest("held_from", month)) + 1,
-        )
+        steps.select("tracct", F.inline(stretches))
+        .where(F.col("held_from") <= F.col("held_to"))
+        .withColumn("month", F.explode(months))
+        .withColumn("days", F.datediff(last_in_month, F.greatest("held_from", month)) + 1)
         .groupBy("tracct", month)
         .agg(
             (F.sum(balance * days) / F.sum(days)).cast("decimal(38,2)").alias("average_balance"),

@@ -22,12 +22,16 @@ def customer_headers(spark: SparkSession, tables: Tables) -> DataFrame:
     return customer_header(read_table(spark, tables, "demography"))
 
 
+def account_owner_headers(spark: SparkSession, tables: Tables) -> DataFrame:
+    """The header printed for each account that has an owner."""
+    accounts = read_table(spark, tables, "accounts")
+    return account_headers(accounts, read_table(spark, tables, "demography"))
+
+
 def statement_headers(spark: SparkSession, tables: Tables) -> DataFrame:
     """The account owner's header for every request; all ``-`` if the owner is unknown."""
-    owners = account_headers(
-        read_table(spark, tables, "accounts"), read_table(spark, tables, "demography")
-    )
-    return attach_header(read_table(spark, tables, "requests"), owners)
+    requests = read_table(spark, tables, "requests")
+    return attach_header(requests, account_owner_headers(spark, tables))
 
 
 def customer_column_profile(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -148,16 +152,14 @@ def similar_customer_names(spark: SparkSession, tables: Tables, min_length: int
 
     first = records.toDF("text_a", "one", "one_birth_date")
     second = records.toDF("text_b", "other", "other_birth_date")
-    pairs = sliced_join(
-        second, name_pairs.join(first, "text_a"), Slices.fit(second, ["text_b"], ["other"])
-    )
+    slices = Slices.fit(second, ["text_b"], ["other"])
+    pairs = sliced_join(second, name_pairs.join(first, "text_a"), slices)
+    same_birth_date = F.coalesce(F.col("one_birth_date") == F.col("other_birth_date"), F.lit(False))
     return pairs.where((F.col("edit_distance") > 0) | (F.col("one") < F.col("other"))).select(
         F.least("one", "other").alias("cifno_a"),
         F.greatest("one", "other").alias("cifno_b"),
         "edit_distance",
-        F.coalesce(F.col("one_birth_date") == F.col("other_birth_date"), F.lit(False)).alias(
-            "same_birth_date"
-        ),
+        same_birth_date.alias("same_birth_date"),
     )
 
 

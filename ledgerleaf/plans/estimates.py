@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from ledgerleaf.functions.dates import month_text, ordinal_to_date
 from ledgerleaf.functions.money import CREDIT, DEBIT, payee_text
+from ledgerleaf.operators.joins import fits_broadcast
 from ledgerleaf.operators.ordered import so_far
-from ledgerleaf.operators.skew import MAX_BROADCAST_ROWS, Slices, sliced_join
+from ledgerleaf.operators.skew import Slices, sliced_join
 from ledgerleaf.session import task_count
 from ledgerleaf.sources.schemas import LEDGER_KEY
 from ledgerleaf.sources.tables import Tables, read_table
@@ -31,18 +32,15 @@ def approx_active_accounts(
     The ledger is sketched once (HyperLogLog), and the totals merge those sketches, so an account
     counts once in them. The default size has a standard error of 0.8%.
     """
-    postings = _ledger_for_sketching(spark, tables).select(
-        F.coalesce(F.col("trbr").cast("string"), F.lit("UNKNOWN")).alias("branch"),
-        month_text(ordinal_to_date(F.col("trdate"))).alias("txn_month"),
-        "tracct",
-    )
+    month = F.trunc(ordinal_to_date(F.col("trdate")), "month").alias("month")
+    sketch = F.hll_sketch_agg("tracct", log2_registers).alias("sketch")
     return (
-        postings.where(F.col("txn_month").isNotNull())
-        .groupBy("branch", "txn_month")
-        .agg(
-            F.count("*").alias("postings"),
-            F.hll_sketch_agg("tracct", log2_registers).alias("sketch"),
-        )
+        _ledger_for_sketching(spark, tables)
+        .groupBy("trbr", month)
+        .agg(F.count("*").alias("postings"), sketch)
+        .where(F.col("month").isNotNull())
+        .withColumn("branch", F.coalesce(F.col("trbr").cast("string"), F.lit("UNKNOWN")))
+        .withColumn("txn_month", month_text(F.col("month")))
         .cube("branch", "txn_month")
         .agg(
             F.sum("postings").alias("posting_count"),
@@ -71,16 +69,12 @@ def approx_amount_quantiles(
         .dropna(subset=["trancd", "amt"])
         .withColumn("rough", F.col("amt").cast("double"))
     )
+    sketch = F.percentile_approx("rough", [percent / 100 for percent in percents], accuracy)
     sketched, sizes = materialize_measuring(
-        postings.groupBy(*group).agg(
-            F.percentile_approx("rough", [percent / 100 for percent in percents], accuracy).alias(
-                "cuts"
-            ),
-            F.count("*").alias("posting_count"),
-        ),
+        postings.groupBy(*group).agg(sketch.alias("cuts"), F.count("*").alias("posting_count")),
         groups=F.count("*"),
     )
-    if sizes["groups"] <= MAX_BROADCAST_ROWS:
+    if fits_broadcast(spark, sizes["groups"]):
         with_cuts = postings.join(F.broadcast(sketched), group)
     else:
         with_cuts = sliced_join(postings, sketched, Slices.fit(postings, group, LEDGER_KEY))
@@ -93,17 +87,14 @@ def approx_amount_quantiles(
 
     ascending = Window.partitionBy(*group).orderBy("stretch", F.asc_nulls_first("amount"))
     reaches_rank = F.col("last_rank") * 100 >= F.col("posting_count") * F.col("pct")
+    nearest = F.coalesce(F.min(F.when(reaches_rank, F.col("amount"))), F.max("amount"))
     return (
         counts.withColumn("last_rank", F.sum("count").over(so_far(ascending)))
         .join(sketched, group)
         .select("*", F.inline(F.arrays_zip(F.lit(list(percents)).alias("pct"), cuts.alias("cut"))))
         .where(F.col("amount").cast("double") == F.col("cut"))
         .groupBy(*group, "pct", "posting_count")
-        .agg(
-            F.coalesce(F.min(F.when(reaches_rank, F.col("amount"))), F.max("amount")).alias(
-                "amount"
-            )
-        )
+        .agg(nearest.alias("amount"))
     )
 
 
@@ -119,12 +110,11 @@ def approx_frequent_payees(
     # A frequent-items sketch of m counters errs by less than 3.5 / m of the total.
     counters = math.ceil(3.5 / (min_share / 4))
     debits = _ledger_for_sketching(spark, tables).where(F.col("glsign") == DEBIT)
-    summary = debits.select(payee_text(F.col("eftacc")).alias("payee")).dropna().agg(
-        F.call_function("approx_top_k", F.col("payee"), F.lit(max_listed), F.lit(counters)).alias(
-            "top"
-        ),
-        F.count("*").alias("total_count"),
-    )
-    return summary.select(F.inline("top").alias("payee", "estimated_count"), "total_count").where(
-        F.col("estimated_count") >= F.col("total_count") * (0.75 * min_share)
+    top = F.expr(f"approx_top_k(payee, {max_listed}, {counters})")
+    return (
+        debits.select(payee_text(F.col("eftacc")).alias("payee"))
+        .dropna()
+        .agg(top.alias("top"), F.count("*").alias("total_count"))
+        .select(F.inline("top").alias("payee", "estimated_count"), "total_count")
+        .where(F.col("estimated_count") >= F.col("total_count") * (0.75 * min_share))
     )

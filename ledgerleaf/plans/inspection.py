@@ -13,7 +13,7 @@ from ledgerleaf.functions.dates import date_to_ordinal, format_hms, ordinal_to_i
 from ledgerleaf.functions.documents import join_address
 from ledgerleaf.functions.money import format_amount, sign_label, split_debit_credit
 from ledgerleaf.functions.requests import PDF, normalize_doc_type, request_stamp
-from ledgerleaf.operators.customers import account_headers, lookup_customer
+from ledgerleaf.operators.customers import lookup_customer
 from ledgerleaf.operators.documents import marks, paginate_lines
 from ledgerleaf.operators.periods import count_lines, match_requests
 from ledgerleaf.operators.requests import own_report_name
@@ -24,7 +24,6 @@ from ledgerleaf.operators.statements import (
     filter_account,
     filter_period,
     number_lines,
-    requested_postings,
 )
 from ledgerleaf.plans import defaults
 from ledgerleaf.plans.publishing import document_headers
@@ -103,8 +102,8 @@ def posting_sides(spark: SparkSession, tables: Tables) -> DataFrame:
 
 def statement_page_index(spark: SparkSession, tables: Tables) -> DataFrame:
     """For each page of each request's statement, the lines and the dates that it runs over."""
-    postings = requested_postings(
-        read_table(spark, tables, "requests"), read_table(spark, tables, "ledger")
+    postings = match_requests(
+        read_table(spark, tables, "requests"), read_table(spark, tables, "ledger"), numbered=True
     )
     return paginate_lines(postings).groupBy(*REQUEST_KEY, "page_no").agg(
         F.min("line_no").alias("first_line"),
@@ -114,13 +113,6 @@ def statement_page_index(spark: SparkSession, tables: Tables) -> DataFrame:
     )
 
 
-def account_owner_headers(spark: SparkSession, tables: Tables) -> DataFrame:
-    """The header printed for each account that has an owner."""
-    return account_headers(
-        read_table(spark, tables, "accounts"), read_table(spark, tables, "demography")
-    )
-
-
 def printed_headers(spark: SparkSession, tables: Tables) -> DataFrame:
     """The customer details that each PDF request reveals to its requester."""
     return document_headers(spark, tables, read_table(spark, tables, "requests"))

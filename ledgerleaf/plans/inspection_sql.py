@@ -1,7 +1,7 @@
 """The results of ``inspection``, stated in DuckDB SQL."""
 
 from ledgerleaf.functions import rules_sql as rule
-from ledgerleaf.plans.customers_sql import CUSTOMER_HEADERS, STATEMENT_HEADERS, address
+from ledgerleaf.plans.customers_sql import STATEMENT_HEADERS, address
 
 _MATCHED = f"{rule.periods()} JOIN ledger ON {rule.MATCHES}"
 
@@ -41,11 +41,6 @@ SELECT job_id, nip, {rule.PAGE_NO} AS page_no, min(line_no) AS first_line,
 FROM (SELECT *, {rule.LINE_NO} AS line_no FROM {_MATCHED}) GROUP BY ALL
 """
 
-ACCOUNT_OWNER_HEADERS = f"""
-SELECT cifno, acctno, full_name, address, birth_date, occupation
-FROM accounts JOIN ({CUSTOMER_HEADERS}) USING (cifno)
-"""
-
 PRINTED_HEADERS = f"""
 SELECT headers.* FROM ({STATEMENT_HEADERS}) headers JOIN requests USING (job_id, nip)
 WHERE {rule.DOC_TYPE} = 'PDF'

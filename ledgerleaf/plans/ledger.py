@@ -18,7 +18,7 @@ from ledgerleaf.plans.defaults import CYCLE_END
 from ledgerleaf.sources.schemas import LEDGER, LEDGER_KEY, ORDINAL_DATE_COLUMNS
 from ledgerleaf.sources.sinks import write_clustered, write_figures, write_table
 from ledgerleaf.sources.synthetic import generate_ledger
-from ledgerleaf.sources.tables import Source, Tables, read_table, scan_table
+from ledgerleaf.sources.tables import Source, Tables, read_table, scan_table, table_path
 from ledgerleaf.workspace import materialize_measuring, output_folder
 
 LEDGER_BUCKETS = 6
@@ -125,15 +125,19 @@ def control_totals(ledger: DataFrame) -> DataFrame:
     )
 
 
-def source_control_totals(spark: SparkSession, sources: Mapping[str, Source]) -> DataFrame:
-    """The ``control_totals`` of several copies of the ledger, labelled in ``source_format``."""
-    per_source = (
-        control_totals(scan_table(spark, source, LEDGER)).select(
-            F.lit(label).alias("source_format"), "*"
-        )
-        for label, source in sources.items()
-    )
-    return reduce(DataFrame.unionByName, per_source)
+def source_control_totals(spark: SparkSession, tables: Tables) -> DataFrame:
+    """The control totals of copies of the ledger, to prove that a copy changed nothing.
+
+    Every source in ``tables`` is read as a ledger, and its name is shown as ``source_format``. A
+    folder of tables has just the one copy, ``parquet``.
+    """
+    if not isinstance(tables, Mapping):
+        tables = {"parquet": Source(table_path(tables, "ledger"))}
+    labelled = []
+    for name, source in tables.items():
+        totals = control_totals(scan_table(spark, source, LEDGER))
+        labelled.append(totals.select(F.lit(name).alias("source_format"), "*"))
+    return reduce(DataFrame.unionByName, labelled)
 
 
 def ledger_version_history(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -153,27 +157,15 @@ def ledger_version_history(spark: SparkSession, tables: Tables) -> DataFrame:
     states = writes.distinct().unionByName(stored, allowMissingColumns=True)
 
     before = F.col("before")
-    changed_columns = F.array_compact(
-        F.array(
-            *(
-                F.when(before.isNotNull() & ~F.col(name).eqNullSafe(before[name]), name)
-                for name in values
-            )
-        )
-    )
-    compared = with_measures(
-        states, LEDGER_KEY, ["upsert_id"], {"before": previous_row(*values)}, slices
-    )
-    versions = compared.where(~before.eqNullSafe(F.struct(*values))).withColumn(
-        "changed_columns", changed_columns
-    )
-    numbered = with_measures(
-        versions,
-        LEDGER_KEY,
-        ["upsert_id"],
-        {"version_no": position(), "after": next_row("written_at")},
-        slices,
+    changes = (F.when(~F.col(name).eqNullSafe(before[name]), name) for name in values)
+    changed = F.when(before.isNull(), F.array()).otherwise(F.array_compact(F.array(*changes)))
+    versions = (
+        with_measures(states, LEDGER_KEY, ["upsert_id"], {"before": previous_row(*values)}, slices)
+        .where(~before.eqNullSafe(F.struct(*values)))
+        .withColumn("changed_columns", changed)
     )
+    measures = {"version_no": position(), "after": next_row("written_at")}
+    numbered = with_measures(versions, LEDGER_KEY, ["upsert_id"], measures, slices)
     return numbered.select(
         *LEDGER_KEY,
         F.col("version_no").cast("int").alias("version_no"),

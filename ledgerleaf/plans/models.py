@@ -111,9 +111,8 @@ def transaction_code_model(spark: SparkSession, tables: Tables) -> DataFrame:
             *LEDGER_KEY, "row_role", F.lit(None).cast("int").alias("predicted_trancd")
         )
 
-    described = HashingTF(inputCol="clues", outputCol="features", numFeatures=2**15).transform(
-        _with_clues(postings)
-    )
+    hasher = HashingTF(inputCol="clues", outputCol="features", numFeatures=2**15)
+    described = hasher.transform(_with_clues(postings))
     learner = NaiveBayes(smoothing=0.3, rawPredictionCol="", probabilityCol="")
     model = learner.fit(indexer.transform(described.where(is_training)))
     code = F.lit([int(label) for label in indexer.labels])[F.col("prediction").cast("int")]
@@ -199,10 +198,10 @@ def posting_volume_forecast(
     )
     branches = learned.groupBy("trbr").agg(weighted.alias("branch_volume"))
     share = F.col("branch_volume") / learned.agg(weighted).scalar()
+    forecast = F.coalesce(share * F.col("volume") / F.col("days"), F.lit(0.0))
+    horizon = [cutoff + timedelta(days=ahead + 1) for ahead in range(horizon_days)]
     return (
-        branches.withColumn(
-            "day", F.explode(F.lit([cutoff + timedelta(days=n + 1) for n in range(horizon_days)]))
-        )
+        branches.withColumn("day", F.explode(F.lit(horizon)))
         .join(volumes, ["trbr", "day"], "left")
         .select("*", weekday)
         .join(F.broadcast(weekdays), "weekday", "left")  # At most seven rows.
@@ -210,8 +209,6 @@ def posting_volume_forecast(
             "trbr",
             F.col("day").alias("forecast_date"),
             F.coalesce("actual_count", F.lit(0)).alias("actual_count"),
-            F.coalesce(share * F.col("volume") / F.col("days"), F.lit(0.0)).alias(
-                "predicted_count"
-            ),
+            forecast.alias("predicted_count"),
         )
     )

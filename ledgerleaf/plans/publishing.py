@@ -9,6 +9,7 @@ from ledgerleaf.functions.documents import page_of
 from ledgerleaf.functions.requests import COMPLETED, CSV, PDF
 from ledgerleaf.operators.customers import account_headers, attach_header
 from ledgerleaf.operators.documents import document_pages
+from ledgerleaf.operators.joins import fits_broadcast
 from ledgerleaf.operators.periods import count_lines
 from ledgerleaf.operators.requests import own_report_name
 from ledgerleaf.operators.statements import LINE_COLUMNS, SHOWN_COLUMNS
@@ -29,10 +30,13 @@ from ledgerleaf.workspace import materialize
 
 def document_headers(spark: SparkSession, tables: Tables, requests: DataFrame) -> DataFrame:
     """The customer header of each PDF request. CSV files carry no customer details."""
-    owners = account_headers(
-        read_table(spark, tables, "accounts"), read_table(spark, tables, "demography")
-    )
-    return attach_header(of_types(requests, (PDF,)), owners)
+    documents, accounts = of_types(requests, (PDF,)), read_table(spark, tables, "accounts")
+    if fits_broadcast(spark, documents.count()):
+        # A few requests have at most as many accounts, so neither large table need be shuffled.
+        asked_for = F.broadcast(documents.select("acctno"))
+        accounts = F.broadcast(accounts.join(asked_for, "acctno", "left_semi"))
+    owners = account_headers(accounts, read_table(spark, tables, "demography"))
+    return attach_header(documents, owners)
 
 
 def batch_csv_export(spark: SparkSession, tables: Tables, out_dir: str | None = None) -> DataFrame:

@@ -1,13 +1,8 @@
-"""The results of ``publishing`` and ``service``, stated in DuckDB SQL.
-
-Where a report lies depends on the run, so the statements for ``service`` leave out the links.
-"""
+"""The results of ``publishing``, stated in DuckDB SQL."""
 
 from ledgerleaf.functions import rules_sql as rule
 from ledgerleaf.plans.customers_sql import STATEMENT_HEADERS
-from ledgerleaf.plans.intake_sql import REQUESTS_FROM_FORMS, STAMPED_FORMS
 from ledgerleaf.plans.ledger_sql import LEDGER_UPSERT
-from ledgerleaf.plans.routing_sql import routes_of
 from ledgerleaf.plans.statements_sql import lines_of
 
 _CSV_REQUESTS = f"(FROM requests WHERE {rule.DOC_TYPE} = 'CSV')"
@@ -15,7 +10,6 @@ _PDF_REQUESTS = f"(FROM requests WHERE {rule.DOC_TYPE} = 'PDF')"
 _COMPLETED_REQUESTS = (
     f"(FROM requests WHERE job_status = 'COMPLETED' AND {rule.DOC_TYPE} IN ('PDF', 'CSV'))"
 )
-_WAITING_REQUESTS = "(FROM requests WHERE job_status = 'SUBMITTED')"
 
 BATCH_CSV_EXPORT = rf"""
 WITH lines AS (SELECT *, {rule.REPORT_NAME} AS report_name FROM {lines_of(_CSV_REQUESTS)})
@@ -64,19 +58,3 @@ FROM (
 )
 GROUP BY job_id, nip HAVING lines_after > 0
 """
-
-FULFILLED_REQUESTS = f"""
-SELECT job_id, nip, outcome IS NOT NULL AS served, coalesce(outcome, job_status) AS job_status,
-       line_count, report_name
-FROM requests LEFT JOIN ({routes_of(_WAITING_REQUESTS)}) USING (job_id, nip)
-"""
-
-FORM_OUTCOMES = f"""
-WITH submitted AS ({REQUESTS_FROM_FORMS}), served AS (
-    SELECT form_id, outcome, line_count, report_name
-    FROM submitted JOIN ({routes_of("submitted")}) USING (job_id, nip)
-)
-SELECT form_id, if(accepted, job_id, NULL) AS job_id, if(accepted, nip, NULL) AS nip,
-       coalesce(outcome, if(accepted, 'SUPERSEDED', 'REJECTED')) AS outcome, line_count, report_name
-FROM {STAMPED_FORMS} LEFT JOIN served USING (form_id)
-"""

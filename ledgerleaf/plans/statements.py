@@ -8,20 +8,19 @@ from pyspark.sql import functions as F
 
 from ledgerleaf.functions.dates import epoch_millis, month_text, ordinal_to_date
 from ledgerleaf.functions.documents import UNKNOWN
-from ledgerleaf.operators.customers import account_headers
 from ledgerleaf.operators.documents import paginate_lines
 from ledgerleaf.operators.ordered import earlier_min, top_rows, with_measures
-from ledgerleaf.operators.periods import account_slices
+from ledgerleaf.operators.periods import account_slices, match_requests, narrow_to_accounts
 from ledgerleaf.operators.skew import SLICE, Slices, sliced_join
 from ledgerleaf.operators.statements import (
     SHOWN_COLUMNS,
     display_columns,
     filter_period,
     number_lines,
-    requested_postings,
     statement_lines,
 )
 from ledgerleaf.operators.upserts import has_key
+from ledgerleaf.plans.customers import account_owner_headers
 from ledgerleaf.plans.defaults import CYCLE_END, QUARTER_START
 from ledgerleaf.sources.schemas import LEDGER_KEY, POSTING_ORDER, REQUEST_KEY
 from ledgerleaf.sources.sinks import write_table
@@ -36,7 +35,7 @@ def batch_statements(spark: SparkSession, tables: Tables) -> DataFrame:
     an unreal or reversed period, has no lines.
     """
     requests, ledger = read_table(spark, tables, "requests"), read_table(spark, tables, "ledger")
-    return statement_lines(requested_postings(requests, ledger), *REQUEST_KEY)
+    return statement_lines(match_requests(requests, ledger, numbered=True), *REQUEST_KEY)
 
 
 def mini_statements(spark: SparkSession, tables: Tables, lines: int = 10) -> DataFrame:
@@ -55,7 +54,8 @@ def monthly_statement_run(
     """The paged month-end statement of every account, with the owner's name on each line.
 
     The lines go to the table ``monthly_statements``, partitioned by ``txn_month``. Give ``months``
-    as ``yyyy-MM`` to redo only those. Postings with an unreal date belong to no month.
+    as ``yyyy-MM`` to redo only those; the whole table is returned either way. Postings with an
+    unreal date belong to no month.
     """
     ledger = read_table(spark, tables, "ledger").select(*SHOWN_COLUMNS)
     month = F.col("txn_month")
@@ -64,9 +64,7 @@ def monthly_statement_run(
         ledger = filter_period(ledger, first, last + timedelta(days=30))
     postings = ledger.withColumn("txn_month", month_text(ordinal_to_date(F.col("trdate"))))
     postings = postings.where(month.isin(*months) if months else month.isNotNull())
-    names = account_headers(
-        read_table(spark, tables, "accounts"), read_table(spark, tables, "demography")
-    ).select(F.col("acctno").alias("tracct"), "full_name")
+    names = account_owner_headers(spark, tables).selectExpr("acctno AS tracct", "full_name")
 
     slices = account_slices(ledger)
     # One shuffle serves both the numbering and the join.
@@ -113,19 +111,16 @@ def statements_as_of_request(spark: SparkSession, tables: Tables) -> DataFrame:
     the write that a line shows, null for a stored row. ``superseded`` says whether the posting has
     a later write.
     """
+    requests = read_table(spark, tables, "requests")
     ledger = read_table(spark, tables, "ledger").select(*SHOWN_COLUMNS)
     writes = read_table(spark, tables, "ledger_upserts").where(has_key(LEDGER_KEY))
-    slices = account_slices(ledger.unionByName(writes.select(*SHOWN_COLUMNS)))
-    moment, since, until = F.col("job_id"), F.col("shown_from"), F.col("shown_until")
-    is_seen = (since.isNull() | (since <= moment)) & (until.isNull() | (moment < until))
-    requests = read_table(spark, tables, "requests")
-    return requested_postings(requests, _posting_versions(ledger, writes), slices, is_seen).select(
-        *REQUEST_KEY,
-        "line_no",
-        *display_columns(),
-        "upsert_id",
-        until.isNotNull().alias("superseded"),
-    )
+    # With the id in the order, even the versions of one much-corrected posting can be cut apart.
+    everything = ledger.unionByName(writes, allowMissingColumns=True)
+    slices = Slices.fit(everything, ["tracct"], [*POSTING_ORDER, "upsert_id"])
+    versions = _posting_versions(narrow_to_accounts(ledger, requests), writes)
+    seen = match_requests(requests, versions, slices, ["shown_from", "shown_until"], numbered=True)
+    superseded = F.col("shown_until").isNotNull().alias("superseded")
+    return seen.select(*REQUEST_KEY, "line_no", *display_columns(), "upsert_id", superseded)
 
 
 def _posting_versions(ledger: DataFrame, writes: DataFrame) -> DataFrame:

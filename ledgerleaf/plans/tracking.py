@@ -145,32 +145,28 @@ def request_turnaround(spark: SparkSession, tables: Tables) -> DataFrame:
         read_table(spark, tables, "request_updates"),
     )
     finished, submitted = epoch_millis(F.col("completed_at")), F.col("job_id")
-    wait = F.when(finished > submitted, F.try_subtract(finished, submitted)).when(
-        finished.isNotNull(), 0
-    )
+    wait = F.when(finished <= submitted, 0).otherwise(F.try_subtract(finished, submitted))
     waits = materialize(requests.select(*group, *REQUEST_KEY, wait.alias("wait")))
 
-    ranked = with_measures(
-        waits.where(F.col("wait").isNotNull()),
-        group,
-        ["wait", *REQUEST_KEY],
-        {"rank": position(), "size": group_size()},
-    )
-    percentiles = ranked.groupBy(*group).agg(
-        *(
-            F.max(
-                F.when(F.col("rank") == quotient(F.col("size") * percent + 99, 100), F.col("wait"))
-            ).alias(name)
-            for name, percent in {"p50_ms": 50, "p95_ms": 95, "max_ms": 100}.items()
+    is_complete = F.col("wait").isNotNull()
+    measures = {"rank": position(), "size": group_size()}
+    ranked = with_measures(waits.where(is_complete), group, ["wait", *REQUEST_KEY], measures)
+
+    def percentile(percent: int) -> Column:
+        wanted_rank = quotient(F.col("size") * percent + 99, 100)
+        return F.max(F.when(F.col("rank") == wanted_rank, F.col("wait")))
+
+    return (
+        ranked.unionByName(waits.where(~is_complete), allowMissingColumns=True)
+        .groupBy(*group)
+        .agg(
+            F.count("*").alias("request_count"),
+            F.count("wait").alias("completed_count"),
+            percentile(50).alias("p50_ms"),
+            percentile(95).alias("p95_ms"),
+            F.max("wait").alias("max_ms"),
         )
     )
-    counts = waits.groupBy(*group).agg(
-        F.count("*").alias("request_count"), F.count("wait").alias("completed_count")
-    )
-    both = counts.unionByName(percentiles, allowMissingColumns=True)
-    return both.groupBy(*group).agg(
-        *(F.max(name).alias(name) for name in both.columns[len(group) :])
-    )
 
 
 def request_backlog_hourly(

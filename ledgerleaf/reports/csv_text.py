@@ -1,11 +1,10 @@
 """Statement lines as CSV records."""
 
-from functools import cache
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ledgerleaf.operators.statements import LINE_COLUMNS, LINE_HEADINGS
+from ledgerleaf.session import built_once
 
 CSV_HEADING = ",".join(LINE_HEADINGS.values())
 
@@ -18,7 +17,7 @@ def csv_field(text: Column) -> Column:
     return F.when(text.rlike('[,"\r\n]'), quoted).otherwise(text)
 
 
-@cache
+@built_once
 def csv_record() -> Column:
     """A statement line's record, without a line end. Null and empty values are empty fields."""
     fields = (

@@ -8,7 +8,7 @@ replaces it with the same bytes.
 import re
 import uuid
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import batched, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -25,6 +25,7 @@ RECEIPT = pa.schema(
         "nip": pa.int64(),
         "report_name": pa.string(),
         "line_count": pa.int64(),
+        "page_count": pa.int64(),
         "part_no": pa.int64(),
         "byte_count": pa.int64(),
         "page_sizes": pa.list_(pa.int64()),
@@ -51,7 +52,7 @@ class ReportWriter:
         for part, labelled_pages in groupby(_pages(batches), key=itemgetter(0)):
             pages = map(itemgetter(1), labelled_pages)
             if part["is_whole_report"]:
-                yield part | {"byte_count": self._publish(part["report_name"], pages)}
+                yield part | {"byte_count": self._publish(part, pages)}
             else:
                 held = list(pages)
                 self._write(self._part_path(part), held)
@@ -60,11 +61,11 @@ class ReportWriter:
     def join_parts(self, batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
         """Publish long reports by streaming their staged parts, given in order, into one file."""
         receipts = (receipt for batch in batches for receipt in batch.to_pylist())
-        identity = ("job_id", "nip", "report_name", "line_count")
+        identity = ("job_id", "nip", "report_name", "line_count", "page_count")
         for values, parts in groupby(receipts, key=itemgetter(*identity)):
             report = dict(zip(identity, values))
             pages = (page for part in parts for page in self._staged_pages(part))
-            yield report | {"byte_count": self._publish(report["report_name"], pages)}
+            yield report | {"byte_count": self._publish(report, pages)}
 
     def _part_path(self, part: dict) -> str:
         return f"{self._staging}/{part['report_name']}.{part['part_no']}"
@@ -75,10 +76,10 @@ class ReportWriter:
         ) as file:
             yield from map(file.read, part["page_sizes"])
 
-    def _publish(self, name: str, pages: Iterable[bytes]) -> int:
-        return self._write(
-            f"{self._folder}/{name}", pdf_chunks(pages) if name.endswith(".pdf") else pages
-        )
+    def _publish(self, report: dict, pages: Iterable[bytes]) -> int:
+        name, pages = report["report_name"], _all_of(report, pages)
+        chunks = pdf_chunks(pages) if name.endswith(".pdf") else pages
+        return self._write(f"{self._folder}/{name}", chunks)
 
     def _write(self, path: str, chunks: Iterable[bytes]) -> int:
         if not self._has_staging:
@@ -93,8 +94,18 @@ class ReportWriter:
 
 def receipt_batches(receipts: Iterable[dict]) -> Iterator[pa.RecordBatch]:
     """Receipts as Arrow batches of the ``RECEIPT`` schema."""
-    for _, group in groupby(enumerate(receipts), key=lambda item: item[0] // _RECEIPTS_PER_BATCH):
-        yield pa.RecordBatch.from_pylist([receipt for _, receipt in group], RECEIPT)
+    for group in batched(receipts, _RECEIPTS_PER_BATCH):
+        yield pa.RecordBatch.from_pylist(list(group), RECEIPT)
+
+
+def _all_of(report: dict, pages: Iterable[bytes]) -> Iterator[bytes]:
+    """Pass the pages on, and fail before the file is renamed unless they are the whole report."""
+    missing = report["page_count"]
+    for page in pages:
+        missing -= 1
+        yield page
+    if missing:
+        raise ValueError(f"The lines of {report['report_name']} do not make a whole report.")
 
 
 def _pages(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, bytes]]:

@@ -3,10 +3,13 @@
 Every line moves the origin down by one row and draws itself there, so a page is just its lines'
 text in order. Values are set in a fixed-width font, which makes it plain arithmetic to fit them in
 their cells. Nothing is ever cut off: a long value is wrapped and set smaller.
+
+The commands used: ``cm`` moves the origin; ``re`` is a rectangle, which ``S`` outlines and ``f``
+fills; ``g``, ``G`` and ``rg`` pick colours; text stands between ``BT`` and ``ET``, where ``Tf``
+picks the font, ``Tm`` and ``Td`` move, ``Tz`` narrows, and ``Tj`` and ``'`` print.
 """
 
 from dataclasses import dataclass
-from functools import cache
 from itertools import accumulate
 
 from pyspark.sql import Column
@@ -16,6 +19,7 @@ from ledgerleaf.functions.documents import FIRST_PAGE_LINES, PAGE_LINES
 from ledgerleaf.operators.customers import HEADER_LABELS
 from ledgerleaf.operators.statements import LINE_COLUMNS, LINE_HEADINGS
 from ledgerleaf.reports.pdf_file import PAGE_HEIGHT, PAGE_WIDTH
+from ledgerleaf.session import built_once
 
 CUSTOMER_TITLE = "INFORMASI NASABAH"
 LINES_TITLE = "MUTASI TRANSAKSI"
@@ -26,7 +30,7 @@ _TABLE_WIDTH = sum(_COLUMN_WIDTHS)
 _TOP_MARGIN = 56
 _ROW_HEIGHT = 18
 _PADDING = 3
-_LINE_FONT, _HEADER_FONT = 7, 9
+_LINE_FONT, _HEADER_FONT, _TITLE_FONT = 7, 9, 14
 _GLYPH_WIDTH = 0.6
 
 _NEXT_ROW = f"1 0 0 1 0 -{_ROW_HEIGHT} cm"
@@ -124,6 +128,10 @@ def _watermark(stamp: Column) -> Column:
     return _join(start, F.repeat(row, down), "ET Q\n")
 
 
+def _label(text: str, left: int, baseline: int, font: int) -> str:
+    return f"/Bold {font} Tf 1 0 0 1 {left} {baseline} Tm({text})Tj\n"
+
+
 def _column_headings() -> str:
     band = f"0.243 0.373 0.541 rg 0 0 {_TABLE_WIDTH} {_ROW_HEIGHT} re f"
     labels = " ".join(
@@ -132,24 +140,22 @@ def _column_headings() -> str:
     return f"{_NEXT_ROW} {band} 0.96 g BT/Bold 6.5 Tf {labels} ET 0 g\n"
 
 
-@cache
+@built_once
 def draw_customer_section() -> Column:
     """The top of a first page, from the header columns. It ends where the table begins."""
     height = (PAGE_LINES - FIRST_PAGE_LINES) * _ROW_HEIGHT
     field_width, field_height = _TABLE_WIDTH // 2, 42
-    pieces = [f"BT/Bold 14 Tf 0 -14 Td({CUSTOMER_TITLE})Tj\n"]
+    pieces = ["BT", _label(CUSTOMER_TITLE, 0, -_TITLE_FONT, _TITLE_FONT)]
     for index, (name, label) in enumerate(HEADER_LABELS.items()):
         left, top = index % 2 * field_width, -field_height * (1 + index // 2)
-        pieces.append(
-            f"/Bold {_HEADER_FONT} Tf 1 0 0 1 {left} {top} Tm({label}:)Tj/Mono {_HEADER_FONT} Tf "
-        )
-        pieces.append(
-            _free_text(F.col(name), _Box(left, top - 14, field_width - 12, 22, _HEADER_FONT))
-        )
-    pieces.append(
-        f"/Bold 14 Tf 1 0 0 1 0 {14 - height} Tm({LINES_TITLE})Tj ET 1 0 0 1 0 -{height} cm\n"
-    )
-    return _join(*pieces)
+        box = _Box(left, middle=top - 14, width=field_width - 12, height=22, font=_HEADER_FONT)
+        pieces += [
+            _label(f"{label}:", left, top, _HEADER_FONT),
+            f"/Mono {_HEADER_FONT} Tf ",
+            _free_text(F.col(name), box),
+        ]
+    pieces.append(_label(LINES_TITLE, 0, _TITLE_FONT - height, _TITLE_FONT))
+    return _join(*pieces, f"ET 1 0 0 1 0 -{height} cm\n")
 
 
 def draw_page_top(stamp: Column, customer_section: Column) -> Column:
@@ -160,7 +166,7 @@ def draw_page_top(stamp: Column, customer_section: Column) -> Column:
     return _join(_watermark(stamp), origin, customer_section, _column_headings())
 
 
-@cache
+@built_once
 def draw_line() -> Column:
     """One row of the table, from the line columns."""
     start = f"{_NEXT_ROW} 0 0 {_TABLE_WIDTH} {_ROW_HEIGHT} re S BT/Mono {_LINE_FONT} Tf\n"

@@ -5,8 +5,10 @@ parallel. Nearly all reports have one part and are finished at once. For a longe
 copies the bytes of its parts into the single file that the requester downloads.
 """
 
+from collections.abc import Callable, Iterator
 from datetime import datetime
 
+from pyarrow import RecordBatch
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +18,9 @@ from ledgerleaf.functions.dates import quotient
 from ledgerleaf.functions.documents import page_of, row_on_page
 from ledgerleaf.functions.requests import CSV, DOC_TYPES
 from ledgerleaf.operators.documents import join_at_start, marks
+from ledgerleaf.operators.periods import match_requests
 from ledgerleaf.operators.requests import own_report_name, with_doc_type
-from ledgerleaf.operators.statements import requested_postings, statement_lines
+from ledgerleaf.operators.statements import statement_lines
 from ledgerleaf.reports import files, pdf_drawing, pdf_file
 from ledgerleaf.reports.csv_text import csv_text
 from ledgerleaf.reports.files import RECEIPT, ReportWriter, receipt_batches
@@ -58,12 +61,12 @@ def of_other_types(requests: DataFrame) -> DataFrame:
 
 def report_lines(requests: DataFrame, ledger: DataFrame) -> DataFrame:
     """The statement lines of requests chosen by ``of_types``, with their ``REPORT_COLUMNS``."""
-    return statement_lines(requested_postings(requests, ledger), *REPORT_COLUMNS)
+    return statement_lines(match_requests(requests, ledger, numbered=True), *REPORT_COLUMNS)
 
 
 def export_csv(lines: DataFrame, folder: str, pages_per_part: int = PAGES_PER_PART) -> DataFrame:
     """Publish the ``report_lines`` of CSV requests. Return the manifest, as ``publish_reports``."""
-    return _write_files(_in_parts(lines, pages_per_part), csv_text(), folder)
+    return _write_files(_render(_in_parts(lines, pages_per_part), csv_text()), folder)
 
 
 def publish_reports(
@@ -92,9 +95,8 @@ def publish_reports(
         pdf_drawing.draw_line(),
         F.when(line_no == F.col("line_count"), pdf_drawing.draw_footer(footer)),
     )
-    return _write_files(
-        parts, F.when(F.col("doc_type") == CSV, csv_text()).otherwise(pdf_text), folder
-    )
+    text = F.when(F.col("doc_type") == CSV, csv_text()).otherwise(pdf_text)
+    return _write_files(_render(parts, text), folder)
 
 
 def _in_parts(lines: DataFrame, pages_per_part: int) -> DataFrame:
@@ -106,34 +108,37 @@ def _in_parts(lines: DataFrame, pages_per_part: int) -> DataFrame:
     ).repartition(*REQUEST_KEY, "part_no")
 
 
-def _write_files(parts: DataFrame, text: Column, folder: str) -> DataFrame:
-    spark = parts.sparkSession
+def _render(parts: DataFrame, text: Column) -> DataFrame:
+    """Each line's ``text`` in file order and, on the first line of every page, its ``part``."""
     name = own_report_name("account_no").alias("report_name")
-    part = F.struct(*REQUEST_KEY, name, "line_count", "part_no", "is_whole_report")
-    rendered = parts.sortWithinPartitions(*REQUEST_KEY, "line_no").select(
+    page_count = page_of(F.col("line_count")).alias("page_count")
+    part = F.struct(*REQUEST_KEY, name, "line_count", page_count, "part_no", "is_whole_report")
+    return parts.sortWithinPartitions(*REQUEST_KEY, "line_no").select(
         F.when(row_on_page(F.col("line_no")) == 0, part).alias("part"), text.alias("text")
     )
-    receipt_schema = from_arrow_schema(RECEIPT)
+
+
+def _write_files(rendered: DataFrame, folder: str) -> DataFrame:
+    spark = rendered.sparkSession
+    folder_uri = qualified_uri(spark, folder)
     with temporary_folder(spark, folder) as staging_name:
-        target = (qualified_uri(spark, folder), staging_name)
-        written = rendered.mapInArrow(
-            lambda batches: receipt_batches(ReportWriter(*target).write_parts(batches)),
-            receipt_schema,
-        )
+
+        def in_tasks(step: Callable, rows: DataFrame) -> DataFrame:
+            def run(batches: Iterator[RecordBatch]) -> Iterator[RecordBatch]:
+                return receipt_batches(step(ReportWriter(folder_uri, staging_name), batches))
+
+            return rows.mapInArrow(run, from_arrow_schema(RECEIPT))
+
+        written = in_tasks(ReportWriter.write_parts, rendered)
         receipts, counts = materialize_measuring(written, staged=F.count("page_sizes"))
         if counts["staged"]:
             # Few rows stand for many bytes here, so the task count is not left to their size.
-            tasks = min(counts["staged"], task_count(spark))
-            joined = (
+            staged = (
                 receipts.where(F.col("page_sizes").isNotNull())
-                .repartition(tasks, "report_name")
+                .repartition(min(counts["staged"], task_count(spark)), "report_name")
                 .sortWithinPartitions("report_name", "part_no")
-                .mapInArrow(
-                    lambda batches: receipt_batches(ReportWriter(*target).join_parts(batches)),
-                    receipt_schema,
-                )
             )
-            receipts = receipts.unionByName(materialize(joined))
+            receipts = receipts.unionByName(materialize(in_tasks(ReportWriter.join_parts, staged)))
     location = F.concat(F.lit(f"{folder}/"), "report_name").alias("location")
     finished = receipts.where(F.col("byte_count").isNotNull())
     return finished.select(*REQUEST_KEY, "report_name", location, "line_count", "byte_count")

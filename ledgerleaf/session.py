@@ -1,7 +1,9 @@
 """Starting a Spark session and reading its settings. Jobs also run in the caller's own session."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import lru_cache, wraps
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 _STARTUP_SETTINGS = {
@@ -12,8 +14,10 @@ _STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Streams never drop late rows, so their state grows and belongs on disk rather than on the heap.
 _SETTINGS_IF_UNSET = {
+    # A task that builds more sketches than this sorts its input instead. Spark's default is 128.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Streams never drop late rows, so their state grows and belongs on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -35,3 +39,12 @@ def task_count(spark: SparkSession) -> int:
     """How many tasks keep the cluster busy: its shuffle partitions, or its cores if more."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+
+
+def built_once[Built](build: Callable[[], Built]) -> Callable[[], Built]:
+    """Remember large column expressions for as long as the Spark context lasts.
+
+    Every node of an expression is a call into the JVM, which a stream would repeat for each batch.
+    """
+    for_context = lru_cache(maxsize=1)(lambda _: build())
+    return wraps(build)(lambda: for_context(SparkContext.getOrCreate()))

@@ -4,13 +4,14 @@ import json
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from ledgerleaf.sources.schemas import SCHEMAS
+from ledgerleaf.workspace import is_file
 
 FILE_FORMATS = ("parquet", "orc", "json", "csv")
 
@@ -57,10 +58,9 @@ class Source:
 Tables = str | Mapping[str, Source]
 
 
-def load_sources(config_file: str) -> dict[str, Source]:
-    """Read a JSON file that maps table names to their ``location``, ``format`` and ``options``."""
-    entries = json.loads(Path(config_file).read_text(encoding="utf-8"))
-    return {name: Source(**entry) for name, entry in entries.items()}
+def parse_sources(config: str) -> dict[str, Source]:
+    """Read JSON text that maps table names to their ``location``, ``format`` and ``options``."""
+    return {name: Source(**entry) for name, entry in json.loads(config).items()}
 
 
 def table_path(folder: str, name: str) -> str:
@@ -76,7 +76,12 @@ def _cast_to(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.select(*(F.col(c.name).cast(c.dataType).alias(c.name) for c in schema))
 
 
-def _load(reader, source: Source, schema: StructType, location: str | None) -> DataFrame:
+def _load(
+    reader: DataFrameReader | DataStreamReader,
+    source: Source,
+    schema: StructType,
+    location: str | None,
+) -> DataFrame:
     reader = reader.options(**source.read_options())
     if source.format in FILE_FORMATS:
         # Spark appends partition columns that are not declared, such as the bucket.
@@ -104,9 +109,10 @@ def read_stream(
     source = _source_of(tables, name)
     reader, location = spark.readStream, source.location
     if source.format in FILE_FORMATS:
-        # A file stream insists on a folder unless its path is a glob, which may also be one file.
-        parent, slash, last = location.rstrip("/").rpartition("/")
-        location = f"{parent}{slash}{{{last}}}"
+        if is_file(spark, location):
+            # A file stream takes a single file only as a glob pattern.
+            parent, slash, file_name = location.rpartition("/")
+            location = f"{parent}{slash}{{{file_name}}}"
         if batch_bytes:
             reader = reader.option("maxBytesPerTrigger", batch_bytes)
     return _load(reader, source, SCHEMAS[name], location)

@@ -1,11 +1,12 @@
 """Streams over the whole-row writes sent to the ledger."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerleaf.functions.dates import epoch_millis
 from ledgerleaf.functions.requests import COMPLETED
+from ledgerleaf.operators.joins import push_values
 from ledgerleaf.operators.periods import day_totals, match_requests
 from ledgerleaf.operators.skew import Slices
 from ledgerleaf.operators.upserts import has_key, latest_per_key
@@ -22,9 +23,6 @@ _ALERT_COLUMNS = """
     tracct BIGINT, trdate INT, trtime INT, seq_numb BIGINT, delay_ms BIGINT
 """
 
-# A longer list of dates costs more to test than it saves in reading.
-_MAX_PUSHED_DAYS = 200
-
 
 def _as_postings(writes: DataFrame, columns: list[str]) -> DataFrame:
     """The winning write of each key in a batch, with its id as ``last_upsert_id``."""
@@ -36,14 +34,9 @@ def _never_written(ledger: DataFrame) -> DataFrame:
     return ledger.withColumn("last_upsert_id", F.lit(None).cast("long"))
 
 
-def _days_of(postings: DataFrame) -> Column:
-    """A filter that lets a scan skip the dates that ``postings`` do not have, if they have few."""
-    days = postings.select("trdate").distinct().take(_MAX_PUSHED_DAYS + 1)
-    return (
-        F.col("trdate").isin([day for day, in days])
-        if len(days) <= _MAX_PUSHED_DAYS
-        else F.lit(True)
-    )
+def _on_days_of(table: DataFrame, postings: DataFrame) -> DataFrame:
+    """Let the scan of a table skip the dates that a batch of postings does not have."""
+    return push_values(table, postings.select("trdate").distinct())
 
 
 def _newer_than(postings: DataFrame, stored: DataFrame) -> DataFrame:
@@ -72,7 +65,7 @@ def stream_ledger_upserts(
     def apply_writes(batch: DataFrame, batch_id: int) -> None:
         rejected.upsert(batch.where(~has_key(LEDGER_KEY)).distinct(), batch_id)
         postings = materialize(_as_postings(batch, LEDGER.names), spark)
-        stored = ledger.read(before=batch_id).where(_days_of(postings))
+        stored = _on_days_of(ledger.read(before=batch_id), postings)
         ledger.upsert(_newer_than(postings, stored), batch_id)
 
     job.run(writes, apply_writes)
@@ -95,29 +88,27 @@ def stream_account_day_totals(
 
     def apply_writes(batch: DataFrame, batch_id: int) -> None:
         postings = materialize(_as_postings(batch, columns), spark)
-        on_written_days = _days_of(postings)
-        stored = materialize(
-            counted.read(before=batch_id)
-            .where(on_written_days)
-            .join(postings, LEDGER_KEY, "left_semi")
-        )
-        added = materialize(_newer_than(postings, stored))
-        taken_back = day_totals(stored.join(added, LEDGER_KEY, "left_semi")).withColumns(
-            {name: F.col(name) * -1 for name in _DAY_FIGURES}
-        )
-        before = totals.read(before=batch_id).where(on_written_days)
-        touched = before.join(added.select(*_ACCOUNT_DAY).distinct(), _ACCOUNT_DAY, "left_semi")
-        terms = touched.unionByName(day_totals(added)).unionByName(taken_back)
-        counted.upsert(added, batch_id)
-        totals.upsert(
-            terms.groupBy(*_ACCOUNT_DAY).agg(*(F.sum(name).alias(name) for name in _DAY_FIGURES)),
-            batch_id,
-        )
+        counted_before = _on_days_of(counted.read(before=batch_id), postings)
+        stored = materialize(counted_before.join(postings, LEDGER_KEY, "left_semi"))
+        counted.upsert(_newer_than(postings, stored), batch_id)
+
+        added = counted.changes_of(batch_id)
+        replaced = stored.join(added, LEDGER_KEY, "left_semi")
+        totals_before = _on_days_of(totals.read(before=batch_id), added)
+        totals.upsert(_corrected_totals(totals_before, added, replaced), batch_id)
 
     job.run(job.source("ledger_upserts"), apply_writes)
     return totals.read()
 
 
+def _corrected_totals(totals: DataFrame, added: DataFrame, replaced: DataFrame) -> DataFrame:
+    """The new totals of the accounts and days in which postings were added or replaced."""
+    touched = totals.join(added.select(*_ACCOUNT_DAY).distinct(), _ACCOUNT_DAY, "left_semi")
+    taken_back = day_totals(replaced).withColumns({name: F.col(name) * -1 for name in _DAY_FIGURES})
+    terms = touched.unionByName(day_totals(added)).unionByName(taken_back)
+    return terms.groupBy(*_ACCOUNT_DAY).agg(*(F.sum(name).alias(name) for name in _DAY_FIGURES))
+
+
 def stream_stale_statements(
     spark: SparkSession, tables: Tables, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -139,9 +130,7 @@ def stream_stale_statements(
         new_writes, counts = materialize_measuring(batch, spark, writes=F.count("*"))
         completed = read_table(spark, tables, "requests").where(F.col("job_status") == COMPLETED)
         slices = Slices.fit(new_writes, ["tracct"], ["trdate", "upsert_id"], counts["writes"])
-        hits = match_requests(completed, new_writes, slices).where(
-            F.col("written_ms") > F.col("job_id")
-        )
+        hits = match_requests(completed, new_writes, slices).where("written_ms > job_id")
         alerts.append(hits.withColumn("delay_ms", F.try_subtract("written_ms", "job_id")), batch_id)
 
     job.run(writes, raise_alerts)

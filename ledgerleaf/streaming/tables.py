@@ -28,8 +28,10 @@ class BatchLog:
         self.schema = schema
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Write the rows of one batch."""
-        rows.select(*self.schema.names).write.mode("overwrite").parquet(self._path(batch_id))
+        """Write the rows of one batch, and the ``_SUCCESS`` file that marks them complete."""
+        writer = rows.select(*self.schema.names).write.mode("overwrite")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(self._path(batch_id))
 
     def batch_ids(self, before: int | None = None) -> list[int]:
         """The batches that were written completely, in order."""
@@ -91,6 +93,10 @@ class KeyedTable:
         ) >= self.snapshot_every:
             self._snapshots.append(self.read(), batch_id)
 
+    def changes_of(self, batch_id: int) -> DataFrame:
+        """The rows that one batch wrote."""
+        return self._changes.read([batch_id]).drop(BATCH_ID)
+
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it was before the given batch."""
         snapshot_ids = self._snapshots.batch_ids(before)[-1:]

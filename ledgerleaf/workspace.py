@@ -27,6 +27,12 @@ def qualified_uri(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toUri().toASCIIString()
 
 
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether ``location`` is a single file."""
+    file_system, path = _locate(spark, location)
+    return file_system.isFile(path)
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match a Hadoop glob pattern."""
     file_system, path = _locate(spark, pattern)

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from ledgerleaf.operators.joins import as_smaller_side, narrow_if_cheap
 from ledgerleaf.operators.skew import SLICE
 from ledgerleaf.plans import (
     audit,
@@ -130,3 +131,25 @@ def test_adaptive_execution_splits_the_plain_joins_on_hot_keys(spark, crowded, j
 )
 def test_an_account_with_many_requests_is_joined_in_slices(spark, crowded, cluster_plans, job):
     assert ["acctno", SLICE] in hash_shuffles(job(spark, crowded))
+
+
+@pytest.mark.parametrize(
+    ("threshold", "max_rows", "join"),
+    [
+        ("10MB", 100_000, "BroadcastHashJoin"),
+        ("1g", 1_000_000, "BroadcastHashJoin"),
+        ("10485760b", 1_000_000, "ShuffledHashJoin"),
+        ("-1", 1, "ShuffledHashJoin"),
+        ("10MB", 10**9, "SortMergeJoin"),
+    ],
+)
+def test_the_join_follows_the_measured_size(spark, threshold, max_rows, join):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        filtered = as_smaller_side(spark.range(10**10).where("hash(id) = 0"), max_rows)
+        assert join in plan_of(spark.range(10**12).join(filtered, "id"))
+
+
+@pytest.mark.parametrize(("wanted", "kept"), [(0, 0), (10, 10), (2000, 2000), (10**7, 5000)])
+def test_a_table_is_narrowed_only_without_a_shuffle(spark, wanted, kept):
+    narrowed = narrow_if_cheap(spark.range(5000), spark.range(wanted), wanted)
+    assert (narrowed.count(), hash_shuffles(narrowed)) == (kept, [])

@@ -11,7 +11,7 @@ from ledgerleaf.operators.statements import LINE_HEADINGS
 from ledgerleaf.plans import publishing
 from ledgerleaf.plans.defaults import GENERATED_AT
 from ledgerleaf.reports import pdf_file
-from ledgerleaf.reports.publish import of_types, publish_reports, report_lines
+from ledgerleaf.reports.publish import export_csv, of_types, publish_reports, report_lines
 from ledgerleaf.sources.tables import read_table
 from tests.pdf_reader import drawings, page_texts
 from tests.support import files_in, posting, request, rows_of, settings, write, write_tables
@@ -120,6 +120,14 @@ def test_files_are_the_same_however_they_are_cut_into_parts_and_batches(
     assert rows_of(parts.drop("location")) == rows_of(whole.drop("location"))
 
 
+def test_a_report_with_a_page_missing_is_never_published(spark, tmp_path):
+    tables = write_tables(tmp_path, ledger=map(posting, range(70)), requests=[request(5)])
+    lines = report_lines(read_table(spark, tables, "requests"), read_table(spark, tables, "ledger"))
+    with pytest.raises(Exception, match="do not make a whole report"):
+        export_csv(lines.where("line_no < 60"), str(tmp_path / "reports"))
+    assert files_in(tmp_path / "reports") == {}
+
+
 def test_a_huge_pdf_gets_a_binary_index(monkeypatch):
     monkeypatch.setattr(pdf_file, "_TEXT_INDEX_LIMIT", 100)
     data = b"".join(pdf_file.pdf_chunks([b"one", b"two"]))

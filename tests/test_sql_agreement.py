@@ -24,7 +24,9 @@ from ledgerleaf.plans import (
     routing,
     routing_sql,
     service,
+    service_sql,
     single_statement,
+    single_statement_sql,
     statements,
     statements_sql,
     tracking,
@@ -35,9 +37,9 @@ from ledgerleaf.plans import (
 from tests.support import assert_agrees
 
 JOBS = {
-    single_statement.account_statement: statements_sql.ACCOUNT_STATEMENT,
-    single_statement.account_statement_csv: statements_sql.ACCOUNT_STATEMENT,
-    single_statement.account_statement_document: statements_sql.ACCOUNT_STATEMENT_DOCUMENT,
+    single_statement.account_statement: single_statement_sql.ACCOUNT_STATEMENT,
+    single_statement.account_statement_csv: single_statement_sql.ACCOUNT_STATEMENT,
+    single_statement.account_statement_document: single_statement_sql.ACCOUNT_STATEMENT_DOCUMENT,
     statements.batch_statements: statements_sql.BATCH_STATEMENTS,
     statements.mini_statements: statements_sql.MINI_STATEMENTS,
     statements.monthly_statement_run: statements_sql.MONTHLY_STATEMENT_RUN,
@@ -102,7 +104,7 @@ VIEWS = {
     inspection.account_ledger: inspection_sql.ACCOUNT_LEDGER,
     inspection.period_ledger: inspection_sql.PERIOD_LEDGER,
     inspection.printed_postings: inspection_sql.PRINTED_POSTINGS,
-    inspection.account_owner_headers: inspection_sql.ACCOUNT_OWNER_HEADERS,
+    customers.account_owner_headers: customers_sql.ACCOUNT_OWNER_HEADERS,
     inspection.request_postings: inspection_sql.REQUEST_POSTINGS,
     inspection.printed_headers: inspection_sql.PRINTED_HEADERS,
     inspection.request_line_counts: inspection_sql.REQUEST_LINE_COUNTS,
@@ -140,9 +142,9 @@ def test_on_awkward_rows_with_hot_keys_sliced(spark, awkward, cluster_plans, job
 
 def test_fulfilled_requests_apart_from_their_links(spark, awkward, cluster_plans):
     result = service.fulfil_submitted_requests(spark, awkward).drop("link_download")
-    assert_agrees(result, awkward, publishing_sql.FULFILLED_REQUESTS)
+    assert_agrees(result, awkward, service_sql.FULFILLED_REQUESTS)
 
 
 def test_form_outcomes_apart_from_their_links(spark, awkward, cluster_plans):
     result = service.form_to_download(spark, awkward).drop("download")
-    assert_agrees(result, awkward, publishing_sql.FORM_OUTCOMES)
+    assert_agrees(result, awkward, service_sql.FORM_OUTCOMES)

@@ -17,7 +17,7 @@ from ledgerleaf.plans import ledger, ledger_sql, statements
 from ledgerleaf.sources.schemas import LEDGER, LEDGER_KEY, SCHEMAS
 from ledgerleaf.sources.sinks import export_table
 from ledgerleaf.sources.synthetic import generate_ledger
-from ledgerleaf.sources.tables import Source, load_sources, read_table
+from ledgerleaf.sources.tables import Source, parse_sources, read_table
 from tests.support import assert_agrees, posting, rows_of, settings, write, write_tables
 
 
@@ -51,11 +51,8 @@ def test_every_value_survives_each_file_format(spark, awkward, tmp_path, file_fo
     original = read_table(spark, awkward, "ledger_upserts").union(
         read_table(spark, write_tables(tmp_path, ledger_upserts=extra), "ledger_upserts")
     )
-    config = tmp_path / "sources.json"
-    config.write_text(
-        json.dumps({"ledger_upserts": {"location": f"{tmp_path}/copy", "format": file_format}})
-    )
-    sources = load_sources(str(config))
+    config = {"ledger_upserts": {"location": f"{tmp_path}/copy", "format": file_format}}
+    sources = parse_sources(json.dumps(config))
     export_table(original, sources["ledger_upserts"])
     assert Counter(rows_of(read_table(spark, sources, "ledger_upserts"))) == Counter(
         rows_of(original)

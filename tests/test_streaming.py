@@ -10,6 +10,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ledgerleaf.plans import service
+from ledgerleaf.plans.intake import submit_requests
+from ledgerleaf.sources.tables import Source
 from ledgerleaf.streaming import intake, ledger, results_sql, statements, tracking
 from ledgerleaf.streaming.runner import Pace, StreamJob
 from ledgerleaf.streaming.tables import KeyedTable, read_keyed_table
@@ -206,3 +208,15 @@ def test_a_half_written_batch_is_invisible(spark, tmp_path):
     (tmp_path / "changes/batch_id=2/_SUCCESS").unlink()
     assert rows_of(table.read()) == [(1, "c"), (2, "b")]
     assert rows_of(table.read(before=1)) == [(1, "a"), (2, "b")]
+
+
+def test_the_intake_stream_and_the_bucketed_table_can_feed_the_statement_stream(spark, tmp_path):
+    stored = {"ledger": [posting(1)], "accounts": [], "demography": [], "requests": []}
+    tables = write_tables(tmp_path / "in", request_forms=[form(1)], **stored)
+    intake.stream_request_intake(spark, tables, str(tmp_path))
+    submit_requests(spark, tables, str(tmp_path))
+    for requests in ("live_requests/changes", "requests.parquet"):
+        sources = {name: Source(f"{tables}/{name}.parquet") for name in stored}
+        sources["requests"] = Source(f"{tmp_path}/{requests}")
+        lines = statements.stream_statements(spark, sources)
+        assert rows_of(lines, "job_id", "description") == [(NOON_MS, "remark 1")]
