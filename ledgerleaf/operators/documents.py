@@ -28,22 +28,16 @@ def marks(generated_at: datetime) -> tuple[Column, Column]:
     return document_marks(F.col("nip"), F.lit(generated_at.isoformat()).cast("timestamp_ntz"))
 
 
-def join_at_start(rows: DataFrame, per_request: DataFrame, counter: str) -> DataFrame:
-    """Add the columns of ``per_request`` to a request's rows where ``counter`` is 1, else nulls.
+def header_on_first_line() -> list[Column]:
+    """The header columns of numbered lines, made null on all but a statement's first."""
+    is_first = F.col("line_no") == 1
+    return [F.when(is_first, F.col(name)).alias(name) for name in HEADER_COLUMNS]
 
-    The counter is part of the join key, so a long document is not gathered in one task.
-    """
-    # A generated value, unlike a literal, is not folded out of the join key.
-    start = F.explode(F.array(F.lit(1).cast("long")))
-    return rows.join(per_request.withColumn(counter, start), [*REQUEST_KEY, counter], "left")
 
-
-def document_lines(
-    lines: DataFrame, request_headers: DataFrame, generated_at: datetime
-) -> DataFrame:
-    """Documents line by line: the header on the first line and the footer on the last."""
+def document_lines(lines: DataFrame, generated_at: datetime) -> DataFrame:
+    """Documents line by line, from lines with the header on the first. The last gets the footer."""
     stamp, footer = marks(generated_at)
-    return paginate_lines(join_at_start(lines, request_headers, "line_no")).select(
+    return paginate_lines(lines).select(
         *REQUEST_KEY,
         "page_no",
         *LINE_COLUMNS,
@@ -53,25 +47,17 @@ def document_lines(
     )
 
 
-def document_pages(
-    lines: DataFrame, request_headers: DataFrame, generated_at: datetime
-) -> DataFrame:
-    """Documents page by page: the header on the first page and the footer on the last."""
+def document_pages(lines: DataFrame, generated_at: datetime) -> DataFrame:
+    """The same documents page by page, so that no row holds more than one page of a long one."""
     stamp, footer = marks(generated_at)
-    pages = (
+    return (
         paginate_lines(lines)
         .groupBy(*REQUEST_KEY, "page_no")
         .agg(
             page_of(F.max("line_count")).alias("page_count"),
+            stamp.alias("stamp"),
+            *(F.max(name).alias(name) for name in HEADER_COLUMNS),
             F.sort_array(F.collect_list(F.struct(*LINE_COLUMNS))).alias("page_lines"),
         )
-    )
-    return join_at_start(pages, request_headers, "page_no").select(
-        *REQUEST_KEY,
-        "page_no",
-        "page_count",
-        stamp.alias("stamp"),
-        *HEADER_COLUMNS,
-        "page_lines",
-        F.when(F.col("page_no") == F.col("page_count"), footer).alias("footer"),
+        .withColumn("footer", F.when(F.col("page_no") == F.col("page_count"), footer))
     )

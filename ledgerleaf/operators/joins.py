@@ -9,30 +9,34 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_SHORT_ROW_BYTES = 64
-_MAX_HASHED_ROWS_PER_TASK = 500_000
+# What a row is taken to need in memory: a few numbers, or those and a few lines of text.
+SHORT_ROW_BYTES = 64
+WIDE_ROW_BYTES = 256
+
+_MAX_HASHED_BYTES_PER_TASK = 64 * 2**20
 
 # A longer list of values costs more to plan than it saves in reading.
 MAX_PUSHED_VALUES = 1000
 
 
-def fits_broadcast(spark: SparkSession, row_count: int) -> bool:
-    """Whether that many short rows are within ``spark.sql.autoBroadcastJoinThreshold``."""
+def fits_broadcast(spark: SparkSession, row_count: int, row_bytes: int = SHORT_ROW_BYTES) -> bool:
+    """Whether that many rows are within ``spark.sql.autoBroadcastJoinThreshold``."""
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", threshold.lower()).groups()
-    return row_count * _SHORT_ROW_BYTES <= int(number) * 1024 ** "bkmgtp".index(unit)
+    return row_count * row_bytes <= int(number) * 1024 ** "bkmgtp".index(unit or "b")
 
 
-def as_smaller_side(rows: DataFrame, max_rows: int) -> DataFrame:
-    """Mark short rows without a hot key as the side of a join to hold in memory, if they fit.
+def as_smaller_side(rows: DataFrame, max_rows: int, row_bytes: int = SHORT_ROW_BYTES) -> DataFrame:
+    """Mark rows without a hot key as the side of a join to hold in memory, if they fit.
 
     Few rows are broadcast, so the other side is not shuffled. More are hashed partition by
     partition, so it is not sorted. Beyond that Spark sorts both sides, which can spill to disk.
     """
     spark = rows.sparkSession
-    if fits_broadcast(spark, max_rows):
+    if fits_broadcast(spark, max_rows, row_bytes):
         return F.broadcast(rows)
-    if max_rows <= _MAX_HASHED_ROWS_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions")):
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if max_rows * row_bytes <= _MAX_HASHED_BYTES_PER_TASK * partitions:
         return rows.hint("shuffle_hash")
     return rows
 

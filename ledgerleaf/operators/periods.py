@@ -13,6 +13,8 @@ from ledgerleaf.functions.dates import date_to_ordinal, ymd_to_date, ymd_to_ordi
 from ledgerleaf.functions.money import CREDIT, DEBIT, total
 from ledgerleaf.operators.joins import (
     MAX_PUSHED_VALUES,
+    SHORT_ROW_BYTES,
+    WIDE_ROW_BYTES,
     as_smaller_side,
     narrow_if_cheap,
     push_values,
@@ -69,6 +71,7 @@ def match_requests(
     slices: Slices | None = None,
     visible: Sequence[str] = (),
     numbered: bool = False,
+    details: DataFrame | None = None,
 ) -> DataFrame:
     """One row for each request and posting of its account and period.
 
@@ -78,7 +81,8 @@ def match_requests(
 
     ``visible`` may name two ledger columns: a request then sees only postings whose first is at
     most, and whose second is above, its ``job_id``; null sets no limit. ``numbered`` adds each
-    request's ``line_no`` and ``line_count``, within the layout of the join.
+    request's ``line_no`` and ``line_count``, within the layout of the join. ``details`` holds more
+    columns by request key; unlike ``requests`` it is computed only once, so it may be costly.
     """
     request_count, earliest, latest = requests.agg(*_extent_columns()).first()
     accounts = requests.selectExpr("acctno AS tracct")
@@ -92,16 +96,20 @@ def match_requests(
     visits = slices.replicate(periods, between=("first_day", "last_day"))
     hot_requests = accounts.where(slices.is_hot()).count() if slices.any_hot else 0
     max_hot_visits = hot_requests * slices.hot_slice_count
-    crowds = Slices.fit(visits, ["tracct", SLICE], REQUEST_KEY, request_count + max_hot_visits)
+    max_visits = request_count + max_hot_visits
+    crowds = Slices.fit(visits, ["tracct", SLICE], REQUEST_KEY, max_visits)
     if numbered and hot_requests:
         offsets = _slice_offsets(visits, postings.where(slices.is_hot()), visible)
         visits = visits.join(
             as_smaller_side(offsets, max_hot_visits), [*_STATEMENT, SLICE], "left"
         )
+    if details is not None:
+        visits = visits.join(details, REQUEST_KEY, "left")
 
     layout = ["tracct", SLICE, _REQUEST_SLICE]
+    row_bytes = SHORT_ROW_BYTES if details is None else WIDE_ROW_BYTES
     matches = (
-        as_smaller_side(crowds.assign(visits, _REQUEST_SLICE), request_count + max_hot_visits)
+        as_smaller_side(crowds.assign(visits, _REQUEST_SLICE), max_visits, row_bytes)
         .join(crowds.replicate(postings, _REQUEST_SLICE), layout)
         .where(_is_selected(visible))
     )

@@ -18,6 +18,7 @@ from ledgerleaf.plans.defaults import GENERATED_AT
 from ledgerleaf.reports.csv_text import CSV_HEADING, csv_record
 from ledgerleaf.reports.publish import (
     export_csv,
+    in_file_order,
     of_types,
     publish_reports,
     report_folder,
@@ -39,6 +40,12 @@ def document_headers(spark: SparkSession, tables: Tables, requests: DataFrame) -
     return attach_header(documents, owners)
 
 
+def lines_to_publish(spark: SparkSession, tables: Tables, requests: DataFrame) -> DataFrame:
+    """The lines of the PDF and CSV requests among ``requests``, with the headers of the former."""
+    headers = document_headers(spark, tables, requests)
+    return report_lines(of_types(requests), read_table(spark, tables, "ledger"), headers)
+
+
 def batch_csv_export(spark: SparkSession, tables: Tables, out_dir: str | None = None) -> DataFrame:
     """Publish a CSV file for every CSV request that has lines, and return the files' records.
 
@@ -73,8 +80,7 @@ def preview_documents(
 ) -> DataFrame:
     """The pages that ``batch_statement_documents`` would publish. Nothing is written."""
     requests = of_types(read_table(spark, tables, "requests"), (PDF,))
-    lines = report_lines(requests, read_table(spark, tables, "ledger"))
-    return document_pages(lines, document_headers(spark, tables, requests), generated_at)
+    return document_pages(lines_to_publish(spark, tables, requests), generated_at)
 
 
 def batch_statement_documents(
@@ -88,10 +94,9 @@ def batch_statement_documents(
     Every page has the requester's stamp, the first has the customer header and the last the footer.
     """
     requests = of_types(read_table(spark, tables, "requests"), (PDF,))
-    lines = materialize(report_lines(requests, read_table(spark, tables, "ledger")))
-    headers = document_headers(spark, tables, requests)
-    publish_reports(lines, headers, report_folder(spark, out_dir), generated_at)
-    return document_pages(lines, headers, generated_at)
+    lines = materialize(lines_to_publish(spark, tables, requests))
+    publish_reports(lines, report_folder(spark, out_dir), generated_at)
+    return document_pages(lines, generated_at)
 
 
 def statement_pdf_files(
@@ -105,12 +110,8 @@ def statement_pdf_files(
     This is the cheapest way to publish documents: their lines go straight to the files.
     """
     requests = of_types(read_table(spark, tables, "requests"), (PDF,))
-    manifest = publish_reports(
-        report_lines(requests, read_table(spark, tables, "ledger")),
-        document_headers(spark, tables, requests),
-        report_folder(spark, out_dir),
-        generated_at,
-    )
+    lines = lines_to_publish(spark, tables, requests)
+    manifest = publish_reports(lines, report_folder(spark, out_dir), generated_at)
     return manifest.withColumn("page_count", page_of(F.col("line_count")))
 
 
@@ -129,13 +130,8 @@ def rebuild_report_folder(
 
     This restores a report folder that was lost, or fills a new one.
     """
-    requests = _completed_requests(spark, tables)
-    return publish_reports(
-        report_lines(requests, read_table(spark, tables, "ledger")),
-        document_headers(spark, tables, requests),
-        report_folder(spark, out_dir),
-        generated_at,
-    )
+    lines = lines_to_publish(spark, tables, _completed_requests(spark, tables))
+    return publish_reports(lines, report_folder(spark, out_dir), generated_at)
 
 
 def republish_corrected_reports(
@@ -158,14 +154,11 @@ def republish_corrected_reports(
         requests.join(count_lines(requests, corrections), REQUEST_KEY, "left_semi")
     )
 
-    new_lines = materialize(report_lines(touched, corrected))
+    headers = document_headers(spark, tables, touched)
+    new_lines = materialize(report_lines(touched, corrected, headers))
     changes = materialize(_changed_reports(report_lines(touched, ledger), new_lines))
-    publish_reports(
-        new_lines.join(changes, REQUEST_KEY, "left_semi"),
-        document_headers(spark, tables, touched),
-        report_folder(spark, out_dir),
-        generated_at,
-    )
+    to_publish = in_file_order(new_lines.join(changes, REQUEST_KEY, "left_semi"))
+    publish_reports(to_publish, report_folder(spark, out_dir), generated_at)
 
     before = count_lines(requests, ledger).withColumnRenamed("line_count", "lines_before")
     action = (

@@ -11,14 +11,8 @@ from ledgerleaf.operators.requests import rejected_forms, stamp_forms, with_outc
 from ledgerleaf.operators.upserts import latest_per_key
 from ledgerleaf.plans.defaults import GENERATED_AT
 from ledgerleaf.plans.intake import write_request_table
-from ledgerleaf.plans.publishing import document_headers
-from ledgerleaf.reports.publish import (
-    of_other_types,
-    of_types,
-    publish_reports,
-    report_folder,
-    report_lines,
-)
+from ledgerleaf.plans.publishing import lines_to_publish
+from ledgerleaf.reports.publish import of_other_types, publish_reports, report_folder
 from ledgerleaf.sources.schemas import REQUEST_KEY, REQUESTS
 from ledgerleaf.sources.sinks import write_table
 from ledgerleaf.sources.tables import Tables, read_table
@@ -51,12 +45,8 @@ def _serve_queue(
     """
     ledger = read_table(spark, tables, "ledger")
     waiting = requests.where(F.col("job_status") == SUBMITTED)
-    manifest = publish_reports(
-        report_lines(of_types(waiting), ledger),
-        document_headers(spark, tables, waiting),
-        report_folder(spark, out_dir),
-        generated_at,
-    )
+    lines = lines_to_publish(spark, tables, waiting)
+    manifest = publish_reports(lines, report_folder(spark, out_dir), generated_at)
     outcomes = materialize(outcomes_after_publishing(waiting, ledger, manifest))
     updated = requests.join(outcomes, REQUEST_KEY, "left").withColumns(
         {

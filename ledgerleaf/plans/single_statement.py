@@ -4,19 +4,19 @@ import logging
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerleaf.functions.documents import UNKNOWN
-from ledgerleaf.functions.requests import CSV, DOC_TYPES, PDF
+from ledgerleaf.functions.requests import CSV, PDF
 from ledgerleaf.operators.customers import HEADER_COLUMNS, account_headers
-from ledgerleaf.operators.documents import document_lines
+from ledgerleaf.operators.documents import document_lines, header_on_first_line
 from ledgerleaf.operators.statements import LINE_COLUMNS, account_postings, statement_lines
 from ledgerleaf.plans.defaults import COLLECTION_ACCOUNT, GENERATED_AT, SHARED_LOGIN
 from ledgerleaf.reports.publish import REPORT_COLUMNS, export_csv, publish_reports, report_folder
 from ledgerleaf.sources.schemas import REQUEST_KEY
 from ledgerleaf.sources.tables import Tables, read_table
-from ledgerleaf.workspace import materialize, materialize_measuring
+from ledgerleaf.workspace import materialize_measuring
 
 _log = logging.getLogger(__name__)
 
@@ -54,7 +54,6 @@ class StatementRequest:
             {
                 "job_id": F.lit(self.job_id).cast("long"),
                 "nip": F.lit(self.nip).cast("long"),
-                "acctno": F.lit(self.account).cast("long"),
                 "start_date": F.lit(self.start_date),
                 "end_date": F.lit(self.end_date),
                 "doc_type": F.lit(self.doc_type.upper()),
@@ -86,32 +85,34 @@ def publish_statement(
     A PDF's lines come with their page, stamp, header and footer. A statement without lines writes
     nothing and succeeds; one with lines raises ``ValueError`` unless its type is PDF or CSV.
     """
+    doc_type, folder = request.doc_type.upper(), report_folder(spark, out_dir)
     ledger = read_table(spark, tables, "ledger")
     postings = request.add_to(account_postings(ledger, request.account, *request.period()))
-    lines, counts = materialize_measuring(
-        statement_lines(postings, *REPORT_COLUMNS), lines=F.count("*")
-    )
-    doc_type, folder = request.doc_type.upper(), report_folder(spark, out_dir)
-    if counts["lines"] and doc_type not in DOC_TYPES:
-        raise ValueError(f"The document type must be PDF or CSV, not {request.doc_type!r}.")
+    header = []
+    if doc_type == PDF:
+        postings = postings.withColumns(_owner_header(spark, tables, request.account))
+        header = header_on_first_line()
+    lines = statement_lines(postings, *REPORT_COLUMNS, *header)
+    lines, counts = materialize_measuring(lines, lines=F.count("*"))
     _log.info("Job %d has %d lines to publish in %s.", request.job_id, counts["lines"], folder)
 
-    if doc_type != PDF:
-        if counts["lines"]:
-            export_csv(lines, folder)
-        return lines.select(*LINE_COLUMNS)
-    header = _request_header(spark, tables, request)
     if counts["lines"]:
-        publish_reports(lines, header, folder, generated_at)
-    return document_lines(lines, header, generated_at).drop(*REQUEST_KEY)
-
-
-def _request_header(spark: SparkSession, tables: Tables, request: StatementRequest) -> DataFrame:
-    account = read_table(spark, tables, "accounts").where(F.col("acctno") == request.account)
-    # Account numbers are unique, so the broadcast holds at most one row.
-    owner = account_headers(F.broadcast(account), read_table(spark, tables, "demography"))
-    header = owner.agg(*(F.max(name).alias(name) for name in HEADER_COLUMNS)).fillna(UNKNOWN)
-    return materialize(request.add_to(header).select(*REQUEST_KEY, *HEADER_COLUMNS))
+        if doc_type == PDF:
+            publish_reports(lines, folder, generated_at)
+        elif doc_type == CSV:
+            export_csv(lines, folder)
+        else:
+            raise ValueError(f"The document type must be PDF or CSV, not {request.doc_type!r}.")
+    if doc_type == PDF:
+        return document_lines(lines, generated_at).drop(*REQUEST_KEY)
+    return lines.select(*LINE_COLUMNS)
+
+
+def _owner_header(spark: SparkSession, tables: Tables, account: int) -> dict[str, Column]:
+    """The four header values of one account. Its number is unique, so it is at most one row."""
+    listing = F.broadcast(read_table(spark, tables, "accounts").where(F.col("acctno") == account))
+    owner = account_headers(listing, read_table(spark, tables, "demography")).first()
+    return {name: F.lit(owner[name] if owner else UNKNOWN) for name in HEADER_COLUMNS}
 
 
 def account_statement_csv(

@@ -1,124 +1,155 @@
-"""The task side of publishing: writing text that Spark has rendered and sorted to named files.
+"""The task side of publishing: moving text that Spark has rendered into named files.
 
 Spark's own writers make a folder for each report; requesters need one file. A file is written in a
 staging folder and then renamed, so it appears whole or not at all, and a repeated task only
 replaces it with the same bytes.
+
+A *piece* is the text of consecutive lines of one report, within one page if it has pages. A *part*
+is a list of consecutive pieces.
 """
 
 import re
 import uuid
 from collections.abc import Iterable, Iterator
-from itertools import batched, groupby
+from itertools import batched, chain, groupby
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 
 from ledgerleaf.reports.pdf_file import pdf_chunks
 
-# One row for each part written. A finished report has a ``byte_count``. A part that waits in the
-# staging folder for the rest of its report has ``page_sizes`` instead.
+# One row for each file written. A finished report has a ``byte_count``. A part that waits for the
+# rest of its report has the name of its ``staged_file`` instead.
 RECEIPT = pa.schema(
     {
         "job_id": pa.int64(),
         "nip": pa.int64(),
-        "report_name": pa.string(),
+        "line_no": pa.int64(),
         "line_count": pa.int64(),
-        "page_count": pa.int64(),
-        "part_no": pa.int64(),
+        "report_name": pa.string(),
         "byte_count": pa.int64(),
-        "page_sizes": pa.list_(pa.int64()),
+        "staged_file": pa.string(),
     }
 )
 
 _BUFFER_BYTES = 1 << 16
 _RECEIPTS_PER_BATCH = 1000
 
+_request_of = itemgetter("job_id", "nip")
+
 
 class ReportWriter:
     """Writes into the folder ``folder_uri``, by way of its subfolder ``staging_name``."""
 
-    def __init__(self, folder_uri: str, staging_name: str) -> None:
+    def __init__(self, folder_uri: str, staging_name: str, part_bytes: int) -> None:
         self._file_system, self._folder = FileSystem.from_uri(re.sub("^s3a:", "s3:", folder_uri))
         self._staging = f"{self._folder}/{staging_name}"
         self._has_staging = False
+        self._part_bytes = part_bytes
 
     def write_parts(self, batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-        """Publish the reports that have one part, and stage the parts of the others.
-
-        A row has the ``text`` of a line and, if the line opens a page, the ``part`` it belongs to.
-        """
-        for part, labelled_pages in groupby(_pages(batches), key=itemgetter(0)):
-            pages = map(itemgetter(1), labelled_pages)
-            if part["is_whole_report"]:
-                yield part | {"byte_count": self._publish(part, pages)}
+        """Publish the reports that these rendered lines hold whole, and stage all other parts."""
+        for part in _parts(_pieces(batches), self._part_bytes):
+            first, last = part[0], part[-1]
+            if first["line_no"] == 1 and last["next_line_no"] > last["line_count"]:
+                yield self._publish(iter(part))
             else:
-                held = list(pages)
-                self._write(self._part_path(part), held)
-                yield part | {"page_sizes": list(map(len, held))}
+                yield first | {"staged_file": self._stage(part)}
 
     def join_parts(self, batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-        """Publish long reports by streaming their staged parts, given in order, into one file."""
+        """Publish reports by streaming their staged parts, whose receipts come in line order."""
         receipts = (receipt for batch in batches for receipt in batch.to_pylist())
-        identity = ("job_id", "nip", "report_name", "line_count", "page_count")
-        for values, parts in groupby(receipts, key=itemgetter(*identity)):
-            report = dict(zip(identity, values))
-            pages = (page for part in parts for page in self._staged_pages(part))
-            yield report | {"byte_count": self._publish(report, pages)}
-
-    def _part_path(self, part: dict) -> str:
-        return f"{self._staging}/{part['report_name']}.{part['part_no']}"
-
-    def _staged_pages(self, part: dict) -> Iterator[bytes]:
-        with self._file_system.open_input_stream(
-            self._part_path(part), None, _BUFFER_BYTES
-        ) as file:
-            yield from map(file.read, part["page_sizes"])
-
-    def _publish(self, report: dict, pages: Iterable[bytes]) -> int:
-        name, pages = report["report_name"], _all_of(report, pages)
-        chunks = pdf_chunks(pages) if name.endswith(".pdf") else pages
-        return self._write(f"{self._folder}/{name}", chunks)
-
-    def _write(self, path: str, chunks: Iterable[bytes]) -> int:
+        for _, of_report in groupby(receipts, key=_request_of):
+            yield self._publish(chain.from_iterable(map(self._read_staged, of_report)))
+
+    def _stage(self, part: list[dict]) -> str:
+        table, buffer = pa.Table.from_pylist(part), pa.BufferOutputStream()
+        with pa.ipc.new_stream(buffer, table.schema) as stream:
+            stream.write_table(table)
+        return self._write_draft([buffer.getvalue()])[0]
+
+    def _read_staged(self, receipt: dict) -> list[dict]:
+        path = f"{self._staging}/{receipt['staged_file']}"
+        with self._file_system.open_input_stream(path) as file:
+            return pa.ipc.open_stream(file).read_all().to_pylist()
+
+    def _publish(self, pieces: Iterator[dict]) -> dict:
+        first = next(pieces)
+        name, pieces = first["report_name"], _whole_report(first, pieces)
+        is_paged = first["opens_page"]
+        chunks = pdf_chunks(_pages(pieces)) if is_paged else map(itemgetter("text"), pieces)
+        draft, byte_count = self._write_draft(chunks)
+        self._file_system.move(f"{self._staging}/{draft}", f"{self._folder}/{name}")
+        return first | {"byte_count": byte_count}
+
+    def _write_draft(self, chunks: Iterable[bytes]) -> tuple[str, int]:
         if not self._has_staging:
             self._file_system.create_dir(self._staging)
             self._has_staging = True
-        draft = f"{self._staging}/{uuid.uuid4().hex}"
-        with self._file_system.open_output_stream(draft, None, _BUFFER_BYTES) as file:
-            byte_count = sum(map(file.write, chunks))
-        self._file_system.move(draft, path)
-        return byte_count
+        name = uuid.uuid4().hex
+        path = f"{self._staging}/{name}"
+        with self._file_system.open_output_stream(path, None, _BUFFER_BYTES) as file:
+            return name, sum(map(file.write, chunks))
 
 
 def receipt_batches(receipts: Iterable[dict]) -> Iterator[pa.RecordBatch]:
     """Receipts as Arrow batches of the ``RECEIPT`` schema."""
-    for group in batched(receipts, _RECEIPTS_PER_BATCH):
+    without_text = (receipt | {"text": None} for receipt in receipts)
+    for group in batched(without_text, _RECEIPTS_PER_BATCH):
         yield pa.RecordBatch.from_pylist(list(group), RECEIPT)
 
 
-def _all_of(report: dict, pages: Iterable[bytes]) -> Iterator[bytes]:
-    """Pass the pages on, and fail before the file is renamed unless they are the whole report."""
-    missing = report["page_count"]
-    for page in pages:
-        missing -= 1
-        yield page
-    if missing:
-        raise ValueError(f"The lines of {report['report_name']} do not make a whole report.")
-
-
-def _pages(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, bytes]]:
-    """Each page's part and bytes. A page may begin in one batch and end in the next."""
-    part, page = None, b""
-    for batch in batches:
-        starts = pc.indices_nonzero(batch["part"].is_valid()).to_pylist()
-        runs = pa.ListArray.from_arrays([0, *starts, len(batch)], batch["text"].cast(pa.binary()))
-        rest_of_page, *new_pages = pc.binary_join(runs, b"").to_pylist()
-        page += rest_of_page
-        for next_part, next_page in zip(batch["part"].drop_null().to_pylist(), new_pages):
-            if part is not None:
-                yield part, page
-            part, page = next_part, next_page
-    if part is not None:
-        yield part, page
+def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """Each piece as the columns of its first line, its whole ``text`` and the ``next_line_no``."""
+    for batch in filter(len, batches):
+        job_id, nip, line_no = (batch[name].to_numpy() for name in ("job_id", "nip", "line_no"))
+        continues = (job_id[1:] == job_id[:-1]) & (nip[1:] == nip[:-1]) & (np.diff(line_no) == 1)
+        continues &= ~batch["opens_page"].to_numpy(zero_copy_only=False)[1:]
+        bounds = np.flatnonzero(np.concatenate([[True], ~continues, [True]]))
+        texts = pa.ListArray.from_arrays(bounds, batch["text"].cast(pa.binary()))
+        yield from (
+            batch.drop_columns("text")
+            .take(bounds[:-1])
+            .append_column("text", pc.binary_join(texts, b""))
+            .append_column("next_line_no", pa.array(line_no[bounds[1:] - 1] + 1))
+            .to_pylist()
+        )
+
+
+def _parts(pieces: Iterable[dict], part_bytes: int) -> Iterator[list[dict]]:
+    """Group consecutive pieces, up to about ``part_bytes`` at a time."""
+    part, size, expected = [], 0, None
+    for piece in pieces:
+        if part and (size >= part_bytes or (_request_of(piece), piece["line_no"]) != expected):
+            yield part
+            part, size = [], 0
+        part.append(piece)
+        size += len(piece["text"])
+        expected = (_request_of(piece), piece["next_line_no"])
+    if part:
+        yield part
+
+
+def _whole_report(first: dict, rest: Iterable[dict]) -> Iterator[dict]:
+    """Pass the pieces on, and fail before the file is renamed unless every line came once."""
+    next_line_no, is_unbroken = 1, True
+    for piece in chain([first], rest):
+        is_unbroken &= piece["line_no"] == next_line_no
+        next_line_no = piece["next_line_no"]
+        yield piece
+    if not is_unbroken or next_line_no != first["line_count"] + 1:
+        raise ValueError(f"The lines of request {_request_of(first)} do not make a whole report.")
+
+
+def _pages(pieces: Iterable[dict]) -> Iterator[bytes]:
+    """Each page's text. A page has several pieces where a batch, slice or file ended within it."""
+    page = b""
+    for piece in pieces:
+        if piece["opens_page"] and page:
+            yield page
+            page = b""
+        page += piece["text"]
+    yield page

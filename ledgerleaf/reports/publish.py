@@ -1,8 +1,9 @@
 """Publishing one CSV or PDF file for each request.
 
-A report is cut into parts of a fixed number of pages, and parts are sorted, rendered and written in
-parallel. Nearly all reports have one part and are finished at once. For a longer one, a last step
-copies the bytes of its parts into the single file that the requester downloads.
+Lines are rendered and written by the task that holds them, without another shuffle. Numbering
+leaves a statement's lines together and in order, so nearly every report is finished at once. The
+parts of a longer one are written in parallel, and a last step copies their bytes into the single
+file that the requester downloads.
 """
 
 from collections.abc import Callable, Iterator
@@ -15,9 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgerleaf.functions.dates import quotient
-from ledgerleaf.functions.documents import page_of, row_on_page
-from ledgerleaf.functions.requests import CSV, DOC_TYPES
-from ledgerleaf.operators.documents import join_at_start, marks
+from ledgerleaf.functions.documents import row_on_page
+from ledgerleaf.functions.requests import DOC_TYPES, PDF
+from ledgerleaf.operators.documents import header_on_first_line, marks
 from ledgerleaf.operators.periods import match_requests
 from ledgerleaf.operators.requests import own_report_name, with_doc_type
 from ledgerleaf.operators.statements import statement_lines
@@ -41,7 +42,10 @@ cloudpickle.register_pickle_by_value(pdf_file)
 # What a line must know about its request, besides the account, to be published.
 REPORT_COLUMNS = [*REQUEST_KEY, "start_date", "end_date", "doc_type", "line_count"]
 
-PAGES_PER_PART = 500
+# How much of a report a task holds in memory.
+PART_BYTES = 16 * 2**20
+
+_LINES_PER_RUN = 20_000
 
 
 def report_folder(spark: SparkSession, out_dir: str | None) -> str:
@@ -59,84 +63,83 @@ def of_other_types(requests: DataFrame) -> DataFrame:
     return with_doc_type(requests).where(~F.col("doc_type").isin(*DOC_TYPES))
 
 
-def report_lines(requests: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The statement lines of requests chosen by ``of_types``, with their ``REPORT_COLUMNS``."""
-    return statement_lines(match_requests(requests, ledger, numbered=True), *REPORT_COLUMNS)
+def report_lines(
+    requests: DataFrame, ledger: DataFrame, request_headers: DataFrame | None = None
+) -> DataFrame:
+    """The statement lines of requests chosen by ``of_types``, with their ``REPORT_COLUMNS``.
+
+    Documents also need their ``request_headers``, which are kept on each one's first line.
+    """
+    postings = match_requests(requests, ledger, numbered=True, details=request_headers)
+    header = [] if request_headers is None else header_on_first_line()
+    return statement_lines(postings, *REPORT_COLUMNS, *header)
 
 
-def export_csv(lines: DataFrame, folder: str, pages_per_part: int = PAGES_PER_PART) -> DataFrame:
+def in_file_order(lines: DataFrame) -> DataFrame:
+    """Regroup lines that a join has scattered. Any order gives the same files, but more slowly."""
+    runs = lines.repartition(*REQUEST_KEY, quotient(F.col("line_no"), _LINES_PER_RUN))
+    return runs.sortWithinPartitions(*REQUEST_KEY, "line_no")
+
+
+def export_csv(lines: DataFrame, folder: str, part_bytes: int = PART_BYTES) -> DataFrame:
     """Publish the ``report_lines`` of CSV requests. Return the manifest, as ``publish_reports``."""
-    return _write_files(_render(_in_parts(lines, pages_per_part), csv_text()), folder)
+    return _write_files(_render(lines, csv_text(), opens_page=F.lit(False)), folder, part_bytes)
 
 
 def publish_reports(
-    lines: DataFrame,
-    request_headers: DataFrame,
-    folder: str,
-    generated_at: datetime,
-    pages_per_part: int = PAGES_PER_PART,
+    lines: DataFrame, folder: str, generated_at: datetime, part_bytes: int = PART_BYTES
 ) -> DataFrame:
-    """Publish ``report_lines`` in ``folder``, each report as a CSV or PDF file by its type.
+    """Publish ``report_lines`` with headers in ``folder``, each as a CSV or PDF file by its type.
 
     A report replaces an earlier copy of itself and touches no other file. The result is the
     manifest of finished files: the request's key, ``report_name``, ``location``, ``line_count``
     and ``byte_count``.
     """
-    line_no = F.col("line_no")
-    sections = request_headers.select(
-        *REQUEST_KEY, pdf_drawing.draw_customer_section().alias("section")
-    )
-    parts = join_at_start(_in_parts(lines, pages_per_part), sections, "part_no")
-    parts = parts.withColumn("section", F.when(line_no == 1, F.col("section")))
+    line_no, is_pdf = F.col("line_no"), F.col("doc_type") == PDF
+    opens_page = is_pdf & (row_on_page(line_no) == 0)
     stamp, footer = marks(generated_at)
+    customer_section = F.when(line_no == 1, pdf_drawing.draw_customer_section())
     pdf_text = F.concat_ws(
         "",
-        F.when(row_on_page(line_no) == 0, pdf_drawing.draw_page_top(stamp, F.col("section"))),
+        F.when(opens_page, pdf_drawing.draw_page_top(stamp, customer_section)),
         pdf_drawing.draw_line(),
         F.when(line_no == F.col("line_count"), pdf_drawing.draw_footer(footer)),
     )
-    text = F.when(F.col("doc_type") == CSV, csv_text()).otherwise(pdf_text)
-    return _write_files(_render(parts, text), folder)
-
-
-def _in_parts(lines: DataFrame, pages_per_part: int) -> DataFrame:
-    return lines.withColumns(
-        {
-            "part_no": quotient(page_of(F.col("line_no")) - 1, pages_per_part) + 1,
-            "is_whole_report": page_of(F.col("line_count")) <= pages_per_part,
-        }
-    ).repartition(*REQUEST_KEY, "part_no")
-
-
-def _render(parts: DataFrame, text: Column) -> DataFrame:
-    """Each line's ``text`` in file order and, on the first line of every page, its ``part``."""
-    name = own_report_name("account_no").alias("report_name")
-    page_count = page_of(F.col("line_count")).alias("page_count")
-    part = F.struct(*REQUEST_KEY, name, "line_count", page_count, "part_no", "is_whole_report")
-    return parts.sortWithinPartitions(*REQUEST_KEY, "line_no").select(
-        F.when(row_on_page(F.col("line_no")) == 0, part).alias("part"), text.alias("text")
+    text = F.when(is_pdf, pdf_text).otherwise(csv_text())
+    return _write_files(_render(lines, text, opens_page), folder, part_bytes)
+
+
+def _render(lines: DataFrame, text: Column, opens_page: Column) -> DataFrame:
+    return lines.select(
+        *REQUEST_KEY,
+        "line_no",
+        "line_count",
+        F.when(F.col("line_no") == 1, own_report_name("account_no")).alias("report_name"),
+        opens_page.alias("opens_page"),
+        text.alias("text"),
     )
 
 
-def _write_files(rendered: DataFrame, folder: str) -> DataFrame:
+def _write_files(rendered: DataFrame, folder: str, part_bytes: int) -> DataFrame:
     spark = rendered.sparkSession
     folder_uri = qualified_uri(spark, folder)
     with temporary_folder(spark, folder) as staging_name:
 
         def in_tasks(step: Callable, rows: DataFrame) -> DataFrame:
             def run(batches: Iterator[RecordBatch]) -> Iterator[RecordBatch]:
-                return receipt_batches(step(ReportWriter(folder_uri, staging_name), batches))
+                writer = ReportWriter(folder_uri, staging_name, part_bytes)
+                return receipt_batches(step(writer, batches))
 
             return rows.mapInArrow(run, from_arrow_schema(RECEIPT))
 
         written = in_tasks(ReportWriter.write_parts, rendered)
-        receipts, counts = materialize_measuring(written, staged=F.count("page_sizes"))
+        receipts, counts = materialize_measuring(written, staged=F.count("staged_file"))
         if counts["staged"]:
             # Few rows stand for many bytes here, so the task count is not left to their size.
             staged = (
-                receipts.where(F.col("page_sizes").isNotNull())
-                .repartition(min(counts["staged"], task_count(spark)), "report_name")
-                .sortWithinPartitions("report_name", "part_no")
+                receipts.where(F.col("staged_file").isNotNull())
+                .repartition(min(counts["staged"], task_count(spark)), *REQUEST_KEY)
+                .sortWithinPartitions(*REQUEST_KEY, "line_no")
             )
             receipts = receipts.unionByName(materialize(in_tasks(ReportWriter.join_parts, staged)))
     location = F.concat(F.lit(f"{folder}/"), "report_name").alias("location")

@@ -11,9 +11,9 @@ from ledgerleaf.functions.requests import PDF, SUBMITTED
 from ledgerleaf.operators.requests import own_report_name
 from ledgerleaf.operators.statements import LINE_COLUMNS
 from ledgerleaf.plans.defaults import GENERATED_AT
-from ledgerleaf.plans.publishing import document_headers
+from ledgerleaf.plans.publishing import lines_to_publish
 from ledgerleaf.plans.service import outcomes_after_publishing
-from ledgerleaf.reports.publish import of_types, publish_reports, report_folder, report_lines
+from ledgerleaf.reports.publish import publish_reports, report_folder
 from ledgerleaf.sources.schemas import REQUEST_KEY
 from ledgerleaf.sources.tables import Tables, read_table
 from ledgerleaf.streaming.runner import CATCH_UP, Pace, StreamJob
@@ -21,6 +21,7 @@ from ledgerleaf.workspace import materialize
 
 _LINE_LOG_COLUMNS = """
     job_id BIGINT, nip BIGINT, start_date INT, end_date INT, doc_type STRING, line_count BIGINT,
+    full_name STRING, address STRING, birth_date STRING, occupation STRING,
     line_no BIGINT, account_no BIGINT, txn_date STRING, txn_time STRING,
     description STRING, txn_type STRING, amount_text STRING
 """
@@ -49,16 +50,12 @@ def stream_statements(
     )
     published = job.log("published_lines", StructType.fromDDL(_LINE_LOG_COLUMNS))
     outcomes = job.log("request_outcomes", StructType.fromDDL(_OUTCOME_COLUMNS))
+    folder = report_folder(spark, job.out_dir)
 
     def serve(batch: DataFrame, batch_id: int) -> None:
         requests, ledger = materialize(batch, spark), read_table(spark, tables, "ledger")
-        published.append(report_lines(of_types(requests), ledger), batch_id)
-        manifest = publish_reports(
-            published.read([batch_id]),
-            document_headers(spark, tables, requests),
-            report_folder(spark, job.out_dir),
-            generated_at,
-        )
+        published.append(lines_to_publish(spark, tables, requests), batch_id)
+        manifest = publish_reports(published.read([batch_id]), folder, generated_at)
         outcomes.append(outcomes_after_publishing(requests, ledger, manifest), batch_id)
 
     job.run(waiting, serve)

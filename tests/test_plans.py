@@ -58,10 +58,20 @@ def test_top_rows_are_cut_down_before_the_shuffle(spark, sample, job):
     assert re.search(r"WindowGroupLimit\n.*\nArguments: .*Partial", plan_of(job(spark, sample)))
 
 
+def shuffles_of_lines(result):
+    """The keys of each shuffle that carries postings, lines or pages."""
+    shuffles = re.findall(r"\) Exchange\nInput (.*)\nArguments: (.*)", plan_of(result))
+    return [
+        re.findall(r"(\w+)#", keys)
+        for columns, keys in shuffles
+        if re.search(r"(trtime|trremk|description|line_no|page_no)#", columns)
+    ]
+
+
 def test_a_long_document_is_not_gathered_to_get_its_header(spark, awkward, cluster_plans):
-    shuffles = hash_shuffles(publishing.preview_documents(spark, awkward))
-    assert ["job_id", "nip", "page_no"] in shuffles
-    assert ["job_id", "nip"] not in shuffles
+    by_slice, by_page = shuffles_of_lines(publishing.preview_documents(spark, awkward))
+    assert by_slice[:2] == ["tracct", SLICE]
+    assert by_page == ["job_id", "nip", "page_no"]
 
 
 def test_the_accounts_and_dates_of_a_few_requests_reach_the_scan(spark, tmp_path):

@@ -11,8 +11,9 @@ from ledgerleaf.operators.statements import LINE_HEADINGS
 from ledgerleaf.plans import publishing
 from ledgerleaf.plans.defaults import GENERATED_AT
 from ledgerleaf.reports import pdf_file
-from ledgerleaf.reports.publish import export_csv, of_types, publish_reports, report_lines
+from ledgerleaf.reports.publish import export_csv, in_file_order, publish_reports, report_lines
 from ledgerleaf.sources.tables import read_table
+from ledgerleaf.workspace import materialize
 from tests.pdf_reader import drawings, page_texts
 from tests.support import files_in, posting, request, rows_of, settings, write, write_tables
 
@@ -101,30 +102,31 @@ def test_the_manifest_describes_the_pdf_files(spark, tmp_path):
     )
 
 
-def test_files_are_the_same_however_they_are_cut_into_parts_and_batches(
+def test_files_are_the_same_however_their_lines_are_cut_and_ordered(
     spark, awkward, tmp_path, cluster_plans
 ):
-    requests = of_types(read_table(spark, awkward, "requests"))
-    lines = report_lines(requests, read_table(spark, awkward, "ledger"))
-    headers = publishing.document_headers(spark, awkward, requests)
-    whole = publish_reports(lines, headers, str(tmp_path / "whole"), GENERATED_AT)
-    tiny = {
-        "spark.sql.execution.arrow.maxRecordsPerBatch": 7,
-        "spark.sql.adaptive.coalescePartitions.enabled": False,
-    }
-    with settings(spark, tiny):
-        parts = publish_reports(
-            lines, headers, str(tmp_path / "parts"), GENERATED_AT, pages_per_part=1
-        )
-    assert files_in(tmp_path / "parts") == files_in(tmp_path / "whole")
-    assert rows_of(parts.drop("location")) == rows_of(whole.drop("location"))
+    lines = materialize(
+        publishing.lines_to_publish(spark, awkward, read_table(spark, awkward, "requests"))
+    )
+
+    def published(name, rows, **options):
+        manifest = publish_reports(rows, str(tmp_path / name), GENERATED_AT, **options)
+        return rows_of(manifest.drop("location")), files_in(tmp_path / name)
+
+    whole = published("whole", in_file_order(lines))
+    assert published("slices", lines) == whole
+    assert published("scattered", lines.repartition(3)) == whole
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        assert published("batches", in_file_order(lines)) == whole
+        assert published("parts", in_file_order(lines), part_bytes=1) == whole
 
 
-def test_a_report_with_a_page_missing_is_never_published(spark, tmp_path):
+@pytest.mark.parametrize("kept", ["line_no < 60", "line_no > 1", "line_no <> 30"])
+def test_a_report_with_lines_missing_is_never_published(spark, tmp_path, kept):
     tables = write_tables(tmp_path, ledger=map(posting, range(70)), requests=[request(5)])
     lines = report_lines(read_table(spark, tables, "requests"), read_table(spark, tables, "ledger"))
     with pytest.raises(Exception, match="do not make a whole report"):
-        export_csv(lines.where("line_no < 60"), str(tmp_path / "reports"))
+        export_csv(lines.where(kept), str(tmp_path / "reports"))
     assert files_in(tmp_path / "reports") == {}
 
 
