@@ -67,10 +67,6 @@ def _tables(arguments: argparse.Namespace) -> Tables:
     return arguments.tables or parse_sources(Path(arguments.sources).read_text(encoding="utf-8"))
 
 
-def _now() -> datetime:
-    return datetime.now(UTC).replace(tzinfo=None)
-
-
 def _publish_statement(arguments: argparse.Namespace) -> None:
     request = StatementRequest(
         arguments.job_id,
@@ -82,12 +78,13 @@ def _publish_statement(arguments: argparse.Namespace) -> None:
     )
     spark = build_session(f"ledgerleaf statement {request.job_id}")
     with scratch_scope(spark):
-        publish_statement(spark, _tables(arguments), request, arguments.out, _now())
+        publish_statement(spark, _tables(arguments), request, arguments.out, datetime.now(UTC))
 
 
 def _job_options(job: Callable, arguments: argparse.Namespace) -> dict[str, Any]:
     parameters = inspect.signature(job).parameters
-    implied = {"out_dir": arguments.out, "generated_at": _now()}
+    now = datetime.now(UTC)
+    implied = {"out_dir": arguments.out, "generated_at": now, "now": now}
     options = {name: value for name, value in implied.items() if name in parameters}
     readers = {
         name: _VALUE_READERS[each.annotation]

@@ -5,6 +5,8 @@ An *ordinal* date is ``yyyyDDD``, a request date is ``yyyyMMdd`` and a time is `
 UTC; nothing here depends on the session's time zone.
 """
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -82,6 +84,12 @@ def posting_second(ordinal: Column, packed_time: Column) -> Column:
     return days * SECONDS_PER_DAY + second_of_day(packed_time)
 
 
+def utc_literal(moment: datetime) -> Column:
+    """A moment as a timestamp like those of the tables. Without a zone it is taken to be UTC."""
+    in_utc = moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
+    return F.lit(in_utc.isoformat()).cast("timestamp_ntz")
+
+
 def epoch_seconds(moment: Column) -> Column:
     """The exact seconds from 1970 to a timestamp, as a decimal."""
     return (moment - F.expr(_EPOCH)).cast("decimal(19,6)")

@@ -8,6 +8,7 @@ from ledgerleaf.functions.dates import date_to_ymd, epoch_millis
 SUBMITTED = "SUBMITTED"
 RUNNING = "RUNNING"
 COMPLETED = "COMPLETED"
+FAILED = "FAILED"
 
 PDF = "PDF"
 CSV = "CSV"

@@ -23,6 +23,7 @@ from ledgerleaf.plans import (
     statements,
     tracking,
     transfers,
+    upkeep,
 )
 from ledgerleaf.streaming import intake as intake_streams
 from ledgerleaf.streaming import ledger as ledger_streams
@@ -37,6 +38,7 @@ _JOB_MODULES = (
     intake,
     routing,
     tracking,
+    upkeep,
     ledger,
     balances,
     controls,

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerleaf.functions.dates import utc_literal
 from ledgerleaf.functions.documents import (
     FIRST_PAGE_LINES,
     PAGE_LINES,
@@ -25,7 +26,7 @@ def paginate_lines(
 
 def marks(generated_at: datetime) -> tuple[Column, Column]:
     """The stamp and footer of a row's document, made at the given UTC time."""
-    return document_marks(F.col("nip"), F.lit(generated_at.isoformat()).cast("timestamp_ntz"))
+    return document_marks(F.col("nip"), utc_literal(generated_at))
 
 
 def header_on_first_line() -> list[Column]:

@@ -136,20 +136,17 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     senders = nodes.select(F.col("node").alias("src"), "out_weight")
     share = (F.col("weight") / F.col("out_weight") * damping).alias("share")
     # Cached in the layout of the join, the edges are shuffled once rather than in every iteration.
-    links = (
-        sliced_join(edges, senders, slices)
-        .select("src", SLICE, "dst", share)
-        .repartition("src", SLICE)
-        .persist()
-    )
+    layout = ["src", SLICE] if slices.any_hot else ["src"]
+    links = sliced_join(edges, senders, slices).select(*layout, "dst", share)
+    links = links.repartition(*layout).sortWithinPartitions(*layout).persist()
 
     received = F.coalesce("received", F.lit(0.0))
     inflow, base = nodes.select("node", F.lit(0.0).alias("received")), 1 / node_count
     try:
+        links.count()  # Spark knows the layout of a cache only once it is filled.
         for _ in range(iterations):
-            sent = links.join(
-                slices.replicate(inflow.withColumnRenamed("node", "src")), ["src", SLICE], "left"
-            )
+            scores = slices.replicate(inflow.withColumnRenamed("node", "src"))
+            sent = links.join(scores, layout, "left")
             inflow = sent.groupBy(F.col("dst").alias("node")).agg(
                 F.sum((received + base) * F.col("share")).alias("received")
             )

@@ -142,6 +142,8 @@ def _write_files(rendered: DataFrame, folder: str, part_bytes: int) -> DataFrame
                 .sortWithinPartitions(*REQUEST_KEY, "line_no")
             )
             receipts = receipts.unionByName(materialize(in_tasks(ReportWriter.join_parts, staged)))
-    location = F.concat(F.lit(f"{folder}/"), "report_name").alias("location")
+    # A link is used from elsewhere, so it must not depend on the working directory.
+    link_base = folder if folder.startswith("/") else folder_uri
+    location = F.concat(F.lit(f"{link_base}/"), "report_name").alias("location")
     finished = receipts.where(F.col("byte_count").isNotNull())
     return finished.select(*REQUEST_KEY, "report_name", location, "line_count", "byte_count")

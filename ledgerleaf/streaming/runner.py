@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ledgerleaf.sources.tables import Tables, read_stream
-from ledgerleaf.streaming.tables import BatchLog, KeyedTable
+from ledgerleaf.streaming.tables import COMPACT_EVERY, BatchLog, KeyedTable
 from ledgerleaf.workspace import output_folder, scratch_scope
 
 _BATCH_BYTES_PER_CORE = 32 * 2**20
@@ -24,7 +24,7 @@ class Pace:
 
     interval: str | None = None
     batch_bytes: int | None = None
-    snapshot_every: int = 50
+    compact_every: int = COMPACT_EVERY
 
 
 CATCH_UP = Pace()
@@ -54,7 +54,7 @@ class StreamJob:
     def keyed_table(self, name: str, schema: StructType, keys: Sequence[str]) -> KeyedTable:
         """An output table with one row for each key."""
         return KeyedTable(
-            self.spark, f"{self.out_dir}/{name}", schema, keys, self.pace.snapshot_every
+            self.spark, f"{self.out_dir}/{name}", schema, keys, self.pace.compact_every
         )
 
     def seeded_table(self, name: str, first_rows: DataFrame, keys: Sequence[str]) -> KeyedTable:

@@ -4,6 +4,7 @@ Spark may run a batch again after a stop. The batch then overwrites its own fold
 table as it was before it, so nothing is lost or counted twice.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +16,10 @@ from ledgerleaf.workspace import matching_paths
 
 BATCH_ID = "batch_id"
 REMOVED = "is_removed"
+COMPACT_EVERY = 50
 
 _BEFORE_FIRST_BATCH = -1
+_CHANGED_SHARE_FOR_SNAPSHOT = 0.25
 
 
 class BatchLog:
@@ -33,11 +36,12 @@ class BatchLog:
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(self._path(batch_id))
 
-    def batch_ids(self, before: int | None = None) -> list[int]:
+    def batch_ids(self, after: int | None = None, before: int | None = None) -> list[int]:
         """The batches that were written completely, in order."""
         markers = matching_paths(self.spark, f"{self._path('*')}/_SUCCESS")
         ids = (int(marker.split("/")[-2].partition("=")[2]) for marker in markers)
-        return sorted(number for number in ids if before is None or number < before)
+        low, high = -math.inf if after is None else after, math.inf if before is None else before
+        return sorted(number for number in ids if low < number < high)
 
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """The rows, with their ``batch_id``, of the given batches or of all complete ones."""
@@ -58,9 +62,10 @@ class BatchLog:
 class KeyedTable:
     """A table with one row for each key, kept as a snapshot and a log of the changes since.
 
-    A batch writes only the rows it changes, so its cost does not grow with the table. Every
-    ``snapshot_every`` batches the changes are folded into a new snapshot, which keeps reads cheap.
-    Superseded folders are left for the operator's retention policy to expire.
+    A batch writes only the rows it changes. Every ``compact_every`` batches the changes are merged,
+    which keeps reads cheap. The snapshot is only rewritten once they are a good part of its size,
+    so the cost of writing follows the changes and not the table. Superseded folders are left for
+    the operator's retention policy to expire.
     """
 
     def __init__(
@@ -69,14 +74,14 @@ class KeyedTable:
         folder: str,
         schema: StructType,
         keys: Sequence[str],
-        snapshot_every: int = 50,
+        compact_every: int = COMPACT_EVERY,
     ) -> None:
         self.keys = list(keys)
-        self.snapshot_every = snapshot_every
+        self.compact_every = compact_every
+        change_schema = StructType([*schema, StructField(REMOVED, BooleanType())])
         self._snapshots = BatchLog(spark, f"{folder}/snapshots", schema)
-        self._changes = BatchLog(
-            spark, f"{folder}/changes", StructType([*schema, StructField(REMOVED, BooleanType())])
-        )
+        self._merged = BatchLog(spark, f"{folder}/merged_changes", change_schema)
+        self._changes = BatchLog(spark, f"{folder}/changes", change_schema)
 
     def seed(self, rows: DataFrame) -> None:
         """Start the table with ``rows``, unless an earlier run has done so."""
@@ -85,13 +90,11 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Write a batch's rows, one for each key. A row with ``is_removed`` deletes its key."""
-        self._changes.append(
-            rows if REMOVED in rows.columns else rows.withColumn(REMOVED, F.lit(False)), batch_id
-        )
-        if batch_id - max(
-            self._snapshots.batch_ids(), default=_BEFORE_FIRST_BATCH
-        ) >= self.snapshot_every:
-            self._snapshots.append(self.read(), batch_id)
+        if REMOVED not in rows.columns:
+            rows = rows.withColumn(REMOVED, F.lit(False))
+        self._changes.append(rows, batch_id)
+        if (batch_id + 1) % self.compact_every == 0:
+            self._compact(batch_id)
 
     def changes_of(self, batch_id: int) -> DataFrame:
         """The rows that one batch wrote."""
@@ -99,16 +102,35 @@ class KeyedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it was before the given batch."""
-        snapshot_ids = self._snapshots.batch_ids(before)[-1:]
-        snapshot = self._snapshots.read(snapshot_ids).drop(BATCH_ID)
-        since = max(snapshot_ids, default=_BEFORE_FIRST_BATCH)
-        change_ids = [number for number in self._changes.batch_ids(before) if number > since]
-        if not change_ids:
+        snapshot, changes = self._snapshot_and_changes(before)
+        if changes is None:
             return snapshot
-        changes = self._changes.read(change_ids)
-        latest = changes if len(change_ids) == 1 else latest_per_key(changes, self.keys, BATCH_ID)
         unchanged = snapshot.join(changes, self.keys, "left_anti").select(*snapshot.columns)
-        return unchanged.unionByName(latest.where(~F.col(REMOVED)).select(*snapshot.columns))
+        return unchanged.unionByName(changes.where(~F.col(REMOVED)).select(*snapshot.columns))
+
+    def _compact(self, batch_id: int) -> None:
+        snapshot, changes = self._snapshot_and_changes(None)
+        if changes is None:
+            return  # An earlier attempt at this batch got as far as the snapshot.
+        if changes.count() >= _CHANGED_SHARE_FOR_SNAPSHOT * snapshot.count():
+            self._snapshots.append(self.read(), batch_id)
+        elif batch_id not in self._merged.batch_ids():
+            self._merged.append(changes, batch_id)
+
+    def _snapshot_and_changes(self, before: int | None) -> tuple[DataFrame, DataFrame | None]:
+        """The latest snapshot, and the last change of each key since then, if there are any."""
+        snapshot_ids = self._snapshots.batch_ids(before=before)[-1:]
+        merged_ids = self._merged.batch_ids(max(snapshot_ids, default=None), before)[-1:]
+        change_ids = self._changes.batch_ids(max(snapshot_ids + merged_ids, default=None), before)
+        snapshot = self._snapshots.read(snapshot_ids).drop(BATCH_ID)
+        if not merged_ids and not change_ids:
+            return snapshot, None
+        changes = self._changes.read(change_ids)
+        if merged_ids:
+            changes = changes.unionByName(self._merged.read(merged_ids))
+        if len(merged_ids + change_ids) > 1:
+            changes = latest_per_key(changes, self.keys, BATCH_ID)
+        return snapshot, changes
 
 
 def read_keyed_table(spark: SparkSession, folder: str, keys: Sequence[str]) -> DataFrame:

@@ -1,12 +1,12 @@
 """Streams over the workers' updates and the visits to the tracking page."""
 
-from datetime import UTC, datetime, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerleaf.functions.dates import epoch_millis, epoch_seconds
+from ledgerleaf.functions.dates import epoch_millis, epoch_seconds, utc_literal
 from ledgerleaf.functions.requests import COMPLETED, RUNNING, update_sets_status
 from ledgerleaf.functions.text import parse_integer
 from ledgerleaf.operators.intervals import with_span_start
@@ -20,7 +20,6 @@ from ledgerleaf.workspace import materialize
 _SESSION_COLUMNS = (
     "job_id BIGINT, session_start TIMESTAMP_NTZ, session_end TIMESTAMP_NTZ, lookup_count BIGINT"
 )
-_MILLISECOND = timedelta(milliseconds=1)
 
 
 def stream_tracking_status(
@@ -62,7 +61,7 @@ def stream_overdue_requests(
     has passed at the UTC time ``as_of``, or all of them.
     """
     job = StreamJob(spark, "overdue_requests", tables, out_dir, pace)
-    allowed_ms = timedelta(minutes=allowed_minutes) // _MILLISECOND
+    allowed_ms = allowed_minutes * 60_000
     requests = job.source("requests").select(
         *REQUEST_KEY, "acctno", F.lit(True).alias("is_requested")
     )
@@ -89,8 +88,7 @@ def stream_overdue_requests(
     )
     if as_of is None:
         return watchlist.read()
-    now_ms = (as_of.replace(tzinfo=UTC) - datetime.fromtimestamp(0, UTC)) // _MILLISECOND
-    return watchlist.read().where(F.col("job_id") < now_ms - allowed_ms)
+    return watchlist.read().where(F.col("job_id") < epoch_millis(utc_literal(as_of)) - allowed_ms)
 
 
 def stream_tracking_sessions(

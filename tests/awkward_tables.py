@@ -62,9 +62,9 @@ START = datetime(2024, 3, 10, 1, 40)
 START_MS = int(START.replace(tzinfo=UTC).timestamp()) * 1000
 
 
-def awkward_tables():
-    """The rows of all nine tables, the same on every call."""
-    rng = random.Random(7)
+def awkward_tables(seed=7):
+    """The rows of all nine tables, the same for the same seed."""
+    rng = random.Random(seed)
     ledger = list({_key(row): row for row in (_posting(rng) for _ in range(420))}.values())
     ledger += [
         _posting(rng) | {"tracct": 120, "trdate": day} for day in (2023335, 2024015, 2024059)

@@ -6,7 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from ledgerleaf.plans import intake, service, tracking
+from ledgerleaf.plans import intake, service, tracking, upkeep
 from ledgerleaf.sources.tables import Source, read_table
 from tests.support import NOON, files_in, form, posting, request, rows_of, write_tables
 
@@ -183,3 +183,20 @@ def test_an_update_changes_only_the_columns_it_names(spark, tmp_path):
         (2, 1, "SUBMITTED", None),
         (3, None, None, None),
     ]
+
+
+def test_only_quiet_requests_with_attempts_left_are_queued_again(spark, tmp_path):
+    def update(update_id, job_id, status="RUNNING", hours_ago=2):
+        stamp = {"update_id": update_id, "updated_at": NOON - timedelta(hours=hours_ago)}
+        return stamp | request(job_id, job_status=status, set_columns=["job_status"])
+
+    requests = [request(job_id, job_status="RUNNING") for job_id in range(1, 6)]
+    updates = [update(1, 1)] * 3 + [update(number, 2) for number in (2, 3, 4)]
+    updates += [update(5, 3, hours_ago=0.5), update(6, 4, "COMPLETED")]
+    tables = write_tables(tmp_path / "in", requests=requests, request_updates=updates)
+    stalled = upkeep.requeue_stalled_requests(spark, tables, str(tmp_path), now=NOON)
+    assert rows_of(stalled, "job_id", "attempts", "requeued") == [
+        (1, 1, True), (2, 3, False), (5, 0, True)
+    ]
+    stored = rows_of(read_table(spark, str(tmp_path), "requests"), "job_id", "job_status")
+    assert [status for _, status in stored] == ["SUBMITTED", *["RUNNING"] * 3, "SUBMITTED"]

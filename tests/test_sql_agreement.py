@@ -33,6 +33,8 @@ from ledgerleaf.plans import (
     tracking_sql,
     transfers,
     transfers_sql,
+    upkeep,
+    upkeep_sql,
 )
 from tests.support import assert_agrees
 
@@ -61,6 +63,8 @@ JOBS = {
     tracking.status_at_lookup: tracking_sql.STATUS_AT_LOOKUP,
     tracking.request_turnaround: tracking_sql.REQUEST_TURNAROUND,
     tracking.request_backlog_hourly: tracking_sql.REQUEST_BACKLOG_HOURLY,
+    upkeep.requeue_stalled_requests: upkeep_sql.STALLED_REQUESTS,
+    upkeep.download_link_problems: upkeep_sql.DOWNLOAD_LINK_PROBLEMS,
     ledger.ledger_staging_violations: ledger_sql.LEDGER_STAGING_VIOLATIONS,
     ledger.ledger_staging_load: ledger_sql.LEDGER_STAGING_LOAD,
     ledger.ledger_upsert: ledger_sql.LEDGER_UPSERT,

@@ -86,7 +86,7 @@ def test_on_awkward_rows_in_shuffled_batches_with_a_replay(spark, tmp_path, clus
     )
     for name in followed:
         random.Random(name).shuffle(rows[name])
-    arguments = (spark, tables, str(tmp_path / "out"), Pace(batch_bytes=1, snapshot_every=2))
+    arguments = (spark, tables, str(tmp_path / "out"), Pace(batch_bytes=1, compact_every=2))
 
     def deliver(third):
         write_tables(tables, **{name: rows[name][third::3] for name in followed})
@@ -196,6 +196,28 @@ def test_a_stream_with_an_interval_keeps_running_until_it_is_stopped(spark, tmp_
     assert rows_of(stored, "nip") == [(7,), (8,)]
 
 
+def test_few_changes_are_merged_and_many_make_a_new_snapshot(spark, tmp_path):
+    def rows(keys, value):
+        changes = [(key, value, value is None) for key in keys]
+        return spark.createDataFrame(changes, "key INT, value INT, is_removed BOOLEAN")
+
+    table = KeyedTable(spark, str(tmp_path), rows([], 0).schema[:2], ["key"], compact_every=2)
+    table.seed(rows(range(100), 0))
+    expected = dict.fromkeys(range(100), 0)
+    batches = [([1, 2], 1), ([2, 3], None), ([3], 3), ([4], 4), (range(50, 150), 5), ([5], None)]
+    for batch_id, (keys, value) in enumerate(batches):
+        for _ in ("first attempt", "replay"):
+            table.upsert(rows(keys, value), batch_id)
+        expected |= dict.fromkeys(keys, value)
+        assert dict(rows_of(table.read())) == {k: v for k, v in expected.items() if v is not None}
+    assert sorted(str(path.relative_to(tmp_path)) for path in tmp_path.glob("[ms]*/*")) == [
+        "merged_changes/batch_id=1",
+        "merged_changes/batch_id=3",
+        "snapshots/batch_id=-1",
+        "snapshots/batch_id=5",
+    ]
+
+
 def test_a_half_written_batch_is_invisible(spark, tmp_path):
     def rows(*pairs):
         return spark.createDataFrame(pairs, "key INT, value STRING")
