@@ -100,9 +100,7 @@ def match_requests(
     crowds = Slices.fit(visits, ["tracct", SLICE], REQUEST_KEY, max_visits)
     if numbered and hot_requests:
         offsets = _slice_offsets(visits, postings.where(slices.is_hot()), visible)
-        visits = visits.join(
-            as_smaller_side(offsets, max_hot_visits), [*_STATEMENT, SLICE], "left"
-        )
+        visits = visits.join(as_smaller_side(offsets, max_hot_visits), [*_STATEMENT, SLICE], "left")
     if details is not None:
         visits = visits.join(details, REQUEST_KEY, "left")
 
@@ -119,9 +117,8 @@ def match_requests(
 @built_once
 def _extent_columns() -> tuple[Column, Column, Column]:
     """Aggregates for the number of requests, and the first and last day that any asks for."""
-    earliest, latest = F.min(ymd_to_date(F.col("start_date"))), F.max(
-        ymd_to_date(F.col("end_date"))
-    )
+    earliest = F.min(ymd_to_date(F.col("start_date")))
+    latest = F.max(ymd_to_date(F.col("end_date")))
     return F.count("*"), date_to_ordinal(earliest), date_to_ordinal(latest)
 
 

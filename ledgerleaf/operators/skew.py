@@ -24,7 +24,11 @@ SLICE = "_slice"
 MIN_SLICE_ROWS_SETTING = "spark.ledgerleaf.minSliceRows"
 _DEFAULT_MIN_SLICE_ROWS = 20_000
 
+# Several slices for each task even out their hashing. The fences travel with every task, though,
+# and 10,000 of them take about a tenth of a second to load.
 _SLICES_PER_TASK = 8
+_MAX_SLICES = 32_768
+
 _SAMPLES_PER_SLICE = 32
 _KEY_HASH = "_key_hash"
 
@@ -49,15 +53,18 @@ class Slices:
         keys: Sequence[str],
         order: Sequence[str],
         row_count: int | None = None,
+        row_cost: int = 1,
     ) -> "Slices":
         """Find the fences of ``rows``. The ``order`` columns should tell a key's rows apart.
 
         Only these columns are read. If ``rows`` are costly to count, pass a rough ``row_count``.
+        If each row causes the work of many, ``row_cost`` lets slices be that many times smaller.
         """
         spark = rows.sparkSession
         fields = [StructType([rows.schema[name] for name in names]) for names in (keys, order)]
-        max_slices = _SLICES_PER_TASK * task_count(spark)
-        min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
+        max_slices = min(_SLICES_PER_TASK * task_count(spark), _MAX_SLICES)
+        min_work = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
+        min_rows = max(1, min_work // row_cost)
         row_count = rows.count() if row_count is None else row_count
         if row_count <= min_rows:
             return cls(*fields)
@@ -132,26 +139,28 @@ class Slices:
         fields = [StructField(_KEY_HASH, LongType()), *self.order_fields.fields[: len(columns)]]
         values = [self._hash(), *map(F.col, columns)]
         point = F.struct(*(v.cast(f.dataType).alias(f.name) for v, f in zip(values, fields)))
-        # One JSON literal, folded to an array when planning, is far cheaper than a literal a value.
+        # One JSON literal, folded to an array when planning, is far cheaper than many small ones.
         literal = F.lit(f"[{','.join(self.json_fences)}]")
         fences = F.sort_array(F.from_json(literal, ArrayType(StructType(fields))))
         steps = [1 << bit for bit in reversed(range(len(self.json_fences).bit_length()))]
 
-        def advance(passed: Column, step: Column) -> Column:
-            fence = F.try_element_at(fences, passed + step)
-            return F.when(precedes(fence, point), passed + step).otherwise(passed)
+        def search(wanted: Column) -> Column:
+            def advance(passed: Column, step: Column) -> Column:
+                fence = F.try_element_at(fences, passed + step)
+                return F.when(precedes(fence, wanted), passed + step).otherwise(passed)
+
+            return F.aggregate(F.lit(steps), F.lit(0), advance)
 
-        return F.aggregate(F.lit(steps), F.lit(0), advance)
+        # As the argument of a lambda, the point is computed once rather than in every step.
+        return F.transform(F.array(point), search)[0]
 
 
-def sliced_join(
-    rows: DataFrame, other: DataFrame, slices: Slices, how: str = "inner", name: str = SLICE
-) -> DataFrame:
+def sliced_join(rows: DataFrame, other: DataFrame, slices: Slices, how: str = "inner") -> DataFrame:
     """Inner or left join on ``slices.keys`` that spreads the hot keys of ``rows`` over many tasks.
 
     The slice column stays in the result, so a window over it can reuse the join's shuffle.
     """
-    return slices.assign(rows, name).join(slices.replicate(other, name), [*slices.keys, name], how)
+    return slices.assign(rows).join(slices.replicate(other), [*slices.keys, SLICE], how)
 
 
 def spread_scan(table: DataFrame) -> DataFrame:

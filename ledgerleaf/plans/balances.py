@@ -55,7 +55,7 @@ def statement_running_balances(spark: SparkSession, tables: Tables) -> DataFrame
     slices = account_slices(ledger)
     signed = signed_amount(F.col("amt"), F.col("glsign")).alias("signed_amount")
     postings = with_measures(
-        narrow_to_accounts(ledger, requests).select(*LEDGER_KEY, signed),
+        slices.assign(narrow_to_accounts(ledger, requests).select(*LEDGER_KEY, signed)),
         ["tracct"],
         POSTING_ORDER,
         {"balance": running_sum(F.col("signed_amount"))},

@@ -72,20 +72,24 @@ def branch_journal_totals(spark: SparkSession, tables: Tables) -> DataFrame:
         "other_total": F.when(sign.isNull() | ~sign.isin(DEBIT, CREDIT), amount),
     }
     postings = read_table(spark, tables, "ledger").withColumn(
-        "txn_month", month_text(ordinal_to_date(F.col("trdate")))
+        "txn_month", F.trunc(ordinal_to_date(F.col("trdate")), "month")
     )
-    # The rollup copies its input once for each level, so it gets sums rather than postings.
-    per_account = postings.groupBy(*levels, "tracct").agg(
+    # The rollup copies its input once for each level. Amounts reach it already summed, and only
+    # the bare account numbers, which must be counted afresh at each level, come one by one.
+    sums = postings.groupBy(*levels).agg(
         F.count("*").alias("postings"), *(F.sum(side).alias(name) for name, side in sides.items())
     )
+    accounts = postings.select(*levels, "tracct").distinct()
     return (
-        per_account.rollup(*levels)
+        sums.unionByName(accounts, allowMissingColumns=True)
+        .rollup(*levels)
         .agg(
             F.bit_count(F.grouping_id()).alias("total_level"),
             F.sum("postings").alias("posting_count"),
             F.count_distinct("tracct").alias("account_count"),
             *(total(name).alias(name) for name in sides),
         )
+        .withColumn("txn_month", month_text(F.col("txn_month")))
         .select("total_level", *levels, "posting_count", "account_count", *sides)
     )
 

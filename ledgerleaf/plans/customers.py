@@ -9,7 +9,8 @@ from ledgerleaf.functions.text import is_blank
 from ledgerleaf.operators.customers import account_headers, attach_header, customer_header
 from ledgerleaf.operators.graphs import connected_components, follow_parents
 from ledgerleaf.operators.similarity import close_pairs
-from ledgerleaf.operators.skew import Slices, sliced_join, spread_scan
+from ledgerleaf.operators.skew import SLICE, Slices, sliced_join, spread_scan
+from ledgerleaf.session import task_count
 from ledgerleaf.sources.schemas import DEMOGRAPHY
 from ledgerleaf.sources.tables import Tables, read_table
 from ledgerleaf.workspace import materialize
@@ -152,8 +153,10 @@ def similar_customer_names(spark: SparkSession, tables: Tables, min_length: int
 
     first = records.toDF("text_a", "one", "one_birth_date")
     second = records.toDF("text_b", "other", "other_birth_date")
-    slices = Slices.fit(second, ["text_b"], ["other"])
-    pairs = sliced_join(second, name_pairs.join(first, "text_a"), slices)
+    # A few bytes of namesakes make many pairs, so the task count is not left to their size.
+    slices = Slices.fit(second, ["text_b"], ["other"], row_cost=100)
+    spread = slices.assign(second).repartition(task_count(spark), "text_b", SLICE)
+    pairs = sliced_join(spread, name_pairs.join(first, "text_a").hint("merge"), slices)
     same_birth_date = F.coalesce(F.col("one_birth_date") == F.col("other_birth_date"), F.lit(False))
     return pairs.where((F.col("edit_distance") > 0) | (F.col("one") < F.col("other"))).select(
         F.least("one", "other").alias("cifno_a"),

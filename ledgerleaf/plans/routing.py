@@ -71,9 +71,7 @@ def reusable_requests(spark: SparkSession, tables: Tables) -> DataFrame:
     sources = least_covering(periods, "acctno", "start_date", "end_date", "source")
 
     source = F.col("source")
-    same_period = (source["start_date"] == F.col("start_date")) & (
-        source["end_date"] == F.col("end_date")
-    )
+    same_period = F.expr("source.start_date = start_date AND source.end_date = end_date")
     return (
         sliced_join(requests, sources, Slices.fit(stored, period_key, REQUEST_KEY))
         .where(source < request)

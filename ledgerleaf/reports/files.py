@@ -11,7 +11,7 @@ is a list of consecutive pieces.
 import re
 import uuid
 from collections.abc import Iterable, Iterator
-from itertools import batched, chain, groupby
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import numpy as np
@@ -98,8 +98,8 @@ class ReportWriter:
 def receipt_batches(receipts: Iterable[dict]) -> Iterator[pa.RecordBatch]:
     """Receipts as Arrow batches of the ``RECEIPT`` schema."""
     without_text = (receipt | {"text": None} for receipt in receipts)
-    for group in batched(without_text, _RECEIPTS_PER_BATCH):
-        yield pa.RecordBatch.from_pylist(list(group), RECEIPT)
+    while group := list(islice(without_text, _RECEIPTS_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(group, RECEIPT)
 
 
 def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:

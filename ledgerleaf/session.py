@@ -2,10 +2,13 @@
 
 from collections.abc import Callable, Mapping
 from functools import lru_cache, wraps
+from typing import TypeVar
 
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
+_Built = TypeVar("_Built")
+
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Streams and iterations run the same few hundred generated classes again and again.
@@ -41,7 +44,7 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
-def built_once[Built](build: Callable[[], Built]) -> Callable[[], Built]:
+def built_once(build: Callable[[], _Built]) -> Callable[[], _Built]:
     """Remember large column expressions for as long as the Spark context lasts.
 
     Every node of an expression is a call into the JVM, which a stream would repeat for each batch.

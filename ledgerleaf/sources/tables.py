@@ -51,6 +51,8 @@ class Source:
             # An unquoted empty field is always null. A marker that no text equals keeps Spark
             # from reading a quoted empty field as null too.
             strict["nullValue"] = uuid.uuid4().hex
+            # Check the header rather than take the columns by position.
+            strict["enforceSchema"] = "false"
         return strict | self.write_options()
 
 
@@ -69,7 +71,11 @@ def table_path(folder: str, name: str) -> str:
 
 
 def _source_of(tables: Tables, name: str) -> Source:
-    return tables[name] if isinstance(tables, Mapping) else Source(table_path(tables, name))
+    if not isinstance(tables, Mapping):
+        return Source(table_path(tables, name))
+    if name not in tables:
+        raise ValueError(f"This job reads the table {name}, but no source is given for it.")
+    return tables[name]
 
 
 def _cast_to(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -113,6 +119,8 @@ def read_stream(
             # A file stream takes a single file only as a glob pattern.
             parent, slash, file_name = location.rpartition("/")
             location = f"{parent}{slash}{{{file_name}}}"
+        # By default, a file a week older than the newest one is skipped without a word.
+        reader = reader.option("maxFileAge", "36500d")
         if batch_bytes:
             reader = reader.option("maxBytesPerTrigger", batch_bytes)
     return _load(reader, source, SCHEMAS[name], location)

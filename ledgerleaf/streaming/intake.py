@@ -7,6 +7,7 @@ from ledgerleaf.functions.text import parse_integer
 from ledgerleaf.operators.requests import FORM_COLUMNS, stamp_forms
 from ledgerleaf.sources.schemas import REQUEST_KEY
 from ledgerleaf.sources.tables import Tables
+from ledgerleaf.streaming.repeats import first_deliveries
 from ledgerleaf.streaming.runner import CATCH_UP, Pace, StreamJob
 from ledgerleaf.workspace import materialize
 
@@ -20,7 +21,7 @@ def stream_request_intake(
     arrives, and the ``form_count`` of its different accepted forms.
     """
     job = StreamJob(spark, "request_intake", tables, out_dir, pace)
-    forms = stamp_forms(job.source("request_forms").dropDuplicates(["form_id"]))
+    forms = stamp_forms(first_deliveries(job.source("request_forms"), "form_id"))
     # Each rejected form is a group of its own, so one query feeds both tables.
     rejected_id = F.when(~F.col("accepted"), F.col("form_id")).alias("rejected_id")
     groups = (
@@ -68,8 +69,8 @@ def stream_requester_bursts(
         window = F.window("submitted_at", "10 minutes", "5 minutes")
         return rows.select("nip", window["start"].alias("window_start"), column)
 
-    new_accounts = in_windows(forms, "acctno").dropDuplicates()
-    new_forms = in_windows(forms.dropDuplicates(["form_id"]), "form_id")
+    new_accounts = first_deliveries(in_windows(forms, "acctno"), *key, "acctno")
+    new_forms = in_windows(first_deliveries(forms, "form_id"), "form_id")
     bursts = (
         new_accounts.unionByName(new_forms, allowMissingColumns=True)
         .groupBy(*key)

@@ -12,6 +12,7 @@ from ledgerleaf.operators.skew import Slices
 from ledgerleaf.operators.upserts import has_key, latest_per_key
 from ledgerleaf.sources.schemas import LEDGER, LEDGER_KEY
 from ledgerleaf.sources.tables import Tables, read_table
+from ledgerleaf.streaming.repeats import first_deliveries
 from ledgerleaf.streaming.runner import CATCH_UP, Pace, StreamJob
 from ledgerleaf.streaming.tables import BATCH_ID
 from ledgerleaf.workspace import materialize, materialize_measuring
@@ -122,7 +123,6 @@ def stream_stale_statements(
         job.source("ledger_upserts")
         .where(has_key(LEDGER_KEY))
         .select("upsert_id", *LEDGER_KEY, epoch_millis(F.col("written_at")).alias("written_ms"))
-        .dropDuplicates(["upsert_id"])
     )
     alerts = job.log("stale_alerts", StructType.fromDDL(_ALERT_COLUMNS))
 
@@ -133,5 +133,5 @@ def stream_stale_statements(
         hits = match_requests(completed, new_writes, slices).where("written_ms > job_id")
         alerts.append(hits.withColumn("delay_ms", F.try_subtract("written_ms", "job_id")), batch_id)
 
-    job.run(writes, raise_alerts)
+    job.run(first_deliveries(writes, "upsert_id"), raise_alerts)
     return alerts.read().drop(BATCH_ID)

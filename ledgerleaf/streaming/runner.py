@@ -18,8 +18,8 @@ class Pace:
     """How a stream runs.
 
     Without an ``interval`` such as ``"30 seconds"`` it works off what has arrived and stops; with
-    one it runs until it is stopped. ``batch_bytes`` bounds the input files of one micro-batch, and
-    with them what a hot key can send to one task. The default grows with the cluster.
+    one it runs until it is stopped. ``batch_bytes`` bounds the input files of one micro-batch.
+    The default grows with the cluster.
     """
 
     interval: str | None = None

@@ -13,6 +13,7 @@ from ledgerleaf.operators.intervals import with_span_start
 from ledgerleaf.operators.requests import shown_status, worker_writes
 from ledgerleaf.sources.schemas import REQUEST_KEY
 from ledgerleaf.sources.tables import Tables
+from ledgerleaf.streaming.repeats import first_deliveries
 from ledgerleaf.streaming.runner import CATCH_UP, Pace, StreamJob
 from ledgerleaf.streaming.tables import REMOVED
 from ledgerleaf.workspace import materialize
@@ -32,8 +33,7 @@ def stream_tracking_status(
     job = StreamJob(spark, "tracking_status", tables, out_dir, pace)
     writes = worker_writes()
     statuses = (
-        job.source("request_updates")
-        .dropDuplicates(["update_id"])
+        first_deliveries(job.source("request_updates"), "update_id")
         .groupBy(*REQUEST_KEY)
         .agg(
             *shown_status(F.max(writes["job_status"]), F.max(writes["link_download"])),
@@ -109,7 +109,6 @@ def stream_tracking_sessions(
         job.source("track_lookups")
         .withColumn("job_id", parse_integer(F.col("job_id")))
         .where(F.col("job_id").isNotNull())
-        .dropDuplicates(["lookup_id"])
     )
     sessions = job.keyed_table(
         "tracking_sessions", StructType.fromDDL(_SESSION_COLUMNS), ["job_id", "session_start"]
@@ -120,7 +119,7 @@ def stream_tracking_sessions(
         stored = sessions.read(before=batch_id).join(pieces, "job_id", "left_semi")
         sessions.upsert(_session_changes(stored, pieces, gap), batch_id)
 
-    job.run(lookups, merge)
+    job.run(first_deliveries(lookups, "lookup_id"), merge)
     return sessions.read()
 
 

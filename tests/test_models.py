@@ -60,16 +60,13 @@ def test_most_held_out_codes_are_predicted_and_none_is_peeked_at(spark, sample,
             row["trancd"] = 99
         if row["trremk"] and row["trremk"].isascii():
             row["trremk"] = f"  {row['trremk'].swapcase()} "
-    assert (
-        rows_of(models.transaction_code_model(spark, write_tables(tmp_path, ledger=postings)))
-        == result
-    )
+    altered = write_tables(tmp_path, ledger=postings)
+    assert rows_of(models.transaction_code_model(spark, altered)) == result
 
 
 def test_odd_postings_get_a_known_code(spark, awkward):
-    assert {code for *_, code in rows_of(models.transaction_code_model(spark, awkward))} <= {
-        1, 2, 3, 9, 77
-    }
+    predicted = {code for *_, code in rows_of(models.transaction_code_model(spark, awkward))}
+    assert predicted <= {1, 2, 3, 9, 77}
 
 
 def test_segments_explain_much_of_the_variance(spark, sample):
@@ -85,9 +82,8 @@ def test_segments_explain_much_of_the_variance(spark, sample):
 
     assert profiles.sum(axis=1) == pytest.approx(1)
     assert set(segments) == {0, 1, 2, 3, 4}
-    assert sum(scatter(profiles[segments == number]) for number in range(5)) <= 0.65 * scatter(
-        profiles
-    )
+    within_segments = sum(scatter(profiles[segments == number]) for number in range(5))
+    assert within_segments <= 0.65 * scatter(profiles)
 
 
 def test_equal_profiles_share_a_segment_when_there_are_fewer_profiles_than_segments(
@@ -111,16 +107,14 @@ def test_the_forecast_beats_each_branch_mean(spark, large_sample):
         large_sample,
         f"SELECT trbr, {rule.ordinal_date('trdate')} AS day FROM ledger WHERE day NOTNULL",
     )
-    volumes, learned = Counter(days), Counter(
-        branch for branch, day in days if day <= date(2024, 3, 17)
-    )
+    volumes = Counter(days)
+    learned = Counter(branch for branch, day in days if day <= date(2024, 3, 17))
     result = rows_of(models.posting_volume_forecast(spark, large_sample))
     assert len(result) == 14 * len(set(learned) - {None})
     assert all(actual == volumes[branch, day] for branch, day, actual, _ in result)
     error = sum(abs(actual - predicted) for _, _, actual, predicted in result)
-    assert error <= 0.8 * sum(
-        abs(actual - learned[branch] / 108) for branch, _, actual, _ in result
-    )
+    error_of_means = sum(abs(actual - learned[branch] / 108) for branch, _, actual, _ in result)
+    assert error <= 0.8 * error_of_means
 
 
 def test_the_forecast_ignores_later_postings_and_odd_rows(spark, tmp_path):

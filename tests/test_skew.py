@@ -42,6 +42,11 @@ def test_the_number_of_fences_does_not_grow_with_the_data(spark, cluster_plans):
     )
 
 
+def test_the_number_of_fences_is_bounded_on_a_huge_cluster(spark, cluster_plans, monkeypatch):
+    monkeypatch.setattr("ledgerleaf.operators.skew.task_count", lambda _: 10**6)
+    assert Slices.fit(spark.range(500_000), [], ["id"]).hot_slice_count < 33_000
+
+
 def test_small_tables_are_not_sliced(spark):
     assert not Slices.fit(spark.range(1000), [], ["id"]).any_hot
 

@@ -78,8 +78,11 @@ def test_a_catalog_table_is_cast_to_the_declared_schema(spark):
     )
 
 
-def test_a_broken_record_fails_the_read_rather_than_becoming_nulls(spark, tmp_path):
-    (tmp_path / "accounts.csv").write_text("acctno,cifno\n12x,C1\n")
+@pytest.mark.parametrize(
+    "text", ["acctno,cifno\n12x,C1\n", "cifno,acctno\n1,2\n", "acctno,cifno\r\n1,C1\r\n"]
+)
+def test_a_broken_file_fails_the_read_rather_than_giving_wrong_values(spark, tmp_path, text):
+    (tmp_path / "accounts.csv").write_text(text)
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         rows_of(
             read_table(spark, {"accounts": Source(f"{tmp_path}/accounts.csv", "csv")}, "accounts")

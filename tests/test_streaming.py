@@ -1,5 +1,6 @@
 """Streams end in the same tables whatever the order of arrival, the batches and the restarts."""
 
+import os
 import random
 import threading
 import time
@@ -11,8 +12,9 @@ from pyspark.errors import StreamingQueryException
 
 from ledgerleaf.plans import service
 from ledgerleaf.plans.intake import submit_requests
-from ledgerleaf.sources.tables import Source
+from ledgerleaf.sources.tables import Source, read_stream
 from ledgerleaf.streaming import intake, ledger, results_sql, statements, tracking
+from ledgerleaf.streaming.repeats import first_deliveries
 from ledgerleaf.streaming.runner import Pace, StreamJob
 from ledgerleaf.streaming.tables import KeyedTable, read_keyed_table
 from tests.awkward_tables import awkward_tables
@@ -131,6 +133,26 @@ def test_a_correction_takes_back_what_it_replaces_and_a_late_write_loses(spark,
     assert rows_of(totals) == [(1, 2024015, 2, 3, 10)]
 
 
+def test_copies_of_one_row_are_thinned_out_before_the_shuffle(spark, tmp_path):
+    tables = write_tables(tmp_path, request_forms=[form(1)] * 5000 + [form(2)])
+    forms = first_deliveries(read_stream(spark, tables, "request_forms"), "form_id")
+    writer = forms.writeStream.format("noop").option("checkpointLocation", f"{tmp_path}/checkpoint")
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert (state.numRowsTotal, state.customMetrics["numDroppedDuplicateRows"]) == (2, 0)
+
+
+def test_a_file_that_arrives_weeks_late_is_still_read(spark, tmp_path):
+    tables = write_tables(tmp_path / "in", request_forms=[form(1)])
+    intake.stream_request_intake(spark, tables, str(tmp_path))
+    earlier_files = set(tmp_path.glob("in/*/*.parquet"))
+    write_tables(tables, request_forms=[form(2, nip="8")])
+    (late_file,) = set(tmp_path.glob("in/*/*.parquet")) - earlier_files
+    os.utime(late_file, (0, time.time() - timedelta(weeks=5).total_seconds()))
+    assert intake.stream_request_intake(spark, tables, str(tmp_path)).count() == 2
+
+
 def test_a_late_visit_joins_two_sessions(spark, tmp_path):
     def sessions_after(*minutes):
         visits = [
