@@ -13,6 +13,9 @@ from ledgerleaf.workspace import materialize, output_folder
 
 REQUEST_BUCKETS = 3
 
+# What the sender of an accepted form is told: staff number, document type and job id.
+_RECEIPT = "NIP %s successfully requested document (%s). Your job ID is %d."
+
 
 def write_request_table(requests: DataFrame, out_dir: str) -> DataFrame:
     """Store the table ``requests`` in its buckets, newest job first, and read it."""
@@ -52,12 +55,7 @@ def validate_stored_requests(spark: SparkSession, tables: Tables) -> DataFrame:
 def request_receipts(spark: SparkSession, tables: Tables) -> DataFrame:
     """What each form's sender is told: a receipt with the job id, or an error message."""
     forms = stamp_forms(read_table(spark, tables, "request_forms").distinct())
-    receipt = F.format_string(
-        "NIP %s successfully requested document (%s). Your job ID is %d.",
-        "typed_nip",
-        "doc_type",
-        "job_id",
-    )
+    receipt = F.format_string(_RECEIPT, "typed_nip", "doc_type", "job_id")
     accepted = F.col("accepted")
     return forms.select(
         "form_id",

@@ -45,6 +45,7 @@ def generate_ledger(
     amount = draw("cents", 1_000_00, 100_000_00).cast("decimal(12,0)") / 100
     sign = F.when(draw("side", 0, 1) == 0, DEBIT).otherwise(CREDIT)
     debit, credit = split_debit_credit(amount, sign)
+    # The value or range of each column. Columns that are not listed are empty text.
     values = {
         "tracct": F.col("tracct"),
         "trdate": day,

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from ledgerleaf.functions.dates import epoch_millis
 from ledgerleaf.functions.requests import COMPLETED
-from ledgerleaf.operators.joins import push_values
+from ledgerleaf.operators.joins import narrow_if_cheap, push_values
 from ledgerleaf.operators.periods import day_totals, match_requests
 from ledgerleaf.operators.skew import Slices
 from ledgerleaf.operators.upserts import has_key, latest_per_key
@@ -128,7 +128,11 @@ def stream_stale_statements(
 
     def raise_alerts(batch: DataFrame, batch_id: int) -> None:
         new_writes, counts = materialize_measuring(batch, spark, writes=F.count("*"))
-        completed = read_table(spark, tables, "requests").where(F.col("job_status") == COMPLETED)
+        accounts = new_writes.selectExpr("tracct AS acctno")
+        requests = narrow_if_cheap(
+            read_table(spark, tables, "requests"), accounts, counts["writes"]
+        )
+        completed = requests.where(F.col("job_status") == COMPLETED)
         slices = Slices.fit(new_writes, ["tracct"], ["trdate", "upsert_id"], counts["writes"])
         hits = match_requests(completed, new_writes, slices).where("written_ms > job_id")
         alerts.append(hits.withColumn("delay_ms", F.try_subtract("written_ms", "job_id")), batch_id)
