@@ -1,4 +1,4 @@
-"""The command line: publish one statement, run a job by name, or list the jobs."""
+"""The command line: publish or track one statement, run a job by name, or list the jobs."""
 
 import argparse
 import inspect
@@ -11,6 +11,7 @@ from typing import Any
 
 from ledgerleaf.jobs import all_jobs
 from ledgerleaf.plans.single_statement import StatementRequest, publish_statement
+from ledgerleaf.plans.tracking import track_job
 from ledgerleaf.session import build_session
 from ledgerleaf.sources.sinks import write_table
 from ledgerleaf.sources.tables import Tables, parse_sources
@@ -34,22 +35,27 @@ _VALUE_READERS: dict[Any, Callable[[str], Any]] = {
 
 
 def _parser() -> argparse.ArgumentParser:
-    places = argparse.ArgumentParser(add_help=False)
-    inputs = places.add_mutually_exclusive_group(required=True)
+    reading = argparse.ArgumentParser(add_help=False)
+    inputs = reading.add_mutually_exclusive_group(required=True)
     inputs.add_argument("--tables", metavar="FOLDER", help="folder holding <table>.parquet")
     inputs.add_argument("--sources", metavar="FILE", help="JSON file with a source for each table")
-    places.add_argument("--out", metavar="FOLDER", required=True, help="shared output folder")
+    writing = argparse.ArgumentParser(add_help=False, parents=[reading])
+    writing.add_argument("--out", metavar="FOLDER", required=True, help="shared output folder")
 
     parser = argparse.ArgumentParser(prog="ledgerleaf", description="Account statements on Spark.")
     commands = parser.add_subparsers(required=True)
 
-    statement = commands.add_parser("statement", parents=[places], help="publish one statement")
+    statement = commands.add_parser("statement", parents=[writing], help="publish one statement")
     for name in ("job_id", "nip", "account", "start_date", "end_date"):
         statement.add_argument(name, type=int, help="yyyyMMdd" if name.endswith("date") else None)
     statement.add_argument("doc_type", help="PDF or CSV")
     statement.set_defaults(command=_publish_statement)
 
-    run = commands.add_parser("run", parents=[places], help="run a job")
+    track = commands.add_parser("track", parents=[reading], help="show a job's status and link")
+    track.add_argument("job_id", type=int)
+    track.set_defaults(command=_track)
+
+    run = commands.add_parser("run", parents=[writing], help="run a job")
     run.add_argument("job", choices=list(all_jobs()), metavar="JOB")
     run.add_argument(
         "--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job"
@@ -81,6 +87,11 @@ def _publish_statement(arguments: argparse.Namespace) -> None:
         publish_statement(spark, _tables(arguments), request, arguments.out, datetime.now(UTC))
 
 
+def _track(arguments: argparse.Namespace) -> None:
+    spark = build_session(f"ledgerleaf track {arguments.job_id}")
+    track_job(spark, _tables(arguments), arguments.job_id).show(truncate=False)
+
+
 def _job_options(job: Callable, arguments: argparse.Namespace) -> dict[str, Any]:
     parameters = inspect.signature(job).parameters
     now = datetime.now(UTC)
@@ -113,8 +124,8 @@ def _run_job(arguments: argparse.Namespace) -> None:
 
 
 def _list_jobs(_: argparse.Namespace) -> None:
-    for name, job in all_jobs().items():
-        print(f"{name}\n    {inspect.getdoc(job).splitlines()[0]}")
+    summaries = {name: inspect.getdoc(job).splitlines()[0] for name, job in all_jobs().items()}
+    sys.stdout.write("".join(f"{name}\n    {text}\n" for name, text in summaries.items()))
 
 
 def main(argv: Sequence[str] | None = None) -> int:

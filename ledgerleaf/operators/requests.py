@@ -133,9 +133,8 @@ def worker_writes() -> dict[str, Column]:
 def shown_status(status_write: Column, link_write: Column) -> list[Column]:
     """``job_status`` and ``download`` of a request, given the winning ``worker_writes``."""
     status = written_value(status_write, SUBMITTED)
-    return [
-        status.alias("job_status"), download_link(status, link_write["value"]).alias("download")
-    ]
+    download = download_link(status, link_write["value"])
+    return [status.alias("job_status"), download.alias("download")]
 
 
 def tracking_columns() -> list[Column]:

@@ -30,6 +30,7 @@ _SLICES_PER_TASK = 8
 _MAX_SLICES = 32_768
 
 _SAMPLES_PER_SLICE = 32
+_WAVES = 3
 _KEY_HASH = "_key_hash"
 
 
@@ -167,3 +168,11 @@ def spread_scan(table: DataFrame) -> DataFrame:
     """Deal out a table of few files to all cores, ahead of work that is costly for each row."""
     cores = table.sparkSession.sparkContext.defaultParallelism
     return table.repartition(cores) if len(table.inputFiles()) < cores else table
+
+
+def in_bounded_tasks(table: DataFrame) -> DataFrame:
+    """Read a table in a few waves of tasks, ahead of an aggregate with a large partial result.
+
+    The sketches or model sums to merge then grow with the cluster and not with the table.
+    """
+    return table.coalesce(_WAVES * task_count(table.sparkSession))

@@ -146,7 +146,7 @@ def similar_customer_names(spark: SparkSession, tables: Tables, min_length: int
     grows with the square of the number of namesakes. ``customer_name_variants`` reports the same
     finds with one row for each pair of spellings.
     """
-    records = _named_records(spark, tables, min_length)
+    records = materialize(_named_records(spark, tables, min_length))
     names = records.groupBy("text").agg(F.count("*").alias("records"))
     namesakes = names.where(F.col("records") > 1).select("text", "text", F.lit(0))
     name_pairs = materialize(close_pairs(names.select("text")).union(namesakes))

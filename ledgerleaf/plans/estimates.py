@@ -10,19 +10,11 @@ from ledgerleaf.functions.dates import month_text, ordinal_to_date
 from ledgerleaf.functions.money import CREDIT, DEBIT, payee_text
 from ledgerleaf.operators.joins import fits_broadcast
 from ledgerleaf.operators.ordered import so_far
-from ledgerleaf.operators.skew import Slices, sliced_join
-from ledgerleaf.session import task_count
+from ledgerleaf.operators.skew import Slices, in_bounded_tasks, sliced_join
 from ledgerleaf.sources.schemas import LEDGER_KEY
 from ledgerleaf.sources.tables import Tables, read_table
 from ledgerleaf.workspace import materialize_measuring
 
-_SKETCHES_PER_TASK_SLOT = 3
-
-
-def _ledger_for_sketching(spark: SparkSession, tables: Tables) -> DataFrame:
-    """The ledger in few enough tasks that the sketches to merge do not grow with its size."""
-    return read_table(spark, tables, "ledger").coalesce(_SKETCHES_PER_TASK_SLOT * task_count(spark))
-
 
 def approx_active_accounts(
     spark: SparkSession, tables: Tables, log2_registers: int = 14
@@ -35,7 +27,7 @@ def approx_active_accounts(
     month = F.trunc(ordinal_to_date(F.col("trdate")), "month").alias("month")
     sketch = F.hll_sketch_agg("tracct", log2_registers).alias("sketch")
     return (
-        _ledger_for_sketching(spark, tables)
+        in_bounded_tasks(read_table(spark, tables, "ledger"))
         .groupBy("trbr", month)
         .agg(F.count("*").alias("postings"), sketch)
         .where(F.col("month").isNotNull())
@@ -64,7 +56,7 @@ def approx_amount_quantiles(
     """
     group = ["trancd", "glsign"]
     postings = (
-        _ledger_for_sketching(spark, tables)
+        in_bounded_tasks(read_table(spark, tables, "ledger"))
         .where(F.col("glsign").isin(DEBIT, CREDIT))
         .dropna(subset=["trancd", "amt"])
         .withColumn("rough", F.col("amt").cast("double"))
@@ -109,7 +101,7 @@ def approx_frequent_payees(
     max_listed = math.ceil(2 / min_share)
     # A frequent-items sketch of m counters errs by less than 3.5 / m of the total.
     counters = math.ceil(3.5 / (min_share / 4))
-    debits = _ledger_for_sketching(spark, tables).where(F.col("glsign") == DEBIT)
+    debits = in_bounded_tasks(read_table(spark, tables, "ledger")).where(F.col("glsign") == DEBIT)
     top = F.expr(f"approx_top_k(payee, {max_listed}, {counters})")
     return (
         debits.select(payee_text(F.col("eftacc")).alias("payee"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerleaf.functions.dates import ordinal_to_date
+from ledgerleaf.operators.skew import in_bounded_tasks
 from ledgerleaf.operators.statements import filter_period
 from ledgerleaf.plans.defaults import CYCLE_END, CYCLE_START
 from ledgerleaf.sources.schemas import LEDGER_KEY
@@ -103,7 +104,9 @@ def transaction_code_model(spark: SparkSession, tables: Tables) -> DataFrame:
         .when(F.col("seq_numb") % 5 == 0, "TEST")
         .otherwise("TRAIN")
     )
-    postings = read_table(spark, tables, "ledger").withColumn("row_role", role)
+    postings = read_table(spark, tables, "ledger").select(
+        *LEDGER_KEY, role.alias("row_role"), "trancd", "trremk", "glsign", "amt"
+    )
     is_training = F.col("row_role") == "TRAIN"
     indexer = StringIndexer(inputCol="trancd", outputCol="label").fit(postings.where(is_training))
     if not indexer.labels:
@@ -114,7 +117,7 @@ def transaction_code_model(spark: SparkSession, tables: Tables) -> DataFrame:
     hasher = HashingTF(inputCol="clues", outputCol="features", numFeatures=2**15)
     described = hasher.transform(_with_clues(postings))
     learner = NaiveBayes(smoothing=0.3, rawPredictionCol="", probabilityCol="")
-    model = learner.fit(indexer.transform(described.where(is_training)))
+    model = learner.fit(indexer.transform(in_bounded_tasks(described.where(is_training))))
     code = F.lit([int(label) for label in indexer.labels])[F.col("prediction").cast("int")]
     return model.transform(described).select(
         *LEDGER_KEY, "row_role", code.alias("predicted_trancd")

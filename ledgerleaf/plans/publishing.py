@@ -10,7 +10,7 @@ from ledgerleaf.functions.requests import COMPLETED, CSV, PDF
 from ledgerleaf.operators.customers import account_headers, attach_header
 from ledgerleaf.operators.documents import document_pages
 from ledgerleaf.operators.joins import fits_broadcast
-from ledgerleaf.operators.periods import count_lines
+from ledgerleaf.operators.periods import account_slices, count_lines, narrow_to_accounts
 from ledgerleaf.operators.requests import own_report_name
 from ledgerleaf.operators.statements import LINE_COLUMNS, SHOWN_COLUMNS
 from ledgerleaf.operators.upserts import has_key, latest_per_key
@@ -149,14 +149,15 @@ def republish_corrected_reports(
     requests = _completed_requests(spark, tables)
     ledger = read_table(spark, tables, "ledger").select(*SHOWN_COLUMNS)
     corrections = materialize(_visible_writes(ledger, read_table(spark, tables, "ledger_upserts")))
-    corrected = ledger.join(corrections, LEDGER_KEY, "left_anti").unionByName(corrections)
-    touched = materialize(
-        requests.join(count_lines(requests, corrections), REQUEST_KEY, "left_semi")
-    )
+    touched = requests.join(count_lines(requests, corrections), REQUEST_KEY, "left_semi")
+    touched = materialize(touched)
 
+    slices = account_slices(ledger.unionByName(corrections))
+    stored = narrow_to_accounts(ledger, touched)
+    corrected = stored.join(corrections, LEDGER_KEY, "left_anti").unionByName(corrections)
     headers = document_headers(spark, tables, touched)
-    new_lines = materialize(report_lines(touched, corrected, headers))
-    changes = materialize(_changed_reports(report_lines(touched, ledger), new_lines))
+    new_lines = materialize(report_lines(touched, corrected, headers, slices))
+    changes = materialize(_changed_reports(report_lines(touched, stored, slices=slices), new_lines))
     to_publish = in_file_order(new_lines.join(changes, REQUEST_KEY, "left_semi"))
     publish_reports(to_publish, report_folder(spark, out_dir), generated_at)
 

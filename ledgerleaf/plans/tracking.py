@@ -65,6 +65,11 @@ def tracking_view(spark: SparkSession, tables: Tables) -> DataFrame:
     return read_table(spark, tables, "requests").select(*REQUEST_KEY, *tracking_columns())
 
 
+def track_job(spark: SparkSession, tables: Tables, job_id: int) -> DataFrame:
+    """The tracking page of one job id. The filter reaches the scan of the sorted request table."""
+    return tracking_view(spark, tables).where(F.col("job_id") == job_id)
+
+
 def track_requests(spark: SparkSession, tables: Tables) -> DataFrame:
     """The answer to every tracking lookup: ``NO_INPUT``, ``ERROR``, ``NOT_FOUND`` or ``FOUND``.
 

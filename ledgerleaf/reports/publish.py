@@ -21,6 +21,7 @@ from ledgerleaf.functions.requests import DOC_TYPES, PDF
 from ledgerleaf.operators.documents import header_on_first_line, marks
 from ledgerleaf.operators.periods import match_requests
 from ledgerleaf.operators.requests import own_report_name, with_doc_type
+from ledgerleaf.operators.skew import Slices
 from ledgerleaf.operators.statements import statement_lines
 from ledgerleaf.reports import files, pdf_drawing, pdf_file
 from ledgerleaf.reports.csv_text import csv_text
@@ -64,13 +65,16 @@ def of_other_types(requests: DataFrame) -> DataFrame:
 
 
 def report_lines(
-    requests: DataFrame, ledger: DataFrame, request_headers: DataFrame | None = None
+    requests: DataFrame,
+    ledger: DataFrame,
+    request_headers: DataFrame | None = None,
+    slices: Slices | None = None,
 ) -> DataFrame:
     """The statement lines of requests chosen by ``of_types``, with their ``REPORT_COLUMNS``.
 
     Documents also need their ``request_headers``, which are kept on each one's first line.
     """
-    postings = match_requests(requests, ledger, numbered=True, details=request_headers)
+    postings = match_requests(requests, ledger, slices, numbered=True, details=request_headers)
     header = [] if request_headers is None else header_on_first_line()
     return statement_lines(postings, *REPORT_COLUMNS, *header)
 

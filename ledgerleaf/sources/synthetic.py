@@ -42,6 +42,7 @@ def generate_ledger(
         return F.pmod(noise(label), F.lit(high - low + 1)) + low
 
     day = date_to_ordinal(F.date_sub(F.lit(as_of), draw("age", 0, days - 1).cast("int")))
+    clock = draw("hour", 0, 23) * 10_000 + draw("minute", 0, 59) * 100 + draw("second", 0, 59)
     amount = draw("cents", 1_000_00, 100_000_00).cast("decimal(12,0)") / 100
     sign = F.when(draw("side", 0, 1) == 0, DEBIT).otherwise(CREDIT)
     debit, credit = split_debit_credit(amount, sign)
@@ -49,9 +50,7 @@ def generate_ledger(
     values = {
         "tracct": F.col("tracct"),
         "trdate": day,
-        "trtime": draw("hour", 0, 23) * 10_000
-        + draw("minute", 0, 59) * 100
-        + draw("second", 0, 59),
+        "trtime": clock,
         "seq_numb": F.col("seq_numb"),
         "trbr": draw("branch", 1, 10),
         "trancd": draw("code", 1, 9),

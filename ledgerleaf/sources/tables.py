@@ -90,8 +90,9 @@ def _load(
 ) -> DataFrame:
     reader = reader.options(**source.read_options())
     if source.format in FILE_FORMATS:
-        # Spark appends partition columns that are not declared, such as the bucket.
-        return reader.format(source.format).schema(schema).load(location).selectExpr(*schema.names)
+        rows = reader.format(source.format).schema(schema).load(location)
+        # Spark puts partition columns last, and adds those not declared, such as the bucket.
+        return rows if rows.columns == schema.names else rows.select(*schema.names)
     # Catalogs and connectors bring a schema of their own and refuse to be given one.
     if source.format == "table":
         return _cast_to(reader.table(location), schema)

@@ -53,7 +53,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     """``out_dir`` if the caller gave one, otherwise a new shared folder."""
-    return out_dir.rstrip("/") if out_dir else f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
+    if out_dir:
+        return str(out_dir).rstrip("/")
+    return f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
 
 
 def _remove_own_folder(spark: SparkSession, folder: str) -> None:

@@ -1,6 +1,7 @@
 """The command line."""
 
 import inspect
+import json
 
 import pytest
 
@@ -8,7 +9,7 @@ from ledgerleaf.cli import main
 from ledgerleaf.jobs import all_jobs
 from ledgerleaf.sources.schemas import SCHEMAS
 from tests.pdf_reader import page_texts
-from tests.support import posting, rows_of, write_tables
+from tests.support import posting, request, rows_of, write_tables
 
 
 @pytest.fixture
@@ -63,6 +64,19 @@ def test_a_job_runs_with_parameters_and_its_result_is_saved(spark, run, tmp_path
     assert "This job takes: start, end." in capsys.readouterr().err
 
 
+def test_a_job_is_tracked_through_configured_sources(spark, tmp_path, capsys):
+    requests = [request(n, job_status="COMPLETED", link_download=f"/reports/{n}") for n in (5, 6)]
+    tables, config = write_tables(tmp_path, requests=requests), tmp_path / "sources.json"
+    config.write_text(json.dumps({"requests": {"location": f"{tables}/requests.parquet"}}))
+    assert main(["track", "5", "--sources", str(config)]) == 0
+    page = capsys.readouterr().out
+    assert "20240101 - 20240131" in page
+    assert ("/reports/5" in page, "/reports/6" in page) == (True, False)
+
+    assert main(["run", "route_requests", "--sources", str(config), "--out", tables]) == 1
+    assert "reads the table ledger" in capsys.readouterr().err
+
+
 def test_every_job_is_listed_with_what_it_does(capsys):
     assert main(["jobs"]) == 0
     listing = capsys.readouterr().out

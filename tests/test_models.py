@@ -163,3 +163,23 @@ def test_a_spree_outranks_a_login_that_is_always_busy(spark, tmp_path):
     assert ranks == tuple(range(1, len(ranks) + 1))
     assert list(scores) == sorted(scores, reverse=True)
     assert sum(counts) == len(requests)
+
+
+def test_anomaly_scores_equal_a_plain_computation_on_awkward_rows(spark, awkward, cluster_plans):
+    signals = [
+        "request_count",
+        "customer_count",
+        "pep_requests",
+        "off_hours_requests",
+        "long_period_requests",
+    ]
+    result = audit.unusual_requester_days(spark, awkward)
+    rows = np.array(rows_of(result, "anomaly_rank", "anomaly_score", "nip", *signals))
+    nips, counts = rows[:, 2], rows[:, 3:]
+    assert list(rows[:, 0]) == list(range(1, len(rows) + 1))
+    for day, score in enumerate(rows[:, 1]):
+        others = counts[(nips == nips[day]) & (np.arange(len(rows)) != day)]
+        usual = (others.sum(axis=0) + 5 * counts.mean(axis=0)) / (len(others) + 5)
+        above = [(seen, rate) for seen, rate in zip(counts[day], usual) if seen > rate]
+        expected = sum(seen * math.log(seen / rate) - (seen - rate) for seen, rate in above)
+        assert score == pytest.approx(expected, abs=1e-6)

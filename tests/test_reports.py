@@ -10,12 +10,22 @@ import pytest
 from ledgerleaf.operators.statements import LINE_HEADINGS
 from ledgerleaf.plans import publishing
 from ledgerleaf.plans.defaults import GENERATED_AT
+from ledgerleaf.plans.routing_sql import routes_of
 from ledgerleaf.reports import pdf_file
 from ledgerleaf.reports.publish import export_csv, in_file_order, publish_reports, report_lines
 from ledgerleaf.sources.tables import read_table
 from ledgerleaf.workspace import materialize
 from tests.pdf_reader import drawings, page_texts
-from tests.support import files_in, posting, request, rows_of, settings, write, write_tables
+from tests.support import (
+    assert_agrees,
+    files_in,
+    posting,
+    request,
+    rows_of,
+    settings,
+    write,
+    write_tables,
+)
 
 HEADING = (
     "NO,NOMOR REKENING,TANGGAL TRANSAKSI,JAM TRANSAKSI,DESKRIPSI TRANSAKSI,JENIS TRANSAKSI,NOMINAL"
@@ -87,6 +97,16 @@ def test_pdf_files_show_exactly_the_returned_pages(spark, awkward, tmp_path):
         assert texts[:20] == [stamp] * 20
 
 
+def test_a_rebuilt_folder_has_the_report_of_every_completed_request(spark, awkward, tmp_path):
+    manifest = publishing.rebuild_report_folder(spark, awkward, f"file:{tmp_path}")
+    completed = routes_of("(FROM requests WHERE job_status = 'COMPLETED')")
+    expected = f"SELECT report_name, line_count FROM ({completed}) WHERE outcome = 'COMPLETED'"
+    assert assert_agrees(manifest.select("report_name", "line_count"), awkward, expected) > 0
+    assert dict(rows_of(manifest, "location", "byte_count")) == {
+        f"file:{path}": path.stat().st_size for path in (tmp_path / "reports").iterdir()
+    }
+
+
 def test_the_manifest_describes_the_pdf_files(spark, tmp_path):
     ledger = [posting(number) for number in range(60)]
     tables = write_tables(

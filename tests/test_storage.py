@@ -12,13 +12,14 @@ import pytest
 from pyspark.sql.types import StructType
 
 from ledgerleaf import workspace
+from ledgerleaf.functions.rules_sql import ordinal_date
 from ledgerleaf.operators.conform import conform_schema
 from ledgerleaf.plans import ledger, ledger_sql, statements
 from ledgerleaf.sources.schemas import LEDGER, LEDGER_KEY, SCHEMAS
 from ledgerleaf.sources.sinks import export_table
 from ledgerleaf.sources.synthetic import generate_ledger
 from ledgerleaf.sources.tables import Source, parse_sources, read_table
-from tests.support import assert_agrees, posting, rows_of, settings, write, write_tables
+from tests.support import assert_agrees, posting, rows_of, run_sql, settings, write, write_tables
 
 
 @pytest.mark.parametrize("name", SCHEMAS)
@@ -106,6 +107,26 @@ def test_the_clustered_ledger_is_even_sorted_and_replaced_by_a_rerun(spark, tmp_
         assert file.metadata.row_group(0).column(0).compression == "SNAPPY"
 
 
+def test_clustering_keeps_every_awkward_value(spark, awkward):
+    stored = ledger.ledger_clustered_write(spark, awkward).drop("bucket_no")
+    assert_agrees(stored, awkward, "SELECT * FROM ledger")
+
+
+def test_postings_written_as_staging_text_convert_back_exactly(spark, awkward, tmp_path):
+    dated = f"(SELECT *, {ordinal_date('trdate')} AS day FROM ledger WHERE day IS NOT NULL)"
+    names, rows = run_sql(awkward, f"SELECT COLUMNS(*)::VARCHAR FROM {dated}")
+    texts = (dict(zip(names, row)) for row in rows)
+    staging = [
+        text | {"line_id": number, "trdate": text["day"], "treffd": None}
+        for number, text in enumerate(texts)
+    ]
+    typed = ledger.typed_staging(spark, write_tables(tmp_path, ledger_staging=staging))
+    clean = typed.where("size(violations) = 0").drop("line_id", "violations", "treffd")
+    sides = "if(glsign = 'Db', amt, 0) AS debit, if(glsign = 'Cr', amt, 0) AS kredit"
+    expected = f"SELECT * EXCLUDE (day, treffd) REPLACE ({sides}) FROM {dated}"
+    assert assert_agrees(clean, awkward, expected) > 0
+
+
 def test_a_job_refuses_to_replace_its_own_input(spark, tmp_path):
     tables = write_tables(
         tmp_path / "odd name 100%", ledger=[posting(1)], ledger_upserts=[write(1, 2)]
