@@ -2,12 +2,14 @@
 
 import inspect
 import json
+import shlex
 
 import pytest
 
 from ledgerleaf.cli import main
 from ledgerleaf.jobs import all_jobs
 from ledgerleaf.sources.schemas import SCHEMAS
+from ledgerleaf.streaming.runner import Pace, StreamJob
 from tests.pdf_reader import page_texts
 from tests.support import posting, request, rows_of, write_tables
 
@@ -18,7 +20,7 @@ def run(spark, tmp_path):
         tmp_path / "in", ledger=[posting(1), posting(2)], accounts=[], demography=[]
     )
     return lambda command: main(
-        [*command.split(), "--tables", tables, "--out", str(tmp_path / "out")]
+        [*shlex.split(command), "--tables", tables, "--out", str(tmp_path / "out")]
     )
 
 
@@ -64,6 +66,20 @@ def test_a_job_runs_with_parameters_and_its_result_is_saved(spark, run, tmp_path
     assert "This job takes: start, end." in capsys.readouterr().err
 
 
+def test_chosen_months_are_written_to_the_table_of_the_job(run, tmp_path):
+    assert run("run monthly_statement_run --set months=2023-12,2024-01") == 0
+    assert [path.name for path in tmp_path.glob("out/*/txn_month=*")] == ["txn_month=2024-01"]
+
+
+def test_a_stream_gets_its_pace_and_can_save_its_result(spark, run, tmp_path, monkeypatch):
+    paces = []
+    monkeypatch.setattr(StreamJob, "run", lambda job, *_: paces.append(job.pace))
+    write_tables(tmp_path / "in", request_updates=[])
+    assert run("run stream_tracking_status --set 'pace=30 seconds' --save-result") == 0
+    assert paces == [Pace(interval="30 seconds")]
+    assert spark.read.parquet(f"{tmp_path}/out/stream_tracking_status.parquet").isEmpty()
+
+
 def test_a_job_is_tracked_through_configured_sources(spark, tmp_path, capsys):
     requests = [request(n, job_status="COMPLETED", link_download=f"/reports/{n}") for n in (5, 6)]
     tables, config = write_tables(tmp_path, requests=requests), tmp_path / "sources.json"
