@@ -3,9 +3,9 @@
 _WHITE_SPACE = r"[\pZ\x09-\x0D\x1C-\x1F\x85]+"
 
 
-def address(prefix: str) -> str:
-    """The first three lines of an address, joined and stripped."""
-    joined = f"concat_ws(' ', {prefix}1, {prefix}2, {prefix}3)"
+def address(prefix: str, lines: int = 3) -> str:
+    """The first lines of an address, joined and stripped."""
+    joined = f"concat_ws(' ', {', '.join(prefix + str(line + 1) for line in range(lines))})"
     stripped = f"regexp_replace({joined}, '^{_WHITE_SPACE}|{_WHITE_SPACE}$', '', 'g')"
     return f"coalesce(nullif({stripped}, ''), '-')"
 

@@ -119,11 +119,18 @@ def printed_headers(spark: SparkSession, tables: Tables) -> DataFrame:
 
 
 def customer_addresses(spark: SparkSession, tables: Tables) -> DataFrame:
-    """Each customer's address on the identity card, which statements print, at home and at work."""
-    places = {"id_address": "id", "home_address": "domisili", "work_address": "kantor"}
+    """Each customer's whole home and work address, and the card's address as statements print it.
+
+    Statements print the first three of the card's four lines.
+    """
+    places = [
+        ("id_address", "id", 3),
+        ("home_address", "domisili", 4),
+        ("work_address", "kantor", 4),
+    ]
     addresses = (
-        join_address(*(F.col(f"alamat_{place}{line}") for line in (1, 2, 3))).alias(name)
-        for name, place in places.items()
+        join_address(*(F.col(f"alamat_{place}{line + 1}") for line in range(lines))).alias(name)
+        for name, place, lines in places
     )
     return read_table(spark, tables, "demography").select("cifno", *addresses)
 

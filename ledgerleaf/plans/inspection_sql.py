@@ -47,8 +47,9 @@ WHERE {rule.DOC_TYPE} = 'PDF'
 """
 
 CUSTOMER_ADDRESSES = f"""
-SELECT cifno, {address("alamat_id")} AS id_address, {address("alamat_domisili")} AS home_address,
-       {address("alamat_kantor")} AS work_address
+SELECT cifno, {address("alamat_id")} AS id_address,
+       {address("alamat_domisili", 4)} AS home_address,
+       {address("alamat_kantor", 4)} AS work_address
 FROM demography
 """
 

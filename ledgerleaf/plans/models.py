@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, HashingTF, StringIndexer, VectorAssembler
+from pyspark.ml.feature import HashingTF, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -28,8 +28,10 @@ _SCORE_CATEGORIES = (
     "status_kepemilikan_tempat_tinggal",
     "tipe_nasabah",
 )
-# Years in the job and dependants, each with the highest value that is believed.
-_SCORE_NUMBERS = {"lama_bekerja_tahun": 60, "jumlah_tanggungan": 20}
+_SCORE_HASH_SLOTS = 1024
+# Years in the job and dependants, each with the value beyond which more counts less and less.
+_SCORE_NUMBERS = {"lama_bekerja_tahun": 30, "jumlah_tanggungan": 10}
+SCORE_WITHOUT_TRAINING = 0.0
 
 TRANSACTION_CODES = range(1, 10)
 
@@ -38,7 +40,9 @@ def customer_score_model(spark: SparkSession, tables: Tables) -> DataFrame:
     """A credit score for every customer, by ridge regression on their details.
 
     Scored customers whose ``cifno`` ends in 0 or 5 are held out as ``TEST``, the other scored ones
-    are ``TRAIN`` and the rest ``UNSCORED``. Columns derived from the score are not used.
+    are ``TRAIN`` and the rest ``UNSCORED``. Columns derived from the score are not used. Categories
+    are hashed, so all take part however many there are. Without ``TRAIN`` rows every customer gets
+    ``SCORE_WITHOUT_TRAINING``.
     """
     role = (
         F.when(F.col("score").isNull(), "UNSCORED")
@@ -55,17 +59,17 @@ def customer_score_model(spark: SparkSession, tables: Tables) -> DataFrame:
         F.col("score").alias("label"),
         F.array_compact(F.array(*categories, *gaps)).alias("traits"),
         *(
-            F.least(F.greatest(name, F.lit(0)), F.lit(most)).alias(name)
-            for name, most in _SCORE_NUMBERS.items()
+            F.asinh(F.coalesce(name, F.lit(0)) / scale).alias(name)
+            for name, scale in _SCORE_NUMBERS.items()
         ),
     )
     training = customers.where(F.col("row_role") == "TRAIN")
     if training.isEmpty():
         return customers.select(
-            "cifno", "row_role", F.lit(None).cast("double").alias("predicted_score")
+            "cifno", "row_role", F.lit(SCORE_WITHOUT_TRAINING).alias("predicted_score")
         )
     stages = [
-        CountVectorizer(inputCol="traits", outputCol="trait_flags", vocabSize=512),
+        HashingTF(inputCol="traits", outputCol="trait_flags", numFeatures=_SCORE_HASH_SLOTS),
         VectorAssembler(inputCols=["trait_flags", *_SCORE_NUMBERS], outputCol="features"),
         LinearRegression(solver="normal", regParam=1.0, predictionCol="predicted_score"),
     ]

@@ -47,6 +47,25 @@ def test_customers_without_any_details_get_a_finite_score(spark, awkward):
     assert all(math.isfinite(value) for _, _, value in result)
 
 
+def test_without_training_rows_scores_are_a_finite_constant(spark, tmp_path):
+    tables = write_tables(tmp_path, demography=[{"cifno": "C0", "score": 5}, {"cifno": "C1"}])
+    assert rows_of(models.customer_score_model(spark, tables), "predicted_score") == [(0.0,)] * 2
+
+
+def test_rare_categories_and_large_numbers_still_count(spark, tmp_path):
+    usual = [
+        {"cifno": f"C{n}1", "score": 300 + n % 7 * 20, "pendidikan": f"school {n % 700}"}
+        | {"lama_bekerja_tahun": n % 7 * 5}
+        for n in range(2800)
+    ]
+    rare = [usual[0] | {"cifno": f"R{n}1", "score": 900, "pendidikan": "rare"} for n in range(3)]
+    asked = [{"pendidikan": "rare"}, {}, {"lama_bekerja_tahun": 70}, {"lama_bekerja_tahun": 80}]
+    unscored = [{"cifno": f"U{n}"} | details for n, details in enumerate(asked)]
+    tables = write_tables(tmp_path, demography=usual + rare + unscored)
+    scores = dict(rows_of(models.customer_score_model(spark, tables), "cifno", "predicted_score"))
+    assert scores["U0"] > scores["U1"] + 100 and scores["U3"] > scores["U2"]
+
+
 def test_most_held_out_codes_are_predicted_and_none_is_peeked_at(spark, sample, tmp_path):
     postings = stored_rows(sample, "ledger")
     codes = {tuple(row.values())[:4]: row["trancd"] for row in postings}
