@@ -6,15 +6,21 @@ The joins are between such tables: Spark broadcasts a side whose true size is sm
 splits the partitions of hub nodes adaptively.
 """
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerleaf.operators.joins import fits_broadcast
 from ledgerleaf.operators.skew import SLICE, Slices, sliced_join
-from ledgerleaf.workspace import materialize, materialize_measuring
+from ledgerleaf.workspace import materialize, materialize_measuring, release
 
 BEGINNING_OF_TIME = -(2**63)
 
+_HOPS_PER_LAYOUT = 8
+
 
 def follow_parents(parents: DataFrame) -> DataFrame:
     """Follow ``node`` to ``parent`` links to any depth. A node without a row is a root.
@@ -52,9 +58,11 @@ def follow_parents(parents: DataFrame) -> DataFrame:
     while counts["pending"]:
         targets = state.selectExpr("node AS root", "struct(root, hops, least, done) AS ahead")
         moved = state.where(~done).join(targets, "root", "left").select(*advanced)
-        state, counts = materialize_measuring(
+        following, counts = materialize_measuring(
             moved.unionByName(state.where(done)), pending=F.count_if(~done)
         )
+        release(state)
+        state = following
     return state.select("node", "root", "hops")
 
 
@@ -88,31 +96,72 @@ def earliest_arrivals(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """The earliest ``moment`` at which each ``node`` is reached from the ``node``s of ``sources``.
 
     An edge leads from ``src`` to ``dst`` at a ``moment``, a 64-bit integer. Each edge of a path
-    must be strictly later than the one before. Sources have no row. Only nodes whose arrival has
-    just improved send offers, and there is one iteration for each edge of the longest best path.
+    must be strictly later than the one before. Sources have no row.
+
+    There is one hop for each edge of the longest best path, and it writes only the arrivals that
+    it improves. Every few hops, the edges that can no longer improve their target are dropped and
+    the rest laid out anew. So a hop shuffles no edges, and reads no arrival from before that.
     """
-    edges = materialize(edges.where(F.col("src") != F.col("dst")).distinct())
-    start = sources.select(
-        "node", F.lit(BEGINNING_OF_TIME).alias("arrival"), F.lit(True).alias("improved")
+    start = sources.select("node", F.lit(BEGINNING_OF_TIME).alias("arrival"))
+    frontier, counts = materialize_measuring(start, nodes=F.count("*"))
+    frontier_size, arrivals, reached, outdated = counts["nodes"], frontier, [], []
+    edges = edges.where(F.col("src") != F.col("dst"))
+    is_too_late = (F.col("dst") == F.col("node")) & (F.col("moment") >= F.col("arrival"))
+    while frontier_size:
+        useful = edges.join(arrivals, is_too_late, "left_anti")
+        edges, counts = materialize_measuring(useful, edges=F.count("*"))
+        release(*outdated)
+        slices = Slices.fit(edges, ["src"], ["dst", "moment"], counts["edges"])
+        improvements = [frontier]
+        with _laid_out(slices.assign(edges), slices) as links:
+            while frontier_size and len(improvements) <= _HOPS_PER_LAYOUT:
+                frontier, frontier_size = _hop(links, slices, improvements, frontier_size)
+                improvements.append(frontier)
+        arrivals = materialize(_earliest(improvements))
+        reached.append(arrivals)
+        outdated = [edges, *improvements[:-1]]
+    release(frontier, *outdated)
+    everywhere = _earliest([start.limit(0), *reached])
+    return everywhere.where(F.col("arrival") > BEGINNING_OF_TIME).toDF("node", "moment")
+
+
+def _earliest(tables: Sequence[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, tables).groupBy("node").agg(F.min("arrival").alias("arrival"))
+
+
+def _hop(
+    links: DataFrame, slices: Slices, improvements: Sequence[DataFrame], sender_count: int
+) -> tuple[DataFrame, int]:
+    """The arrivals from the last of ``improvements`` that beat them all, and their number."""
+    senders = slices.replicate(improvements[-1].withColumnRenamed("node", "src"))
+    if fits_broadcast(links.sparkSession, sender_count + slices.hot_slice_count):
+        senders = F.broadcast(senders)
+    sent = links.join(senders, _layout(slices)).where("moment > arrival")
+    known = reduce(DataFrame.union, improvements)
+    improved = (
+        sent.selectExpr("dst AS node", "moment")
+        .unionByName(known, allowMissingColumns=True)
+        .groupBy("node")
+        .agg(F.min("moment").alias("arrival"), F.min("arrival").alias("known"))
+        .where("known IS NULL OR arrival < known")
     )
-    state, counts = materialize_measuring(start, improved=F.count("*"))
+    frontier, counts = materialize_measuring(improved.drop("known"), nodes=F.count("*"))
+    return frontier, counts["nodes"]
 
-    leaves_later = (F.col("src") == F.col("node")) & (F.col("moment") > F.col("arrival"))
-    offer, known = F.min("moment"), F.min("arrival")
-    best = [
-        F.least(offer, known).alias("arrival"),
-        F.coalesce(offer < known, known.isNull()).alias("improved"),
-    ]
-    while counts["improved"]:
-        senders = state.where("improved")
-        if fits_broadcast(edges.sparkSession, counts["improved"]):
-            senders = F.broadcast(senders)
-        offers = edges.join(senders, leaves_later).select(F.col("dst").alias("node"), "moment")
-        merged = offers.unionByName(state, allowMissingColumns=True).groupBy("node").agg(*best)
-        state, counts = materialize_measuring(merged, improved=F.count_if("improved"))
-    return state.where(F.col("arrival") > BEGINNING_OF_TIME).select(
-        "node", F.col("arrival").alias("moment")
-    )
+
+def _layout(slices: Slices) -> list[str]:
+    return ["src", SLICE] if slices.any_hot else ["src"]
+
+
+@contextmanager
+def _laid_out(edges: DataFrame, slices: Slices) -> Iterator[DataFrame]:
+    """Edges cached by sender, so that they are shuffled once rather than in every join."""
+    links = edges.repartition(*_layout(slices)).sortWithinPartitions(*_layout(slices)).persist()
+    try:
+        links.count()  # Spark knows the layout of a cache only once it is filled.
+        yield links
+    finally:
+        links.unpersist()
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -135,25 +184,20 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     slices = Slices.fit(edges, ["src"], ["dst"], counts["edges"])
     senders = nodes.select(F.col("node").alias("src"), "out_weight")
     share = (F.col("weight") / F.col("out_weight") * damping).alias("share")
-    # Cached in the layout of the join, the edges are shuffled once rather than in every iteration.
-    layout = ["src", SLICE] if slices.any_hot else ["src"]
-    links = sliced_join(edges, senders, slices).select(*layout, "dst", share)
-    links = links.repartition(*layout).sortWithinPartitions(*layout).persist()
+    shares = sliced_join(edges, senders, slices).select(*_layout(slices), "dst", share)
 
     received = F.coalesce("received", F.lit(0.0))
-    inflow, base = nodes.select("node", F.lit(0.0).alias("received")), 1 / node_count
-    try:
-        links.count()  # Spark knows the layout of a cache only once it is filled.
+    inflow, base, outdated = nodes.select("node", F.lit(0.0).alias("received")), 1 / node_count, []
+    with _laid_out(shares, slices) as links:
         for _ in range(iterations):
             scores = slices.replicate(inflow.withColumnRenamed("node", "src"))
-            sent = links.join(scores, layout, "left")
+            sent = links.join(scores, _layout(slices), "left")
             inflow = sent.groupBy(F.col("dst").alias("node")).agg(
                 F.sum((received + base) * F.col("share")).alias("received")
             )
             inflow, totals = materialize_measuring(inflow, passed=F.sum("received"))
-            base = (1 - (totals["passed"] or 0)) / node_count
-    finally:
-        links.unpersist()
+            release(*outdated)
+            base, outdated = (1 - (totals["passed"] or 0)) / node_count, [inflow]
     return nodes.join(inflow, "node", "left").select(
         "node", (received + base).alias("score"), "in_degree"
     )

@@ -13,6 +13,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from ledgerleaf.operators.skew import SLICE, Slices
 from ledgerleaf.workspace import materialize
@@ -145,8 +146,8 @@ def with_measures(
         return sliced.withColumns(within)
 
     carries = _carries(sliced.where(slices.is_hot()), keys, order, measures)
-    if set(keys) == set(slices.keys):
-        carries = F.broadcast(carries)  # One row for each slice, and the fences are capped.
+    if set(keys) == set(slices.keys) and _has_fixed_size(carries.schema):
+        carries = F.broadcast(carries)  # One short row for each slice, and the fences are capped.
     else:
         carries = materialize(carries)  # Once written, Spark picks the join by the true size.
 
@@ -166,6 +167,12 @@ def with_measures(
     )
 
 
+def _has_fixed_size(kind: DataType) -> bool:
+    if isinstance(kind, StructType):
+        return all(_has_fixed_size(field.dataType) for field in kind)
+    return not isinstance(kind, StringType | BinaryType | ArrayType | MapType)
+
+
 def _carries(
     hot_rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]
 ) -> DataFrame:

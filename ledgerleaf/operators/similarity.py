@@ -2,17 +2,25 @@
 
 Each text yields signatures, chosen so that two close texts always share one while distant texts
 rarely do. Only texts that share a signature are compared, so the result is exact.
+
+Long texts that mostly agree, such as names of firms with one prefix, do crowd a signature. They are
+not paired. The search starts again among them, on the ``rest`` that the signature left out.
 """
 
-from itertools import combinations
+from functools import reduce
+from itertools import combinations, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerleaf.session import task_count
+from ledgerleaf.workspace import materialize, materialize_measuring
 
 MAX_EDITS = 2
 
+# A signature of more long texts than this is crowded.
+MAX_SHARING = 64
+
 _LONGEST_SHORT_TEXT = 48
 _SEGMENTS = 6
 # How much longer two edited segments can be in the longer text of a close pair.
@@ -21,33 +29,43 @@ _GROWTHS = [(0, 0), (1, -1), (-1, 1), (1, 0), (0, 1), (1, 1), (2, 0), (0, 2)]
 
 def close_pairs(texts: DataFrame) -> DataFrame:
     """Each close ``text_a`` < ``text_b`` and its ``edit_distance``. No ``text`` may come twice."""
-    # Signatures multiply the rows a hundredfold, so even a small input is spread over all tasks.
-    texts = texts.repartition(task_count(texts.sparkSession))
-    length = F.length("text")
-    # The two ranges overlap, so both texts of a close pair lie in one of them.
-    short = _deletion_signatures(texts.where(length <= _LONGEST_SHORT_TEXT))
-    long = texts.where(length > _LONGEST_SHORT_TEXT - MAX_EDITS)
-    short_candidates = _sharing(short, short).where(F.col("a") < F.col("b"))
-    long_candidates = (
-        _sharing(_segment_signatures(long, [(0, 0)]), _segment_signatures(long, _GROWTHS))
-        .where(F.col("a") != F.col("b"))
-        .select(F.least("a", "b"), F.greatest("a", "b"))
-        .distinct()
-    )
     return (
-        short_candidates.union(long_candidates)
-        .toDF("text_a", "text_b")
+        candidate_pairs(texts)
         .withColumn("edit_distance", F.levenshtein("text_a", "text_b", MAX_EDITS))
         .where(F.col("edit_distance") >= 0)
         .distinct()
     )
 
 
+def candidate_pairs(texts: DataFrame) -> DataFrame:
+    """Pairs ``text_a`` < ``text_b``, among which every close pair comes at least once."""
+    rows = texts.select("text", F.lit(0).cast("long").alias("shared"), F.col("text").alias("rest"))
+    length, found = F.length("rest"), []
+    while True:
+        # Signatures multiply the rows a hundredfold, so even few rows are spread over all tasks.
+        rows = rows.repartition(task_count(texts.sparkSession))
+        # The two ranges overlap, so both texts of a close pair lie in one of them.
+        short = _deletion_signatures(rows.where(length <= _LONGEST_SHORT_TEXT))
+        found.append(_sharing(short, short).where(F.col("a") < F.col("b")))
+
+        long = rows.where(length > _LONGEST_SHORT_TEXT - MAX_EDITS)
+        as_shorter, as_longer = (_segment_signatures(long, each) for each in ([(0, 0)], _GROWTHS))
+        sizes = as_shorter.groupBy("signature").count().where(F.col("count") > MAX_SHARING)
+        crowded, counts = materialize_measuring(sizes, crowded=F.count("*"))
+        pairs = _sharing(as_shorter.join(crowded, "signature", "left_anti"), as_longer)
+        ordered = pairs.where("a <> b").select(F.least("a", "b"), F.greatest("a", "b"))
+        found.append(ordered.distinct())
+        if not counts["crowded"]:
+            return reduce(DataFrame.union, found).toDF("text_a", "text_b")
+        crowd = as_longer.join(crowded, "signature", "left_semi")
+        rows = materialize(crowd.withColumnRenamed("signature", "shared").distinct())
+
+
 def _sharing(left: DataFrame, right: DataFrame) -> DataFrame:
     """The texts ``a`` and ``b`` that have a signature in common, once for each such signature."""
     # Spark sizes an exploded table by its input and would broadcast it; the hint rules that out.
-    left = left.toDF("a", "signature").hint("merge")
-    return left.join(right.toDF("b", "signature"), "signature").select("a", "b")
+    left = left.selectExpr("text AS a", "signature").hint("merge")
+    return left.join(right.selectExpr("text AS b", "signature"), "signature").select("a", "b")
 
 
 def _deletion_signatures(texts: DataFrame) -> DataFrame:
@@ -56,12 +74,12 @@ def _deletion_signatures(texts: DataFrame) -> DataFrame:
     Texts that share one are at most four edits apart, so these groups stay small however many texts
     there are. The number of signatures grows with the square of a text's length.
     """
-    past_end, first = F.length("text") + 1, F.col("first")
-    remainder = F.overlay(F.overlay("text", F.lit(""), "second", 1), F.lit(""), first, 1)
+    past_end, first = F.length("rest") + 1, F.col("first")
+    remainder = F.overlay(F.overlay("rest", F.lit(""), "second", 1), F.lit(""), first, 1)
     return (
         texts.withColumn("first", F.explode(F.sequence(F.lit(1), past_end)))
         .withColumn("second", F.explode(F.sequence(first + 1, F.greatest(first + 1, past_end))))
-        .select("text", F.xxhash64(remainder))
+        .select("text", F.xxhash64("shared", remainder).alias("signature"))
     )
 
 
@@ -69,27 +87,23 @@ def _segment_signatures(texts: DataFrame, growths: list[tuple[int, int]]) -> Dat
     """What is left after cutting out two of six segments: a fixed number for a text of any length.
 
     Two edits touch at most two segments of the shorter text of a pair. The longer text tries each
-    of the ``growths`` that those segments can have had.
+    of the ``growths`` that those segments can have had. The two segments become the new ``rest``.
     """
     choices = ", ".join(
         str(cut + growth) for cut in combinations(range(_SEGMENTS), 2) for growth in growths
     )
     cuts = texts.selectExpr(
-        "text", f"inline(array({choices})) AS (first, second, first_growth, second_growth)"
+        "*", f"inline(array({choices})) AS (first, second, first_growth, second_growth)"
     )
     first, second, shift = F.col("first"), F.col("second"), F.col("first_growth")
     growth = shift + F.col("second_growth")
-    shorter_length = F.length("text") - growth
-
-    def between(start: Column, end: Column, offset: Column) -> Column:
-        low, high = (
-            F.floor(edge * shorter_length / _SEGMENTS).cast("int") for edge in (start, end)
-        )
-        return F.substring("text", low + offset + 1, high - low)
-
-    kept = (
-        between(F.lit(0), first, F.lit(0)),
-        between(first + 1, second, shift),
-        between(second + 1, F.lit(_SEGMENTS), growth),
-    )
-    return cuts.select("text", F.xxhash64(shorter_length, first, second, *kept))
+    shorter_length = F.length("rest") - growth
+
+    def edge(segment: Column, grown: Column | int) -> Column:
+        return F.floor(segment * shorter_length / _SEGMENTS).cast("int") + grown
+
+    inner = [edge(first, 0), edge(first + 1, shift), edge(second, shift), edge(second + 1, growth)]
+    edges = pairwise([F.lit(0), *inner, F.length("rest")])
+    pieces = [F.substring("rest", low + 1, high - low) for low, high in edges]
+    signature = F.xxhash64("shared", shorter_length, first, second, *pieces[::2])
+    return cuts.select("text", signature.alias("signature"), F.concat(*pieces[1::2]).alias("rest"))

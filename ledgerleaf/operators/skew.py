@@ -55,11 +55,13 @@ class Slices:
         order: Sequence[str],
         row_count: int | None = None,
         row_cost: int = 1,
+        largest_key: int | None = None,
     ) -> "Slices":
         """Find the fences of ``rows``. The ``order`` columns should tell a key's rows apart.
 
         Only these columns are read. If ``rows`` are costly to count, pass a rough ``row_count``.
         If each row causes the work of many, ``row_cost`` lets slices be that many times smaller.
+        If the rows of the ``largest_key`` are known to be few, nothing is read.
         """
         spark = rows.sparkSession
         fields = [StructType([rows.schema[name] for name in names]) for names in (keys, order)]
@@ -67,7 +69,7 @@ class Slices:
         min_work = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
         min_rows = max(1, min_work // row_cost)
         row_count = rows.count() if row_count is None else row_count
-        if row_count <= min_rows:
+        if (row_count if largest_key is None else largest_key) <= min_rows:
             return cls(*fields)
 
         slice_rows = max(min_rows, math.ceil(row_count / max_slices))
@@ -80,8 +82,11 @@ class Slices:
         fences = (
             sample.withColumn("_rank", rank)
             .where(F.col("_rank") % (slice_rows // stride) == 0)
+            # If the row count was too low, all keys lose fences alike and none stays whole for it.
+            .orderBy(F.xxhash64(_KEY_HASH, "_rank"))
+            .limit(2 * max_slices)
             .select(_KEY_HASH, F.to_json(F.struct(_KEY_HASH, *order)))
-            .take(2 * max_slices)
+            .collect()
         )
         return cls(*fields, frozenset(key for key, _ in fences), tuple(text for _, text in fences))
 

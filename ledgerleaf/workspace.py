@@ -10,10 +10,12 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 _scope_folders: ContextVar[list[str] | None] = ContextVar("scope_folders", default=None)
+_scratch_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def _locate(spark: SparkSession, location: str) -> tuple[Any, Any]:
@@ -93,7 +95,15 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     if (folders := _scope_folders.get()) is not None:
         folders.append(folder)
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    table = spark.read.schema(rows.schema).parquet(folder)
+    _scratch_folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned, once nothing will read them again."""
+    for table in tables:
+        _remove_own_folder(table.sparkSession, _scratch_folders.pop(table))
 
 
 def materialize_measuring(

@@ -1,7 +1,9 @@
 """Building small input tables, and comparing results."""
 
 import io
+import json
 import re
+import tempfile
 import uuid
 from collections import Counter
 from contextlib import contextmanager, redirect_stdout
@@ -17,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from ledgerleaf.sources.schemas import SCHEMAS
 
 NOON = datetime(2024, 1, 15, 12)
+NOON_MS = 1_705_320_000_000
 
 
 def posting(seq_numb, **values):
@@ -123,6 +126,37 @@ def settings(spark, values):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def rows_moved(spark):
+    """Count the ``jobs`` that run meanwhile, and the rows that they ``read`` and ``shuffled``.
+
+    The figures come from an event log that is written for just that while.
+    """
+    context, jvm, folder = spark.sparkContext._jsc.sc(), spark._jvm, Path(tempfile.mkdtemp())
+    plain = context.getConf().set("spark.eventLog.compress", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events",
+        jvm.scala.Option.empty(),
+        jvm.java.net.URI(folder.as_uri()),
+        plain.set("spark.eventLog.rolling.enabled", "false"),
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    moved = Counter()
+    try:
+        yield moved
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    for event in map(json.loads, (folder / "events").read_bytes().splitlines()):
+        moved["jobs"] += event["Event"] == "SparkListenerJobStart"
+        if metrics := event.get("Task Metrics"):
+            moved["read"] += metrics["Input Metrics"]["Records Read"]
+            moved["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+
+
 def files_in(folder):
     """The name and bytes of everything in a folder, which must hold only files."""
     return {path.name: path.read_bytes() for path in folder.iterdir()}

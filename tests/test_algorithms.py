@@ -1,16 +1,19 @@
 """Graph, interval and similarity operators against brute force in plain Python."""
 
 import random
+import string
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
 from ledgerleaf.operators import graphs
 from ledgerleaf.operators.intervals import least_covering
-from ledgerleaf.operators.similarity import close_pairs
+from ledgerleaf.operators.similarity import candidate_pairs, close_pairs
 from ledgerleaf.plans.transfers import transfer_account_rank
-from tests.support import rows_of, run_sql
+from ledgerleaf.workspace import matching_paths, shared_folder
+from tests.support import rows_moved, rows_of, run_sql
 
 
 def walk(parents, node):
@@ -65,6 +68,19 @@ def test_arrivals_follow_strictly_later_edges(spark):
     assert rows_of(result) == sorted(arrivals.items())[2:]
 
 
+def test_a_long_chain_shuffles_its_edges_rarely_and_leaves_few_tables(spark):
+    chain = spark.range(26).selectExpr("id AS src", "id + 1 AS dst", "id AS moment")
+    # These could improve node 2 until the chain has reached it.
+    late = spark.range(100, 10_100).selectExpr("id AS src", "2L AS dst", "id AS moment")
+    scratch = f"{shared_folder(spark)}/scratch-*"
+    tables_before = len(matching_paths(spark, scratch))
+    with rows_moved(spark) as moved:
+        result = graphs.earliest_arrivals(chain.union(late), spark.range(1).toDF("node"))
+    assert rows_of(result) == [(node + 1, node) for node in range(26)]
+    assert 10_000 < moved["shuffled"] < 11_000
+    assert len(matching_paths(spark, scratch)) - tables_before == 4
+
+
 def test_account_rank_equals_twenty_plain_iterations(spark, awkward, cluster_plans):
     _, transfers = run_sql(
         awkward,
@@ -139,3 +155,22 @@ def test_a_very_long_text_is_compared_to_its_end(spark):
     texts = ["AB" * 2500 + ending for ending in ("XYZ", "XQQ", "RRR")]
     found = rows_of(close_pairs(spark.createDataFrame([(text,) for text in texts], "text STRING")))
     assert found == [(texts[1], texts[0], 2)]
+
+
+def test_long_names_with_one_prefix_give_few_candidates_and_lose_no_pair(spark):
+    rng, prefix = random.Random(6), "KOPERASI SIMPAN PINJAM MITRA USAHA BERSAMA UNIT "
+    names = [prefix + "".join(rng.choices(string.ascii_uppercase, k=12)) for _ in range(20_000)]
+    planted = set()
+    for name in names[:300]:
+        edited = name
+        for at in rng.sample(range(rng.choice([0, 40]), 59), 2):
+            edited = edited[:at] + rng.choice(["", "1"]) + edited[at + rng.randrange(2) :]
+        if edited != name:
+            planted.add((min(name, edited), max(name, edited)))
+            names.append(edited)
+    candidates = candidate_pairs(spark.createDataFrame(pa.table({"text": names})))
+    is_close = "levenshtein(text_a, text_b, 2) >= 0"
+    close = f"collect_set(struct(text_a, text_b)) FILTER (WHERE {is_close})"
+    ((count, found),) = rows_of(candidates.selectExpr("count(*)", close))
+    assert planted == set(found)
+    assert count < 100 * len(names)  # All pairs would be 10,000 for each name.
