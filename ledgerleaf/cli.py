@@ -5,6 +5,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from datetime import UTC, date, datetime
 from pathlib import Path
 from typing import Any
@@ -13,6 +14,7 @@ from ledgerleaf.jobs import all_jobs
 from ledgerleaf.plans.single_statement import StatementRequest, publish_statement
 from ledgerleaf.plans.tracking import track_job
 from ledgerleaf.session import build_session
+from ledgerleaf.sources.clock import run_time
 from ledgerleaf.sources.sinks import write_table
 from ledgerleaf.sources.tables import Tables, parse_sources
 from ledgerleaf.streaming.runner import Pace
@@ -30,6 +32,7 @@ _VALUE_READERS: dict[Any, Callable[[str], Any]] = {
     datetime | None: datetime.fromisoformat,
     Sequence[str]: lambda text: text.split(","),
     Sequence[int]: lambda text: [int(part) for part in text.split(",")],
+    Sequence[date]: lambda text: [date.fromisoformat(part) for part in text.split(",")],
     Pace: lambda text: Pace(interval=text),
 }
 
@@ -94,8 +97,7 @@ def _track(arguments: argparse.Namespace) -> None:
 
 def _job_options(job: Callable, arguments: argparse.Namespace) -> dict[str, Any]:
     parameters = inspect.signature(job).parameters
-    now = datetime.now(UTC)
-    implied = {"out_dir": arguments.out, "generated_at": now, "now": now}
+    implied = {"out_dir": arguments.out, "generated_at": None, "now": datetime.now(UTC)}
     options = {name: value for name, value in implied.items() if name in parameters}
     readers = {
         name: _VALUE_READERS[each.annotation]
@@ -116,7 +118,12 @@ def _run_job(arguments: argparse.Namespace) -> None:
     job = all_jobs()[arguments.job]
     options = _job_options(job, arguments)
     spark = build_session(f"ledgerleaf {arguments.job}")
-    with scratch_scope(spark):
+    with scratch_scope(spark), ExitStack() as run:
+        # A job that serves in batches dates each itself. Any other gets the time of this run.
+        dating = inspect.signature(job).parameters.get("generated_at")
+        if dating and dating.annotation is datetime and not options["generated_at"]:
+            times = f"{arguments.out}/run_times/{arguments.job}"
+            options["generated_at"] = run.enter_context(run_time(spark, times))
         result = job(spark, _tables(arguments), **options)
         if arguments.save_result or "out_dir" not in options:
             write_table(result, arguments.out, arguments.job)

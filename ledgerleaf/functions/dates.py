@@ -5,7 +5,8 @@ An *ordinal* date is ``yyyyDDD``, a request date is ``yyyyMMdd`` and a time is `
 UTC; nothing here depends on the session's time zone.
 """
 
-from datetime import UTC, datetime
+from collections.abc import Sequence
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -103,3 +104,10 @@ def epoch_millis(moment: Column) -> Column:
 def second_to_timestamp(second: Column) -> Column:
     """The timestamp that lies ``second`` seconds after the start of 1970."""
     return F.expr(_EPOCH) + F.expr("INTERVAL 1 SECOND") * second
+
+
+def between_cuts(moment: Column, cuts: Sequence[date]) -> list[Column]:
+    """Whether a moment lies before the first day of ``cuts``, from it to the next, and so on."""
+    reached = [moment >= F.lit(day.isoformat()).cast("timestamp_ntz") for day in sorted(cuts)]
+    starts, ends = [F.lit(True), *reached], [*reached, F.lit(False)]
+    return [started & ~ended for started, ended in zip(starts, ends)]

@@ -37,3 +37,9 @@ def document_marks(nip: Column, generated_at: Column) -> tuple[Column, Column]:
     """The stamp that ties every page to its requester, and the footer of the last page."""
     to_the_second = F.substring(generated_at.cast("string"), 1, len("yyyy-MM-dd HH:mm:ss"))
     return nip.cast("string"), F.concat(F.lit("Generated: "), to_the_second)
+
+
+def lines_on_page(line_no: Column, line_count: Column) -> Column:
+    """How many lines the page of a line holds, in a document of ``line_count`` lines."""
+    room = F.when(line_no <= FIRST_PAGE_LINES, FIRST_PAGE_LINES).otherwise(PAGE_LINES)
+    return F.least(room, line_count - line_no + row_on_page(line_no) + 1)

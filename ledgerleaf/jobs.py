@@ -10,6 +10,7 @@ from ledgerleaf.plans import (
     balances,
     controls,
     customers,
+    desk,
     estimates,
     inspection,
     intake,
@@ -17,9 +18,11 @@ from ledgerleaf.plans import (
     models,
     monitoring,
     publishing,
+    report_checks,
     routing,
     service,
     single_statement,
+    standing_ledger,
     statements,
     tracking,
     transfers,
@@ -34,12 +37,15 @@ _JOB_MODULES = (
     single_statement,
     statements,
     publishing,
+    report_checks,
     service,
+    desk,
     intake,
     routing,
     tracking,
     upkeep,
     ledger,
+    standing_ledger,
     balances,
     controls,
     customers,

@@ -9,9 +9,11 @@ from ledgerleaf.functions.dates import utc_literal
 from ledgerleaf.functions.documents import (
     FIRST_PAGE_LINES,
     PAGE_LINES,
+    UNKNOWN,
     document_marks,
     page_of,
 )
+from ledgerleaf.functions.requests import PDF
 from ledgerleaf.operators.customers import HEADER_COLUMNS
 from ledgerleaf.operators.statements import LINE_COLUMNS
 from ledgerleaf.sources.schemas import REQUEST_KEY
@@ -30,9 +32,11 @@ def marks(generated_at: datetime) -> tuple[Column, Column]:
 
 
 def header_on_first_line() -> list[Column]:
-    """The header columns of numbered lines, made null on all but a statement's first."""
-    is_first = F.col("line_no") == 1
-    return [F.when(is_first, F.col(name)).alias(name) for name in HEADER_COLUMNS]
+    """The header columns of numbered lines: ``-`` if unknown, null on all but a PDF's first."""
+    is_first = (F.col("line_no") == 1) & (F.col("doc_type") == PDF)
+    return [
+        F.when(is_first, F.coalesce(name, F.lit(UNKNOWN))).alias(name) for name in HEADER_COLUMNS
+    ]
 
 
 def document_lines(lines: DataFrame, generated_at: datetime) -> DataFrame:

@@ -5,10 +5,12 @@ no parsing, and a posting with an unreal date still falls in the periods that en
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerleaf.functions.arrays import count_while
 from ledgerleaf.functions.dates import date_to_ordinal, ymd_to_date, ymd_to_ordinal
 from ledgerleaf.functions.money import CREDIT, DEBIT, total
 from ledgerleaf.operators.joins import (
@@ -19,10 +21,11 @@ from ledgerleaf.operators.joins import (
     narrow_if_cheap,
     push_values,
 )
-from ledgerleaf.operators.ordered import earlier, whole
-from ledgerleaf.operators.skew import SLICE, Slices
+from ledgerleaf.operators.ordered import earlier, so_far, whole
+from ledgerleaf.operators.skew import SLICE, Slices, sliced_join
 from ledgerleaf.session import built_once
 from ledgerleaf.sources.schemas import POSTING_ORDER, REQUEST_KEY
+from ledgerleaf.workspace import materialize_measuring
 
 _REQUEST_SLICE = "_request_slice"
 _DAY_SLICE = "_day_slice"
@@ -65,6 +68,50 @@ def narrow_to_accounts(
     return narrow_if_cheap(ledger, requests.selectExpr("acctno AS tracct"), count)
 
 
+@dataclass(frozen=True)
+class Demand:
+    """What some requests ask of the ledger, measured in one pass over them.
+
+    ``spans`` has the ``first_day`` and ``last_day`` asked of each ``tracct``, and ``busiest`` is
+    the most requests that name one account. Requests that can match nothing are not counted.
+    """
+
+    spans: DataFrame
+    account_count: int
+    request_count: int
+    busiest: int
+    earliest: int
+    latest: int
+
+    @classmethod
+    def of(cls, requests: DataFrame) -> "Demand":
+        """Measure the given requests."""
+        by_account = valid_periods(requests).groupBy(F.col("acctno").alias("tracct"))
+        spans, figures = materialize_measuring(
+            by_account.agg(
+                F.min("first_day").alias("first_day"),
+                F.max("last_day").alias("last_day"),
+                F.count("*").alias("requests"),
+            ),
+            account_count=F.count("*"),
+            request_count=F.sum("requests"),
+            busiest=F.max("requests"),
+            earliest=F.min("first_day"),
+            latest=F.max("last_day"),
+        )
+        return cls(spans, **{name: value or 0 for name, value in figures.items()})
+
+    def extract(self, ledger: DataFrame) -> tuple[DataFrame, Slices]:
+        """The postings asked for, written in a single pass over the ledger, and their slices."""
+        ledger = ledger.where(F.col("trdate").between(self.earliest, self.latest))
+        if self.account_count <= MAX_PUSHED_VALUES:
+            ledger = push_values(ledger, self.spans.select("tracct"))
+        spans = as_smaller_side(self.spans.withColumnRenamed("tracct", "asked"), self.account_count)
+        asked = ledger.join(spans, (F.col("tracct") == F.col("asked")) & in_period(), "left_semi")
+        postings, counts = materialize_measuring(asked, postings=F.count("*"))
+        return postings, Slices.fit(postings, ["tracct"], POSTING_ORDER, counts["postings"])
+
+
 def match_requests(
     requests: DataFrame,
     ledger: DataFrame,
@@ -72,6 +119,7 @@ def match_requests(
     visible: Sequence[str] = (),
     numbered: bool = False,
     details: DataFrame | None = None,
+    demand: Demand | None = None,
 ) -> DataFrame:
     """One row for each request and posting of its account and period.
 
@@ -82,9 +130,13 @@ def match_requests(
     ``visible`` may name two ledger columns: a request then sees only postings whose first is at
     most, and whose second is above, its ``job_id``; null sets no limit. ``numbered`` adds each
     request's ``line_no`` and ``line_count``, within the layout of the join. ``details`` holds more
-    columns by request key; unlike ``requests`` it is computed only once, so it may be costly.
+    columns by ``acctno``; unlike ``requests`` it is computed only once, so it may be costly. A
+    ``demand`` that covers the requests saves measuring them here.
     """
-    request_count, earliest, latest = requests.agg(*_extent_columns()).first()
+    if demand:
+        request_count, earliest, latest = demand.request_count, demand.earliest, demand.latest
+    else:
+        request_count, earliest, latest = requests.agg(*_extent_columns()).first()
     accounts = requests.selectExpr("acctno AS tracct")
     if slices is None:
         if request_count <= MAX_PUSHED_VALUES:
@@ -92,17 +144,24 @@ def match_requests(
         slices = account_slices(ledger)
     postings = slices.assign(ledger.where(F.col("trdate").between(earliest, latest)))
 
-    periods = valid_periods(requests).withColumnRenamed("acctno", "tracct")
-    visits = slices.replicate(periods, between=("first_day", "last_day"))
-    hot_requests = accounts.where(slices.is_hot()).count() if slices.any_hot else 0
-    max_hot_visits = hot_requests * slices.hot_slice_count
+    def visits_of(periods: DataFrame) -> DataFrame:
+        by_account = periods.withColumnRenamed("acctno", "tracct")
+        return slices.replicate(by_account, between=("first_day", "last_day"))
+
+    periods = valid_periods(requests)
+    bare_visits = visits_of(periods)
+    visits = bare_visits if details is None else visits_of(periods.join(details, "acctno", "left"))
+    busiest, max_hot_visits = demand and demand.busiest, 0
+    if slices.any_hot:
+        visitors = busiest or accounts.where(slices.is_hot()).count()
+        max_hot_visits = visitors * slices.hot_slice_count
     max_visits = request_count + max_hot_visits
-    crowds = Slices.fit(visits, ["tracct", SLICE], REQUEST_KEY, max_visits)
-    if numbered and hot_requests:
-        offsets = _slice_offsets(visits, postings.where(slices.is_hot()), visible)
+    crowds = Slices.fit(
+        bare_visits, ["tracct", SLICE], REQUEST_KEY, max_visits, largest_key=busiest
+    )
+    if numbered and max_hot_visits:
+        offsets = _slice_offsets(bare_visits, postings.where(slices.is_hot()), visible)
         visits = visits.join(as_smaller_side(offsets, max_hot_visits), [*_STATEMENT, SLICE], "left")
-    if details is not None:
-        visits = visits.join(details, REQUEST_KEY, "left")
 
     layout = ["tracct", SLICE, _REQUEST_SLICE]
     row_bytes = SHORT_ROW_BYTES if details is None else WIDE_ROW_BYTES
@@ -172,8 +231,8 @@ def day_totals(ledger: DataFrame) -> DataFrame:
     )
 
 
-def join_days(requests: DataFrame, ledger: DataFrame, condition: Column, how: str) -> DataFrame:
-    """Inner or left join of requests to the ``day_totals`` of their account that meet a condition.
+def join_days(requests: DataFrame, ledger: DataFrame) -> DataFrame:
+    """One row for each request and row of ``day_totals`` within its account and period.
 
     An account that very many requests name is spread over tasks, each with a copy of its days.
     """
@@ -182,10 +241,48 @@ def join_days(requests: DataFrame, ledger: DataFrame, condition: Column, how: st
     days = day_totals(narrow_to_accounts(ledger, requests, request_count))
     copies = crowds.replicate(days.withColumn("acctno", F.col("tracct")), _DAY_SLICE).drop("acctno")
     same_task = (F.col("acctno") == F.col("tracct")) & (F.col(SLICE) == F.col(_DAY_SLICE))
-    return crowds.assign(requests).join(copies, same_task & condition, how)
+    return crowds.assign(requests).join(copies, same_task & in_period())
+
+
+def with_history(
+    periods: DataFrame, ledger: DataFrame, figures: Sequence[str] = ("posting_count",)
+) -> DataFrame:
+    """Add the account's running ``day_totals`` to requests that have their period's columns.
+
+    ``history`` lists each ``trdate`` with the sums of ``figures`` up to it. Two lookups in it give
+    each figure's ``<figure>_before`` the period and ``<figure>_within`` it, which is zero for an
+    unreal or reversed period. An account that very many requests name is spread over tasks.
+    """
+    request_count = periods.count()
+    crowds = Slices.fit(periods, ["acctno"], REQUEST_KEY, request_count)
+    to_date = so_far(Window.partitionBy("tracct").orderBy("trdate"))
+    histories = (
+        day_totals(narrow_to_accounts(ledger, periods, request_count))
+        .withColumns({name: F.sum(name).over(to_date) for name in figures})
+        .groupBy(F.col("tracct").alias("acctno"))
+        .agg(F.sort_array(F.collect_list(F.struct("trdate", *figures))).alias("history"))
+    )
+    history, first_day, last_day = map(F.col, ["history", "first_day", "last_day"])
+    edges = {
+        "_before": F.get(history, count_while(history, lambda day: day["trdate"] < first_day) - 1),
+        "_through": F.get(history, count_while(history, lambda day: day["trdate"] <= last_day) - 1),
+    }
+    sums = {}
+    for name in figures:
+        before, through = (F.coalesce(f"{edge}.{name}", F.lit(0)) for edge in edges)
+        sums[f"{name}_before"] = before
+        sums[f"{name}_within"] = F.when(first_day <= last_day, through - before).otherwise(0)
+    joined = sliced_join(periods, histories, crowds, "left")
+    return joined.withColumns(edges).withColumns(sums).drop(SLICE, *edges)
+
+
+def with_line_count(requests: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Add every request's ``line_count``, found without producing the lines."""
+    counted = with_history(with_period(requests), ledger)
+    return counted.select(*requests.columns, F.col("posting_count_within").alias("line_count"))
 
 
 def count_lines(requests: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The ``line_count`` of every request that has lines, found without producing them."""
-    days = join_days(valid_periods(requests), ledger, in_period(), "inner")
-    return days.groupBy(*REQUEST_KEY).agg(F.sum("posting_count").alias("line_count"))
+    """The key and ``line_count`` of every request that has lines."""
+    counted = with_line_count(requests, ledger).select(*REQUEST_KEY, "line_count")
+    return counted.where(F.col("line_count") > 0)

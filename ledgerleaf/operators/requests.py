@@ -67,6 +67,7 @@ def stamp_forms(forms: DataFrame) -> DataFrame:
     error_text = F.concat(F.lit("Error: "), F.array_join(form_errors(check_calendar=False), ", "))
     return forms.withColumn("accepted", accepted).select(
         "form_id",
+        "submitted_at",
         "accepted",
         F.when(~F.col("accepted"), error_text).alias("error_text"),
         F.col("nip").alias("typed_nip"),
@@ -93,8 +94,8 @@ def with_doc_type(requests: DataFrame) -> DataFrame:
     return requests.withColumn("doc_type", normalize_doc_type(F.col("doc_type")))
 
 
-def with_outcome(requests: DataFrame, line_counts: DataFrame) -> DataFrame:
-    """Normalize ``doc_type``, and add ``line_count``, ``outcome`` and ``report_name``.
+def with_outcome(counted: DataFrame) -> DataFrame:
+    """Normalize ``doc_type``, and add ``outcome`` and ``report_name``, given the ``line_count``.
 
     The arguments are checked first, then whether there are lines, then the type. So a bad
     type without lines is ``NO_DATA``. Only a ``COMPLETED`` request has a report.
@@ -106,7 +107,6 @@ def with_outcome(requests: DataFrame, line_counts: DataFrame) -> DataFrame:
         .when(~F.col("doc_type").isin(*DOC_TYPES), "INVALID_TYPE")
         .otherwise(COMPLETED)
     )
-    counted = requests.join(line_counts, REQUEST_KEY, "left")
     return (
         with_period(with_doc_type(counted.fillna(0, ["line_count"])))
         .withColumn("outcome", outcome)
@@ -146,3 +146,21 @@ def tracking_columns() -> list[Column]:
         F.col("doc_type"),
         download_link(F.col("job_status"), F.col("link_download")).alias("download"),
     ]
+
+
+def answer_lookups(lookups: DataFrame, shown: DataFrame) -> DataFrame:
+    """Each lookup's ``lookup_result``, with every row of ``shown`` that has the job id typed."""
+    typed = F.col("job_id")
+    parsed = lookups.select(
+        "lookup_id",
+        (typed.isNull() | (typed == "")).alias("is_empty"),
+        parse_integer(typed).alias("wanted"),
+    )
+    result = (
+        F.when(F.col("is_empty"), "NO_INPUT")
+        .when(F.col("wanted").isNull(), "ERROR")
+        .when(F.col("job_id").isNull(), "NOT_FOUND")
+        .otherwise("FOUND")
+    )
+    answers = parsed.distinct().join(shown, F.col("wanted") == F.col("job_id"), "left")
+    return answers.select("lookup_id", result.alias("lookup_result"), *shown.columns)

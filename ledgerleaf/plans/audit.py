@@ -13,7 +13,7 @@ from ledgerleaf.functions.money import total
 from ledgerleaf.functions.requests import COMPLETED
 from ledgerleaf.operators.intervals import with_span_start
 from ledgerleaf.operators.ordered import position, with_measures
-from ledgerleaf.operators.periods import in_period, join_days, valid_periods
+from ledgerleaf.operators.periods import join_days, valid_periods
 from ledgerleaf.operators.skew import Slices, sliced_join
 from ledgerleaf.sources.schemas import LEDGER_KEY, REQUEST_KEY
 from ledgerleaf.sources.tables import Tables, read_table
@@ -79,7 +79,7 @@ def staff_access_audit(spark: SparkSession, tables: Tables) -> DataFrame:
     # A request shows whole days, so distinct postings are the postings of distinct days.
     ledger = read_table(spark, tables, "ledger")
     disclosed = (
-        join_days(_disclosures(spark, tables), ledger, in_period(), "inner")
+        join_days(_disclosures(spark, tables), ledger)
         .groupBy("nip", req_month, "tracct", "trdate")
         .agg(
             F.sum("posting_count").alias("lines_disclosed"),
@@ -101,7 +101,7 @@ def posting_disclosure_trace(spark: SparkSession, tables: Tables) -> DataFrame:
     ledger = read_table(spark, tables, "ledger")
     first_request = F.min(F.struct(*REQUEST_KEY))
     days = (
-        join_days(_disclosures(spark, tables), ledger, in_period(), "inner")
+        join_days(_disclosures(spark, tables), ledger)
         .groupBy("tracct", "trdate")
         .agg(
             F.count("*").alias("report_count"),

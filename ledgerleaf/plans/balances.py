@@ -14,11 +14,10 @@ from ledgerleaf.functions.money import format_amount, signed_amount, total
 from ledgerleaf.operators.ordered import running_sum, so_far, with_measures
 from ledgerleaf.operators.periods import (
     account_slices,
-    in_period,
-    join_days,
     match_requests,
     narrow_to_accounts,
     valid_periods,
+    with_history,
 )
 from ledgerleaf.plans.defaults import CYCLE_END, CYCLE_START
 from ledgerleaf.sources.schemas import LEDGER_KEY, POSTING_ORDER, REQUEST_KEY
@@ -31,17 +30,17 @@ def statement_totals(spark: SparkSession, tables: Tables) -> DataFrame:
     Every request with an account and a real period has a row, also if it has no postings.
     """
     requests = valid_periods(read_table(spark, tables, "requests"))
-    day, debits, credits = F.col("trdate"), F.col("debit_total"), F.col("credit_total")
+    figures = ["posting_count", "debit_total", "credit_total"]
     return (
-        join_days(requests, read_table(spark, tables, "ledger"), day <= F.col("last_day"), "left")
-        .groupBy(*REQUEST_KEY)
-        .agg(
-            total(F.when(day < F.col("first_day"), credits - debits)).alias("opening_balance"),
-            total(F.when(in_period(), F.col("posting_count"))).alias("line_count"),
-            total(F.when(in_period(), debits)).alias("debit_total"),
-            total(F.when(in_period(), credits)).alias("credit_total"),
+        with_history(requests, read_table(spark, tables, "ledger"), figures)
+        .selectExpr(
+            *REQUEST_KEY,
+            "credit_total_before - debit_total_before AS opening_balance",
+            "posting_count_within AS line_count",
+            "debit_total_within AS debit_total",
+            "credit_total_within AS credit_total",
         )
-        .withColumn("closing_balance", F.col("opening_balance") + credits - debits)
+        .withColumn("closing_balance", F.expr("opening_balance + credit_total - debit_total"))
     )
 
 

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from ledgerleaf.operators.requests import FORM_COLUMNS, form_errors, rejected_forms, stamp_forms
 from ledgerleaf.operators.sequence import MAX_ID, assign_sequence
 from ledgerleaf.operators.upserts import upsert_columns
+from ledgerleaf.sources.clustered import BUCKET, Layout
 from ledgerleaf.sources.schemas import REQUEST_KEY
-from ledgerleaf.sources.sinks import BUCKET, write_clustered, write_figures, write_table
+from ledgerleaf.sources.sinks import write_clustered, write_figures, write_table
 from ledgerleaf.sources.tables import Tables, read_table
 from ledgerleaf.workspace import materialize, output_folder
 
-REQUEST_BUCKETS = 3
+REQUEST_LAYOUT = Layout(REQUEST_KEY, buckets=3)
 
 # What the sender of an accepted form is told: staff number, document type and job id.
 _RECEIPT = "NIP %s successfully requested document (%s). Your job ID is %d."
@@ -20,9 +21,7 @@ _RECEIPT = "NIP %s successfully requested document (%s). Your job ID is %d."
 def write_request_table(requests: DataFrame, out_dir: str) -> DataFrame:
     """Store the table ``requests`` in its buckets, newest job first, and read it."""
     newest_first = [F.desc("job_id"), F.col("nip")]
-    return write_clustered(
-        requests, out_dir, "requests", REQUEST_KEY, REQUEST_BUCKETS, newest_first
-    )
+    return write_clustered(requests, out_dir, "requests", REQUEST_LAYOUT, newest_first)
 
 
 def request_clustered_write(

@@ -13,16 +13,22 @@ from ledgerleaf.functions.money import split_debit_credit, total
 from ledgerleaf.operators.conform import conform_schema
 from ledgerleaf.operators.ordered import next_row, position, previous_row, with_measures
 from ledgerleaf.operators.skew import Slices, spread_scan
-from ledgerleaf.operators.upserts import has_key, upsert_rows
+from ledgerleaf.operators.upserts import has_key, latest_per_key, upsert_rows
 from ledgerleaf.plans.defaults import CYCLE_END
+from ledgerleaf.sources.clustered import folder_columns
 from ledgerleaf.sources.schemas import LEDGER, LEDGER_KEY, ORDINAL_DATE_COLUMNS
 from ledgerleaf.sources.sinks import write_clustered, write_figures, write_table
 from ledgerleaf.sources.synthetic import generate_ledger
-from ledgerleaf.sources.tables import Source, Tables, read_table, scan_table, table_path
+from ledgerleaf.sources.tables import (
+    LEDGER_LAYOUT,
+    Source,
+    Tables,
+    read_table,
+    scan_table,
+    table_path,
+)
 from ledgerleaf.workspace import materialize_measuring, output_folder
 
-LEDGER_BUCKETS = 6
-
 _log = logging.getLogger(__name__)
 
 
@@ -54,15 +60,10 @@ def ledger_staging_violations(spark: SparkSession, tables: Tables) -> DataFrame:
     return listed.where(F.col("problem").isNotNull())
 
 
-def ledger_staging_load(
-    spark: SparkSession, tables: Tables, out_dir: str | None = None
-) -> DataFrame:
-    """Upsert the staging lines that have no violation into the ledger, and return the new ledger.
-
-    Of lines with one key the last wins. Writes the tables ``ledger``, ``rejected_staging`` (the
-    other lines as given, with their violations) and ``load_summary`` (the number of each).
-    """
-    out_dir = output_folder(spark, out_dir)
+def sort_out_staging(
+    spark: SparkSession, tables: Tables
+) -> tuple[DataFrame, DataFrame, dict[str, int]]:
+    """The postings to load, the rejected lines with their violations, and the counts of lines."""
     is_clean = F.size("violations") == 0
     lines, counts = materialize_measuring(
         typed_staging(spark, tables),
@@ -71,11 +72,37 @@ def ledger_staging_load(
     )
     violations = lines.where(~is_clean).select("line_id", "violations")
     rejected = read_table(spark, tables, "ledger_staging").join(violations, "line_id")
+    postings = latest_per_key(lines.where(is_clean), LEDGER_KEY, "line_id")
+    return postings.select(*LEDGER.names), rejected, counts
+
+
+def winning_writes(writes: DataFrame) -> DataFrame:
+    """The posting that the highest ``upsert_id`` writes, for each key without nulls."""
+    winners = latest_per_key(writes.where(has_key(LEDGER_KEY)), LEDGER_KEY, "upsert_id")
+    return winners.select(*LEDGER.names)
+
+
+def _store_with(
+    spark: SparkSession, tables: Tables, postings: DataFrame, out_dir: str
+) -> DataFrame:
+    """Write the ledger with these postings in its buckets and key order, and read it."""
+    rows = LEDGER_LAYOUT.upserted(read_table(spark, tables, "ledger"), postings)
+    return write_table(rows, out_dir, "ledger", folder_columns(rows)).select(*LEDGER.names)
+
+
+def ledger_staging_load(
+    spark: SparkSession, tables: Tables, out_dir: str | None = None
+) -> DataFrame:
+    """Upsert the staging lines that have no violation into the ledger, and return the new ledger.
+
+    Of lines with one key the last wins. Writes the tables ``ledger``, ``rejected_staging`` (the
+    other lines as given, with their violations) and ``load_summary`` (the number of each). The
+    ledger is laid out as by ``ledger_upsert``.
+    """
+    out_dir = output_folder(spark, out_dir)
+    postings, rejected, counts = sort_out_staging(spark, tables)
+    ledger = _store_with(spark, tables, postings, out_dir)
     write_table(rejected, out_dir, "rejected_staging")
-    loaded = upsert_rows(
-        read_table(spark, tables, "ledger"), lines.where(is_clean), LEDGER_KEY, "line_id"
-    )
-    ledger = write_table(loaded, out_dir, "ledger")
     write_figures(spark, counts, out_dir, "load_summary")
     _log.info("Loaded %(lines_loaded)d staging lines and rejected %(lines_rejected)d.", counts)
     return ledger
@@ -95,11 +122,13 @@ def ledger_upsert(spark: SparkSession, tables: Tables, out_dir: str | None = Non
     """Apply the pending writes, last write winning, and return the new ledger.
 
     Writes the tables ``ledger`` and ``rejected_writes``, which holds those with a null key column.
+    The ledger comes out in six buckets of key-ordered files. If it went in like that, the files
+    that no write touches are copied without a shuffle.
     """
-    out_dir = output_folder(spark, out_dir)
-    keyless = read_table(spark, tables, "ledger_upserts").where(~has_key(LEDGER_KEY))
-    write_table(keyless.distinct(), out_dir, "rejected_writes")
-    return write_table(ledger_after_writes(spark, tables), out_dir, "ledger")
+    out_dir, writes = output_folder(spark, out_dir), read_table(spark, tables, "ledger_upserts")
+    ledger = _store_with(spark, tables, winning_writes(writes), out_dir)
+    write_table(writes.where(~has_key(LEDGER_KEY)).distinct(), out_dir, "rejected_writes")
+    return ledger
 
 
 def ledger_clustered_write(
@@ -107,9 +136,7 @@ def ledger_clustered_write(
 ) -> DataFrame:
     """Store the table ``ledger`` in six even buckets of key-ordered files, and read it back."""
     ledger = read_table(spark, tables, "ledger")
-    return write_clustered(
-        ledger, output_folder(spark, out_dir), "ledger", LEDGER_KEY, LEDGER_BUCKETS
-    )
+    return write_clustered(ledger, output_folder(spark, out_dir), "ledger", LEDGER_LAYOUT)
 
 
 def control_totals(ledger: DataFrame) -> DataFrame:

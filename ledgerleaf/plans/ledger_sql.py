@@ -70,6 +70,18 @@ FROM {_upserted("ledger_upserts", "upsert_id")}
 
 LEDGER_UPSERT = f"SELECT {_LEDGER_COLUMNS} FROM ({LEDGER_WITH_LAST_WRITE})"
 
+LEDGER_AFTER_RUNS = f"""
+SELECT {_LEDGER_COLUMNS}, last_run FROM (
+    SELECT *, 0 AS last_run FROM ledger
+    UNION ALL BY NAME SELECT *, 1 AS last_run FROM {_CLEAN_LINES}
+    UNION ALL BY NAME
+    SELECT *, if(written_at < DATE '2024-03-31', 2, 3) AS last_run FROM ledger_upserts
+)
+WHERE {rule.HAS_LEDGER_KEY}
+QUALIFY row_number() OVER (
+    PARTITION BY {rule.LEDGER_KEY} ORDER BY last_run DESC, line_id DESC, upsert_id DESC) = 1
+"""
+
 CONTROL_TOTALS = f"""
 SELECT trdate, count(*) AS row_count, count(DISTINCT tracct) AS account_count,
        {rule.money_total("amt")} AS amt_total,

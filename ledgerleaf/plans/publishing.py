@@ -10,8 +10,14 @@ from ledgerleaf.functions.requests import COMPLETED, CSV, PDF
 from ledgerleaf.operators.customers import account_headers, attach_header
 from ledgerleaf.operators.documents import document_pages
 from ledgerleaf.operators.joins import fits_broadcast
-from ledgerleaf.operators.periods import account_slices, count_lines, narrow_to_accounts
-from ledgerleaf.operators.requests import own_report_name
+from ledgerleaf.operators.periods import (
+    Demand,
+    account_slices,
+    count_lines,
+    narrow_to_accounts,
+    valid_periods,
+)
+from ledgerleaf.operators.requests import own_report_name, with_doc_type
 from ledgerleaf.operators.statements import LINE_COLUMNS, SHOWN_COLUMNS
 from ledgerleaf.operators.upserts import has_key, latest_per_key
 from ledgerleaf.plans.defaults import GENERATED_AT
@@ -23,27 +29,46 @@ from ledgerleaf.reports.publish import (
     publish_reports,
     report_folder,
     report_lines,
+    spread_reports,
 )
 from ledgerleaf.sources.schemas import LEDGER_KEY, REQUEST_KEY
 from ledgerleaf.sources.tables import Tables, read_table
 from ledgerleaf.workspace import materialize
 
 
-def document_headers(spark: SparkSession, tables: Tables, requests: DataFrame) -> DataFrame:
-    """The customer header of each PDF request. CSV files carry no customer details."""
+def _owners(
+    spark: SparkSession, tables: Tables, requests: DataFrame, request_count: int | None = None
+) -> DataFrame:
+    """The ``account_headers`` of at least the accounts that PDF requests name."""
     documents, accounts = of_types(requests, (PDF,)), read_table(spark, tables, "accounts")
-    if fits_broadcast(spark, documents.count()):
+    if fits_broadcast(spark, documents.count() if request_count is None else request_count):
         # A few requests have at most as many accounts, so neither large table need be shuffled.
         asked_for = F.broadcast(documents.select("acctno"))
         accounts = F.broadcast(accounts.join(asked_for, "acctno", "left_semi"))
-    owners = account_headers(accounts, read_table(spark, tables, "demography"))
-    return attach_header(documents, owners)
+    return account_headers(accounts, read_table(spark, tables, "demography"))
+
+
+def document_headers(spark: SparkSession, tables: Tables, requests: DataFrame) -> DataFrame:
+    """The customer header of each PDF request. CSV files carry no customer details."""
+    return attach_header(of_types(requests, (PDF,)), _owners(spark, tables, requests))
 
 
 def lines_to_publish(spark: SparkSession, tables: Tables, requests: DataFrame) -> DataFrame:
     """The lines of the PDF and CSV requests among ``requests``, with the headers of the former."""
-    headers = document_headers(spark, tables, requests)
-    return report_lines(of_types(requests), read_table(spark, tables, "ledger"), headers)
+    owners = _owners(spark, tables, requests)
+    return report_lines(of_types(requests), read_table(spark, tables, "ledger"), owners)
+
+
+def lines_to_serve(spark: SparkSession, tables: Tables, waiting: DataFrame) -> DataFrame:
+    """The lines of waiting requests of any type, from a single pass over the stored ledger.
+
+    A queue asks for a small part of the ledger. That part is written aside, and all sampling,
+    counting and numbering reads the copy.
+    """
+    demand = Demand.of(waiting)
+    postings, slices = demand.extract(read_table(spark, tables, "ledger").select(*SHOWN_COLUMNS))
+    owners = _owners(spark, tables, valid_periods(waiting), demand.request_count)
+    return report_lines(with_doc_type(waiting), postings, owners, slices, demand)
 
 
 def batch_csv_export(spark: SparkSession, tables: Tables, out_dir: str | None = None) -> DataFrame:
@@ -53,7 +78,7 @@ def batch_csv_export(spark: SparkSession, tables: Tables, out_dir: str | None =
     """
     requests = of_types(read_table(spark, tables, "requests"), (CSV,))
     lines = materialize(report_lines(requests, read_table(spark, tables, "ledger")))
-    export_csv(lines, report_folder(spark, out_dir))
+    export_csv(spread_reports(lines), report_folder(spark, out_dir))
     records = lines.select(
         own_report_name("account_no").alias("report_name"),
         F.col("line_no").alias("record_no"),
@@ -95,7 +120,7 @@ def batch_statement_documents(
     """
     requests = of_types(read_table(spark, tables, "requests"), (PDF,))
     lines = materialize(lines_to_publish(spark, tables, requests))
-    publish_reports(lines, report_folder(spark, out_dir), generated_at)
+    publish_reports(spread_reports(lines), report_folder(spark, out_dir), generated_at)
     return document_pages(lines, generated_at)
 
 
@@ -155,8 +180,8 @@ def republish_corrected_reports(
     slices = account_slices(ledger.unionByName(corrections))
     stored = narrow_to_accounts(ledger, touched)
     corrected = stored.join(corrections, LEDGER_KEY, "left_anti").unionByName(corrections)
-    headers = document_headers(spark, tables, touched)
-    new_lines = materialize(report_lines(touched, corrected, headers, slices))
+    owners = _owners(spark, tables, touched)
+    new_lines = materialize(report_lines(touched, corrected, owners, slices))
     changes = materialize(_changed_reports(report_lines(touched, stored, slices=slices), new_lines))
     to_publish = in_file_order(new_lines.join(changes, REQUEST_KEY, "left_semi"))
     publish_reports(to_publish, report_folder(spark, out_dir), generated_at)

@@ -5,13 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerleaf.functions.dates import ordinal_to_date
 from ledgerleaf.operators.intervals import least_covering
-from ledgerleaf.operators.periods import (
-    count_lines,
-    in_period,
-    join_days,
-    valid_periods,
-    with_period,
-)
+from ledgerleaf.operators.periods import valid_periods, with_history, with_line_count, with_period
 from ledgerleaf.operators.requests import with_outcome
 from ledgerleaf.operators.skew import Slices, sliced_join
 from ledgerleaf.sources.schemas import REQUEST_KEY
@@ -25,7 +19,7 @@ def route_requests(spark: SparkSession, tables: Tables) -> DataFrame:
     ``NO_DATA``, ``INVALID_TYPE`` and ``COMPLETED``.
     """
     requests, ledger = read_table(spark, tables, "requests"), read_table(spark, tables, "ledger")
-    routed = with_outcome(requests, count_lines(requests, ledger))
+    routed = with_outcome(with_line_count(requests, ledger))
     return routed.select(*REQUEST_KEY, "doc_type", "line_count", "outcome", "report_name")
 
 
@@ -37,23 +31,24 @@ def empty_requests(spark: SparkSession, tables: Tables) -> DataFrame:
     """
     requests = with_period(read_table(spark, tables, "requests"))
     readable = requests.dropna(subset=["acctno", "first_day", "last_day"])
-    day, first_day, last_day = F.col("trdate"), F.col("first_day"), F.col("last_day")
-    suggestion = F.when((first_day <= last_day) & ordinal_to_date(day).isNotNull(), day)
+    first_day, last_day = F.col("first_day"), F.col("last_day")
     reason = (
-        F.when(F.bool_or(first_day > last_day), "REVERSED_PERIOD")
-        .when(F.count(day) == 0, "NO_POSTINGS")
-        .when(~F.bool_or(in_period()), "QUIET_PERIOD")
+        F.when(first_day > last_day, "REVERSED_PERIOD")
+        .when(F.col("history").isNull(), "NO_POSTINGS")
+        .otherwise("QUIET_PERIOD")
     )
+    real_days = F.filter("history.trdate", lambda day: ordinal_to_date(day).isNotNull())
     return (
-        join_days(readable, read_table(spark, tables, "ledger"), F.lit(True), "left")
-        .groupBy(*REQUEST_KEY)
-        .agg(
-            F.max("acctno").alias("acctno"),
+        with_history(readable, read_table(spark, tables, "ledger"))
+        .where(F.col("posting_count_within") == 0)
+        .withColumn("days", F.when(first_day <= last_day, real_days))
+        .select(
+            *REQUEST_KEY,
+            "acctno",
             reason.alias("reason"),
-            F.max(F.when(day < first_day, suggestion)).alias("previous_trdate"),
-            F.min(F.when(day > last_day, suggestion)).alias("next_trdate"),
+            F.array_max(F.filter("days", lambda day: day < first_day)).alias("previous_trdate"),
+            F.array_min(F.filter("days", lambda day: day > last_day)).alias("next_trdate"),
         )
-        .where(F.col("reason").isNotNull())
     )
 
 

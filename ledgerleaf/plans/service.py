@@ -6,33 +6,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerleaf.functions.requests import SUBMITTED, download_link
-from ledgerleaf.operators.periods import count_lines
 from ledgerleaf.operators.requests import rejected_forms, stamp_forms, with_outcome
 from ledgerleaf.operators.upserts import latest_per_key
 from ledgerleaf.plans.defaults import GENERATED_AT
 from ledgerleaf.plans.intake import write_request_table
-from ledgerleaf.plans.publishing import lines_to_publish
-from ledgerleaf.reports.publish import of_other_types, publish_reports, report_folder
+from ledgerleaf.plans.publishing import lines_to_serve
+from ledgerleaf.reports.publish import publish_reports, report_folder
 from ledgerleaf.sources.schemas import REQUEST_KEY, REQUESTS
-from ledgerleaf.sources.sinks import write_table
+from ledgerleaf.sources.sinks import check_replaceable, write_table
 from ledgerleaf.sources.tables import Tables, read_table
 from ledgerleaf.workspace import materialize, output_folder
 
 
-def outcomes_after_publishing(
-    requests: DataFrame, ledger: DataFrame, manifest: DataFrame
-) -> DataFrame:
-    """Each request's ``outcome``, ``line_count``, ``report_name`` and ``location``.
+def outcomes_after_publishing(requests: DataFrame, manifest: DataFrame) -> DataFrame:
+    """The requests, each that was waiting with its outcome as its status and, if any, its link.
 
-    A PDF or CSV request takes its line count from the manifest, so it is ``COMPLETED`` only if its
-    file is whole. The ledger is consulted for requests of other types alone.
+    Those also get ``served``, ``outcome``, ``line_count``, ``report_name`` and ``location``. The
+    line count comes from the manifest, so a request is ``COMPLETED`` only if its file is whole.
     """
-    counts = manifest.select(*REQUEST_KEY, "line_count", "location").unionByName(
-        count_lines(of_other_types(requests), ledger), allowMissingColumns=True
-    )
-    return with_outcome(requests, counts).select(
-        *REQUEST_KEY, "outcome", "line_count", "report_name", "location"
-    )
+    counted = requests.join(manifest.drop("report_name", "byte_count"), REQUEST_KEY, "left")
+    served = F.col("job_status").eqNullSafe(SUBMITTED)
+    found = {name: F.when(served, F.col(name)) for name in ("outcome", "line_count", "report_name")}
+    updates = {
+        "served": served,
+        "job_status": F.coalesce(found["outcome"], "job_status"),
+        "link_download": F.coalesce("location", "link_download"),
+        "doc_type": F.col("stored_type"),
+    }
+    judged = with_outcome(counted.withColumn("stored_type", F.col("doc_type")))
+    return judged.withColumns(found | updates).drop("stored_type")
+
+
+def serve_waiting(
+    spark: SparkSession, tables: Tables, requests: DataFrame, out_dir: str, generated_at: datetime
+) -> DataFrame:
+    """Publish the reports of the ``SUBMITTED`` requests; see ``outcomes_after_publishing``."""
+    lines = lines_to_serve(spark, tables, requests.where(F.col("job_status") == SUBMITTED))
+    manifest = publish_reports(lines, report_folder(spark, out_dir), generated_at)
+    return outcomes_after_publishing(requests, manifest)
 
 
 def _serve_queue(
@@ -43,18 +54,8 @@ def _serve_queue(
     The table is written last, so a run that stops early leaves every request waiting, and the next
     run publishes the same files again.
     """
-    ledger = read_table(spark, tables, "ledger")
-    waiting = requests.where(F.col("job_status") == SUBMITTED)
-    lines = lines_to_publish(spark, tables, waiting)
-    manifest = publish_reports(lines, report_folder(spark, out_dir), generated_at)
-    outcomes = materialize(outcomes_after_publishing(waiting, ledger, manifest))
-    updated = requests.join(outcomes, REQUEST_KEY, "left").withColumns(
-        {
-            "served": F.col("outcome").isNotNull(),
-            "job_status": F.coalesce("outcome", "job_status"),
-            "link_download": F.coalesce("location", "link_download"),
-        }
-    )
+    check_replaceable(requests, out_dir, "requests")
+    updated = materialize(serve_waiting(spark, tables, requests, out_dir, generated_at))
     write_request_table(updated.select(*REQUESTS.names), out_dir)
     return updated
 

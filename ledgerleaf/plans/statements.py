@@ -25,7 +25,7 @@ from ledgerleaf.plans.defaults import CYCLE_END, QUARTER_START
 from ledgerleaf.sources.schemas import LEDGER_KEY, POSTING_ORDER, REQUEST_KEY
 from ledgerleaf.sources.sinks import write_table
 from ledgerleaf.sources.tables import Tables, read_table
-from ledgerleaf.workspace import output_folder
+from ledgerleaf.workspace import materialize_measuring, output_folder
 
 
 def batch_statements(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -54,8 +54,8 @@ def monthly_statement_run(
     """The paged month-end statement of every account, with the owner's name on each line.
 
     The lines go to the table ``monthly_statements``, partitioned by ``txn_month``. Give ``months``
-    as ``yyyy-MM`` to redo only those; the whole table is returned either way. Postings with an
-    unreal date belong to no month.
+    as ``yyyy-MM`` to redo only those; the whole table is returned either way. A month that is
+    redone and no longer has postings loses its lines. Postings with an unreal date have no month.
     """
     ledger = read_table(spark, tables, "ledger").select(*SHOWN_COLUMNS)
     month = F.col("txn_month")
@@ -72,13 +72,8 @@ def monthly_statement_run(
     named = numbered.join(slices.replicate(names), ["tracct", SLICE], "left")
     paged = paginate_lines(named.fillna(UNKNOWN, ["full_name"]))
     lines = paged.select("txn_month", "page_no", "line_no", *display_columns(), "full_name")
-    return write_table(
-        lines,
-        output_folder(spark, out_dir),
-        "monthly_statements",
-        partition_by=["txn_month"],
-        keep_other_partitions=True,
-    )
+    out_dir = output_folder(spark, out_dir)
+    return write_table(lines, out_dir, "monthly_statements", ["txn_month"], only=months)
 
 
 def customer_consolidated_statements(
@@ -95,11 +90,13 @@ def customer_consolidated_statements(
         .agg(F.count("*").alias("account_count"))
         .join(read_table(spark, tables, "demography"), "cifno", "left_semi")
     )
-    postings = filter_period(ledger, start, end).join(
-        accounts.withColumnRenamed("acctno", "tracct"), "tracct"
-    )
+    in_quarter = filter_period(ledger, start, end).select(*SHOWN_COLUMNS)
+    owners = accounts.withColumnRenamed("acctno", "tracct")
+    owned = sliced_join(in_quarter, owners, account_slices(in_quarter)).drop(SLICE)
+    # Numbering reads its input up to three times, so the join is done once and written.
+    postings, counts = materialize_measuring(owned, postings=F.count("*"))
     order = [*POSTING_ORDER, "tracct"]
-    slices = Slices.fit(postings, ["cifno"], order, row_count=ledger.count())
+    slices = Slices.fit(postings, ["cifno"], order, counts["postings"])
     numbered = number_lines(sliced_join(postings, customers, slices), ["cifno"], order, slices)
     return numbered.select("cifno", "line_no", *display_columns(), "account_count")
 

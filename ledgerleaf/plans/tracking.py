@@ -19,18 +19,19 @@ from ledgerleaf.operators.ordered import (
 )
 from ledgerleaf.operators.requests import (
     WORKER_COLUMNS,
+    answer_lookups,
     shown_status,
     tracking_columns,
     with_completion,
     with_doc_type,
     worker_writes,
 )
-from ledgerleaf.operators.skew import Slices
+from ledgerleaf.operators.skew import SLICE, Slices, sliced_join
 from ledgerleaf.operators.upserts import upsert_columns
 from ledgerleaf.plans.defaults import CYCLE_END, CYCLE_START
 from ledgerleaf.plans.intake import write_request_table
+from ledgerleaf.sources.clustered import BUCKET
 from ledgerleaf.sources.schemas import REQUEST_KEY
-from ledgerleaf.sources.sinks import BUCKET
 from ledgerleaf.sources.tables import Tables, read_table
 from ledgerleaf.workspace import materialize, output_folder
 
@@ -75,21 +76,8 @@ def track_requests(spark: SparkSession, tables: Tables) -> DataFrame:
 
     Requesters can share a job id, so a lookup that is found has a row for each of them.
     """
-    typed = F.col("job_id")
-    lookups = read_table(spark, tables, "track_lookups").select(
-        "lookup_id",
-        (typed.isNull() | (typed == "")).alias("is_empty"),
-        parse_integer(typed).alias("wanted"),
-    )
-    result = (
-        F.when(F.col("is_empty"), "NO_INPUT")
-        .when(F.col("wanted").isNull(), "ERROR")
-        .when(F.col("job_id").isNull(), "NOT_FOUND")
-        .otherwise("FOUND")
-    )
-    shown = tracking_view(spark, tables)
-    answers = lookups.distinct().join(shown, F.col("wanted") == F.col("job_id"), "left")
-    return answers.select("lookup_id", result.alias("lookup_result"), *shown.columns)
+    lookups = read_table(spark, tables, "track_lookups")
+    return answer_lookups(lookups, tracking_view(spark, tables))
 
 
 def requester_tracking_board(spark: SparkSession, tables: Tables, newest: int = 20) -> DataFrame:
@@ -121,9 +109,8 @@ def status_at_lookup(spark: SparkSession, tables: Tables) -> DataFrame:
     )
     order = ["moment", "is_lookup", "event_id"]
     slices = Slices.fit(visits.unionByName(updates, allowMissingColumns=True), ["job_id"], order)
-    lookups = visits.distinct().join(
-        read_table(spark, tables, "requests").select(*REQUEST_KEY), "job_id"
-    )
+    requests = read_table(spark, tables, "requests").select(*REQUEST_KEY)
+    lookups = sliced_join(visits.distinct(), requests, slices).drop(SLICE)
     timeline = with_measures(
         lookups.unionByName(updates.distinct(), allowMissingColumns=True),
         REQUEST_KEY,

@@ -9,9 +9,10 @@ from ledgerleaf.functions.dates import epoch_millis, utc_literal
 from ledgerleaf.functions.requests import COMPLETED, FAILED, RUNNING, SUBMITTED, update_sets_status
 from ledgerleaf.functions.text import is_blank
 from ledgerleaf.plans.defaults import GENERATED_AT
+from ledgerleaf.plans.desk import RequestDesk
 from ledgerleaf.plans.intake import write_request_table
 from ledgerleaf.sources.schemas import REQUEST_KEY
-from ledgerleaf.sources.tables import Tables, read_table
+from ledgerleaf.sources.tables import Tables, has_standing_table, read_table
 from ledgerleaf.workspace import materialize, output_folder
 
 
@@ -29,8 +30,12 @@ def requeue_stalled_requests(
     than ``quiet_minutes`` at the UTC time ``now``, and no worker ever reported it complete. It
     becomes ``SUBMITTED`` again unless workers have started it ``max_attempts`` times. The result
     lists the stalled requests with their ``attempts`` and whether they were ``requeued``.
+
+    If ``out_dir`` holds a standing request table, that one is read and changed instead.
     """
-    requests = read_table(spark, tables, "requests")
+    out_dir = output_folder(spark, out_dir)
+    is_standing = has_standing_table(spark, out_dir, "requests")
+    requests = read_table(spark, out_dir if is_standing else tables, "requests")
     start_id = F.when(update_sets_status(RUNNING), F.col("update_id"))
     activity = (
         read_table(spark, tables, "request_updates")
@@ -51,10 +56,12 @@ def requeue_stalled_requests(
         .select(*REQUEST_KEY, "job_status", "attempts", "last_updated_at")
         .withColumn("requeued", F.col("attempts") < max_attempts)
     )
+    if is_standing:
+        RequestDesk(spark, tables, out_dir).requeue(stalled.where("requeued"))
+        return stalled
     status = F.when(F.col("requeued"), SUBMITTED).otherwise(F.col("job_status"))
     marked = requests.join(stalled.select(*REQUEST_KEY, "requeued"), REQUEST_KEY, "left")
-    updated = marked.withColumn("job_status", status).drop("requeued")
-    write_request_table(updated, output_folder(spark, out_dir))
+    write_request_table(marked.withColumn("job_status", status).drop("requeued"), out_dir)
     return stalled
 
 
@@ -71,16 +78,18 @@ def download_link_problems(spark: SparkSession, tables: Tables) -> DataFrame:
     problems = {
         "MISSING_LINK": is_complete & ~has_link,
         "LEFTOVER_LINK": ~is_complete & has_link,
-        "SHARED_LINK": F.col("has_other_acctno"),
         "SHARED_JOB_ID": is_complete & has_link & F.col("has_other_nip"),
     }
     found = F.array_compact(F.array(*(F.when(applies, name) for name, applies in problems.items())))
+    by_job = requests.join(_shared(requests, "job_id", "nip"), "job_id", "left")
+    # Many requests have no link. They stay out of this join, where they would meet in one task.
+    linked = requests.where(has_link)
+    by_link = linked.join(_shared(linked, "link_download", "acctno"), "link_download")
+    shown = [*REQUEST_KEY, "problem", "acctno", "job_status", "link_download"]
     return (
-        requests.join(_shared(requests, "job_id", "nip"), "job_id", "left")
-        .join(_shared(requests.where(has_link), "link_download", "acctno"), "link_download", "left")
-        .select(
-            *REQUEST_KEY, F.explode(found).alias("problem"), "acctno", "job_status", "link_download"
-        )
+        by_job.withColumn("problem", F.explode(found))
+        .select(*shown)
+        .union(by_link.withColumn("problem", F.lit("SHARED_LINK")).select(*shown))
     )
 
 

@@ -1 +1,9 @@
 """Rendering of statement lines as CSV and PDF files in a shared folder."""
+
+from pyspark import cloudpickle
+
+from ledgerleaf.reports import files, pdf_file
+
+# These modules travel with the tasks, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(files)
+cloudpickle.register_pickle_by_value(pdf_file)

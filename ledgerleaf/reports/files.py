@@ -5,151 +5,236 @@ staging folder and then renamed, so it appears whole or not at all, and a repeat
 replaces it with the same bytes.
 
 A *piece* is the text of consecutive lines of one report, within one page if it has pages. A *part*
-is a list of consecutive pieces.
+is a list of consecutive pieces. A *fragment* is a piece that is only some of a page.
 """
 
+import os
 import re
+import shutil
 import uuid
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, LocalFileSystem
 
-from ledgerleaf.reports.pdf_file import pdf_chunks
+from ledgerleaf.reports.pdf_file import Extent, file_regions, sheets_of
 
-# One row for each file written. A finished report has a ``byte_count``. A part that waits for the
-# rest of its report has the name of its ``staged_file`` instead.
+# One row for each finished report, staged part or fragment. A part has its ``staged_file`` and a
+# fragment its ``text``. Rendered lines have the columns up to that one.
 RECEIPT = pa.schema(
     {
         "job_id": pa.int64(),
         "nip": pa.int64(),
         "line_no": pa.int64(),
+        "next_line_no": pa.int64(),
         "line_count": pa.int64(),
         "report_name": pa.string(),
-        "byte_count": pa.int64(),
+        "page_no": pa.int64(),
+        "page_lines": pa.int64(),
+        "text": pa.binary(),
         "staged_file": pa.string(),
+        "region": pa.int64(),
+        "sheet_count": pa.int64(),
+        "byte_count": pa.int64(),
     }
 )
 
 _BUFFER_BYTES = 1 << 16
+_COPY_BYTES = 1 << 23
 _RECEIPTS_PER_BATCH = 1000
 
 _request_of = itemgetter("job_id", "nip")
 
 
+def open_folder(uri: str) -> tuple[FileSystem, str]:
+    """The file system of a folder that Hadoop names by ``uri``, and its path there."""
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+
+
 class ReportWriter:
     """Writes into the folder ``folder_uri``, by way of its subfolder ``staging_name``."""
 
     def __init__(self, folder_uri: str, staging_name: str, part_bytes: int) -> None:
-        self._file_system, self._folder = FileSystem.from_uri(re.sub("^s3a:", "s3:", folder_uri))
+        self._file_system, self._folder = open_folder(folder_uri)
         self._staging = f"{self._folder}/{staging_name}"
         self._has_staging = False
         self._part_bytes = part_bytes
 
     def write_parts(self, batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-        """Publish the reports that these rendered lines hold whole, and stage all other parts."""
-        for part in _parts(_pieces(batches), self._part_bytes):
-            first, last = part[0], part[-1]
-            if first["line_no"] == 1 and last["next_line_no"] > last["line_count"]:
-                yield self._publish(iter(part))
+        """Publish the reports that these lines hold whole, stage other parts, return fragments."""
+        for part in _parts(_whole_pages(_pieces(batches)), self._part_bytes):
+            receipt = part[0] | {"next_line_no": part[-1]["next_line_no"], "text": None}
+            if _is_fragment(part[0]):
+                yield part[0]
+            elif _line_total(receipt) < receipt["line_count"]:
+                yield self._stage(receipt, _contents(part))
+            elif receipt["report_name"] is None:
+                yield receipt
             else:
-                yield first | {"staged_file": self._stage(part)}
+                contents = _contents(part)
+                chunks = file_regions(contents, receipt["nip"]) if receipt["page_no"] else contents
+                yield self._publish(receipt, *self._write_draft(chunks))
+
+    def number_sheets(self, batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+        """Turn staged sheets into final bytes, now that their place in their file is known."""
+        for receipt in _rows(batches):
+            if not receipt["sheet_count"]:
+                yield receipt
+                continue
+            with self._file_system.open_input_stream(receipt["staged_file"], None) as file:
+                sheets = pa.ipc.open_stream(file).read_all()["sheet"].to_pylist()
+            before = Extent(receipt["sheets_before"], receipt["bytes_before"])
+            whole = Extent(receipt["sheets_in_all"], receipt["bytes_in_all"])
+            for region, data in enumerate(file_regions(sheets, receipt["nip"], before, whole)):
+                yield receipt | {"region": region, "staged_file": self._write_draft([data])[0]}
 
     def join_parts(self, batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-        """Publish reports by streaming their staged parts, whose receipts come in line order."""
-        receipts = (receipt for batch in batches for receipt in batch.to_pylist())
-        for _, of_report in groupby(receipts, key=_request_of):
-            yield self._publish(chain.from_iterable(map(self._read_staged, of_report)))
-
-    def _stage(self, part: list[dict]) -> str:
-        table, buffer = pa.Table.from_pylist(part), pa.BufferOutputStream()
-        with pa.ipc.new_stream(buffer, table.schema) as stream:
-            stream.write_table(table)
-        return self._write_draft([buffer.getvalue()])[0]
-
-    def _read_staged(self, receipt: dict) -> list[dict]:
-        path = f"{self._staging}/{receipt['staged_file']}"
-        with self._file_system.open_input_stream(path) as file:
-            return pa.ipc.open_stream(file).read_all().to_pylist()
-
-    def _publish(self, pieces: Iterator[dict]) -> dict:
-        first = next(pieces)
-        name, pieces = first["report_name"], _whole_report(first, pieces)
-        is_paged = first["opens_page"]
-        chunks = pdf_chunks(_pages(pieces)) if is_paged else map(itemgetter("text"), pieces)
-        draft, byte_count = self._write_draft(chunks)
-        self._file_system.move(f"{self._staging}/{draft}", f"{self._folder}/{name}")
-        return first | {"byte_count": byte_count}
-
-    def _write_draft(self, chunks: Iterable[bytes]) -> tuple[str, int]:
+        """Publish reports by joining staged files, whose receipts come by region and line."""
+        for _, receipts in groupby(_rows(batches), key=_request_of):
+            first = next(receipts)
+            if first["staged_file"] is None and first["text"] is None:
+                yield first
+            else:
+                paths = map(itemgetter("staged_file"), _whole_report(chain([first], receipts)))
+                yield self._publish(first, *self._concatenate(paths))
+
+    def _stage(self, receipt: dict, contents: list[bytes]) -> dict:
+        sizes = {"byte_count": sum(map(len, contents))}
+        if receipt["page_no"]:
+            table, buffer = pa.table({"sheet": contents}), pa.BufferOutputStream()
+            with pa.ipc.new_stream(buffer, table.schema) as stream:
+                stream.write_table(table)
+            sizes["sheet_count"], contents = len(contents), [buffer.getvalue()]
+        return receipt | sizes | {"staged_file": self._write_draft(contents)[0]}
+
+    def _publish(self, receipt: dict, draft: str, byte_count: int) -> dict:
+        self._file_system.move(draft, f"{self._folder}/{receipt['report_name']}")
+        return receipt | {"staged_file": None, "byte_count": byte_count}
+
+    def _new_draft(self) -> str:
         if not self._has_staging:
             self._file_system.create_dir(self._staging)
             self._has_staging = True
-        name = uuid.uuid4().hex
-        path = f"{self._staging}/{name}"
-        with self._file_system.open_output_stream(path, None, _BUFFER_BYTES) as file:
-            return name, sum(map(file.write, chunks))
-
+        return f"{self._staging}/{uuid.uuid4().hex}"
 
-def receipt_batches(receipts: Iterable[dict]) -> Iterator[pa.RecordBatch]:
+    def _write_draft(self, chunks: Iterable[bytes]) -> tuple[str, int]:
+        path = self._new_draft()
+        with self._file_system.open_output_stream(path, None, _BUFFER_BYTES) as file:
+            return path, sum(map(file.write, chunks))
+
+    def _concatenate(self, paths: Iterable[str]) -> tuple[str, int]:
+        """A draft of the files' bytes. A mounted file system is asked to copy them itself."""
+        if not isinstance(self._file_system, LocalFileSystem):
+            return self._write_draft(chain.from_iterable(map(self._read_in_chunks, paths)))
+        draft = self._new_draft()
+        with open(draft, "wb") as target:
+            for path in paths:
+                with open(path, "rb", buffering=0) as source:
+                    with suppress(AttributeError, OSError):  # What it does not copy is left for us.
+                        while os.copy_file_range(source.fileno(), target.fileno(), 1 << 30):
+                            pass
+                    shutil.copyfileobj(source, target, _COPY_BYTES)
+                    target.flush()
+        return draft, os.path.getsize(draft)
+
+    def _read_in_chunks(self, path: str) -> Iterator[bytes]:
+        with self._file_system.open_input_stream(path, None) as file:
+            yield from iter(lambda: file.read(_COPY_BYTES), b"")
+
+
+def receipt_batches(receipts: Iterator[dict]) -> Iterator[pa.RecordBatch]:
     """Receipts as Arrow batches of the ``RECEIPT`` schema."""
-    without_text = (receipt | {"text": None} for receipt in receipts)
-    while group := list(islice(without_text, _RECEIPTS_PER_BATCH)):
+    while group := list(islice(receipts, _RECEIPTS_PER_BATCH)):
         yield pa.RecordBatch.from_pylist(group, RECEIPT)
 
 
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())
+
+
+def _line_total(piece: dict) -> int:
+    return piece["next_line_no"] - piece["line_no"]
+
+
+def _is_fragment(piece: dict) -> bool:
+    return _line_total(piece) < piece["page_lines"]
+
+
+def _follows(last: dict, piece: dict) -> bool:
+    return last["next_line_no"] == piece["line_no"] and _request_of(last) == _request_of(piece)
+
+
+def _contents(part: list[dict]) -> list[bytes]:
+    """The compressed sheets of a part that has pages, or else its texts."""
+    if part[0]["page_no"]:
+        return [sheet for page in part for sheet in sheets_of(page["text"])]
+    return [piece["text"] for piece in part]
+
+
 def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    """Each piece as the columns of its first line, its whole ``text`` and the ``next_line_no``."""
+    """Each piece as the columns of its first row, its whole ``text`` and the ``next_line_no``."""
     for batch in filter(len, batches):
-        job_id, nip, line_no = (batch[name].to_numpy() for name in ("job_id", "nip", "line_no"))
-        continues = (job_id[1:] == job_id[:-1]) & (nip[1:] == nip[:-1]) & (np.diff(line_no) == 1)
-        continues &= ~batch["opens_page"].to_numpy(zero_copy_only=False)[1:]
+        line_no, next_line_no = batch["line_no"].to_numpy(), batch["next_line_no"].to_numpy()
+        continues = line_no[1:] == next_line_no[:-1]
+        for values in (batch[name].to_numpy() for name in ("job_id", "nip", "page_no")):
+            continues &= values[1:] == values[:-1]
         bounds = np.flatnonzero(np.concatenate([[True], ~continues, [True]]))
         texts = pa.ListArray.from_arrays(bounds, batch["text"].cast(pa.binary()))
         yield from (
-            batch.drop_columns("text")
+            batch.drop_columns(["text", "next_line_no"])
             .take(bounds[:-1])
             .append_column("text", pc.binary_join(texts, b""))
-            .append_column("next_line_no", pa.array(line_no[bounds[1:] - 1] + 1))
+            .append_column("next_line_no", pa.array(next_line_no[bounds[1:] - 1]))
             .to_pylist()
         )
 
 
+def _whole_pages(pieces: Iterable[dict]) -> Iterator[dict]:
+    """Put together the pages within which an Arrow batch ended."""
+    last = None
+    for piece in pieces:
+        if last and _is_fragment(last) and _follows(last, piece):
+            if last["page_no"] == piece["page_no"]:
+                last.update(text=last["text"] + piece["text"], next_line_no=piece["next_line_no"])
+                continue
+        if last:
+            yield last
+        last = piece
+    if last:
+        yield last
+
+
 def _parts(pieces: Iterable[dict], part_bytes: int) -> Iterator[list[dict]]:
-    """Group consecutive pieces, up to about ``part_bytes`` at a time."""
-    part, size, expected = [], 0, None
+    """Group consecutive pieces, up to about ``part_bytes`` at a time. A fragment stays alone."""
+    part, size = [], 0
     for piece in pieces:
-        if part and (size >= part_bytes or (_request_of(piece), piece["line_no"]) != expected):
+        if _is_fragment(piece):
+            yield [piece]
+            continue
+        if part and (size >= part_bytes or not _follows(part[-1], piece)):
             yield part
             part, size = [], 0
         part.append(piece)
         size += len(piece["text"])
-        expected = (_request_of(piece), piece["next_line_no"])
     if part:
         yield part
 
 
-def _whole_report(first: dict, rest: Iterable[dict]) -> Iterator[dict]:
-    """Pass the pieces on, and fail before the file is renamed unless every line came once."""
-    next_line_no, is_unbroken = 1, True
-    for piece in chain([first], rest):
-        is_unbroken &= piece["line_no"] == next_line_no
-        next_line_no = piece["next_line_no"]
-        yield piece
-    if not is_unbroken or next_line_no != first["line_count"] + 1:
-        raise ValueError(f"The lines of request {_request_of(first)} do not make a whole report.")
-
-
-def _pages(pieces: Iterable[dict]) -> Iterator[bytes]:
-    """Each page's text. A page has several pieces where a batch, slice or file ended within it."""
-    page = b""
-    for piece in pieces:
-        if piece["opens_page"] and page:
-            yield page
-            page = b""
-        page += piece["text"]
-    yield page
+def _whole_report(receipts: Iterable[dict]) -> Iterator[dict]:
+    """Pass receipts on, and fail before the file is renamed unless every line came once."""
+    for _, of_region in groupby(receipts, key=itemgetter("region")):
+        next_line_no = 1
+        for receipt in of_region:
+            if receipt["line_no"] != next_line_no or receipt["staged_file"] is None:
+                next_line_no = None
+                break
+            next_line_no = receipt["next_line_no"]
+            yield receipt
+        if next_line_no != receipt["line_count"] + 1:
+            request = _request_of(receipt)
+            raise ValueError(f"The lines of request {request} do not make a whole report.")

@@ -2,7 +2,8 @@
 
 Every line moves the origin down by one row and draws itself there, so a page is just its lines'
 text in order. Values are set in a fixed-width font, which makes it plain arithmetic to fit them in
-their cells. Nothing is ever cut off: a long value is wrapped and set smaller.
+their cells. Nothing is ever cut off: a long value is wrapped, and what does not fit at a legible
+size continues in a note. A character that the font lacks is shown by its code, like ``[U+1F381]``.
 
 The commands used: ``cm`` moves the origin; ``re`` is a rectangle, which ``S`` outlines and ``f``
 fills; ``g``, ``G`` and ``rg`` pick colours; text stands between ``BT`` and ``ET``, where ``Tf``
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from ledgerleaf.functions.documents import FIRST_PAGE_LINES, PAGE_LINES
 from ledgerleaf.operators.customers import HEADER_LABELS
 from ledgerleaf.operators.statements import LINE_COLUMNS, LINE_HEADINGS
-from ledgerleaf.reports.pdf_file import PAGE_HEIGHT, PAGE_WIDTH
+from ledgerleaf.reports.pdf_file import NOTE_FONT, NOTE_MARK, PAGE_HEIGHT, PAGE_WIDTH
 from ledgerleaf.session import built_once
 
 CUSTOMER_TITLE = "INFORMASI NASABAH"
@@ -35,6 +36,8 @@ _GLYPH_WIDTH = 0.6
 
 _NEXT_ROW = f"1 0 0 1 0 -{_ROW_HEIGHT} cm"
 _FREE_TEXT = ("description", "txn_type")
+_IN_FONT = r"[ -~\xA0-\xFF]"
+_CONTINUED = "[...]"
 
 
 def _join(*pieces: Column | str) -> Column:
@@ -68,46 +71,61 @@ _CELLS = {
 }
 
 
-def _free_text(text: Column, box: _Box) -> Column:
+def _free_text(text: Column, box: _Box, label: Column) -> Column:
     """Any text in a box. Most is short, plain ASCII and needs neither escaping nor wrapping."""
     is_simple = text.rlike(rf"\A[ -~&&[^()\\]]{{0,{box.capacity}}}\z")
     simple = _join(f"{box.move_to_start}(", text, ")Tj\n")
-    return F.when(is_simple, simple).when(text.isNotNull(), _wrapped_text(text, box))
+    return F.when(is_simple, simple).when(text.isNotNull(), _wrapped_text(text, box, label))
 
 
-def _wrapped_text(text: Column, box: _Box) -> Column:
-    """Text in as many rows as let it be set largest.
+def _drawable(text: Column) -> Column:
+    """The text with white space as blanks, and with codes for what lies outside Latin-1."""
 
-    The font has Latin-1 only and shows ``?`` for other characters. The exact text is attached for
-    searching and copying.
-    """
+    def shown(run: Column) -> Column:
+        return F.when(run.rlike(_IN_FONT), run).otherwise(F.format_string("[U+%04X]", F.ascii(run)))
 
-    def draw_row(row: Column) -> Column:
-        latin = F.regexp_replace(F.regexp_replace(row, r"\s", " "), r"[^ -~\xA0-\xFF]", "?")
-        return _join("<", F.hex(F.encode(latin, "ISO-8859-1")), ">'")
+    runs = F.regexp_extract_all(F.regexp_replace(text, r"\s", " "), F.lit(f"(?s){_IN_FONT}+|."), 0)
+    return F.array_join(F.transform(runs, shown), "")
 
-    length = F.length(text)
-    filling_the_box = F.sqrt(length * (_GLYPH_WIDTH * box.height / box.width))
-    row_count = F.ceil(F.least(length / box.capacity, filling_the_box))
-    row_length = F.greatest(F.lit(box.capacity), F.ceil(length / row_count))
-    size = F.least(
-        F.lit(float(box.font)), box.height / row_count, box.width / _GLYPH_WIDTH / row_length
-    )
-    rows = F.regexp_extract_all(text, F.format_string("(?s).{1,%d}", row_length), 0)
-    return F.format_string(
-        "/Span<</ActualText<%1$s>>>BDC/Mono %2$.4f Tf %2$.4f TL "
-        f"1 0 0 1 {box.left} %3$.4f Tm%4$s EMC/Mono {box.font} Tf\n",
-        F.hex(F.encode(text, "UTF-16")),
-        size,
-        box.middle + size * (row_count / 2 + 0.2),
-        F.array_join(F.transform(rows, draw_row), ""),
-    )
+
+def _rows(drawable: Column, row_length: int, prefix: str = "") -> Column:
+    rows = F.regexp_extract_all(drawable, F.lit(f".{{1,{row_length}}}"), 0)
+    codes = F.transform(rows, lambda row: F.hex(F.encode(row, "ISO-8859-1")))
+    return _join(f"{prefix}<", F.array_join(codes, f">'{prefix}<"), ">'")
+
+
+def _wrapped_text(text: Column, box: _Box, label: Column) -> Column:
+    """Text in rows of a smaller size; the rest goes to a note under ``label``.
+
+    The exact text is attached for searching and copying.
+    """
+    size = max(NOTE_FONT, box.font - 2)
+    row_length, max_rows = int(box.width / (_GLYPH_WIDTH * size)), box.height // size
+    kept = row_length * max_rows - len(_CONTINUED)
+
+    def draw(shown: Column) -> Column:
+        overflows = F.length(shown) > row_length * max_rows
+        in_box = F.when(overflows, _join(F.left(shown, F.lit(kept)), _CONTINUED)).otherwise(shown)
+        note = _join(label, f": {_CONTINUED}", F.substr(shown, F.lit(kept + 1)))
+        note_rows = _rows(note, int(_TABLE_WIDTH / (_GLYPH_WIDTH * NOTE_FONT)), NOTE_MARK)
+        return F.format_string(
+            f"/Span<</ActualText<%s>>>BDC/Mono {size} Tf {size} TL "
+            f"1 0 0 1 {box.left} %.1f Tm%s EMC/Mono {box.font} Tf%s\n",
+            F.hex(F.encode(text, "UTF-16")),
+            box.middle + size * (F.ceil(F.length(in_box) / row_length) / 2 + 0.2),
+            _rows(in_box, row_length),
+            F.when(overflows, note_rows).otherwise(""),
+        )
+
+    # As the argument of a lambda, the drawable text is computed once.
+    return F.transform(F.array(_drawable(text)), draw)[0]
 
 
 def _cell(name: str) -> Column:
     box = _CELLS[name]
     if name in _FREE_TEXT:
-        return _free_text(F.col(name), box)
+        label = F.format_string(f"NO %d, {LINE_HEADINGS[name]}", "line_no")
+        return _free_text(F.col(name), box, label)
     # Numbers, dates and times need no escaping. One that is too long is narrowed.
     text = F.col(name).cast("string")
     aligned = F.lpad(text, box.capacity, " ") if name == "amount_text" else text
@@ -117,17 +135,6 @@ def _cell(name: str) -> Column:
     return F.when(F.length(text) > box.capacity, narrowed).when(text.isNotNull(), plain)
 
 
-def _watermark(stamp: Column) -> Column:
-    """The stamp in faint grey, tiled over the whole page at a slant of 30 degrees."""
-    across, down, step_x, step_y = 7, 13, 140, 80
-    row = _join(
-        F.repeat(_join("(", stamp, f")Tj {step_x} 0 Td"), across),
-        f" {-across * step_x} {step_y} Td\n",
-    )
-    start = "q/Faint gs 0.5 g BT/Bold 18 Tf 0.866 -0.5 0.5 0.866 -340 215 Tm\n"
-    return _join(start, F.repeat(row, down), "ET Q\n")
-
-
 def _label(text: str, left: int, baseline: int, font: int) -> str:
     return f"/Bold {font} Tf 1 0 0 1 {left} {baseline} Tm({text})Tj\n"
 
@@ -152,18 +159,18 @@ def draw_customer_section() -> Column:
         pieces += [
             _label(f"{label}:", left, top, _HEADER_FONT),
             f"/Mono {_HEADER_FONT} Tf ",
-            _free_text(F.col(name), box),
+            _free_text(F.col(name), box, F.lit(label)),
         ]
     pieces.append(_label(LINES_TITLE, 0, _TITLE_FONT - height, _TITLE_FONT))
     return _join(*pieces, f"ET 1 0 0 1 0 -{height} cm\n")
 
 
-def draw_page_top(stamp: Column, customer_section: Column) -> Column:
+def draw_page_top(customer_section: Column) -> Column:
     """What precedes a page's first line. ``customer_section`` is null on later pages."""
     origin = (
         f"1 0 0 1 {(PAGE_WIDTH - _TABLE_WIDTH) / 2:g} {PAGE_HEIGHT - _TOP_MARGIN} cm 0.5 G 0.3 w\n"
     )
-    return _join(_watermark(stamp), origin, customer_section, _column_headings())
+    return _join(origin, customer_section, _column_headings())
 
 
 @built_once
@@ -175,4 +182,4 @@ def draw_line() -> Column:
 
 def draw_footer(footer: Column) -> Column:
     """What follows a document's last line."""
-    return _join(f"BT/Mono {_HEADER_FONT} Tf 0 -28 Td(", footer, ")Tj ET\n")
+    return _join(f"BT/Mono {_HEADER_FONT} Tf 0 -16 Td(", footer, ")Tj ET\n")

@@ -1,66 +1,110 @@
-"""Wrapping finished page drawings in the objects and index that make a PDF file."""
+"""Wrapping page drawings in the objects and index that make a PDF file.
 
+A page becomes one *sheet*, and more if its notes do not fit at its foot. A file has three regions:
+the sheets' objects, the list of sheets, and the index of all objects. Numbers have a fixed width,
+so a task can write its share of each region knowing only how many sheets and bytes come before.
+"""
+
+import re
 import struct
-from array import array
-from collections.abc import Iterable, Iterator, Sequence
+import zlib
+from collections.abc import Sequence
+from typing import NamedTuple
 
 # A letter-size page, in points.
 PAGE_WIDTH, PAGE_HEIGHT = 612, 792
 
-# What a drawing may name: the fonts /Bold and /Mono, and the nearly transparent ink /Faint.
-_RESOURCES = (
+# A drawing gives each row of a note as a comment line that starts like this.
+NOTE_MARK = "\n%note "
+NOTE_FONT = 6
+
+_NOTE_ROW = re.compile(re.escape(NOTE_MARK).encode() + rb"(.*)")
+_NOTE_ROWS_AT_FOOT, _NOTE_ROWS_ON_SHEET = 9, 97
+_NOTES = b"BT/Mono %d Tf 7 TL 24 %%d Td\n%%b\nET\n" % NOTE_FONT
+_FOOT_TOP, _SHEET_TOP = 85, 736
+
+_CATALOG, _TREE, _STAMP, _INDEX, _FIRST_SHEET = range(1, 6)
+_SIGNATURE = b"%PDF-1.5\n"
+_BOX = b"[0 0 %d %d]" % (PAGE_WIDTH, PAGE_HEIGHT)
+# What a drawing may name: the fonts /Bold and /Mono.
+_FONTS = (
     b"/Font<</Bold<</Type/Font/Subtype/Type1/BaseFont/Helvetica-Bold>>"
     b"/Mono<</Type/Font/Subtype/Type1/BaseFont/Courier/Encoding/WinAnsiEncoding>>>>"
-    b"/ExtGState<</Faint<</ca 0.08>>>>"
 )
-_SIGNATURE = b"%PDF-1.5\n"
-_CATALOG, _PAGE_TREE, _FIRST_PAGE = 1, 2, 3
-_TEXT_INDEX_LIMIT = 10**10
-
-
-def pdf_chunks(drawings: Iterable[bytes]) -> Iterator[bytes]:
-    """The bytes of a PDF file with one page for each drawing, holding one page at a time."""
-    offsets = array("q", [0] * _FIRST_PAGE)
-    position = len(_SIGNATURE)
-
-    def indexed(number: int, body: bytes) -> bytes:
-        nonlocal position
-        chunk = b"%d 0 obj\n%b\nendobj\n" % (number, body)
-        offsets[number] = position
-        position += len(chunk)
-        return chunk
-
-    yield _SIGNATURE + indexed(_CATALOG, b"<</Type /Catalog /Pages %d 0 R>>" % _PAGE_TREE)
-    for drawing in drawings:
-        number = len(offsets)
-        offsets.extend([0, 0])
-        page = b"<</Type /Page /Parent %d 0 R /Contents %d 0 R>>" % (_PAGE_TREE, number + 1)
-        contents = b"<</Length %d>>\nstream\n%b\nendstream" % (len(drawing), drawing)
-        yield indexed(number, page) + indexed(number + 1, contents)
-
-    pages = range(_FIRST_PAGE, len(offsets), 2)
-    kids = b" ".join(b"%d 0 R" % number for number in pages)
-    tree = b"<</Type /Pages /Count %d /Kids [%b] /MediaBox [0 0 %d %d] /Resources <<%b>> >>"
-    yield indexed(_PAGE_TREE, tree % (len(pages), kids, PAGE_WIDTH, PAGE_HEIGHT, _RESOURCES))
-    if position < _TEXT_INDEX_LIMIT:
-        yield from _text_index(offsets)
-    else:
-        offsets.append(position)
-        yield from _binary_index(offsets)
-    yield b"startxref\n%d\n%%%%EOF\n" % position
-
-
-def _text_index(offsets: Sequence[int]) -> Iterator[bytes]:
-    """The index that every reader knows. Its offsets have ten digits."""
-    yield b"xref\n0 %d\n0000000000 65535 f \n" % len(offsets)
-    yield from (b"%010d 00000 n \n" % offset for offset in offsets[1:])
-    yield b"trailer\n<</Size %d /Root %d 0 R>>\n" % (len(offsets), _CATALOG)
-
-
-def _binary_index(offsets: Sequence[int]) -> Iterator[bytes]:
-    """The index of a file of 10 GB or more. It is itself the last object in ``offsets``."""
-    entry, size = struct.Struct(">BQB"), len(offsets)
-    yield b"%d 0 obj\n<</Type /XRef /Size %d /Root %d 0 R " % (size - 1, size, _CATALOG)
-    yield b"/W [1 8 1] /Length %d>>\nstream\n" % (entry.size * size)
-    yield from (entry.pack(offset > 0, offset, 0) for offset in offsets)
-    yield b"\nendstream\nendobj\n"
+_CATALOG_OBJECT = b"%d 0 obj\n<</Type /Catalog /Pages %d 0 R>>\nendobj\n" % (_CATALOG, _TREE)
+_PAGE_OBJECT = b"%%-10d 0 obj\n<</Type /Page /Parent %d 0 R /Contents %%10d 0 R>>\nendobj\n" % _TREE
+_STREAM_OBJECT = (
+    b"%-10d 0 obj\n<<%b/Filter/FlateDecode/Length %10d>>\nstream\n%b\nendstream\nendobj\n"
+)
+_SHEET_OVERHEAD = len(_PAGE_OBJECT % (0, 0) + _STREAM_OBJECT % (0, b"", 0, b""))
+_KID = b"%10d 0 R\n"
+_INDEX_ENTRY = ">BQB"
+_INDEX_ENTRY_BYTES = struct.calcsize(_INDEX_ENTRY)
+
+
+class Extent(NamedTuple):
+    """A number of sheets, and the bytes of their compressed drawings."""
+
+    sheets: int = 0
+    size: int = 0
+
+
+def sheets_of(page: bytes) -> list[bytes]:
+    """The compressed drawings of a page, with its stamp and notes."""
+    rows = _NOTE_ROW.findall(page)
+    drawings = [page]
+    if rows:
+        at_foot = _NOTES % (_FOOT_TOP, b"\n".join(rows[:_NOTE_ROWS_AT_FOOT]))
+        drawings = [b"q %b Q\n%b" % (_NOTE_ROW.sub(b"", page), at_foot)]
+    for first in range(_NOTE_ROWS_AT_FOOT, len(rows), _NOTE_ROWS_ON_SHEET):
+        some = rows[first : first + _NOTE_ROWS_ON_SHEET]
+        drawings.append(_NOTES % (_SHEET_TOP, b"\n".join(some)))
+    return [zlib.compress(b"/Stamp Do\n" + drawing, 3) for drawing in drawings]
+
+
+def _stamp_object(stamp: int) -> bytes:
+    """The stamp in faint grey, tiled over a whole sheet at a slant of 30 degrees."""
+    across, down, step_x, step_y = 7, 13, 140, 80
+    row = b"(%d)Tj %d 0 Td" % (stamp, step_x) * across + b" %d %d Td\n" % (-across * step_x, step_y)
+    start = b"/Faint gs 0.5 g BT/Bold 18 Tf 0.866 -0.5 0.5 0.866 -340 215 Tm\n"
+    drawing = zlib.compress(start + row * down + b"ET\n", 3)
+    resources = _FONTS + b"/ExtGState<</Faint<</ca 0.08>>>>"
+    form = b"/Type/XObject/Subtype/Form/BBox%b/Resources<<%b>>" % (_BOX, resources)
+    return _STREAM_OBJECT % (_STAMP, form, len(drawing), drawing)
+
+
+def file_regions(
+    sheets: Sequence[bytes], stamp: int, before: Extent = Extent(), whole: Extent | None = None
+) -> list[bytes]:
+    """What consecutive sheets add to each region of a file. By default they are all its sheets."""
+    whole = whole or Extent(len(sheets), sum(map(len, sheets)))
+    head = _SIGNATURE + _CATALOG_OBJECT + _stamp_object(stamp)
+    tree_start = b"%d 0 obj\n<</Type /Pages /Count %d /Kids [\n" % (_TREE, whole.sheets)
+    resources = b"%b/XObject<</Stamp %d 0 R>>" % (_FONTS, _STAMP)
+    tree_end = b"] /MediaBox %b /Resources <<%b>> >>\nendobj\n" % (_BOX, resources)
+    tree_at = len(head) + whole.size + whole.sheets * _SHEET_OVERHEAD
+    index_at = tree_at + len(tree_start) + whole.sheets * len(_KID % 0) + len(tree_end)
+
+    objects, kids, index = [], [], []
+    if not before.sheets:
+        size = _FIRST_SHEET + 2 * whole.sheets
+        index_start = b"%d 0 obj\n<</Type /XRef /Size %d /Root %d 0 R " % (_INDEX, size, _CATALOG)
+        index_start += b"/W [1 8 1] /Length %d>>\nstream\n" % (size * _INDEX_ENTRY_BYTES)
+        fixed = [0, len(_SIGNATURE), tree_at, len(_SIGNATURE + _CATALOG_OBJECT), index_at]
+        objects, kids = [head], [tree_start]
+        index = [index_start, *(struct.pack(_INDEX_ENTRY, at > 0, at, 0) for at in fixed)]
+
+    at = len(head) + before.size + before.sheets * _SHEET_OVERHEAD
+    for place, sheet in enumerate(sheets, before.sheets):
+        number = _FIRST_SHEET + 2 * place
+        kids.append(_KID % number)
+        contents = _STREAM_OBJECT % (number + 1, b"", len(sheet), sheet)
+        for body in (_PAGE_OBJECT % (number, number + 1), contents):
+            objects.append(body)
+            index.append(struct.pack(_INDEX_ENTRY, 1, at, 0))
+            at += len(body)
+
+    if before.sheets + len(sheets) == whole.sheets:
+        kids.append(tree_end)
+        index.append(b"\nendstream\nendobj\nstartxref\n%d\n%%%%EOF\n" % index_at)
+    return [b"".join(region) for region in (objects, kids, index)]

@@ -2,31 +2,32 @@
 
 Lines are rendered and written by the task that holds them, without another shuffle. Numbering
 leaves a statement's lines together and in order, so nearly every report is finished at once. The
-parts of a longer one are written in parallel, and a last step copies their bytes into the single
-file that the requester downloads.
+parts of a longer one get their final bytes in parallel; for a PDF, prefix sums over the parts tell
+each its object numbers and offsets. The last step only joins those bytes into the single file that
+the requester downloads.
 """
 
 from collections.abc import Callable, Iterator
 from datetime import datetime
 
 from pyarrow import RecordBatch
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgerleaf.functions.dates import quotient
-from ledgerleaf.functions.documents import row_on_page
+from ledgerleaf.functions.documents import lines_on_page, page_of, row_on_page
 from ledgerleaf.functions.requests import DOC_TYPES, PDF
 from ledgerleaf.operators.documents import header_on_first_line, marks
-from ledgerleaf.operators.periods import match_requests
+from ledgerleaf.operators.ordered import so_far, whole
+from ledgerleaf.operators.periods import Demand, match_requests
 from ledgerleaf.operators.requests import own_report_name, with_doc_type
 from ledgerleaf.operators.skew import Slices
 from ledgerleaf.operators.statements import statement_lines
-from ledgerleaf.reports import files, pdf_drawing, pdf_file
+from ledgerleaf.reports import pdf_drawing
 from ledgerleaf.reports.csv_text import csv_text
 from ledgerleaf.reports.files import RECEIPT, ReportWriter, receipt_batches
-from ledgerleaf.session import task_count
+from ledgerleaf.session import built_once, task_count
 from ledgerleaf.sources.schemas import REQUEST_KEY
 from ledgerleaf.workspace import (
     materialize,
@@ -36,17 +37,13 @@ from ledgerleaf.workspace import (
     temporary_folder,
 )
 
-# These modules travel with the tasks, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(files)
-cloudpickle.register_pickle_by_value(pdf_file)
-
 # What a line must know about its request, besides the account, to be published.
 REPORT_COLUMNS = [*REQUEST_KEY, "start_date", "end_date", "doc_type", "line_count"]
 
 # How much of a report a task holds in memory.
 PART_BYTES = 16 * 2**20
 
-_LINES_PER_RUN = 20_000
+_PAGES_PER_RUN = 600
 
 
 def report_folder(spark: SparkSession, out_dir: str | None) -> str:
@@ -59,35 +56,43 @@ def of_types(requests: DataFrame, doc_types: tuple[str, ...] = DOC_TYPES) -> Dat
     return with_doc_type(requests).where(F.col("doc_type").isin(*doc_types))
 
 
-def of_other_types(requests: DataFrame) -> DataFrame:
-    """The requests that ask for a type that cannot be published."""
-    return with_doc_type(requests).where(~F.col("doc_type").isin(*DOC_TYPES))
-
-
 def report_lines(
     requests: DataFrame,
     ledger: DataFrame,
-    request_headers: DataFrame | None = None,
+    owners: DataFrame | None = None,
     slices: Slices | None = None,
+    demand: Demand | None = None,
 ) -> DataFrame:
-    """The statement lines of requests chosen by ``of_types``, with their ``REPORT_COLUMNS``.
+    """The statement lines of requests whose type is normalized, with their ``REPORT_COLUMNS``.
 
-    Documents also need their ``request_headers``, which are kept on each one's first line.
+    Documents also need the ``account_headers`` of their ``owners``, kept on each one's first line.
     """
-    postings = match_requests(requests, ledger, slices, numbered=True, details=request_headers)
-    header = [] if request_headers is None else header_on_first_line()
+    postings = match_requests(
+        requests, ledger, slices, numbered=True, details=owners, demand=demand
+    )
+    header = [] if owners is None else header_on_first_line()
     return statement_lines(postings, *REPORT_COLUMNS, *header)
 
 
 def in_file_order(lines: DataFrame) -> DataFrame:
-    """Regroup lines that a join has scattered. Any order gives the same files, but more slowly."""
-    runs = lines.repartition(*REQUEST_KEY, quotient(F.col("line_no"), _LINES_PER_RUN))
+    """Deal reports out to all tasks, in runs of whole pages. Any order gives the same files.
+
+    Writing costs by the file rather than by the byte, so the task count is not left to the size.
+    """
+    run = quotient(page_of(F.col("line_no")), _PAGES_PER_RUN)
+    runs = lines.repartition(task_count(lines.sparkSession), *REQUEST_KEY, run)
     return runs.sortWithinPartitions(*REQUEST_KEY, "line_no")
 
 
+def spread_reports(stored_lines: DataFrame) -> DataFrame:
+    """Stored lines ``in_file_order`` if they lie in too few files to keep all cores writing."""
+    cores = stored_lines.sparkSession.sparkContext.defaultParallelism
+    return in_file_order(stored_lines) if len(stored_lines.inputFiles()) < cores else stored_lines
+
+
 def export_csv(lines: DataFrame, folder: str, part_bytes: int = PART_BYTES) -> DataFrame:
     """Publish the ``report_lines`` of CSV requests. Return the manifest, as ``publish_reports``."""
-    return _write_files(_render(lines, csv_text(), opens_page=F.lit(False)), folder, part_bytes)
+    return _write_files(_render(lines, csv_text()), folder, part_bytes)
 
 
 def publish_reports(
@@ -97,36 +102,55 @@ def publish_reports(
 
     A report replaces an earlier copy of itself and touches no other file. The result is the
     manifest of finished files: the request's key, ``report_name``, ``location``, ``line_count``
-    and ``byte_count``.
+    and ``byte_count``. A request of another type gets no file, and only its ``line_count``.
     """
     line_no, is_pdf = F.col("line_no"), F.col("doc_type") == PDF
-    opens_page = is_pdf & (row_on_page(line_no) == 0)
-    stamp, footer = marks(generated_at)
+    _, footer = marks(generated_at)
     customer_section = F.when(line_no == 1, pdf_drawing.draw_customer_section())
     pdf_text = F.concat_ws(
         "",
-        F.when(opens_page, pdf_drawing.draw_page_top(stamp, customer_section)),
+        F.when(row_on_page(line_no) == 0, pdf_drawing.draw_page_top(customer_section)),
         pdf_drawing.draw_line(),
         F.when(line_no == F.col("line_count"), pdf_drawing.draw_footer(footer)),
     )
     text = F.when(is_pdf, pdf_text).otherwise(csv_text())
-    return _write_files(_render(lines, text, opens_page), folder, part_bytes)
+    return _write_files(_render(lines, text), folder, part_bytes)
+
+
+@built_once
+def _placing_columns() -> tuple[Column, ...]:
+    """Where a line belongs. Of a type that gets no file, the first line stands for all."""
+    line_no, line_count, doc_type = map(F.col, ["line_no", "line_count", "doc_type"])
+    is_pdf = doc_type == PDF
+    last_covered = F.when(doc_type.isin(*DOC_TYPES), line_no).otherwise(line_count)
+    return (
+        *map(F.col, [*REQUEST_KEY, "line_no"]),
+        (last_covered + 1).alias("next_line_no"),
+        line_count,
+        F.when(line_no == 1, own_report_name("account_no")).alias("report_name"),
+        F.when(is_pdf, page_of(line_no)).otherwise(0).alias("page_no"),
+        F.when(is_pdf, lines_on_page(line_no, line_count)).otherwise(0).alias("page_lines"),
+    )
 
 
-def _render(lines: DataFrame, text: Column, opens_page: Column) -> DataFrame:
-    return lines.select(
-        *REQUEST_KEY,
-        "line_no",
-        "line_count",
-        F.when(F.col("line_no") == 1, own_report_name("account_no")).alias("report_name"),
-        opens_page.alias("opens_page"),
-        text.alias("text"),
-    )
+def _render(lines: DataFrame, text: Column) -> DataFrame:
+    wanted = lines.where(F.col("doc_type").isin(*DOC_TYPES) | (F.col("line_no") == 1))
+    return wanted.select(*_placing_columns(), text.alias("text"))
+
+
+def _with_extents(receipts: DataFrame) -> DataFrame:
+    """Add the sheets and bytes before each part and in its report. A part is one short row."""
+    report, extents = Window.partitionBy(*REQUEST_KEY).orderBy("line_no"), {}
+    for unit, own in {"sheets": F.col("sheet_count"), "bytes": F.col("byte_count")}.items():
+        extents[f"{unit}_before"] = F.sum(own).over(so_far(report)) - own
+        extents[f"{unit}_in_all"] = F.sum(own).over(whole(report))
+    return receipts.withColumns(extents)
 
 
 def _write_files(rendered: DataFrame, folder: str, part_bytes: int) -> DataFrame:
     spark = rendered.sparkSession
     folder_uri = qualified_uri(spark, folder)
+    is_staged, is_fragment = F.col("staged_file").isNotNull(), F.col("text").isNotNull()
     with temporary_folder(spark, folder) as staging_name:
 
         def in_tasks(step: Callable, rows: DataFrame) -> DataFrame:
@@ -136,18 +160,28 @@ def _write_files(rendered: DataFrame, folder: str, part_bytes: int) -> DataFrame
 
             return rows.mapInArrow(run, from_arrow_schema(RECEIPT))
 
-        written = in_tasks(ReportWriter.write_parts, rendered)
-        receipts, counts = materialize_measuring(written, staged=F.count("staged_file"))
-        if counts["staged"]:
-            # Few rows stand for many bytes here, so the task count is not left to their size.
-            staged = (
-                receipts.where(F.col("staged_file").isNotNull())
-                .repartition(min(counts["staged"], task_count(spark)), *REQUEST_KEY)
-                .sortWithinPartitions(*REQUEST_KEY, "line_no")
-            )
-            receipts = receipts.unionByName(materialize(in_tasks(ReportWriter.join_parts, staged)))
+        receipts, counts = materialize_measuring(
+            in_tasks(ReportWriter.write_parts, rendered),
+            unfinished=F.count_if(is_staged | is_fragment),
+            fragments=F.count_if(is_fragment),
+            paged=F.count("sheet_count"),
+        )
+        # Few rows stand for many bytes here, so the task count is not left to their size.
+        if tasks := min(counts["unfinished"], task_count(spark)):
+
+            def by(rows: DataFrame, *keys: str) -> DataFrame:
+                dealt = rows.repartition(tasks, *REQUEST_KEY, *keys)
+                return dealt.sortWithinPartitions(*REQUEST_KEY, "region", "line_no")
+
+            parts = receipts.where(is_staged)
+            if counts["fragments"]:
+                pages = by(receipts.where(is_fragment), "page_no")
+                parts = parts.union(in_tasks(ReportWriter.write_parts, pages))
+            if counts["fragments"] or counts["paged"]:
+                parts = in_tasks(ReportWriter.number_sheets, by(_with_extents(parts), "line_no"))
+            receipts = receipts.union(materialize(in_tasks(ReportWriter.join_parts, by(parts))))
     # A link is used from elsewhere, so it must not depend on the working directory.
     link_base = folder if folder.startswith("/") else folder_uri
     location = F.concat(F.lit(f"{link_base}/"), "report_name").alias("location")
-    finished = receipts.where(F.col("byte_count").isNotNull())
+    finished = receipts.where(~is_staged & ~is_fragment)
     return finished.select(*REQUEST_KEY, "report_name", location, "line_count", "byte_count")

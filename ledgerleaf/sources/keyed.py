@@ -1,4 +1,4 @@
-"""The Parquet tables that streams write, one folder for each micro-batch.
+"""The Parquet tables that streams and repeated runs write, one folder for each batch.
 
 Spark may run a batch again after a stop. The batch then overwrites its own folder, and reads the
 table as it was before it, so nothing is lost or counted twice.
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from ledgerleaf.operators.upserts import latest_per_key
-from ledgerleaf.workspace import matching_paths
+from ledgerleaf.workspace import is_file, matching_paths
 
 BATCH_ID = "batch_id"
 REMOVED = "is_removed"
@@ -36,6 +36,15 @@ class BatchLog:
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(self._path(batch_id))
 
+    def append_row(self, batch_id: int, **values: object) -> None:
+        """Write a batch that is a single row."""
+        columns = (F.lit(values[c.name]).cast(c.dataType).alias(c.name) for c in self.schema)
+        self.append(self.spark.range(1, numPartitions=1).select(*columns), batch_id)
+
+    def has(self, batch_id: int) -> bool:
+        """Whether a batch was written completely."""
+        return is_file(self.spark, f"{self._path(batch_id)}/_SUCCESS")
+
     def batch_ids(self, after: int | None = None, before: int | None = None) -> list[int]:
         """The batches that were written completely, in order."""
         markers = matching_paths(self.spark, f"{self._path('*')}/_SUCCESS")
@@ -64,8 +73,9 @@ class KeyedTable:
 
     A batch writes only the rows it changes. Every ``compact_every`` batches the changes are merged,
     which keeps reads cheap. The snapshot is only rewritten once they are a good part of its size,
-    so the cost of writing follows the changes and not the table. Superseded folders are left for
-    the operator's retention policy to expire.
+    so the cost of writing follows the changes and not the table. Snapshots and merged changes lie
+    in key order, so a filter on the leading key columns reads little of them. Superseded folders
+    are left for the operator's retention policy to expire.
     """
 
     def __init__(
@@ -86,7 +96,7 @@ class KeyedTable:
     def seed(self, rows: DataFrame) -> None:
         """Start the table with ``rows``, unless an earlier run has done so."""
         if not self._snapshots.batch_ids():
-            self._snapshots.append(rows, _BEFORE_FIRST_BATCH)
+            self._snapshots.append(rows.orderBy(*self.keys), _BEFORE_FIRST_BATCH)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Write a batch's rows, one for each key. A row with ``is_removed`` deletes its key."""
@@ -96,6 +106,10 @@ class KeyedTable:
         if (batch_id + 1) % self.compact_every == 0:
             self._compact(batch_id)
 
+    def next_batch_id(self) -> int:
+        """The id for the next batch of a writer that does not number its batches itself."""
+        return max(self._changes.batch_ids(), default=_BEFORE_FIRST_BATCH) + 1
+
     def changes_of(self, batch_id: int) -> DataFrame:
         """The rows that one batch wrote."""
         return self._changes.read([batch_id]).drop(BATCH_ID)
@@ -113,9 +127,9 @@ class KeyedTable:
         if changes is None:
             return  # An earlier attempt at this batch got as far as the snapshot.
         if changes.count() >= _CHANGED_SHARE_FOR_SNAPSHOT * snapshot.count():
-            self._snapshots.append(self.read(), batch_id)
-        elif batch_id not in self._merged.batch_ids():
-            self._merged.append(changes, batch_id)
+            self._snapshots.append(self.read().orderBy(*self.keys), batch_id)
+        elif not self._merged.has(batch_id):
+            self._merged.append(changes.orderBy(*self.keys), batch_id)
 
     def _snapshot_and_changes(self, before: int | None) -> tuple[DataFrame, DataFrame | None]:
         """The latest snapshot, and the last change of each key since then, if there are any."""

@@ -174,6 +174,11 @@ TRACK_LOOKUPS = _schema(
     required=["lookup_id", "looked_at"],
 )
 
+REPORT_FILES = _schema(
+    {"file_id": _BIGINT, "file_name": _TEXT, "modified_at": _TIMESTAMP, "content": _TEXT},
+    required=["file_id", "file_name"],
+)
+
 SCHEMAS = {
     "ledger": LEDGER,
     "ledger_upserts": LEDGER_UPSERTS,
@@ -184,4 +189,5 @@ SCHEMAS = {
     "request_forms": REQUEST_FORMS,
     "request_updates": REQUEST_UPDATES,
     "track_lookups": TRACK_LOOKUPS,
+    "report_files": REPORT_FILES,
 }

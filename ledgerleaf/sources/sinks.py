@@ -1,15 +1,14 @@
 """Writing result tables. Jobs never change their inputs, so a stopped job is simply run again."""
 
 from collections.abc import Mapping, Sequence
-from urllib.parse import unquote, urlsplit
+from urllib.parse import quote, unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerleaf.sources.tables import Source, table_path
-from ledgerleaf.workspace import qualified_uri
-
-BUCKET = "bucket_no"
+from ledgerleaf.sources.clustered import BUCKET, Layout
+from ledgerleaf.sources.tables import Source, has_standing_table, table_path
+from ledgerleaf.workspace import matching_paths, qualified_uri
 
 
 def _place(uri: str) -> str:
@@ -17,10 +16,14 @@ def _place(uri: str) -> str:
     return f"{parts.scheme}://{parts.netloc}{unquote(parts.path)}/"
 
 
-def _refuse_to_replace_input(rows: DataFrame, path: str) -> None:
+def check_replaceable(rows: DataFrame, folder: str, name: str) -> None:
+    """Raise ``ValueError`` if the named table is an input of ``rows``, or is a standing table."""
+    path = table_path(folder, name)
     target = _place(qualified_uri(rows.sparkSession, path))
     if any(_place(file).startswith(target) for file in rows.inputFiles()):
         raise ValueError(f"{path} is an input of this job; choose another output folder.")
+    if has_standing_table(rows.sparkSession, folder, name):
+        raise ValueError(f"{folder} holds the standing table {name}; choose another output folder.")
 
 
 def write_table(
@@ -28,17 +31,20 @@ def write_table(
     folder: str,
     name: str,
     partition_by: Sequence[str] = (),
-    keep_other_partitions: bool = False,
+    only: Sequence[str] = (),
 ) -> DataFrame:
     """Store ``rows`` as the named table of ``folder``, in place of an earlier copy, and read it.
 
-    With ``keep_other_partitions``, only the partitions that ``rows`` fill are replaced.
+    ``only`` may list the values of the one partition column that ``rows`` stand for. Just those
+    partitions are then replaced, also the ones that get no rows.
     """
-    path = table_path(folder, name)
-    _refuse_to_replace_input(rows, path)
-    writer = rows.write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic" if keep_other_partitions else "static"
-    )
+    path, spark = table_path(folder, name), rows.sparkSession
+    check_replaceable(rows, folder, name)
+    for partition in (f"{path}/{partition_by[0]}={quote(value, safe='')}" for value in only):
+        if matching_paths(spark, partition):
+            rows.drop(*partition_by).limit(0).write.parquet(partition, mode="overwrite")
+    writer = rows.write.mode("overwrite")
+    writer.option("partitionOverwriteMode", "dynamic" if only else "static")
     writer.parquet(path, partitionBy=list(partition_by) or None, compression="snappy")
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
@@ -53,19 +59,16 @@ def write_clustered(
     rows: DataFrame,
     folder: str,
     name: str,
-    key: Sequence[str],
-    buckets: int,
+    layout: Layout,
     sort_by: Sequence[Column | str] | None = None,
 ) -> DataFrame:
     """Store a table in ``bucket_no`` folders of sorted files, and read it.
 
-    The bucket is a hash of the whole key, so buckets are even however skewed the leading column
-    is. Each bucket is cut into as many files as the data needs. These cover separate ranges of
+    Each bucket is cut into as many files as the data needs. These cover separate ranges of
     ``sort_by`` (the key by default), so a filter on its leading columns skips most row groups.
     """
-    order = [BUCKET, *(sort_by or key)]
-    bucketed = rows.withColumn(BUCKET, F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int"))
-    laid_out = bucketed.repartitionByRange(*order).sortWithinPartitions(*order)
+    order = [BUCKET, *(sort_by or layout.key)]
+    laid_out = layout.with_bucket(rows).repartitionByRange(*order).sortWithinPartitions(*order)
     return write_table(laid_out, folder, name, partition_by=[BUCKET])
 
 

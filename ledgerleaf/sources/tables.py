@@ -4,17 +4,29 @@ import json
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from ledgerleaf.sources.schemas import SCHEMAS
-from ledgerleaf.workspace import is_file
+from ledgerleaf.sources.clustered import ClusteredTable, Layout
+from ledgerleaf.sources.keyed import BATCH_ID, KeyedTable
+from ledgerleaf.sources.schemas import LEDGER, LEDGER_KEY, REQUEST_KEY, REQUESTS, SCHEMAS
+from ledgerleaf.workspace import is_file, matching_paths
 
 FILE_FORMATS = ("parquet", "orc", "json", "csv")
 
+LEDGER_LAYOUT = Layout(LEDGER_KEY, buckets=6)
+
+# The tables that jobs can change where they lie, and how to open each from its folder.
+STANDING = "standing"
+_STANDING_TABLES = {
+    "ledger": partial(ClusteredTable, schema=LEDGER, layout=LEDGER_LAYOUT),
+    "requests": partial(KeyedTable, schema=REQUESTS, keys=REQUEST_KEY),
+}
+
 # Spark's CSV defaults trim padding, escape with backslashes and break records at quoted line ends.
 _CSV_DIALECT = {
     "header": "true",
@@ -32,8 +44,9 @@ _DIALECTS = {"csv": _CSV_DIALECT | _MICROSECONDS, "json": _MICROSECONDS}
 class Source:
     """Where a table is kept.
 
-    ``format`` is a file format, ``table`` for the catalog table named by ``location``, or any
-    connector on Spark's class path. ``options`` go to Spark unchanged.
+    ``format`` is a file format, ``table`` for the catalog table named by ``location``,
+    ``standing`` for a ledger or request table that jobs change in place, or any connector on
+    Spark's class path. ``options`` go to Spark unchanged.
     """
 
     location: str | None = None
@@ -70,6 +83,17 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
+def standing_path(folder: str, name: str) -> str:
+    """Where a folder of tables keeps the named one if jobs change it in place."""
+    return f"{folder}/{name}.{STANDING}"
+
+
+def has_standing_table(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether the folder holds such a table, with its first rows written completely."""
+    markers = f"{standing_path(folder, name)}/{{snapshots,versions}}/{BATCH_ID}=*/_SUCCESS"
+    return name in _STANDING_TABLES and bool(matching_paths(spark, markers))
+
+
 def _source_of(tables: Tables, name: str) -> Source:
     if not isinstance(tables, Mapping):
         return Source(table_path(tables, name))
@@ -105,8 +129,13 @@ def scan_table(spark: SparkSession, source: Source, schema: StructType) -> DataF
 
 
 def read_table(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
-    """Read one of the input tables."""
-    return scan_table(spark, _source_of(tables, name), SCHEMAS[name])
+    """Read one of the input tables. In a folder, a standing table goes before the Parquet one."""
+    source = _source_of(tables, name)
+    if not isinstance(tables, Mapping) and has_standing_table(spark, tables, name):
+        source = Source(standing_path(tables, name), STANDING)
+    if source.format == STANDING:
+        return _STANDING_TABLES[name](spark, source.location).read()
+    return scan_table(spark, source, SCHEMAS[name])
 
 
 def read_stream(
@@ -125,3 +154,9 @@ def read_stream(
         if batch_bytes:
             reader = reader.option("maxBytesPerTrigger", batch_bytes)
     return _load(reader, source, SCHEMAS[name], location)
+
+
+def arrival_order(tables: Tables, name: str) -> Column:
+    """What orders the rows of a micro-batch of that stream: the time of their file, if any."""
+    is_filed = _source_of(tables, name).format in FILE_FORMATS
+    return F.unix_micros("_metadata.file_modification_time") if is_filed else F.lit(0)

@@ -10,11 +10,11 @@ from ledgerleaf.operators.joins import narrow_if_cheap, push_values
 from ledgerleaf.operators.periods import day_totals, match_requests
 from ledgerleaf.operators.skew import Slices
 from ledgerleaf.operators.upserts import has_key, latest_per_key
+from ledgerleaf.sources.keyed import BATCH_ID
 from ledgerleaf.sources.schemas import LEDGER, LEDGER_KEY
 from ledgerleaf.sources.tables import Tables, read_table
 from ledgerleaf.streaming.repeats import first_deliveries
 from ledgerleaf.streaming.runner import CATCH_UP, Pace, StreamJob
-from ledgerleaf.streaming.tables import BATCH_ID
 from ledgerleaf.workspace import materialize, materialize_measuring
 
 _ACCOUNT_DAY = ["tracct", "trdate"]
@@ -25,19 +25,24 @@ _ALERT_COLUMNS = """
 """
 
 
-def _as_postings(writes: DataFrame, columns: list[str]) -> DataFrame:
-    """The winning write of each key in a batch, with its id as ``last_upsert_id``."""
+def _as_postings(
+    spark: SparkSession, writes: DataFrame, columns: list[str]
+) -> tuple[DataFrame, int]:
+    """The winning write of each key in a batch, with its id as ``last_upsert_id``, and how many."""
     winners = latest_per_key(writes.where(has_key(LEDGER_KEY)), LEDGER_KEY, "upsert_id")
-    return winners.select(*columns, F.col("upsert_id").alias("last_upsert_id"))
+    postings = winners.select(*columns, F.col("upsert_id").alias("last_upsert_id"))
+    postings, counts = materialize_measuring(postings, spark, postings=F.count("*"))
+    return postings, counts["postings"]
 
 
 def _never_written(ledger: DataFrame) -> DataFrame:
     return ledger.withColumn("last_upsert_id", F.lit(None).cast("long"))
 
 
-def _on_days_of(table: DataFrame, postings: DataFrame) -> DataFrame:
-    """Let the scan of a table skip the dates that a batch of postings does not have."""
-    return push_values(table, postings.select("trdate").distinct())
+def _around(table: DataFrame, postings: DataFrame, posting_count: int) -> DataFrame:
+    """Let the scan of a key-ordered table skip the accounts and dates that a batch lacks."""
+    on_days = push_values(table, postings.select("trdate").distinct())
+    return narrow_if_cheap(on_days, postings.select("tracct"), posting_count)
 
 
 def _newer_than(postings: DataFrame, stored: DataFrame) -> DataFrame:
@@ -65,8 +70,8 @@ def stream_ledger_upserts(
 
     def apply_writes(batch: DataFrame, batch_id: int) -> None:
         rejected.upsert(batch.where(~has_key(LEDGER_KEY)).distinct(), batch_id)
-        postings = materialize(_as_postings(batch, LEDGER.names), spark)
-        stored = _on_days_of(ledger.read(before=batch_id), postings)
+        postings, count = _as_postings(spark, batch, LEDGER.names)
+        stored = _around(ledger.read(before=batch_id), postings, count)
         ledger.upsert(_newer_than(postings, stored), batch_id)
 
     job.run(writes, apply_writes)
@@ -88,14 +93,14 @@ def stream_account_day_totals(
     totals = job.seeded_table("account_day_totals", day_totals(ledger), _ACCOUNT_DAY)
 
     def apply_writes(batch: DataFrame, batch_id: int) -> None:
-        postings = materialize(_as_postings(batch, columns), spark)
-        counted_before = _on_days_of(counted.read(before=batch_id), postings)
+        postings, count = _as_postings(spark, batch, columns)
+        counted_before = _around(counted.read(before=batch_id), postings, count)
         stored = materialize(counted_before.join(postings, LEDGER_KEY, "left_semi"))
         counted.upsert(_newer_than(postings, stored), batch_id)
 
         added = counted.changes_of(batch_id)
         replaced = stored.join(added, LEDGER_KEY, "left_semi")
-        totals_before = _on_days_of(totals.read(before=batch_id), added)
+        totals_before = _around(totals.read(before=batch_id), added, count)
         totals.upsert(_corrected_totals(totals_before, added, replaced), batch_id)
 
     job.run(job.source("ledger_upserts"), apply_writes)

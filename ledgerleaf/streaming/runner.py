@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ledgerleaf.sources.keyed import COMPACT_EVERY, BatchLog, KeyedTable
 from ledgerleaf.sources.tables import Tables, read_stream
-from ledgerleaf.streaming.tables import COMPACT_EVERY, BatchLog, KeyedTable
 from ledgerleaf.workspace import output_folder, scratch_scope
 
 _BATCH_BYTES_PER_CORE = 32 * 2**20

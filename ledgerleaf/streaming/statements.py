@@ -1,4 +1,4 @@
-"""The statement service as a stream."""
+"""The statement service as streams."""
 
 from datetime import datetime
 
@@ -6,18 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerleaf.functions.documents import page_of
-from ledgerleaf.functions.requests import PDF, SUBMITTED
-from ledgerleaf.operators.requests import own_report_name
+from ledgerleaf.functions.documents import document_marks, page_of
+from ledgerleaf.functions.requests import COMPLETED, PDF, SUBMITTED, download_link
+from ledgerleaf.operators.joins import narrow_if_cheap
+from ledgerleaf.operators.requests import FORM_COLUMNS, own_report_name
 from ledgerleaf.operators.statements import LINE_COLUMNS
 from ledgerleaf.plans.defaults import GENERATED_AT
-from ledgerleaf.plans.publishing import lines_to_publish
+from ledgerleaf.plans.desk import RequestDesk
+from ledgerleaf.plans.publishing import lines_to_serve
 from ledgerleaf.plans.service import outcomes_after_publishing
-from ledgerleaf.reports.publish import publish_reports, report_folder
-from ledgerleaf.sources.schemas import REQUEST_KEY
-from ledgerleaf.sources.tables import Tables, read_table
+from ledgerleaf.reports.publish import of_types, publish_reports, report_folder, spread_reports
+from ledgerleaf.sources.clock import batch_time
+from ledgerleaf.sources.keyed import BATCH_ID
+from ledgerleaf.sources.schemas import REQUEST_KEY, REQUESTS
+from ledgerleaf.sources.tables import Tables, arrival_order
 from ledgerleaf.streaming.runner import CATCH_UP, Pace, StreamJob
-from ledgerleaf.workspace import materialize
+from ledgerleaf.workspace import materialize, materialize_measuring
 
 _LINE_LOG_COLUMNS = """
     job_id BIGINT, nip BIGINT, start_date INT, end_date INT, doc_type STRING, line_count BIGINT,
@@ -36,32 +40,91 @@ def stream_statements(
     tables: Tables,
     out_dir: str | None = None,
     pace: Pace = CATCH_UP,
-    generated_at: datetime = GENERATED_AT,
+    generated_at: datetime | None = GENERATED_AT,
 ) -> DataFrame:
-    """Serve ``SUBMITTED`` requests as they arrive, each once, and return the published lines.
+    """Serve ``SUBMITTED`` requests as they arrive, and return the lines of their current reports.
 
-    Reports go to ``reports``. The table ``published_lines`` records what they show, and
-    ``request_outcomes`` each request's outcome and link, written only after its file is whole. The
-    other tables are read anew for every batch, so a report shows the ledger as it then stands.
+    A row that repeats a request's last state is ignored. One that overwrites it, or queues it again
+    after another status, is served anew and supersedes the earlier lines and outcome.
+
+    Reports go to ``reports``. The logs ``published_lines`` and ``request_outcomes`` record what
+    they show and, once a file is whole, the outcome and link; ``seen_requests`` names the batch
+    that holds for each request. The other tables are read anew for every batch, so a report shows
+    the ledger as it then stands. With ``generated_at=None``, documents show their batch's time.
     """
     job = StreamJob(spark, "statements", tables, out_dir, pace)
-    waiting = (
-        job.source("requests").where(F.col("job_status") == SUBMITTED).dropDuplicates(REQUEST_KEY)
-    )
+    rows = job.source("requests").withColumn("arrival", arrival_order(tables, "requests"))
+    seen_schema = StructType([*REQUESTS, *StructType.fromDDL("served_batch BIGINT")])
+    seen = job.keyed_table("seen_requests", seen_schema, REQUEST_KEY)
     published = job.log("published_lines", StructType.fromDDL(_LINE_LOG_COLUMNS))
     outcomes = job.log("request_outcomes", StructType.fromDDL(_OUTCOME_COLUMNS))
     folder = report_folder(spark, job.out_dir)
 
     def serve(batch: DataFrame, batch_id: int) -> None:
-        requests, ledger = materialize(batch, spark), read_table(spark, tables, "ledger")
-        published.append(lines_to_publish(spark, tables, requests), batch_id)
-        manifest = publish_reports(published.read([batch_id]), folder, generated_at)
-        outcomes.append(outcomes_after_publishing(requests, ledger, manifest), batch_id)
+        seen.upsert(_new_states(spark, batch, seen.read(before=batch_id), batch_id), batch_id)
+        waiting = seen.changes_of(batch_id).where(F.col("job_status") == SUBMITTED)
+        lines = materialize(lines_to_serve(spark, tables, waiting))
+        moment = generated_at or batch_time(spark, f"{job.out_dir}/batch_times", batch_id)
+        manifest = publish_reports(spread_reports(lines), folder, moment)
+        published.append(of_types(lines), batch_id)
+        outcomes.append(outcomes_after_publishing(waiting, manifest), batch_id)
 
-    job.run(waiting, serve)
-    return published.read().select(
+    job.run(rows, serve)
+    current = seen.read().select(*REQUEST_KEY, F.col("served_batch").alias(BATCH_ID))
+    return published.read().join(current, current.columns, "left_semi").select(
         *REQUEST_KEY,
         own_report_name("account_no").alias("report_name"),
         F.when(F.col("doc_type") == PDF, page_of(F.col("line_no"))).alias("page_no"),
         *LINE_COLUMNS,
     )
+
+
+def _new_states(spark: SparkSession, batch: DataFrame, seen: DataFrame, batch_id: int) -> DataFrame:
+    """The last row of each request whose state changes in this batch, with its ``served_batch``."""
+    state = F.struct(*FORM_COLUMNS)
+    latest = batch.groupBy(*REQUEST_KEY).agg(
+        F.max(F.struct("arrival", *FORM_COLUMNS, "link_download")).alias("last"),
+        (F.min(state) != F.max(state)).alias("varies"),
+    )
+    latest, counts = materialize_measuring(latest, spark, requests=F.count("*"))
+    nearby = narrow_if_cheap(seen, latest.select("job_id"), counts["requests"])
+    known = nearby.select(*REQUEST_KEY, state.alias("known"), "served_batch")
+    served_batch = F.coalesce(F.when(F.col("job_status") == SUBMITTED, batch_id), "served_batch")
+    return (
+        latest.select(*REQUEST_KEY, "last.*", "varies")
+        .join(known, REQUEST_KEY, "left")
+        .where(F.col("varies") | ~state.eqNullSafe(F.col("known")))
+        .withColumn("served_batch", served_batch)
+    )
+
+
+def stream_request_service(
+    spark: SparkSession, tables: Tables, out_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Run the whole service on the form posts, with outcomes written back for tracking.
+
+    Each batch stores its forms in the standing request table of ``out_dir``, which starts empty if
+    there is none, and serves what then waits. A request has the values of its accepted form with
+    the highest ``form_id``, whenever that arrives. A document's ``footer`` shows the UTC time of
+    the batch that made it, and a replay does not change it.
+    """
+    job = StreamJob(spark, "request_service", tables, out_dir, pace)
+    desk = RequestDesk(spark, tables, job.out_dir, pace.compact_every).open(take_over=False)
+
+    def submit_and_serve(forms: DataFrame, _: int) -> None:
+        desk.submit(forms)
+        desk.serve()
+
+    job.run(job.source("request_forms"), submit_and_serve)
+    status = F.col("job_status")
+    _, footer = document_marks(F.col("nip"), F.col("generated_at"))
+    return desk.read().select(
+        *REQUEST_KEY,
+        "form_id",
+        "acctno",
+        "job_status",
+        "line_count",
+        "report_name",
+        download_link(status, F.col("link_download")).alias("download"),
+        F.when((status == COMPLETED) & (F.col("doc_type") == PDF), footer).alias("footer"),
+    )

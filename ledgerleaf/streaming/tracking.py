@@ -10,13 +10,14 @@ from ledgerleaf.functions.dates import epoch_millis, epoch_seconds, utc_literal
 from ledgerleaf.functions.requests import COMPLETED, RUNNING, update_sets_status
 from ledgerleaf.functions.text import parse_integer
 from ledgerleaf.operators.intervals import with_span_start
+from ledgerleaf.operators.joins import narrow_if_cheap
 from ledgerleaf.operators.requests import shown_status, worker_writes
+from ledgerleaf.sources.keyed import REMOVED
 from ledgerleaf.sources.schemas import REQUEST_KEY
 from ledgerleaf.sources.tables import Tables
 from ledgerleaf.streaming.repeats import first_deliveries
 from ledgerleaf.streaming.runner import CATCH_UP, Pace, StreamJob
-from ledgerleaf.streaming.tables import REMOVED
-from ledgerleaf.workspace import materialize
+from ledgerleaf.workspace import materialize_measuring
 
 _SESSION_COLUMNS = (
     "job_id BIGINT, session_start TIMESTAMP_NTZ, session_end TIMESTAMP_NTZ, lookup_count BIGINT"
@@ -115,8 +116,9 @@ def stream_tracking_sessions(
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        pieces = materialize(_session_pieces(batch, gap), spark)
-        stored = sessions.read(before=batch_id).join(pieces, "job_id", "left_semi")
+        pieces, counts = materialize_measuring(_session_pieces(batch, gap), spark, n=F.count("*"))
+        nearby = narrow_if_cheap(sessions.read(batch_id), pieces.select("job_id"), counts["n"])
+        stored = nearby.join(pieces, "job_id", "left_semi")
         sessions.upsert(_session_changes(stored, pieces, gap), batch_id)
 
     job.run(first_deliveries(lookups, "lookup_id"), merge)
