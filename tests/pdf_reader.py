@@ -1,49 +1,60 @@
-"""Just enough of a PDF reader to check a file's structure and get at the text of its pages."""
+"""Just enough of a PDF reader to check a file's structure and get at the text that it draws."""
 
 import re
 import struct
+import zlib
 
-_TEXT = re.compile(rb"/ActualText<([0-9A-F]+)>|\(([^()]*)\)Tj")
-
-
-def _offsets(data):
-    index = data[int(re.search(rb"startxref\n(\d+)\n%%EOF\n$", data)[1]) :]
-    if index.startswith(b"xref"):
-        return [int(offset) for offset in re.findall(rb"(\d{10}) \d{5} [nf] \n", index)]
-    return [offset for _, offset, _ in struct.iter_unpack(">BQB", _stream(index))]
+# A plain value, the rows of a wrapped one, or the rows of notes.
+_TEXT = re.compile(rb"\(([^()]*)\)Tj|Tm((?:<[0-9A-F]+>')+)")
+_NOTE_ROW = re.compile(rb"\n<([0-9A-F]+)>'")
 
 
 def _stream(body):
-    head = re.search(rb"/Length (\d+)>>\nstream\n", body)
+    head = re.search(rb"/Length +(\d+)>>\nstream\n", body)
     end = head.end() + int(head[1])
     assert body[end:].startswith(b"\nendstream")
-    return body[head.end() : end]
+    data = body[head.end() : end]
+    return zlib.decompress(data) if b"/FlateDecode" in body[: head.end()] else data
 
 
-def drawings(data):
-    """Each page's drawing commands, found the way a viewer finds them: through the index."""
+def _objects(data):
+    """Each object by its number, found the way a viewer finds it: through the index."""
     assert data.startswith(b"%PDF-")
-    offsets = _offsets(data)
+    index = data[int(re.search(rb"startxref\n(\d+)\n%%EOF\n$", data)[1]) :]
+    offsets = [offset for _, offset, _ in struct.iter_unpack(">BQB", _stream(index))]
+    assert int(re.search(rb"/Size (\d+)", index)[1]) == len(offsets)
+    ends = dict(zip(sorted(offsets), [*sorted(offsets)[1:], len(data)]))
+    objects = {number: data[at : ends[at]] for number, at in enumerate(offsets) if number}
+    assert all(re.match(rb"%d +0 obj\n" % number, body) for number, body in objects.items())
+    return objects
+
 
-    def body(number):
-        found = data[offsets[int(number)] :]
-        assert found.startswith(b"%d 0 obj\n" % int(number))
-        return found
+def _follow(objects, body, name):
+    return objects[int(re.search(rb"/%b +(\d+) 0 R" % name, body)[1])]
 
-    catalog = body(re.search(rb"/Root (\d+) 0 R", data)[1])
-    tree = body(re.search(rb"/Pages (\d+) 0 R", catalog)[1]).partition(b"endobj")[0]
+
+def drawings(data):
+    """The drawing commands of the stamp, and those of each sheet."""
+    objects = _objects(data)
+    tree = _follow(objects, _follow(objects, data, b"Root"), b"Pages")
     assert b"/MediaBox [0 0 612 792]" in tree
-    pages = re.findall(rb"(\d+) 0 R", tree)
-    assert int(re.search(rb"/Count (\d+)", tree)[1]) == len(pages)
-    return [_stream(body(re.search(rb"/Contents (\d+) 0 R", body(page))[1])) for page in pages]
+    kids = re.findall(rb"(\d+) 0 R", re.search(rb"/Kids \[(.*?)\]", tree, re.DOTALL)[1])
+    assert int(re.search(rb"/Count (\d+)", tree)[1]) == len(kids)
+    sheets = [_stream(_follow(objects, objects[int(kid)], b"Contents")) for kid in kids]
+    assert all(sheet.startswith(b"/Stamp Do\n") for sheet in sheets)
+    return _stream(_follow(objects, tree, b"Stamp")), sheets
+
+
+def _latin1(digits):
+    return bytes.fromhex(re.sub(rb"[<>']", b"", digits).decode()).decode("latin-1")
 
 
 def page_texts(path):
-    """For each page, its pieces of text in drawing order."""
-    return [
-        [
-            bytes.fromhex(exact.decode()).decode("utf-16") if exact else plain.decode()
-            for exact, plain in _TEXT.findall(page)
-        ]
-        for page in drawings(path.read_bytes())
-    ]
+    """For each page with lines, the values drawn on it, in order. Notes are left out."""
+    sheets = map(_TEXT.findall, drawings(path.read_bytes())[1])
+    return [[_latin1(rows) or plain.decode() for plain, rows in found] for found in sheets if found]
+
+
+def note_text(path):
+    """The rows of all notes in a file, joined."""
+    return _latin1(b"".join(_NOTE_ROW.findall(b"".join(drawings(path.read_bytes())[1]))))

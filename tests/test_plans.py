@@ -18,6 +18,7 @@ from ledgerleaf.plans import (
     single_statement,
     statements,
     tracking,
+    upkeep,
 )
 from tests.support import NOON, hash_shuffles, plan_of, posting, request, settings, write_tables
 
@@ -143,6 +144,27 @@ def test_an_account_with_many_requests_is_joined_in_slices(spark, crowded, clust
     assert ["acctno", SLICE] in hash_shuffles(job(spark, crowded))
 
 
+def test_a_much_reloaded_job_meets_its_requests_in_slices(spark, awkward, cluster_plans):
+    shuffles = hash_shuffles(tracking.status_at_lookup(spark, awkward))
+    assert ["job_id", SLICE] in shuffles and ["job_id"] not in shuffles
+
+
+def test_requests_without_a_link_stay_out_of_the_join_on_links(spark, awkward, cluster_plans):
+    plan = plan_of(upkeep.download_link_problems(spark, awkward))
+    assert re.findall(r"Right keys .*link_download.*\nJoin type: (\w+)", plan) == ["Inner"]
+
+
+@pytest.mark.parametrize("job", [ledger.ledger_version_history, controls.duplicate_postings])
+def test_remarks_are_not_broadcast_between_slices(spark, awkward, cluster_plans, job):
+    broadcasts = re.findall(r"\) BroadcastExchange\nInput (.*)", plan_of(job(spark, awkward)))
+    assert not any(re.search("_carry_(before|trremk)", columns) for columns in broadcasts)
+
+
+def test_consolidated_statements_join_the_ledger_once(spark, awkward, cluster_plans):
+    lines = statements.customer_consolidated_statements(spark, awkward)
+    assert not any("ledger.parquet" in path for path in lines.inputFiles())
+
+
 @pytest.mark.parametrize(
     ("threshold", "max_rows", "join"),
     [

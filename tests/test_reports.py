@@ -1,6 +1,7 @@
 """The published CSV and PDF files, byte by byte and page by page."""
 
 import csv
+import re
 from collections import defaultdict
 from datetime import date
 from decimal import Decimal
@@ -15,7 +16,7 @@ from ledgerleaf.reports import pdf_file
 from ledgerleaf.reports.publish import export_csv, in_file_order, publish_reports, report_lines
 from ledgerleaf.sources.tables import read_table
 from ledgerleaf.workspace import materialize
-from tests.pdf_reader import drawings, page_texts
+from tests.pdf_reader import drawings, note_text, page_texts
 from tests.support import (
     assert_agrees,
     files_in,
@@ -76,25 +77,49 @@ def test_csv_files_hold_exactly_the_returned_records(spark, awkward, tmp_path):
             assert {len(record) for record in csv.reader(file, strict=True)} == {7}
 
 
-def test_pdf_files_show_exactly_the_returned_pages(spark, awkward, tmp_path):
+def as_drawn(value):
+    blanked = re.sub(r"(?a)\s", " ", str(value))
+    return re.sub(r"[^ -~\xa0-\xff]", lambda found: f"[U+{ord(found[0]):04X}]", blanked)
+
+
+def test_pdf_files_draw_exactly_the_returned_pages(spark, awkward, tmp_path):
     pages = rows_of(publishing.batch_statement_documents(spark, awkward, str(tmp_path)))
-    drawn = {
-        tuple(map(int, path.name.split("_")[1:3])): page_texts(path)
-        for path in (tmp_path / "reports").iterdir()
-    }
-    assert sum(map(len, drawn.values())) == len(pages)
-    for job_id, nip, page_no, _, stamp, name, address, born, occupation, lines, footer in pages:
-        texts = drawn[job_id, nip][page_no - 1]
+    drawn = {}
+    for path in (tmp_path / "reports").iterdir():
+        job_id, nip = map(int, path.name.split("_")[1:3])
+        drawn[job_id, nip] = page_texts(path), note_text(path)
+        stamp, sheets = drawings(path.read_bytes())
+        assert set(re.findall(rb"\((.*?)\)", stamp)) == {b"%d" % nip}
+        assert min(map(float, re.findall(rb"([\d.]+) Tf", b"".join(sheets)))) >= 6
+    assert sum(len(texts) for texts, _ in drawn.values()) == len(pages)
+    for job_id, nip, page_no, _, _, name, address, born, occupation, lines, footer in pages:
+        texts, notes = drawn[job_id, nip]
         expected = []
         if page_no == 1:
             expected += ["INFORMASI NASABAH", "NAMA LENGKAP:", name, "ALAMAT:", address]
             expected += ["TANGGAL LAHIR:", born, "JENIS PEKERJAAN:", occupation, "MUTASI TRANSAKSI"]
         expected += [*LINE_HEADINGS.values(), *(value for line in lines for value in line), footer]
-        unstamped = [text.lstrip() if "Rp. " in text else text for text in texts if text != stamp]
-        assert unstamped == [
-            str(value) for value in expected if value is not None and str(value) != stamp
-        ]
-        assert texts[:20] == [stamp] * 20
+        values = [as_drawn(value) for value in expected if value is not None]
+        for text, value in zip(texts[page_no - 1], values, strict=True):
+            start, continued, _ = text.partition("[...]")
+            if continued:
+                assert value.startswith(start) and f": [...]{value[len(start):]}" in notes
+            else:
+                assert (text.lstrip() if "Rp. " in text else text) == value
+
+
+def test_a_long_remark_continues_in_a_note_and_the_paging_stays(spark, tmp_path):
+    remark = "".join(f"{number}🎁 " for number in range(2000))
+    ledger = [posting(0, trremk=remark), *map(posting, range(1, 26))]
+    tables = write_tables(tmp_path, ledger=ledger, requests=[request(5, doc_type="PDF")], **OWNER)
+    publishing.statement_pdf_files(spark, tables, str(tmp_path))
+    (path,) = (tmp_path / "reports").iterdir()
+    first, second = page_texts(path)
+    assert (first.count("CREDIT"), second.count("CREDIT")) == (25, 1)
+    (start,) = (text.removesuffix("[...]") for text in first if text.endswith("[...]"))
+    label, _, rest = note_text(path).partition(": [...]")
+    assert (label, start + rest) == ("NO 1, DESKRIPSI TRANSAKSI", remark.replace("🎁", "[U+1F381]"))
+    assert len(drawings(path.read_bytes())[1]) == 4
 
 
 def test_a_rebuilt_folder_has_the_report_of_every_completed_request(spark, awkward, tmp_path):
@@ -116,10 +141,9 @@ def test_the_manifest_describes_the_pdf_files(spark, tmp_path):
     manifest = publishing.statement_pdf_files(spark, tables, str(out_dir))
     path = out_dir / "reports/report_5_7_1_20240101_20240131.pdf"
     assert rows_of(manifest) == [(5, 7, path.name, str(path), 60, path.stat().st_size, 3)]
-    slanted_faint_stamp = b"q/Faint gs 0.5 g BT/Bold 18 Tf 0.866 -0.5 0.5 0.866"
-    assert (
-        [page.startswith(slanted_faint_stamp) for page in drawings(path.read_bytes())] == [True] * 3
-    )
+    stamp, sheets = drawings(path.read_bytes())
+    assert stamp.startswith(b"/Faint gs 0.5 g BT/Bold 18 Tf 0.866 -0.5 0.5 0.866")
+    assert len(sheets) == 3 and path.stat().st_size < sum(map(len, sheets)) / 3
 
 
 def test_files_are_the_same_however_their_lines_are_cut_and_ordered(
@@ -150,11 +174,24 @@ def test_a_report_with_lines_missing_is_never_published(spark, tmp_path, kept):
     assert files_in(tmp_path / "reports") == {}
 
 
-def test_a_huge_pdf_gets_a_binary_index(monkeypatch):
-    monkeypatch.setattr(pdf_file, "_TEXT_INDEX_LIMIT", 100)
-    data = b"".join(pdf_file.pdf_chunks([b"one", b"two"]))
-    assert b"/Type /XRef" in data
-    assert drawings(data) == [b"one", b"two"]
+@pytest.mark.parametrize("kept", ["line_no < 60", "line_no > 25", "line_no <> 30"])
+def test_a_document_with_lines_missing_is_never_published(spark, tmp_path, kept):
+    requests = [request(5, doc_type="PDF")]
+    tables = write_tables(tmp_path, ledger=map(posting, range(70)), requests=requests, **OWNER)
+    lines = publishing.lines_to_publish(spark, tables, read_table(spark, tables, "requests"))
+    with pytest.raises(Exception, match="do not make a whole report"):
+        publish_reports(lines.where(kept), str(tmp_path / "reports"), GENERATED_AT)
+    assert files_in(tmp_path / "reports") == {}
+
+
+def test_parts_of_a_pdf_have_their_final_bytes_before_they_are_joined():
+    sheets = [sheet for page in (b"one", b"two", b"three") for sheet in pdf_file.sheets_of(page)]
+    whole = pdf_file.Extent(3, sum(map(len, sheets)))
+    first = pdf_file.file_regions(sheets[:1], 7, pdf_file.Extent(), whole)
+    rest = pdf_file.file_regions(sheets[1:], 7, pdf_file.Extent(1, len(sheets[0])), whole)
+    data = b"".join(map(bytes.__add__, first, rest))
+    assert data == b"".join(pdf_file.file_regions(sheets, 7))
+    assert [sheet.split()[-1] for sheet in drawings(data)[1]] == [b"one", b"two", b"three"]
 
 
 def test_publishing_replaces_its_own_reports_and_no_other_file(spark, tmp_path):
@@ -206,5 +243,7 @@ def test_only_reports_whose_lines_changed_are_published_again(spark, tmp_path, d
     ]
     assert {job for job, moment in write_times().items() if moment != before.get(job)} == {1, 3, 5}
     corrected = next((out_dir / "reports").glob("report_1_*")).read_bytes()
+    if doc_type == "PDF":
+        (corrected,) = drawings(corrected)[1]
     assert b"corrected" in corrected
     assert b"remark 4" not in corrected

@@ -8,9 +8,18 @@ import pytest
 
 from ledgerleaf.plans import intake, service, tracking, upkeep
 from ledgerleaf.sources.tables import Source, read_table
-from tests.support import NOON, files_in, form, posting, request, rows_of, write_tables
-
-NOON_MS = 1_705_320_000_000
+from tests.support import (
+    NOON,
+    NOON_MS,
+    files_in,
+    form,
+    posting,
+    request,
+    rows_moved,
+    rows_of,
+    settings,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -200,3 +209,29 @@ def test_only_quiet_requests_with_attempts_left_are_queued_again(spark, tmp_path
     ]
     stored = rows_of(read_table(spark, str(tmp_path), "requests"), "job_id", "job_status")
     assert [status for _, status in stored] == ["SUBMITTED", *["RUNNING"] * 3, "SUBMITTED"]
+
+
+def test_the_input_folder_is_refused_before_anything_is_published(spark, queue):
+    with pytest.raises(ValueError, match="is an input"):
+        service.fulfil_submitted_requests(spark, queue, queue)
+    assert not Path(queue, "reports").exists()
+
+
+def test_a_long_queue_is_served_from_one_pass_over_the_ledger(spark, tmp_path):
+    requests = [request(n, acctno=n, doc_type=["CSV", "PDF", "XLS"][n % 3]) for n in range(1500)]
+    tables = write_tables(tmp_path, requests=requests, accounts=[], demography=[])
+    # Account 1 is hot, 30 others have a posting, and nobody asks for the rest.
+    spark.range(1_000_000, numPartitions=2).selectExpr(
+        "CASE WHEN id % 500 = 0 THEN 1 WHEN id < 32 THEN id ELSE id + 2000 END AS tracct",
+        *("2024015 AS trdate", "0 AS trtime", "id AS seq_numb"),
+    ).write.parquet(f"{tables}/ledger.parquet")
+    large = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.ledgerleaf.minSliceRows": 300}
+    with settings(spark, large), rows_moved(spark) as moved:
+        served = service.fulfil_submitted_requests(spark, tables)
+    assert 1_000_000 < moved["read"] < 1_100_000
+    assert rows_of(served.where("job_id < 4"), "job_id", "job_status", "line_count") == [
+        (0, "NO_DATA", 0),
+        (1, "COMPLETED", 2001),
+        (2, "INVALID_TYPE", 1),
+        (3, "COMPLETED", 1),
+    ]

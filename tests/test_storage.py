@@ -202,6 +202,17 @@ def test_redoing_a_month_leaves_the_other_months_alone(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("months", [[], ["2024-02"]])
+def test_a_month_that_lost_its_postings_loses_its_statements(spark, tmp_path, months):
+    def run(name, days, **options):
+        postings = [posting(1, trdate=day) for day in days]
+        tables = write_tables(tmp_path / name, ledger=postings, accounts=[], demography=[])
+        return statements.monthly_statement_run(spark, tables, str(tmp_path), **options)
+
+    run("before", [2024031, 2024032])
+    assert rows_of(run("after", [2024031], months=months), "txn_month") == [("2024-01",)]
+
+
 def test_a_generated_ledger_is_valid_and_independent_of_partitioning(spark):
     accounts = spark.range(2).toDF("acctno")
     generated = generate_ledger(accounts, 12_000, date(2024, 1, 10))

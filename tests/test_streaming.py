@@ -12,27 +12,27 @@ from pyspark.errors import StreamingQueryException
 
 from ledgerleaf.plans import service
 from ledgerleaf.plans.intake import submit_requests
+from ledgerleaf.sources.keyed import KeyedTable, read_keyed_table
 from ledgerleaf.sources.tables import Source, read_stream
 from ledgerleaf.streaming import intake, ledger, results_sql, statements, tracking
 from ledgerleaf.streaming.repeats import first_deliveries
 from ledgerleaf.streaming.runner import Pace, StreamJob
-from ledgerleaf.streaming.tables import KeyedTable, read_keyed_table
 from tests.awkward_tables import awkward_tables
 from tests.support import (
     NOON,
+    NOON_MS,
     assert_agrees,
     files_in,
     form,
     posting,
     request,
+    rows_moved,
     rows_of,
     settings,
     write,
     write_tables,
 )
 
-NOON_MS = 1_705_320_000_000
-
 # Each stream with the tables that it follows and its final result.
 STREAMS = {
     statements.stream_statements: (["requests"], results_sql.PUBLISHED_LINES),
@@ -264,3 +264,40 @@ def test_the_intake_stream_and_the_bucketed_table_can_feed_the_statement_stream(
         sources["requests"] = Source(f"{tmp_path}/{requests}")
         lines = statements.stream_statements(spark, sources)
         assert rows_of(lines, "job_id", "description") == [(NOON_MS, "remark 1")]
+
+
+def test_an_overwritten_or_requeued_request_is_served_again(spark, tmp_path):
+    rows = [posting(1), posting(2, tracct=2)]
+    tables = write_tables(tmp_path / "in", ledger=rows, accounts=[], demography=[])
+
+    def lines_after(*files):
+        for requests in files:
+            write_tables(tables, requests=requests)
+            time.sleep(0.02)
+        lines = statements.stream_statements(spark, tables, str(tmp_path), generated_at=None)
+        return rows_of(lines, "job_id", "description")
+
+    assert lines_after([request(1), request(2)]) == [(1, "remark 1"), (2, "remark 1")]
+    write_tables(tables, ledger=[posting(3)])
+    first, second = [request(1, acctno=3), request(2, job_status="FAILED")], [request(1, acctno=2)]
+    assert lines_after(first, [*second, request(2)]) == [
+        (1, "remark 2"),
+        (2, "remark 1"),
+        (2, "remark 3"),
+    ]
+
+
+def test_a_small_batch_reads_a_small_part_of_the_snapshots(spark, tmp_path):
+    rows = [posting(number, tracct=number % 4000) for number in range(8000)]
+    tables = write_tables(tmp_path / "in", ledger=rows, ledger_upserts=[])
+    many_files = {
+        "spark.sql.shuffle.partitions": 16,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+    }
+    with settings(spark, many_files):
+        ledger.stream_account_day_totals(spark, tables, str(tmp_path))
+    write_tables(tables, ledger_upserts=[write(1, 77, tracct=77, glsign="Db")])
+    with rows_moved(spark) as moved:
+        totals = ledger.stream_account_day_totals(spark, tables, str(tmp_path))
+    assert rows_of(totals.where("tracct = 77")) == [(77, 2024015, 2, 10, 10)]
+    assert 0 < moved["read"] < (8000 + 4000) / 8
