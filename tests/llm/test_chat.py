@@ -52,7 +52,8 @@ def random_turns():
     for conv_id, length in enumerate([1, 1, 2, 2, 3, 5, 8, 9, 30, 700]):
         for turn in range(length):
             role = "system" if turn == 0 and conv_id % 2 else rng.choice(["user", "assistant"])
-            rows.append((conv_id, turn, role, f"{conv_id}é{turn}", rng.choice([0, 3, 3, 8, 20, 70])))
+            tokens = rng.choice([0, 3, 3, 8, 20, 70])
+            rows.append((conv_id, turn, role, f"{conv_id}é{turn}", tokens))
     return rng.sample(rows, len(rows))
 
 
@@ -125,7 +126,7 @@ def test_nulls_ties_repeats_and_clashing_columns(spark):
     assert rows_of(format_conversations(frame(spark, [], CONVERSATIONS))) == []
 
 
-@pytest.mark.parametrize("markers", [("###", "<t>", "<e>"), ("<a>", "<a>", "<e>"), ("|", "<t>", "<e>")])
+@pytest.mark.parametrize("markers", ["### <t> <e>", "<a> <a> <e>", "| <t> <e>"])
 def test_markers_that_could_be_forged_are_refused(markers):
     with pytest.raises(ValueError):
-        ChatTemplate(*markers)
+        ChatTemplate(*markers.split())

@@ -32,7 +32,7 @@ def test_each_phrase_is_the_shortest_new_one(text):
 def test_likeness_estimates_the_jaccard_similarity(spark, size, tolerance):
     text, other = prose(1, 400), prose(2, 400)
     others = [text, text[:2000], text[:1200] + other[:1200], other, prose(3, 400, "0123"), ""]
-    pairs = spark.createDataFrame([(n, text, each) for n, each in enumerate(others)], ["n", "a", "b"])
+    pairs = spark.createDataFrame([(n, text, b) for n, b in enumerate(others)], ["n", "a", "b"])
     first = phrase_signatures(pairs.coalesce(1), size, "a", ["n", "b"]).toDF("n", "b", "first")
     both = phrase_signatures(first, size, "b", ["n", "first"])
     estimates = rows_of(both, "n", likeness(F.col("first"), F.col("signature"), size))
@@ -46,7 +46,8 @@ def test_odd_rows(spark):
     docs = with_clashes(frame(spark, [*enumerate(ODD_TEXTS), (3, "a"), (None, "a")]))
     signed = phrase_signatures(docs, keep=docs.columns)
     signature = F.col("signature")
-    result = rows_of(signed, "text", signature, signature_text(signature), likeness(*[signature] * 2))
+    shown = (signature, signature_text(signature), likeness(signature, signature))
+    result = rows_of(signed, "text", *shown)
     assert (len(result), len(set(result))) == (len(ODD_TEXTS) + 2, len(ODD_TEXTS))
     for text, hashes, digits, to_itself in result:
         assert len(hashes) == min(128, len(phrase_set((text or "").encode())))

@@ -51,7 +51,8 @@ def identifiers(spark, texts, **settings):
 
 def test_rule_spans_equal_those_of_the_plain_patterns(spark, small_sample, tmp_path):
     rng = random.Random(1)
-    pieces = [*"..--  @+_(0é🎁\n", "1.2.", "255", "256", "000", "a@b.c", "4111111111111111", "+49 30"]
+    pieces = [*"..--  @+_(0é🎁\n", "1.2.", "255", "256", "000"]
+    pieces += ["a@b.c", "4111111111111111", "+49 30"]
     texts = [*ODD_TEXTS, *stored_texts(small_sample).values()]
     texts += ["".join(rng.choices(pieces, k=14)) for _ in range(3000)]
     texts += ["a@b.c_d@e.f", "300.1.1.1.1", "0.00.0255.249", "1 " * 30_000, "a@b" + ".c" * 30_000]

@@ -30,10 +30,12 @@ def test_each_stage_catches_its_cases_and_leaves_clean_documents_alone(spark, tm
     def after(name):
         return spark.read.parquet(f"{tmp_path}/out/{name}.parquet")
 
-    kept = [rows_of(after(name).where("doc_id >= 20"), "doc_id") for name, _ in corpus_pipeline.STAGES]
+    kept = [rows_of(after(name), "doc_id")[20:] for name, _ in corpus_pipeline.STAGES]
     assert [[n for (n,) in ids] for ids in kept] == [[23, 24, 25, 26], [25, 26], [26], [26], [26]]
-    texts = clean | {26: f"{prose(27)} [EMAIL]"}
-    assert rows_of(after("pii_redaction")) == [*rows[:20], (26, texts[26], None, None, len(texts[26]))]
+    redacted = f"{prose(27)} [EMAIL]"
+    expected = [*rows[:20], (26, redacted, None, None, len(redacted))]
+    assert rows_of(after("pii_redaction")) == expected
+    texts = clean | {26: redacted}
     library = Tokenizer.from_file(str(tokenizer_path(BPE_FILE)))
     assert rows_of(result, "doc_id", "token_ids") == [
         (doc_id, tuple(library.encode(text).ids)) for doc_id, text in texts.items()
@@ -43,7 +45,7 @@ def test_each_stage_catches_its_cases_and_leaves_clean_documents_alone(spark, tm
 @each_stage
 def test_a_stage_copes_with_odd_rows_and_with_none(spark, tmp_path, name, stage):
     folder = write_corpus(tmp_path, benchmark=[(1, "two words"), (None, None)])
-    labelled = [(n, text, "en" if len(text or "") < 100 else "xx") for n, text in enumerate(ODD_TEXTS)]
+    labelled = [(n, t, "en" if len(t or "") < 100 else "xx") for n, t in enumerate(ODD_TEXTS)]
     rows = [*labelled, labelled[3], (None, "and")]
     result = stage(spark, with_clashes(frame(spark, rows)), folder)
     dropped = {"language_id": 4, "simhash_near_dedup": 3, "benchmark_decontamination": 1}

@@ -23,7 +23,11 @@ from tests.support import rows_of
 RANKS = {"the": 1, "your": 20, "here": 30, "required": 400, "summer": 900, "horse": 1500}
 
 PLAIN_RULES = {
-    "assign": (r"(?ai)(password|passwd|secret|token|api_?key)[\"']? *[:=] *[\"']?([\w+/.=-]+)", 2, 12),
+    "assign": (
+        r"(?ai)(password|passwd|secret|token|api_?key)[\"']? *[:=] *[\"']?([\w+/.=-]+)",
+        2,
+        12,
+    ),
     "access": (r"AKIA[A-Z0-9]+", 0, 18),
     "hex": (r"[0-9a-f]+", 0, 16),
 }
@@ -90,7 +94,8 @@ def test_rule_spans_equal_those_of_the_plain_patterns(spark, small_sample, tmp_p
     pieces = [*"=:\"'  é🎁\n", "Token=", "API_KEY", "toKen=", "AKIA", "ABCDEF12", "0123abcd"]
     texts = [*ODD_TEXTS, *stored_texts(small_sample).values(), "secret=" + "Zq8" * 10_000]
     texts += ["".join(rng.choices(pieces + pieces[-2:] * 2, k=12)) for _ in range(1500)]
-    result = rows_of(reports.secrets_report(spark, write_corpus(tmp_path, documents=enumerate(texts))))
+    folder = write_corpus(tmp_path, documents=enumerate(texts))
+    result = rows_of(reports.secrets_report(spark, folder))
     assert len(result) == len(texts)
     for text, (_, *counts, digest, listed, _) in zip(texts, result):
         spans = [

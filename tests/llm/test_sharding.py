@@ -33,7 +33,9 @@ def test_a_new_shard_moves_few_slots_between_the_others():
     assert sum(new not in (old, "s00020") for old, new in pairs) < 0.02 * len(pairs)
 
 
-@pytest.mark.parametrize(("shards", "size"), [(0, 7), (8, 7), (2, 9), ({"a": 0}, 7), (2, 2**31 - 1)])
+@pytest.mark.parametrize(
+    ("shards", "size"), [(0, 7), (8, 7), (2, 9), ({"a": 0}, 7), (2, 2**31 - 1)]
+)
 def test_impossible_tables_are_refused(shards, size):
     with pytest.raises(ValueError):
         fill_slots(shards, size)

@@ -25,7 +25,7 @@ from tests.support import rows_of
 def plain_simhash(text):
     words = (text or "").encode().lower().split()
     shingles = [words[at : at + 3] for at in range(max(len(words) - 2, min(len(words), 1)))]
-    hashes = np.array([xxhash.xxh64(b" ".join(s), seed=42).intdigest() for s in shingles], np.uint64)
+    hashes = np.array([xxhash.xxh64(b" ".join(s), 42).intdigest() for s in shingles], np.uint64)
     return sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes))
 
 
@@ -62,7 +62,7 @@ def flipped(rng, value, bits, places=range(64)):
 @pytest.mark.parametrize("segment_bits", [2, 8, 32])
 def test_a_point_holds_the_bit_count_of_each_segment(spark, segment_bits):
     values = [0, 2**64 - 1, 2**63, *(random.Random(n).getrandbits(64) for n in range(20))]
-    points = fingerprint_frame(spark, values).withColumn("point", embed("fingerprint", segment_bits))
+    points = fingerprint_frame(spark, values).select("*", embed("fingerprint", segment_bits))
     mask = 2**segment_bits - 1
     for value, point in rows_of(points):
         for shift in range(0, 64, segment_bits):
@@ -100,7 +100,8 @@ def test_the_report_equals_a_comparison_of_all_pairs(spark, small_sample, tmp_pa
     firsts = plain_components(fingerprints)
     assert len(set(firsts)) < len(set(fingerprints)) < len(ids)
     assert rows_of(reports.near_duplicate_report(spark, folder)) == [
-        (doc_id, f"{value:016x}", ids[first]) for doc_id, value, first in zip(ids, fingerprints, firsts)
+        (doc_id, f"{value:016x}", ids[first])
+        for doc_id, value, first in zip(ids, fingerprints, firsts)
     ]
 
 
