@@ -79,12 +79,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     and the resulting trees shrink to their roots, which at least halves the graph in two passes.
     """
     labels = edges.select(F.col("a").alias("node"), F.col("b").alias("root")).where(F.lit(False))
+    outdated = []
     while True:
         downward = edges.where(F.col("a") != F.col("b")).select(
             F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
         )
         edges, counts = materialize_measuring(downward.distinct(), edges=F.count("*"))
+        release(*outdated)
+        outdated = [edges]
         if not counts["edges"]:
+            release(edges)
             return labels
         parents = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("parent"))
         roots = follow_parents(parents).drop("hops")

@@ -6,7 +6,7 @@ and Spark knows their true size when it decides whether to broadcast them.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -88,13 +88,18 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _remove_own_folder(spark, folder)
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` once into a scratch table, and read it with ``spark`` or their session."""
+def materialize(
+    rows: DataFrame, spark: SparkSession | None = None, options: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Compute ``rows`` once into a scratch table, and read it with ``spark`` or their session.
+
+    ``options`` go to the Parquet writer.
+    """
     spark = spark or rows.sparkSession
     folder = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
     if (folders := _scope_folders.get()) is not None:
         folders.append(folder)
-    rows.write.parquet(folder)
+    rows.write.options(**options or {}).parquet(folder)
     table = spark.read.schema(rows.schema).parquet(folder)
     _scratch_folders[table] = folder
     return table
