@@ -113,7 +113,8 @@ def _links_in_cells(placed: DataFrame, max_distance: int) -> DataFrame:
         .select("members")
     )
     work = partial(_forest, max_distance=max_distance)
-    return map_chunks(groups, work, "a bigint, b bigint", _CELL_CHUNK_BYTES)
+    # A repeated task may pick another forest, so it is stored before a shuffle could mix the two.
+    return materialize(map_chunks(groups, work, "a bigint, b bigint", _CELL_CHUNK_BYTES))
 
 
 def _forest(chunk: pa.RecordBatch, max_distance: int) -> Iterator[list[np.ndarray]]:
