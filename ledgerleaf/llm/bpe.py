@@ -108,22 +108,27 @@ def encode(
     text_col: str = "text",
     keep: Sequence[str] = ("doc_id",),
     packed: bool = False,
+    round_trip: bool = False,
 ) -> DataFrame:
     """For each row, the columns ``keep``, ``n_tokens`` and the ``token_ids`` of its whole text.
 
-    The ids are an array or, if ``packed``, a binary of little-endian unsigned 32-bit integers. No
-    special token is added, but the string of one within a text becomes its id. Of equal merges the
-    leftmost goes first. A null text has no tokens, like an empty one. Repeated rows get equal
+    The ids are an array or, if ``packed``, a binary of little-endian unsigned 32-bit integers. A
+    ``round_trip`` also gives their ``decoded`` text, without a second pass through Python.
+
+    No special token is added, but the string of one within a text becomes its id. Of equal merges
+    the leftmost goes first. A null text has no tokens, like an empty one. Repeated rows get equal
     results, results replace kept columns of their name, and no rows give none.
     """
 
     def compute(texts: pa.Array) -> list:
         ids, bounds = tokenizer.encode(texts.to_pylist())
+        decoded = [tokenizer.decode(ids, bounds)] if round_trip else []
         if packed:
-            return [np.diff(bounds), binaries(ids.astype("<u4"), bounds)]
-        return [np.diff(bounds), pa.ListArray.from_arrays(bounds, ids)]
+            return [np.diff(bounds), binaries(ids.astype("<u4"), bounds), *decoded]
+        return [np.diff(bounds), pa.ListArray.from_arrays(bounds, ids), *decoded]
 
     columns = f"n_tokens bigint, token_ids {'binary' if packed else 'array<int>'}"
+    columns += ", decoded string" if round_trip else ""
     return derive_columns(docs, keep, text_of(text_col), compute, columns)
 
 

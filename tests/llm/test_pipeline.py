@@ -5,7 +5,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from ledgerleaf.llm.tables import BPE_FILE, DOCUMENT_COLUMNS, tokenizer_path
-from tests.llm.support import ODD_TEXTS, documents, frame, prose, with_clashes, write_corpus
+from tests.llm.support import ODD_TEXTS, documents, frame, prose, sha256, with_clashes, write_corpus
 from tests.support import rows_of
 
 each_stage = pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
@@ -37,8 +37,9 @@ def test_each_stage_catches_its_cases_and_leaves_clean_documents_alone(spark, tm
     assert rows_of(after("pii_redaction")) == expected
     texts = clean | {26: redacted}
     library = Tokenizer.from_file(str(tokenizer_path(BPE_FILE)))
-    assert rows_of(result, "doc_id", "token_ids") == [
-        (doc_id, tuple(library.encode(text).ids)) for doc_id, text in texts.items()
+    ids = {doc_id: tuple(library.encode(text).ids) for doc_id, text in texts.items()}
+    assert rows_of(result, "doc_id", "token_ids", "decoded_sha256") == [
+        (doc_id, own, sha256(library.decode(own))) for doc_id, own in ids.items()
     ]
 
 
