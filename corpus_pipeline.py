@@ -63,9 +63,9 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A trainer can check its own copy of the tokenizer against the digest. Null texts have no ids.
     """
     tokenizer = bpe.BpeTokenizer.from_file(tokenizer_path(BPE_FILE))
-    encoded = bpe.encode(docs, tokenizer, keep=["doc_id", "lang", "source", "n_chars"])
-    decoded = bpe.decode(encoded, tokenizer, keep=encoded.columns)
-    return decoded.select(*encoded.columns, F.sha2("decoded", 256).alias("decoded_sha256"))
+    kept = [name for name in DOCUMENT_COLUMNS if name != "text"]
+    encoded = bpe.encode(docs, tokenizer, keep=kept, round_trip=True)
+    return encoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
 STAGES = [
