@@ -6,7 +6,9 @@ Every identifier-like string of the corpus is an *instance*, and the words aroun
 that are personal, and an instance as its best pattern. Repeating this lets reliable patterns
 discover identifiers that no rule knows, whose other contexts become patterns in turn.
 
-Everything is a Spark expression, and texts are read once to find spans.
+Words that stand before anything at all, like "of", say nothing about what follows. A second pass
+over the texts counts how often each promising context occurs, and such patterns leave the graph.
+Everything is a Spark expression.
 """
 
 from dataclasses import dataclass
@@ -77,7 +79,7 @@ _IMPERSONAL = (
 )
 
 _CONTEXT_CHARS = 60
-_WORD = r"\p{L}+"
+_CONTEXT_SLOTS = 2**22
 _STANDARD_ERRORS = 1.645
 
 
@@ -86,12 +88,14 @@ class Bootstrap:
     """How contexts are learned.
 
     A pattern is trusted once the share of personal data among its distinct instances is at least
-    ``min_confidence``, with 95% certainty; copies of a text add no evidence. An identifier may be
-    up to ``max_steps`` patterns away from a seed, which keeps the meaning from drifting. ``seeds``
-    may list more known identifiers, such as customer numbers, in a column ``value``.
+    ``min_confidence``, with 95% certainty; copies of a text add no evidence. Its words must also
+    have an instance beside them in ``min_specificity`` of all their occurrences. An identifier may
+    be up to ``max_steps`` patterns away from a seed, which keeps the meaning from drifting.
+    ``seeds`` may list more known identifiers, such as customer numbers, in a column ``value``.
     """
 
     min_confidence: float = 0.7
+    min_specificity: float = 0.02
     max_steps: int = 4
     seeds: DataFrame | None = None
 
@@ -106,6 +110,10 @@ def rule_spans(text: Column) -> Column:
     return F.concat(*map(of_kind, _RULES))
 
 
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), 0)
+
+
 def _mentions(text: Column) -> Column:
     """The ``start``, ``end``, ``value`` and ``patterns`` of every instance in a text."""
 
@@ -113,9 +121,6 @@ def _mentions(text: Column) -> Column:
         is_telling = (F.length(_digits(value)) >= _MIN_DIGITS) | value.rlike(r"@|(?i)\Wat\W")
         return F.length(value).between(_MIN_CHARS, _MAX_CHARS) & is_telling
 
-    def words(context: Column) -> Column:
-        return F.regexp_extract_all(F.lower(context), F.lit(_WORD), 0)
-
     def patterns(left: Column, right: Column) -> Column:
         far_left, near_left = (F.try_element_at(left, F.lit(place)) for place in (-2, -1))
         near_right, far_right = F.get(right, 0), F.get(right, 1)
@@ -123,14 +128,13 @@ def _mentions(text: Column) -> Column:
             F.array(
                 F.concat(near_left, F.lit(" _")),
                 F.concat(far_left, F.lit(" "), near_left, F.lit(" _")),
-                F.concat(near_left, F.lit(" _ "), near_right),
                 F.concat(F.lit("_ "), near_right, F.lit(" "), far_right),
             )
         )
 
     def describe(value: Column, before: Column, after: Column) -> list[Column]:
-        left = words(F.right(before, F.lit(_CONTEXT_CHARS)))
-        right = words(F.left(after, F.lit(_CONTEXT_CHARS)))
+        left = _words(F.right(before, F.lit(_CONTEXT_CHARS)))
+        right = _words(F.left(after, F.lit(_CONTEXT_CHARS)))
         around = let(F.array(left, right), lambda sides: patterns(sides[0], sides[1]))
         return [F.lower(value).alias("value"), around.alias("patterns")]
 
@@ -155,8 +159,30 @@ def _lower_bound(successes: Column, trials: Column) -> Column:
     return (successes + z * z / 2 - spread) / (trials + z * z)
 
 
-def _discover(mentions: DataFrame, settings: Bootstrap) -> DataFrame:
-    """The ``value`` and ``confidence`` of all identifiers that the rules do not cover."""
+def _occurrences(patterns: DataFrame, texts: DataFrame) -> DataFrame:
+    """The patterns with the ``count`` of their words in all texts, whatever stands beside them."""
+    wanted = patterns.withColumn("context", F.xxhash64(F.btrim("pattern", F.lit("_ "))))
+    slot = F.pmod("context", F.lit(_CONTEXT_SLOTS)).alias("slot")
+    words = F.col("words")
+    neighbours = F.arrays_zip(words, F.slice(words, 2, F.size(words)).alias("next"))
+    one_and_two = F.array(F.xxhash64(words), F.xxhash64(F.concat(words, F.lit(" "), "next")))
+    contexts = (
+        texts.select(_words(F.col("text")).alias("words"))
+        .select(F.inline_outer(neighbours))
+        .select(F.explode(one_and_two).alias("context"))
+    )
+    # There may be any number of patterns, but their slots are bounded. They spare the shuffle.
+    slots = F.broadcast(wanted.select(slot).distinct())
+    likely = contexts.select("context", slot).join(slots, "slot", "left_semi")
+    return wanted.join(likely.groupBy("context").count(), "context")
+
+
+def _graph(mentions: DataFrame, texts: DataFrame, settings: Bootstrap) -> DataFrame | None:
+    """The edges of the patterns that could discover something, if there are any.
+
+    An edge has a ``pattern``, an instance's ``value``, and its ``prior``: 1 for a seed, 0 for what
+    is never personal, else null.
+    """
     value = F.col("value")
     by_rule = (
         F.exists(F.regexp_extract_all(value, F.lit(pattern), 0), is_valid)
@@ -164,11 +190,28 @@ def _discover(mentions: DataFrame, settings: Bootstrap) -> DataFrame:
     )
     prior = F.when(F.greatest(*by_rule), 1.0).when(value.rlike(_IMPERSONAL), 0.0)
     pairs = mentions.select(value, F.explode("patterns").alias("pattern"))
-    edges = materialize(pairs.distinct().withColumn("prior", prior))
+    edges = materialize(pairs.groupBy("pattern", "value").count().withColumn("prior", prior))
+
+    at_best = _lower_bound(F.count("*").cast("double"), F.count("*"))
+    is_promising = (at_best >= settings.min_confidence) & (F.count("prior") < F.count("*"))
+    patterns = edges.groupBy("pattern").agg(
+        F.sum("count").alias("mentions"), is_promising.alias("is_promising")
+    )
+    patterns, counts = materialize_measuring(patterns.where("is_promising"), patterns=F.count("*"))
+    if counts["patterns"]:
+        is_specific = F.col("mentions") >= settings.min_specificity * F.col("count")
+        specific = _occurrences(patterns, texts).where(is_specific)
+        patterns, counts = materialize_measuring(specific, patterns=F.count("*"))
+    return materialize(edges.join(patterns, "pattern", "left_semi")) if counts["patterns"] else None
+
 
-    listed = edges.limit(0) if settings.seeds is None else settings.seeds
+def _discover(mentions: DataFrame, texts: DataFrame, settings: Bootstrap) -> DataFrame:
+    """The ``value`` and ``confidence`` of all identifiers that the rules do not cover."""
+    listed = mentions.limit(0) if settings.seeds is None else settings.seeds
     given = listed.select(F.lower(text_of("value")).alias("value"), F.lit(1.0).alias("confidence"))
     known, known_count = given.distinct(), 0
+    if (edges := _graph(mentions, texts, settings)) is None:
+        return known
     # Decimals add up to the same sum in any order, so a rerun trusts the same patterns.
     evidence = F.sum(F.coalesce("confidence", "prior", F.lit(0.0)).cast("decimal(8, 6)"))
     for _ in range(settings.max_steps):
@@ -195,7 +238,7 @@ def _all_spans(docs: DataFrame, settings: Bootstrap, id_col: str, text_col: str)
     mentions = scanned.select("key", F.inline("mentions"))
     span = F.struct("start", "end", F.lit(IDENTIFIER).alias("kind"), "confidence")
     learned = (
-        mentions.join(_discover(mentions, settings), "value")
+        mentions.join(_discover(mentions, rows, settings), "value")
         .groupBy("key")
         .agg(F.collect_set(span).alias("learned"))
     )

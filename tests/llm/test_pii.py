@@ -84,6 +84,12 @@ def test_copies_of_one_seed_make_no_pattern(spark):
     assert identifiers(spark, ["order a@example.com"] * 300 + ["order 12345678"]) == []
 
 
+def test_a_word_that_stands_before_anything_makes_no_pattern(spark):
+    texts = [f"of a{number}@example.com" for number in range(30)] + ["of 12345678"]
+    assert identifiers(spark, texts) == ["12345678"]
+    assert identifiers(spark, [*texts, "Of course, of the " * 1000]) == []
+
+
 def test_given_seeds_teach_a_kind_that_no_rule_knows(spark):
     numbers = [f"CIF{number:07d}" for number in range(30)]
     seeds = spark.createDataFrame([(number,) for number in numbers[:28]], "value string")
