@@ -14,16 +14,17 @@ from ledgerleaf.llm.columns import named
 # How much input a task works on at once. Its temporary arrays are some tens of times as large.
 CHUNK_BYTES = 3 * 2**20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Values = pa.Array | np.ndarray | list
 
 
 def stretches(sizes: np.ndarray, limit: int) -> Iterator[slice]:
-    """Cut a sequence into stretches whose sizes add up to ``limit`` at most, or of one element."""
+    """Cut a sequence into stretches, each ending with the element that fills it to ``limit``."""
     ends = np.cumsum(sizes)
     start = 0
     while start < len(ends):
-        reach = ends[start] - sizes[start] + limit
-        stop = max(start + 1, int(np.searchsorted(ends, reach, "right")))
+        stop = int(np.searchsorted(ends, ends[start] - sizes[start] + limit)) + 1
         yield slice(start, stop)
         start = stop
 
@@ -46,8 +47,12 @@ def map_chunks(
 ) -> DataFrame:
     """Turn each chunk of rows into any number of column lists of the given schema.
 
-    Chunks are measured by the last column, a text, binary or array. A row is never cut.
+    Chunks are measured by the last column, a text, binary or array. A row is never cut. Unless the
+    session sets a size for Arrow batches, this sets it to ``CHUNK_BYTES``: Spark's default of 64 MB
+    is held several times over on its way to Python.
     """
+    if rows.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES_SETTING, CHUNK_BYTES)
     schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
     arrow_schema = to_arrow_schema(schema)
 

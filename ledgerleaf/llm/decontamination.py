@@ -4,7 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerleaf.llm.columns import document_key, named, spare_name, text_of
-from ledgerleaf.llm.phrase_index import build_index, document_lengths, find_phrases, words_of
+from ledgerleaf.llm.phrase_index import (
+    PARQUET_OPTIONS,
+    build_index,
+    document_lengths,
+    find_phrases,
+    words_of,
+)
 from ledgerleaf.workspace import materialize
 
 WINDOW_WORDS = 10
@@ -85,7 +91,7 @@ def _search(
     """The stored index and the matches in it, both by ``document_key``."""
     windows = item_windows(benchmark, window)
     key, text = document_key(id_col, text_col).alias("doc_id"), named(text_col).alias("text")
-    index = materialize(build_index(docs.select(key, text)))
+    index = materialize(build_index(docs.select(key, text)), options=PARQUET_OPTIONS)
     return index, find_phrases(index, windows, slop, merge_overlaps=True)
 
 

@@ -34,6 +34,14 @@ from ledgerleaf.workspace import materialize, materialize_measuring
 # Phrases are sent to the tasks in blocks of about this much text; each block reads the index once.
 BLOCK_BYTES = 32 * 2**20
 
+# Options for writing an index. Its rows are large, and readers hold a whole row group in memory.
+PARQUET_OPTIONS = {
+    "parquet.block.size": str(CHUNK_BYTES),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "1",
+    "parquet.enable.dictionary": "false",
+}
+
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _CANDIDATES_AT_ONCE = 1_000_000
 _POSITION_BITS = 32
@@ -51,7 +59,7 @@ def build_index(
     text_col: str = "text",
     segment_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
-    """The segments of an index of all documents. Store them to search more than once.
+    """The segments of an index of all documents. Store them with ``PARQUET_OPTIONS``.
 
     A segment lists its ``doc_ids`` with their ``doc_lengths`` in words, and its ``terms`` with
     their ``term_counts``. ``postings`` holds the ascending positions of one term after the other,
