@@ -141,7 +141,8 @@ def fit_language_filters(
     bounds a filter at ``1 / min_share`` entries for a corpus of any size; the second keeps quotes
     and wrong labels from teaching one language the n-grams of another. A filter has
     ``2 ** slot_bits`` slots. Rows without letters or with the label ``und`` teach nothing, and
-    repeated rows count each time. Without any usable row the model has no languages.
+    repeated rows count each time. Without any usable row the model has no languages; with more
+    than ``MAX_LANGUAGES`` labels, which bounds its size, fitting raises ``ValueError``.
     """
     label, text = named(lang_col).cast("string").alias("lang"), text_of(text_col).alias("text")
     labelled = docs.select(label, text).where(F.col("lang") != UNDETERMINED)

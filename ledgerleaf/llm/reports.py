@@ -104,13 +104,18 @@ def encoding_report(
 
 
 def secrets_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's secrets: counts and a digest of the rules' spans, and all spans."""
+    """Each document's secrets: counts and a digest of the rules' spans, and all spans.
+
+    ``value_spans`` has them without the names of assignments, which is what to redact.
+    """
     docs = read_documents(spark, folder)
+    values = F.transform("spans", lambda span: span.withField("start", span["value_start"]))
     return secret_scan.find_secrets(docs, secret_scan.rank_words(docs)).select(
         "doc_id",
         *_counts_by_kind(secret_scan.RULE_KINDS),
         _sha256(_span_list(_of_kinds(secret_scan.RULE_KINDS))).alias("base_sha256"),
         _span_list(F.col("spans")).alias("spans"),
+        _span_list(values).alias("value_spans"),
         F.array_max("spans.bits").alias("max_guess_bits"),
     )
 

@@ -118,10 +118,11 @@ def find_secrets(
 ) -> DataFrame:
     """For each row, the columns ``keep`` and the ``spans`` of secrets in its whole text.
 
-    A span has a ``kind`` of ``KINDS``, the ``start`` and ``end`` of the secret value in code
-    points, end exclusive, and, in a credential context, its guess cost in ``bits``. From
-    ``strong_bits`` on, such a value is a ``credential``; one that a rule has as ``assign`` is not
-    listed again. Spans are sorted by start, ties by kind as listed.
+    A span has a ``kind`` of ``KINDS``, its ``start`` and ``end`` in code points, end exclusive,
+    and, in a credential context, the guess cost in ``bits``. An ``assign`` span includes the name
+    that is assigned to; ``value_start`` is where the secret itself begins. From ``strong_bits`` on,
+    a value is a ``credential``, but one that is in an ``assign`` span is not listed again. Spans
+    are sorted by start, ties by kind as listed.
 
     A null or empty text has no spans. Repeated rows get equal results, the result replaces a kept
     column of its name, and no rows give none. Nothing is shuffled.
@@ -129,23 +130,22 @@ def find_secrets(
 
     def compute(texts: pa.Array) -> list[list]:
         price = cache(partial(guess_cost, ranks=word_ranks))
-        found = [{} for _ in range(len(texts))]
+        found, assigned = [[] for _ in range(len(texts))], set()
         for kind, (pattern, min_chars) in _RULES.items():
             for row, match in _matches(texts, pattern):
-                if len(match[1]) >= min_chars:
-                    bits = price(match[1])[0] if kind == "assign" else None
-                    found[row][kind, *match.span(1)] = bits
+                if len(match[1]) < min_chars:
+                    continue
+                bits = None
+                if kind == "assign":
+                    bits = price(match[1])[0]
+                    assigned.add((row, *match.span(1)))
+                found[row].append((kind, *match.span(), match.start(1), bits))
         for row, match in _matches(texts, _CREDENTIAL_CONTEXT):
-            value, place = match[match.lastindex], match.span(match.lastindex)
-            if ("assign", *place) not in found[row] and _is_literal(match):
+            value, (start, end) = match[match.lastindex], match.span(match.lastindex)
+            if (row, start, end) not in assigned and _is_literal(match):
                 if kind := _credential_kind(value, price, strong_bits):
-                    found[row][kind, *place] = price(value)[0]
-        return [list(map(_in_order, found))]
+                    found[row].append((kind, start, end, start, price(value)[0]))
+        return [[sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]))) for spans in found]]
 
-    spans = "spans array<struct<kind: string, start: int, `end`: int, bits: double>>"
-    return derive_columns(docs, keep, text_of(text_col), compute, spans)
-
-
-def _in_order(bits_by_span: dict[tuple[str, int, int], float | None]) -> list[tuple]:
-    spans = [(*span, bits) for span, bits in bits_by_span.items()]
-    return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
+    span = "struct<kind: string, start: int, `end`: int, value_start: int, bits: double>"
+    return derive_columns(docs, keep, text_of(text_col), compute, f"spans array<{span}>")

@@ -28,9 +28,9 @@ ODD_TEXTS = [
     "a",
     "Two Words",
     "12 345 !!!",
-    "nul\0inside \x1c\x85\xa0  spaces",
-    "ÉCOLE école İstanbul ΟΔΟΣ straße K",
-    "﻿🎁 漢字のテキスト 🎁",
+    "nul\0inside \x1c\x85\xa0\u2028 spaces",
+    "ÉCOLE e\u0301cole İstanbul ΟΔΟΣ straße \u212a",
+    "\ufeff🎁 漢字のテキスト 🎁",
     "x" * 3000,
     "again and " * 20_000,
 ]

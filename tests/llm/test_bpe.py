@@ -38,7 +38,7 @@ def assert_same_as_library(own, library, texts):
 @pytest.mark.parametrize("name", [BPE_FILE, BYTE_LEVEL_FILE])
 def test_tricky_texts_and_long_words(tokenizers_by_file, name):
     rng = random.Random(1)
-    pieces = [*"aaeAst'  \n\t\x1c\x85\xa0.!07²éΣİß̣́漢🎁𞤀", "<|endoftext|>", "'ll", "</w>"]
+    pieces = [*"aaeAst'  \n\t\x1c\x85\xa0.!07²éΣİß\u0301\u0323漢🎁𞤀", "<|endoftext|>", "'ll", "</w>"]
     texts = [text or "" for text in ODD_TEXTS] + ["<|ENDOFTEXT|>", "<|startoftext|><|endoftext|>"]
     texts += ["".join(rng.choices(pieces, k=12)) for _ in range(2000)]
     for length in (255, 256, 257, 5000):
@@ -49,7 +49,7 @@ def test_tricky_texts_and_long_words(tokenizers_by_file, name):
 def test_characters_from_all_of_unicode(tokenizers_by_file):
     points = [*range(0xD800), *range(0xE000, 0x10000), *range(0x1F000, 0x1FC00)]
     points += range(0x10000, sys.maxunicode, 997)
-    texts = [f"a{chr(point)}́" for point in points if not 0x3500 < point < 0x9F00]
+    texts = [f"a{chr(point)}\u0301" for point in points if not 0x3500 < point < 0x9F00]
     assert_same_as_library(*tokenizers_by_file[BPE_FILE], texts)
 
 
@@ -72,7 +72,7 @@ def test_null_unknown_and_special_ids_are_skipped(spark, tokenizers_by_file):
     lists = [None, [], [64, None, -1, 10**6, 50256, 65], half_a_character]
     rows = spark.createDataFrame(list(enumerate(lists)), "doc_id int, token_ids array<bigint>")
     decoded = bpe.decode(rows, own, skip_special=True)
-    assert rows_of(decoded) == [(0, ""), (1, ""), (2, "ab"), (3, "�")]
+    assert rows_of(decoded) == [(0, ""), (1, ""), (2, "ab"), (3, "\ufffd")]
 
 
 def test_a_tokenizer_with_unknown_steps_is_refused():

@@ -63,7 +63,7 @@ def test_odd_rows(spark):
     training = [(1, prose(1), "en"), (2, "zz", "zz"), (3, None, "de"), (4, "unlabelled", None)]
     model = fit_language_filters(with_clashes(frame(spark, training)))
     assert model.languages == ("en", "zz")
-    texts = [*ODD_TEXTS, "́", "ж"]
+    texts = [*ODD_TEXTS, "\u0301", "ж"]
     docs = with_clashes(frame(spark, [*enumerate(texts), (3, "a"), (None, "a")]))
     result = rows_of(identify_languages(docs, model, keep=["doc_id", "text", "score", "odd.name"]))
     assert len(result) == len(texts) + 2

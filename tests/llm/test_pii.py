@@ -100,8 +100,8 @@ def test_given_seeds_teach_a_kind_that_no_rule_knows(spark):
 
 def test_redaction_replaces_spans_and_leaves_all_else_alone(spark):
     changed = {
-        "🎁 a@example.com﻿ or 10.0.0.1.": "🎁 [EMAIL]﻿ or [IP].",
-        "﻿+1 202.555.0.123 é": "﻿[PHONE] é",
+        "🎁 a@example.com\ufeff or 10.0.0.1.": "🎁 [EMAIL]\ufeff or [IP].",
+        "\ufeff+1 202.555.0.123 é": "\ufeff[PHONE] é",
         "+1 202.55.0.123": "[PHONE]",
         "4111-1111-1111-1111 is not 4111-1111-1111-1112": "[CARD] is not 4111-1111-1111-1112",
         "é a@b.c," * 20_000: "é [EMAIL]," * 20_000,

@@ -86,20 +86,20 @@ def test_values_in_credential_contexts_are_told_apart(spark):
         "No context for x7#Kq!2vLp": [],
     }
     found = rows_of(find_secrets(documents(spark, cases), RANKS, keep=["text"]))
-    assert {text: [(s[0], text[s[1] : s[2]]) for s in spans] for text, spans in found} == cases
+    assert {text: [(s[0], text[s[3] : s[2]]) for s in spans] for text, spans in found} == cases
 
 
 def test_rule_spans_equal_those_of_the_plain_patterns(spark, small_sample, tmp_path):
     rng = random.Random(2)
-    pieces = [*"=:\"'  é🎁\n", "Token=", "API_KEY", "toKen=", "AKIA", "ABCDEF12", "0123abcd"]
+    pieces = [*"=:\"'  é🎁\n", "Token=", "API_KEY", "to\u212aen=", "AKIA", "ABCDEF12", "0123abcd"]
     texts = [*ODD_TEXTS, *stored_texts(small_sample).values(), "secret=" + "Zq8" * 10_000]
     texts += ["".join(rng.choices(pieces + pieces[-2:] * 2, k=12)) for _ in range(1500)]
     folder = write_corpus(tmp_path, documents=enumerate(texts))
     result = rows_of(reports.secrets_report(spark, folder))
     assert len(result) == len(texts)
-    for text, (_, *counts, digest, listed, _) in zip(texts, result):
+    for text, (_, *counts, digest, listed, _, _) in zip(texts, result):
         spans = [
-            (kind, *match.span(group))
+            (kind, *match.span())
             for kind, (pattern, group, min_chars) in PLAIN_RULES.items()
             for match in re.finditer(pattern, text or "")
             if len(match[group]) >= min_chars
@@ -118,6 +118,7 @@ def test_words_are_ranked_but_not_a_much_copied_password(spark):
 def test_odd_rows(spark):
     docs = with_clashes(frame(spark, [(None, "f" * 16), (1, None), (1, None)]))
     found = find_secrets(docs, {}, keep=docs.columns)
-    assert rows_of(found, "doc_id", "spans") == [(1, ()), (1, ()), (None, (("hex", 0, 16, None),))]
+    span = ("hex", 0, 16, 0, None)
+    assert rows_of(found, "doc_id", "spans") == [(1, ()), (1, ()), (None, (span,))]
     nothing = documents(spark, [])
     assert rows_of(find_secrets(nothing, rank_words(nothing))) == []
