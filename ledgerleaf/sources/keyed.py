@@ -6,6 +6,7 @@ table as it was before it, so nothing is lost or counted twice.
 
 import math
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,19 @@ _BEFORE_FIRST_BATCH = -1
 _CHANGED_SHARE_FOR_SNAPSHOT = 0.25
 
 
+def _ids_above(batch_id: int | None) -> str:
+    """A glob pattern for all higher ids, so that old batches are not looked at again."""
+    if batch_id is None or batch_id < 0:
+        return "*"
+    digits = str(batch_id)
+    equally_long = (
+        f"{digits[:at]}[{int(digit) + 1}-9]{'?' * (len(digits) - at - 1)}"
+        for at, digit in enumerate(digits)
+        if digit != "9"
+    )
+    return "{" + ",".join([*equally_long, "?" * len(digits) + "?*"]) + "}"
+
+
 class BatchLog:
     """An append-only table. Any Parquet reader sees it as partitioned by ``batch_id``."""
 
@@ -47,7 +61,7 @@ class BatchLog:
 
     def batch_ids(self, after: int | None = None, before: int | None = None) -> list[int]:
         """The batches that were written completely, in order."""
-        markers = matching_paths(self.spark, f"{self._path('*')}/_SUCCESS")
+        markers = matching_paths(self.spark, f"{self._path(_ids_above(after))}/_SUCCESS")
         ids = (int(marker.split("/")[-2].partition("=")[2]) for marker in markers)
         low, high = -math.inf if after is None else after, math.inf if before is None else before
         return sorted(number for number in ids if low < number < high)
@@ -108,7 +122,7 @@ class KeyedTable:
 
     def next_batch_id(self) -> int:
         """The id for the next batch of a writer that does not number its batches itself."""
-        return max(self._changes.batch_ids(), default=_BEFORE_FIRST_BATCH) + 1
+        return max(chain(*self._current_ids(None)), default=_BEFORE_FIRST_BATCH) + 1
 
     def changes_of(self, batch_id: int) -> DataFrame:
         """The rows that one batch wrote."""
@@ -131,11 +145,16 @@ class KeyedTable:
         elif not self._merged.has(batch_id):
             self._merged.append(changes.orderBy(*self.keys), batch_id)
 
-    def _snapshot_and_changes(self, before: int | None) -> tuple[DataFrame, DataFrame | None]:
-        """The latest snapshot, and the last change of each key since then, if there are any."""
+    def _current_ids(self, before: int | None) -> tuple[list[int], list[int], list[int]]:
+        """The latest snapshot, the latest merged changes after it, and the batches after both."""
         snapshot_ids = self._snapshots.batch_ids(before=before)[-1:]
         merged_ids = self._merged.batch_ids(max(snapshot_ids, default=None), before)[-1:]
         change_ids = self._changes.batch_ids(max(snapshot_ids + merged_ids, default=None), before)
+        return snapshot_ids, merged_ids, change_ids
+
+    def _snapshot_and_changes(self, before: int | None) -> tuple[DataFrame, DataFrame | None]:
+        """The latest snapshot, and the last change of each key since then, if there are any."""
+        snapshot_ids, merged_ids, change_ids = self._current_ids(before)
         snapshot = self._snapshots.read(snapshot_ids).drop(BATCH_ID)
         if not merged_ids and not change_ids:
             return snapshot, None

@@ -93,13 +93,17 @@ def materialize(
 ) -> DataFrame:
     """Compute ``rows`` once into a scratch table, and read it with ``spark`` or their session.
 
-    ``options`` go to the Parquet writer.
+    ``options`` go to the Parquet writer. Outside a ``scratch_scope``, the table is removed when the
+    application ends.
     """
     spark = spark or rows.sparkSession
     folder = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
     if (folders := _scope_folders.get()) is not None:
         folders.append(folder)
     rows.write.options(**options or {}).parquet(folder)
+    if folders is None:
+        file_system, path = _locate(spark, folder)
+        file_system.deleteOnExit(path)
     table = spark.read.schema(rows.schema).parquet(folder)
     _scratch_folders[table] = folder
     return table

@@ -158,6 +158,7 @@ def test_a_very_long_text_is_compared_to_its_end(spark):
 
 
 def test_long_names_with_one_prefix_give_few_candidates_and_lose_no_pair(spark):
+    # Made-up names of firms.
     rng, prefix = random.Random(6), "KOPERASI SIMPAN PINJAM MITRA USAHA BERSAMA UNIT "
     names = [prefix + "".join(rng.choices(string.ascii_uppercase, k=12)) for _ in range(20_000)]
     planted = set()

@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from ledgerleaf.plans import service
 from ledgerleaf.plans.intake import submit_requests
-from ledgerleaf.sources.keyed import KeyedTable, read_keyed_table
+from ledgerleaf.sources.keyed import BatchLog, KeyedTable, read_keyed_table
 from ledgerleaf.sources.tables import Source, read_stream
 from ledgerleaf.streaming import intake, ledger, results_sql, statements, tracking
 from ledgerleaf.streaming.repeats import first_deliveries
@@ -240,6 +240,16 @@ def test_few_changes_are_merged_and_many_make_a_new_snapshot(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("after", [-1, 0, 9, 49, 99, 199, 1000])
+def test_a_log_lists_exactly_the_later_batches(spark, tmp_path, after):
+    ids = [*range(-1, 12), 49, 50, 99, 100, 199, 200, 999, 1000, 1001, 10_000]
+    for number in ids:
+        (tmp_path / f"batch_id={number}").mkdir()
+        (tmp_path / f"batch_id={number}/_SUCCESS").touch()
+    log = BatchLog(spark, str(tmp_path), spark.range(0).schema)
+    assert log.batch_ids(after) == [number for number in ids if number > after]
+
+
 def test_a_half_written_batch_is_invisible(spark, tmp_path):
     def rows(*pairs):
         return spark.createDataFrame(pairs, "key INT, value STRING")
