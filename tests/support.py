@@ -77,12 +77,10 @@ def rows_of(result, *columns):
 def run_sql(folder, sql):
     """The column names and rows of a DuckDB query over a folder of tables."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(folder) / f"{name}.parquet"
-            if path.exists():
-                connection.read_parquet(
-                    str(path / "*.parquet" if path.is_dir() else path)
-                ).create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            if path.stem in sql:
+                files = path / "*.parquet" if path.is_dir() else path
+                connection.read_parquet(str(files)).create_view(path.stem)
         relation = connection.sql(sql)
         return relation.columns, [_frozen(row) for row in relation.fetchall()]
 
