@@ -63,12 +63,13 @@ _JOB_MODULES = (
 
 
 def _is_job(function: Callable) -> bool:
-    parameters = inspect.signature(function).parameters.values()
-    return [each.name for each in parameters if each.default is each.empty] == ["spark", "tables"]
+    signature = inspect.signature(function)
+    required = [each.name for each in signature.parameters.values() if each.default is each.empty]
+    return required == ["spark", "tables"] and signature.return_annotation is DataFrame
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of a job module that needs only a session and the input tables."""
+    """Every public function of a job module that makes a result of a session and the tables."""
     return {
         name: function
         for module in _JOB_MODULES
