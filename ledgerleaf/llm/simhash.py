@@ -102,12 +102,13 @@ def drop_near_duplicates(
     rows = docs.select(own_key.alias("doc_id"), named(text_col).alias("text"))
     classes = _classes(simhashes(rows, shingle_words), max_distance)
     chosen = materialize(classes.groupBy("root").agg(F.min("first_id").alias(key)).select(key))
-    # Spark keeps a key's first row on the map side too, and the join reuses the window's shuffle.
+    # Spark keeps a key's first row on the map side too. The join reuses the window's shuffle, but
+    # only if both keys have the same type down to the nullability of their fields.
     others = [named(name) for name in docs.columns if name != text_col]
     first = Window.partitionBy(key).orderBy(F.struct(*others).cast("string"))
     rank = spare_name(docs, "rank")
     return (
-        docs.withColumn(key, own_key)
+        docs.withColumn(key, own_key.cast(chosen.schema[key].dataType))
         .withColumn(rank, F.row_number().over(first))
         .where(F.col(rank) == 1)
         .join(chosen, key)

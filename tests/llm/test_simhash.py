@@ -1,6 +1,7 @@
 """SimHash fingerprints and groups against a comparison of all pairs."""
 
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from tests.llm.support import (
     with_clashes,
     write_corpus,
 )
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 
 def plain_simhash(text):
@@ -118,13 +119,14 @@ def test_odd_rows_and_a_large_group_of_copies(spark, cluster_plans):
     assert rows_of(near_duplicates(documents(spark, []))) == []
 
 
-def test_one_row_of_each_group_stays(spark):
+def test_one_row_of_each_group_stays_and_texts_are_shuffled_once(spark, cluster_plans):
     text = prose(1, 3000)
     rows = [(7, text), (5, f"{text} more"), (6, text.upper()), (8, "twice"), (8, "twice")]
     rows += [(8, "the same id with another text"), (None, "no id"), (1, None), (2, "")]
     docs = with_clashes(frame(spark, rows))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
+    assert len(re.findall(r"\) Exchange\nInput .*text#", plan_of(kept))) == 1
     assert sorted(rows_of(kept, "doc_id", "text"), key=repr) == sorted(
         [rows[1], *rows[4:8]], key=repr
     )
