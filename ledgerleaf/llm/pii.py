@@ -11,7 +11,9 @@ over the texts counts how often each promising context occurs, and such patterns
 Everything is a Spark expression.
 """
 
+import operator
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -110,6 +112,11 @@ def rule_spans(text: Column) -> Column:
     return F.concat(*map(of_kind, _RULES))
 
 
+def _may_hold_any(text: Column) -> Column:
+    """Whether a text has a character that a sign begins with. Far cheaper than any pattern."""
+    return let(text, lambda once: reduce(operator.or_, map(once.contains, "0123456789@[(")))
+
+
 def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), 0)
 
@@ -147,7 +154,7 @@ def _findings() -> Column:
 
     def of_text(text: Column) -> Column:
         both = F.struct(rule_spans(text).alias("spans"), _mentions(text).alias("mentions"))
-        return F.when(text.rlike(_SIGN), both)
+        return F.when(_may_hold_any(text), both)
 
     return F.inline_outer(F.transform(F.array("text"), of_text))
 
@@ -284,9 +291,9 @@ def redact_personal_data(
         text, F.col(spans), lambda span: F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
     )
     suspects = (
-        docs.where(text.rlike(_SIGN))
+        docs.where(_may_hold_any(text))
         .join(found, document_key(id_col, text_col) == F.col(key), "left")
         .withColumn(text_col, redacted)
         .drop(key, spans)
     )
-    return docs.where(~text.rlike(_SIGN)).union(suspects)
+    return docs.where(~_may_hold_any(text)).union(suspects)
