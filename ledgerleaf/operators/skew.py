@@ -32,6 +32,7 @@ _MAX_SLICES = 32_768
 _SAMPLES_PER_SLICE = 32
 _WAVES = 3
 _KEY_HASH = "_key_hash"
+_SALT = "_salt"
 
 
 def _key_hash(keys: Sequence[Column | str]) -> Column:
@@ -169,6 +170,23 @@ def sliced_join(rows: DataFrame, other: DataFrame, slices: Slices, how: str = "i
     return slices.assign(rows).join(slices.replicate(other), [*slices.keys, SLICE], how)
 
 
+def salted_join(
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    row_count: int,
+    how: str = "inner",
+    largest_key: int | None = None,
+) -> DataFrame:
+    """A ``sliced_join``, or semi join, for rows in no order: hot keys are cut by a hash of the row.
+
+    Equal rows stay together. Only hashes enter the plan, so no confidential value shows in logs.
+    """
+    salted = rows.withColumn(_SALT, F.xxhash64("*"))
+    slices = Slices.fit(salted, keys, [_SALT], row_count, largest_key=largest_key)
+    return sliced_join(salted, other, slices, how).drop(SLICE, _SALT)
+
+
 def spread_scan(table: DataFrame) -> DataFrame:
     """Deal out a table of few files to all cores, ahead of work that is costly for each row."""
     cores = table.sparkSession.sparkContext.defaultParallelism

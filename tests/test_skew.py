@@ -1,14 +1,16 @@
 """Slicing of hot keys: the work is even, and the results are those of plain joins and windows."""
 
+import re
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerleaf.operators import ordered
 from ledgerleaf.operators.sequence import MAX_ID, assign_sequence
-from ledgerleaf.operators.skew import SLICE, Slices, sliced_join
+from ledgerleaf.operators.skew import SLICE, Slices, salted_join, sliced_join
 from ledgerleaf.session import task_count
-from tests.support import hash_shuffles, rows_of
+from tests.support import hash_shuffles, plan_of, rows_of, settings
 
 ROWS = 12_000
 ORDER = ["day", "id"]
@@ -47,6 +49,22 @@ def test_the_number_of_fences_is_bounded_on_a_huge_cluster(spark, cluster_plans,
     assert Slices.fit(spark.range(500_000), [], ["id"]).hot_slice_count < 33_000
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_salted_join_gives_the_rows_of_a_plain_one(events, how):
+    other = events.where("id < 60").selectExpr("key", "id % 2 AS label").distinct()
+    salted, plain = salted_join(events, other, ["key"], ROWS, how), events.join(other, "key", how)
+    assert (salted.columns, rows_of(salted)) == (plain.columns, rows_of(plain))
+
+
+def test_a_salted_join_spreads_one_key_and_keeps_values_out_of_the_plan(spark, cluster_plans):
+    rows = spark.range(ROWS).selectExpr("id DIV 100000 AS key", "concat('secret', id) AS value")
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        joined = salted_join(rows, spark.range(2).toDF("key"), ["key"], ROWS)
+        sizes = [size for _, size in rows_of(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == ROWS and max(sizes) < ROWS / 3
+    assert not re.search(r"secret\d", plan_of(joined))
+
+
 def test_small_tables_are_not_sliced(spark):
     assert not Slices.fit(spark.range(1000), [], ["id"]).any_hot
 
