@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerleaf.llm.batches import bounds_of, map_chunks
+from ledgerleaf.operators.skew import salted_join
 from ledgerleaf.workspace import materialize, materialize_measuring
 
 SEGMENT_BITS = 2
@@ -97,8 +98,12 @@ def _place(points: DataFrame, grids: list[int], fan: int, tile_rows: int) -> tup
         "cell", F.expr(f"point & array({masks})[grid]")
     )
     sizes = placed.groupBy("grid", "cell").agg(F.ceil(F.count("*") / tile_rows).alias("tiles"))
-    large, measured = materialize_measuring(sizes.where("tiles > 1"), most=F.max("tiles"))
-    return placed.join(large, ["grid", "cell"], "left").fillna({"tiles": 1}), measured["most"] or 1
+    large, tiles = materialize_measuring(
+        sizes.where("tiles > 1"), total=F.sum("tiles"), most=F.max("tiles")
+    )
+    crowded_rows, most = (tiles["total"] or 0) * tile_rows, tiles["most"] or 0
+    sized = salted_join(placed, large, ["grid", "cell"], crowded_rows, "left", most * tile_rows)
+    return sized.fillna({"tiles": 1}), max(most, 1)
 
 
 def _links_in_cells(placed: DataFrame, max_distance: int) -> DataFrame:

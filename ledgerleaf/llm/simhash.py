@@ -18,7 +18,7 @@ from ledgerleaf.llm.batches import derive_columns
 from ledgerleaf.llm.columns import document_key, named, spare_name, text_of
 from ledgerleaf.llm.popcount_grid import spanning_links
 from ledgerleaf.operators.graphs import connected_components
-from ledgerleaf.operators.skew import Slices, sliced_join
+from ledgerleaf.operators.skew import Slices, salted_join, sliced_join
 from ledgerleaf.workspace import materialize, materialize_measuring
 
 SHINGLE_WORDS = 3
@@ -77,9 +77,7 @@ def near_duplicates(
     """
     rows = docs.select(named(id_col).alias("doc_id"), named(text_col).alias("text"))
     prints, counts = materialize_measuring(simhashes(rows, shingle_words), docs=F.count("*"))
-    classes = materialize(_classes(prints, max_distance))
-    names = materialize(classes.groupBy("root").agg(F.min("first_id").alias("component_id")))
-    components = classes.join(names, "root").select("fingerprint", "component_id")
+    components = _component_ids(materialize(_classes(prints, max_distance)))
     slices = Slices.fit(prints, ["fingerprint"], ["doc_id"], counts["docs"])
     return sliced_join(prints, components, slices).select(
         F.col("doc_id").alias(id_col), "fingerprint", "component_id"
@@ -122,3 +120,13 @@ def _classes(prints: DataFrame, max_distance: int) -> DataFrame:
     roots = connected_components(spanning_links(classes, max_distance))
     joined = classes.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     return joined.withColumn("root", F.coalesce("root", "fingerprint"))
+
+
+def _component_ids(classes: DataFrame) -> DataFrame:
+    """Each ``fingerprint`` with its ``component_id``. A huge component is named by many tasks."""
+    first_id, size = F.min("first_id").alias("component_id"), F.count("*").alias("size")
+    names, sizes = materialize_measuring(
+        classes.groupBy("root").agg(first_id, size), total=F.sum("size"), largest=F.max("size")
+    )
+    joined = salted_join(classes, names, ["root"], sizes["total"] or 0, "inner", sizes["largest"])
+    return joined.select("fingerprint", "component_id")

@@ -11,6 +11,7 @@ import xxhash
 from ledgerleaf.llm import reports
 from ledgerleaf.llm.popcount_grid import embed, spanning_links
 from ledgerleaf.llm.simhash import drop_near_duplicates, near_duplicates
+from ledgerleaf.operators.skew import MIN_SLICE_ROWS_SETTING
 from tests.llm.support import (
     ODD_TEXTS,
     documents,
@@ -20,7 +21,7 @@ from tests.llm.support import (
     with_clashes,
     write_corpus,
 )
-from tests.support import plan_of, rows_of
+from tests.support import plan_of, rows_of, settings
 
 
 def plain_simhash(text):
@@ -92,6 +93,23 @@ def test_a_dense_group_gives_far_fewer_edges_than_it_has_pairs(spark):
     assert 2047 <= links.count() < pairs_within_three_bits / 20
 
 
+def test_a_huge_group_of_near_copies_is_one_component_when_its_joins_are_sliced(spark):
+    text = prose(1, 400)
+    texts = [f"{text} {prose(number, 3)}" for number in range(300)] + [prose(2, 400)]
+    fingerprints = list(map(plain_simhash, texts))
+    firsts = plain_components(fingerprints)
+    assert len({value for value, first in zip(fingerprints, firsts) if first == 0}) > 8
+    with settings(spark, {MIN_SLICE_ROWS_SETTING: 4}):
+        result = rows_of(near_duplicates(documents(spark, texts)), "doc_id", "component_id")
+    assert result == list(enumerate(firsts))
+
+
+def test_crowded_cells_lose_no_link_when_their_joins_are_sliced(spark, cluster_plans):
+    values = [*range(200), 2**63 - 1]
+    links = spanning_links(fingerprint_frame(spark, values), 1, tile_rows=8)
+    assert first_connected(len(values), rows_of(links)) == plain_components(values, 1)
+
+
 def test_the_report_equals_a_comparison_of_all_pairs(spark, small_sample, tmp_path):
     endings = ["", " one", " one two three", " a few more words at the end"]
     texts = [text + ending for ending in endings for text in stored_texts(small_sample).values()]
