@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerleaf.llm.columns import document_key, let, spare_name, text_of
 from ledgerleaf.llm.spans import locate, replace_spans
+from ledgerleaf.operators.skew import salted_join
 from ledgerleaf.session import built_once
 from ledgerleaf.workspace import materialize, materialize_measuring
 
@@ -166,6 +167,12 @@ def _lower_bound(successes: Column, trials: Column) -> Column:
     return (successes + z * z / 2 - spread) / (trials + z * z)
 
 
+def _stored(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The rows as a scratch table, and their number."""
+    table, counts = materialize_measuring(rows, total=F.count("*"))
+    return table, counts["total"]
+
+
 def _occurrences(patterns: DataFrame, texts: DataFrame) -> DataFrame:
     """The patterns with the ``count`` of their words in all texts, whatever stands beside them."""
     wanted = patterns.withColumn("context", F.xxhash64(F.btrim("pattern", F.lit("_ "))))
@@ -184,8 +191,8 @@ def _occurrences(patterns: DataFrame, texts: DataFrame) -> DataFrame:
     return wanted.join(likely.groupBy("context").count(), "context")
 
 
-def _graph(mentions: DataFrame, texts: DataFrame, settings: Bootstrap) -> DataFrame | None:
-    """The edges of the patterns that could discover something, if there are any.
+def _graph(mentions: DataFrame, texts: DataFrame, settings: Bootstrap) -> tuple[DataFrame, int]:
+    """The edges of the patterns that could discover something, and their number.
 
     An edge has a ``pattern``, an instance's ``value``, and its ``prior``: 1 for a seed, 0 for what
     is never personal, else null.
@@ -197,19 +204,21 @@ def _graph(mentions: DataFrame, texts: DataFrame, settings: Bootstrap) -> DataFr
     )
     prior = F.when(F.greatest(*by_rule), 1.0).when(value.rlike(_IMPERSONAL), 0.0)
     pairs = mentions.select(value, F.explode("patterns").alias("pattern"))
-    edges = materialize(pairs.groupBy("pattern", "value").count().withColumn("prior", prior))
+    weighted = pairs.groupBy("pattern", "value").count()
+    edges, edge_count = _stored(weighted.withColumn("prior", prior))
 
     at_best = _lower_bound(F.count("*").cast("double"), F.count("*"))
     is_promising = (at_best >= settings.min_confidence) & (F.count("prior") < F.count("*"))
     patterns = edges.groupBy("pattern").agg(
         F.sum("count").alias("mentions"), is_promising.alias("is_promising")
     )
-    patterns, counts = materialize_measuring(patterns.where("is_promising"), patterns=F.count("*"))
-    if counts["patterns"]:
+    patterns, pattern_count = _stored(patterns.where("is_promising"))
+    if pattern_count:
         is_specific = F.col("mentions") >= settings.min_specificity * F.col("count")
-        specific = _occurrences(patterns, texts).where(is_specific)
-        patterns, counts = materialize_measuring(specific, patterns=F.count("*"))
-    return materialize(edges.join(patterns, "pattern", "left_semi")) if counts["patterns"] else None
+        patterns, pattern_count = _stored(_occurrences(patterns, texts).where(is_specific))
+    if not pattern_count:
+        return edges.limit(0), 0
+    return _stored(salted_join(edges, patterns, ["pattern"], edge_count, "left_semi"))
 
 
 def _discover(mentions: DataFrame, texts: DataFrame, settings: Bootstrap) -> DataFrame:
@@ -217,35 +226,39 @@ def _discover(mentions: DataFrame, texts: DataFrame, settings: Bootstrap) -> Dat
     listed = mentions.limit(0) if settings.seeds is None else settings.seeds
     given = listed.select(F.lower(text_of("value")).alias("value"), F.lit(1.0).alias("confidence"))
     known, known_count = given.distinct(), 0
-    if (edges := _graph(mentions, texts, settings)) is None:
+    edges, edge_count = _graph(mentions, texts, settings)
+    if not edge_count:
         return known
+    undecided = edges.where("prior IS NULL")
     # Decimals add up to the same sum in any order, so a rerun trusts the same patterns.
     evidence = F.sum(F.coalesce("confidence", "prior", F.lit(0.0)).cast("decimal(8, 6)"))
     for _ in range(settings.max_steps):
-        # Both joins are many-to-one and end in partial sums, so Spark splits their hot keys.
         trusted = (
-            edges.join(known, "value", "left")
+            salted_join(edges, known, ["value"], edge_count, "left")
             .groupBy("pattern")
             .agg(_lower_bound(evidence.cast("double"), F.count("*")).alias("confidence"))
             .where(F.col("confidence") >= settings.min_confidence)
         )
-        offers = edges.where("prior IS NULL").join(materialize(trusted), "pattern")
+        offers = salted_join(undecided, materialize(trusted), ["pattern"], edge_count)
         best = given.unionByName(offers.select(*given.columns)).groupBy("value").max("confidence")
-        known, counts = materialize_measuring(best.toDF(*given.columns), known=F.count("*"))
-        if counts["known"] == known_count:
+        known, count = _stored(best.toDF(*given.columns))
+        if count == known_count:
             break
-        known_count = counts["known"]
+        known_count = count
     return known
 
 
 def _all_spans(docs: DataFrame, settings: Bootstrap, id_col: str, text_col: str) -> DataFrame:
     """Each row's ``key`` and sorted ``spans``."""
     rows = docs.select(document_key(id_col, text_col).alias("key"), text_of(text_col).alias("text"))
-    scanned = materialize(rows.select("key", _findings()))
+    scanned, counts = materialize_measuring(
+        rows.select("key", _findings()), mentions=F.sum(F.array_size("mentions"))
+    )
     mentions = scanned.select("key", F.inline("mentions"))
+    identifiers = _discover(mentions, rows, settings)
     span = F.struct("start", "end", F.lit(IDENTIFIER).alias("kind"), "confidence")
     learned = (
-        mentions.join(_discover(mentions, rows, settings), "value")
+        salted_join(mentions.drop("patterns"), identifiers, ["value"], counts["mentions"] or 0)
         .groupBy("key")
         .agg(F.collect_set(span).alias("learned"))
     )

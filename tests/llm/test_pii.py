@@ -80,6 +80,12 @@ def test_contexts_of_seeds_discover_identifiers_and_those_teach_new_contexts(spa
     assert sorted(identifiers(spark, texts)) == sorted([*first_step, "(030) 555 0177"])
 
 
+def test_an_identifier_in_most_documents_is_found_in_each(spark, cluster_plans):
+    texts = [f"write to a{number}@example.com" for number in range(30)] + ["write to 555-0100"]
+    texts += ["Footer 555-0100"] * 90
+    assert identifiers(spark, texts, max_steps=1) == ["555-0100"] * 91
+
+
 def test_copies_of_one_seed_make_no_pattern(spark):
     assert identifiers(spark, ["order a@example.com"] * 300 + ["order 12345678"]) == []
 
