@@ -30,9 +30,12 @@ def stretches(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 
 def _byte_counts(values: pa.Array) -> np.ndarray:
-    if pa.types.is_list(values.type):
-        return pc.list_value_length(values).fill_null(0).to_numpy().astype(np.int64) * 8
-    return pc.binary_length(values).fill_null(0).to_numpy()
+    if not pa.types.is_list(values.type):
+        return pc.binary_length(values).fill_null(0).to_numpy()
+    lengths = pc.list_value_length(values).fill_null(0).to_numpy().astype(np.int64)
+    if values.type.value_type in (pa.string(), pa.large_string()):
+        return sums_between(_byte_counts(values.flatten()), bounds_of(lengths))
+    return lengths * 8
 
 
 def _as_arrow(values: Values, kind: pa.DataType) -> pa.Array:

@@ -7,7 +7,7 @@ of each set.
 """
 
 import zlib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +40,20 @@ def _signature(data: bytes, size: int) -> np.ndarray:
     return hashes[is_new][:size]
 
 
+def _signer(size: int) -> Callable[[pa.Array], pa.Array]:
+    """A function from texts to their signatures, which parses equal texts once."""
+    if size < 1:
+        raise ValueError("A signature needs at least one hash.")
+
+    def sign(texts: pa.Array) -> pa.Array:
+        coded = texts.cast(pa.large_binary()).dictionary_encode()
+        signatures = [_signature(data, size) for data in coded.dictionary.to_pylist()]
+        bounds = bounds_of(list(map(len, signatures)))
+        return pa.ListArray.from_arrays(bounds, np.concatenate(signatures)).take(coded.indices)
+
+    return sign
+
+
 def phrase_signatures(
     docs: DataFrame,
     size: int = SIGNATURE_SIZE,
@@ -52,16 +66,29 @@ def phrase_signatures(
     if there are fewer. A null or empty text has an empty signature. Equal texts have equal ones.
     The result replaces a kept column of its name, and no rows give none. Nothing is shuffled.
     """
-    if size < 1:
-        raise ValueError("A signature needs at least one hash.")
+    sign, text = _signer(size), text_of(text_col)
+    return derive_columns(docs, keep, text, lambda texts: [sign(texts)], "signature array<int>")
 
-    def compute(texts: pa.Array) -> list[pa.Array]:
-        coded = texts.cast(pa.large_binary()).dictionary_encode()
-        signatures = [_signature(data, size) for data in coded.dictionary.to_pylist()]
-        bounds = bounds_of(list(map(len, signatures)))
-        return [pa.ListArray.from_arrays(bounds, np.concatenate(signatures)).take(coded.indices)]
 
-    return derive_columns(docs, keep, text_of(text_col), compute, "signature array<int>")
+def signatures_side_by_side(
+    rows: DataFrame,
+    text_cols: Sequence[str],
+    size: int = SIGNATURE_SIZE,
+    keep: Sequence[str] = ("doc_id",),
+) -> DataFrame:
+    """Like ``phrase_signatures``, for rows that hold several texts to compare, such as revisions.
+
+    ``signatures`` has one for each of ``text_cols``. A text that nearby rows repeat, in whichever
+    column, is parsed once.
+    """
+    sign = _signer(size)
+
+    def compute(lists: pa.Array) -> list[pa.Array]:
+        bounds = np.arange(len(lists) + 1) * len(text_cols)
+        return [pa.ListArray.from_arrays(bounds, sign(lists.flatten()))]
+
+    texts = F.array(*map(text_of, text_cols))
+    return derive_columns(rows, keep, texts, compute, "signatures array<array<int>>")
 
 
 def likeness(first: Column, second: Column, size: int = SIGNATURE_SIZE) -> Column:

@@ -5,7 +5,14 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ledgerleaf.llm.fingerprints import likeness, phrase_set, phrase_signatures, signature_text
+from ledgerleaf.llm.batches import map_chunks
+from ledgerleaf.llm.fingerprints import (
+    likeness,
+    phrase_set,
+    phrase_signatures,
+    signature_text,
+    signatures_side_by_side,
+)
 from tests.llm.support import ODD_TEXTS, documents, frame, prose, with_clashes
 from tests.support import hash_shuffles, rows_of
 
@@ -42,6 +49,21 @@ def test_likeness_estimates_the_jaccard_similarity(spark, size, tolerance):
     assert estimates == sorted(estimates, key=lambda row: -row[1])
 
 
+def test_texts_side_by_side_get_the_signatures_they_have_alone(spark):
+    alone = dict(rows_of(phrase_signatures(documents(spark, ODD_TEXTS))))
+    rows = [(n, text, ODD_TEXTS[n - 1]) for n, text in enumerate(ODD_TEXTS)]
+    pairs = with_clashes(spark.createDataFrame(rows, "doc_id long, new string, old string"))
+    signed = signatures_side_by_side(pairs.coalesce(2), ["new", "old"])
+    assert rows_of(signed) == [(n, (own, alone[(n - 1) % len(rows)])) for n, own in alone.items()]
+    assert rows_of(signatures_side_by_side(pairs.limit(0), ["new", "old"])) == []
+
+
+def test_chunks_of_text_lists_are_bounded_by_their_bytes(spark):
+    lists = spark.range(6, numPartitions=1).selectExpr("array(repeat('x', 50), '', NULL) AS texts")
+    sizes = map_chunks(lists, lambda chunk: [[[len(chunk)]]], "n int", chunk_bytes=100)
+    assert rows_of(sizes) == [(2,)] * 3
+
+
 def test_odd_rows(spark):
     docs = with_clashes(frame(spark, [*enumerate(ODD_TEXTS), (3, "a"), (None, "a")]))
     signed = phrase_signatures(docs, keep=docs.columns)
