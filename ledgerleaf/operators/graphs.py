@@ -2,8 +2,8 @@
 
 Every iteration ends in a written table, which cuts the lineage and survives the loss of executors.
 The figure that decides whether to go on is measured during that write, so it costs no extra pass.
-The joins are between such tables: Spark broadcasts a side whose true size is small, and otherwise
-splits the partitions of hub nodes adaptively.
+The joins are between such tables, so Spark broadcasts a side whose true size is small. The rows
+that lead to a hub, or to the root of a huge tree, are cut into slices.
 """
 
 from collections.abc import Iterator, Sequence
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerleaf.operators.joins import fits_broadcast
-from ledgerleaf.operators.skew import SLICE, Slices, sliced_join
+from ledgerleaf.operators.skew import SLICE, Slices, salted_join, sliced_join
 from ledgerleaf.workspace import materialize, materialize_measuring, release
 
 BEGINNING_OF_TIME = -(2**63)
@@ -57,18 +57,20 @@ def follow_parents(parents: DataFrame) -> DataFrame:
     ]
     while counts["pending"]:
         targets = state.selectExpr("node AS root", "struct(root, hops, least, done) AS ahead")
-        moved = state.where(~done).join(targets, "root", "left").select(*advanced)
+        moved = salted_join(state.where(~done), targets, ["root"], counts["pending"], "left")
         following, counts = materialize_measuring(
-            moved.unionByName(state.where(done)), pending=F.count_if(~done)
+            moved.select(*advanced).unionByName(state.where(done)), pending=F.count_if(~done)
         )
         release(state)
         state = following
     return state.select("node", "root", "hops")
 
 
-def _relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
+def _relabel(rows: DataFrame, slices: Slices, roots: DataFrame) -> DataFrame:
+    """Replace the nodes in the key column of ``slices`` by their roots."""
+    (column,) = slices.keys
     labels = roots.select(F.col("node").alias(column), F.col("root").alias("_label"))
-    joined = rows.join(labels, column, "left")
+    joined = sliced_join(rows, labels, slices, "left")
     return joined.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
 
 
@@ -79,7 +81,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     and the resulting trees shrink to their roots, which at least halves the graph in two passes.
     """
     labels = edges.select(F.col("a").alias("node"), F.col("b").alias("root")).where(F.lit(False))
-    outdated = []
+    outdated, max_labels = [], 0
     while True:
         downward = edges.where(F.col("a") != F.col("b")).select(
             F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
@@ -92,8 +94,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return labels
         parents = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("parent"))
         roots = follow_parents(parents).drop("hops")
-        labels = _relabel(labels, "root", roots).unionByName(roots)
-        edges = _relabel(_relabel(edges, "a", roots), "b", roots)
+        trees = Slices.fit(labels, ["root"], ["node"], max_labels)
+        labels = _relabel(labels, trees, roots).unionByName(roots)
+        max_labels = max(max_labels, counts["edges"])
+        # Edges are cut by a hash of their former ends, as relabelling one end makes many equal.
+        marked = edges = edges.withColumn("_edge", F.xxhash64("a", "b"))
+        for end in ("a", "b"):
+            edges = _relabel(edges, Slices.fit(marked, [end], ["_edge"], counts["edges"]), roots)
 
 
 def earliest_arrivals(edges: DataFrame, sources: DataFrame) -> DataFrame:

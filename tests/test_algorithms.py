@@ -53,6 +53,14 @@ def test_components_of_a_shuffled_path_a_star_and_random_edges(spark):
     )
 
 
+def test_components_of_linked_hubs_whose_joins_are_sliced(spark, cluster_plans):
+    first, second = range(100, 160), range(200, 260)
+    edges = [(hub, leaf) for hub in (1, 999) for leaf in first]
+    edges += [*((0, leaf) for leaf in second), (first[-1], second[-1]), (500, 501)]
+    result = graphs.connected_components(spark.createDataFrame(edges, "a INT, b INT"))
+    assert rows_of(result) == sorted([(501, 500), *((n, 0) for n in (1, 999, *first, *second))])
+
+
 def test_arrivals_follow_strictly_later_edges(spark):
     rng = random.Random(3)
     edges = [(rng.randrange(60), rng.randrange(60), rng.randrange(25)) for _ in range(260)]
