@@ -23,9 +23,14 @@ def outcomes_after_publishing(requests: DataFrame, manifest: DataFrame) -> DataF
 
     Those also get ``served``, ``outcome``, ``line_count``, ``report_name`` and ``location``. The
     line count comes from the manifest, so a request is ``COMPLETED`` only if its file is whole.
+    The other requests, which in time are nearly all of the table, bypass the join.
     """
-    counted = requests.join(manifest.drop("report_name", "byte_count"), REQUEST_KEY, "left")
     served = F.col("job_status").eqNullSafe(SUBMITTED)
+    counted = (
+        requests.where(served)
+        .join(manifest.drop("report_name", "byte_count"), REQUEST_KEY, "left")
+        .unionByName(requests.where(~served), allowMissingColumns=True)
+    )
     found = {name: F.when(served, F.col(name)) for name in ("outcome", "line_count", "report_name")}
     updates = {
         "served": served,

@@ -235,3 +235,21 @@ def test_a_long_queue_is_served_from_one_pass_over_the_ledger(spark, tmp_path):
         (2, "INVALID_TYPE", 1),
         (3, "COMPLETED", 1),
     ]
+
+
+def test_requests_that_are_not_waiting_bypass_the_manifest(spark, tmp_path, cluster_plans):
+    stored = [
+        request(1),
+        request(2, job_status="COMPLETED", link_download="old"),
+        request(3, job_status=None),
+    ]
+    requests = read_table(spark, write_tables(tmp_path, requests=stored), "requests")
+    manifest = spark.range(1, 4).selectExpr(
+        "id AS job_id", "7 AS nip", "'new' AS location", "5L AS line_count"
+    )
+    result = service.outcomes_after_publishing(requests, manifest)
+    assert rows_of(result, "job_id", "served", "job_status", "link_download", "line_count") == [
+        (1, True, "COMPLETED", "new", 5),
+        (2, False, "COMPLETED", "old", None),
+        (3, False, None, None, None),
+    ]
