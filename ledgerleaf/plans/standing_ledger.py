@@ -19,7 +19,7 @@ from ledgerleaf.sources.clustered import ClusteredTable
 from ledgerleaf.sources.keyed import BatchLog
 from ledgerleaf.sources.schemas import LEDGER, LEDGER_KEY
 from ledgerleaf.sources.tables import LEDGER_LAYOUT, Tables, read_table, standing_path
-from ledgerleaf.workspace import materialize, output_folder, scratch_scope
+from ledgerleaf.workspace import output_folder, scratch_scope
 
 _SCHEMA = StructType([*LEDGER, StructField("last_run", IntegerType())])
 
@@ -54,7 +54,7 @@ class StandingLedger:
         run_no = self.table.next_version()
         rejects = BatchLog(self._spark, f"{self._out_dir}/{rejects_name}", rejected.schema)
         rejects.append(rejected, run_no)
-        self.table.upsert(materialize(postings.withColumn("last_run", F.lit(run_no))))
+        self.table.upsert(postings.withColumn("last_run", F.lit(run_no)))
 
 
 def load_standing_ledger(

@@ -1 +1,8 @@
 """Table schemas, and the code that reads, writes and generates tables."""
+
+from pyspark import cloudpickle
+
+from ledgerleaf.sources import file_merge
+
+# This module travels with the tasks, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(file_merge)

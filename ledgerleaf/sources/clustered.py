@@ -1,23 +1,27 @@
 """Keeping a table in even buckets of key-ordered files while writes are merged into it.
 
 The files of a bucket cover separate ranges of keys. A write belongs to the file in whose range, or
-in the gap behind whose range, its key lies. Only those files are read and sorted with the writes;
+in the gap behind whose range, its key lies. Only those files are read and merged with the writes;
 all others are neither joined nor shuffled.
 """
 
+import math
 import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructType
 
 from ledgerleaf.functions.arrays import count_while
+from ledgerleaf.sources.file_merge import can_open, merge_file
 from ledgerleaf.sources.keyed import BatchLog
-from ledgerleaf.workspace import materialize, materialize_measuring
+from ledgerleaf.workspace import materialize, materialize_measuring, qualified_uri, scratch_scope
 
 BUCKET = "bucket_no"
 RANGE = "range_no"
@@ -25,53 +29,74 @@ RANGE = "range_no"
 # The name of a file within its table.
 _FILE_NAME = rf"(?:files-\w+/)?{BUCKET}=(\d+)/(?:{RANGE}=\d+/)?[^/]+\.parquet$"
 
+# By default, JSON keeps only the milliseconds of a time.
+_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+_EXACT_JSON = {"timestampNTZFormat": _TIME_FORMAT, "timestampFormat": f"{_TIME_FORMAT}XXXXX"}
+
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's key and number of buckets.
+    """A table's key, its number of buckets, and the rows for each file of a large table.
 
     The bucket is a hash of the whole key, so buckets are even however skewed the leading column is.
     """
 
     key: Sequence[str]
     buckets: int
+    file_rows: int = 500_000
 
     def with_bucket(self, rows: DataFrame) -> DataFrame:
         """Add each row's ``bucket_no``."""
         bucket = F.pmod(F.xxhash64(*self.key), F.lit(self.buckets))
         return rows.withColumn(BUCKET, bucket.cast("int"))
 
+    def with_file(self, changes: DataFrame, ranges: DataFrame) -> DataFrame:
+        """Add the ``file_name`` that each change belongs to, or null if its bucket is empty."""
+        files = self._files_in_bucket(ranges)
+        file = F.get(files, F.greatest(self._reached(files) - 1, F.lit(0)))
+        return self.with_bucket(changes).withColumn("file_name", file["file_name"]).drop(BUCKET)
+
     def ranges_of(self, stored: DataFrame) -> DataFrame:
-        """The ``file_name``, ``bucket_no``, ``first_key`` and ``last_key`` of a table's files."""
+        """Each file's ``file_name``, ``bucket_no``, ``first_key``, ``last_key``, ``row_count``."""
         key, path = F.struct(*self.key), F.col("_metadata.file_path").alias("file_name")
         return (
             self.with_bucket(stored.select(path, *self.key))
             .groupBy("file_name", BUCKET)
-            .agg(F.min(key).alias("first_key"), F.max(key).alias("last_key"))
+            .agg(
+                F.min(key).alias("first_key"),
+                F.max(key).alias("last_key"),
+                F.count("*").alias("row_count"),
+            )
             .withColumn("file_name", F.regexp_extract("file_name", _FILE_NAME, 0))
         )
 
     def split(self, ranges: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The ranges that the changes touch, and the others."""
-        start = F.get("_starts", F.greatest(F.col(RANGE) - 1, F.lit(0))).alias("first_key")
-        hit = self._placed(changes, ranges).select(BUCKET, start, F.lit(True).alias("_is_hit"))
-        marked = materialize(ranges.join(hit.distinct(), [BUCKET, "first_key"], "left"))
-        return marked.where("_is_hit"), marked.where("_is_hit IS NULL").drop("_is_hit")
-
-    def merged(self, stored: DataFrame, changes: DataFrame, others: DataFrame | None) -> DataFrame:
+        """The ranges of the files that changes name, with their ``change_count``, and the rest."""
+        counts = changes.groupBy("file_name").agg(F.count("*").alias("change_count"))
+        marked = materialize(ranges.join(counts, "file_name", "left"))
+        is_hit = F.col("change_count").isNotNull()
+        return marked.where(is_hit), marked.where(~is_hit).drop("change_count")
+
+    def merged(
+        self, stored: DataFrame, changes: DataFrame, others: DataFrame | None, row_count: int = 0
+    ) -> DataFrame:
         """Stored rows after changes, one for each key, laid out for writing by a single shuffle.
 
         If there are the ranges of ``others``, which no file may span, rows get the even
-        ``range_no`` of the gap between those in which they lie.
+        ``range_no`` of the gap between those in which they lie. With a rough ``row_count``, files
+        stay near ``file_rows`` where the session has too few shuffle partitions for that.
         """
         rows = stored.withColumn("_age", F.lit(1)).unionByName(changes.withColumn("_age", F.lit(0)))
-        if others is None:
-            rows, order = self.with_bucket(rows), [BUCKET, *self.key]
+        rows = self.with_bucket(rows)
+        if others is not None:
+            rows = rows.withColumn(RANGE, self._reached(self._files_in_bucket(others)) * 2)
+        order, files = [*folder_columns(rows), *self.key], math.ceil(row_count / self.file_rows)
+        if files > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+            rows = rows.repartitionByRange(files, *order)
         else:
-            rows = self._placed(rows, others).withColumn(RANGE, F.col(RANGE) * 2).drop("_starts")
-            order = [BUCKET, RANGE, *self.key]
+            rows = rows.repartitionByRange(*order)
         recency = F.row_number().over(Window.partitionBy(*order).orderBy("_age"))
-        latest = rows.repartitionByRange(*order).withColumn("_age", recency).where("_age = 1")
+        latest = rows.withColumn("_age", recency).where("_age = 1")
         return latest.drop("_age").sortWithinPartitions(*order)
 
     def upserted(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
@@ -93,23 +118,32 @@ class Layout:
             return self.merged(stored, changes, None)
 
         changes = materialize(changes)
-        touched, others = self.split(ranges, changes)
+        touched, others = self.split(ranges, self.with_file(changes, ranges))
         reader = stored.sparkSession.read.schema(stored.schema)
         rewritten = reader.parquet(*(paths.pop(name) for name in _file_names(touched)))
         if not paths:
             return self.merged(rewritten, changes, None)
-        copied = self._placed(reader.parquet(*paths.values()), others)
-        copied = copied.withColumn(RANGE, F.col(RANGE) * 2 - 1).drop("_starts")
+        copied = self.with_bucket(reader.parquet(*paths.values()))
+        copied = copied.withColumn(RANGE, self._reached(self._files_in_bucket(others)) * 2 - 1)
         both = self.merged(rewritten, changes, others).unionByName(copied)
         return both.sortWithinPartitions(BUCKET, RANGE, *self.key)
 
-    def _placed(self, rows: DataFrame, ranges: DataFrame) -> DataFrame:
-        """Add the bucket, its ``_starts``, and as ``range_no`` how many of them the key reaches."""
-        starts = F.sort_array(F.collect_list("first_key")).alias("_starts")
-        # One key for each file is less than the list of files that Spark holds for any scan.
-        by_bucket = F.broadcast(ranges.groupBy(BUCKET).agg(starts))
-        reached = count_while(F.col("_starts"), lambda start: start <= F.struct(*self.key))
-        return self.with_bucket(rows).join(by_bucket, BUCKET, "left").withColumn(RANGE, reached)
+    def _files_in_bucket(self, ranges: DataFrame) -> Column:
+        """The ``first_key`` and ``file_name`` of the files in a row's bucket, in key order.
+
+        They are about as large as the list of files that Spark holds for any scan. They enter the
+        plan as a constant, because a join would copy them into every row.
+        """
+        file = ranges.select("first_key", "file_name").schema
+        listed = F.to_json(F.sort_array(F.collect_list(F.struct(*file.names))), _EXACT_JSON)
+        by_bucket = dict(ranges.groupBy(BUCKET).agg(listed).collect())
+        lists = ",".join(by_bucket.get(bucket, "[]") for bucket in range(self.buckets))
+        files = F.from_json(F.lit(f"[{lists}]"), ArrayType(ArrayType(file)), _EXACT_JSON)
+        return files[F.col(BUCKET)]
+
+    def _reached(self, files: Column) -> Column:
+        """How many of these files begin at or before the row's key."""
+        return count_while(files, lambda file: file["first_key"] <= F.struct(*self.key))
 
 
 def folder_columns(laid_out: DataFrame) -> list[str]:
@@ -121,6 +155,10 @@ def _file_names(ranges: DataFrame) -> list[str]:
     return [name for (name,) in ranges.select("file_name").collect()]
 
 
+def _new_subfolder() -> str:
+    return f"files-{uuid.uuid4().hex}"
+
+
 class ClusteredTable:
     """A table of such a layout that is changed where it lies.
 
@@ -133,11 +171,10 @@ class ClusteredTable:
         self, spark: SparkSession, folder: str, schema: StructType, layout: Layout
     ) -> None:
         self._spark, self._folder, self._schema, self._layout = spark, folder, schema, layout
-        key = StructType([schema[name] for name in layout.key])
+        key = StructType([schema[name] for name in layout.key]).toNullable()
         columns = StructType().add("file_name", StringType()).add(BUCKET, IntegerType())
-        self._versions = BatchLog(
-            spark, f"{folder}/versions", columns.add("first_key", key).add("last_key", key)
-        )
+        columns.add("first_key", key).add("last_key", key).add("row_count", LongType())
+        self._versions = BatchLog(spark, f"{folder}/versions", columns)
 
     def next_version(self) -> int:
         """The number that the next run gets. The first is 0."""
@@ -145,37 +182,96 @@ class ClusteredTable:
 
     def read(self) -> DataFrame:
         """The rows of the latest version."""
-        return self._rows_of(self._ranges())
+        return self._rows_of(_file_names(self._ranges()))
 
     def read_with_places(self) -> DataFrame:
         """The same rows with their ``bucket_no``, ``file_name`` and ``row_no`` within that file."""
-        path = F.col("_metadata.file_path")
+        # A regular expression on the path of every row would cost more than reading the row.
+        name = F.concat(F.lit("files-"), F.substring_index("_metadata.file_path", "/files-", -1))
+        bucket = F.substring_index(F.substring_index(name, "/", 2), "=", -1)
         return self.read().select(
             "*",
-            F.regexp_extract(path, _FILE_NAME, 1).cast("int").alias(BUCKET),
-            F.regexp_extract(path, _FILE_NAME, 0).alias("file_name"),
+            bucket.cast("int").alias(BUCKET),
+            name.alias("file_name"),
             (F.col("_metadata.row_index") + 1).alias("row_no"),
         )
 
     def upsert(self, changes: DataFrame) -> None:
         """Store the next version, with rows that replace those of their key.
 
-        ``changes`` have one row for each key, and are read more than once.
+        ``changes`` have one row for each key. Those of the first version are read more than once.
+        """
+        changes, version = changes.select(*self._schema.names), self.next_version()
+        with scratch_scope(self._spark):
+            if version:
+                live = self._merge(changes)
+            else:
+                live = self._sort([], changes, None, changes.count())
+            self._versions.append(live.hint("rebalance"), version)
+
+    def _merge(self, changes: DataFrame) -> DataFrame:
+        """Rewrite the files that the changes touch, and return the ranges of all live files.
+
+        One task merges a file with its changes, up to twice ``file_rows`` in all. A fuller file is
+        sorted into new ranges instead, so a flood of writes into one range is spread over many
+        tasks. The same is done with all touched files of a folder that PyArrow cannot open.
+        """
+        layout, ranges = self._layout, self._ranges()
+        most = 2 * layout.file_rows if can_open(qualified_uri(self._spark, self._folder)) else 0
+        has_no_file = F.isnull("file_name")
+        changes, counts = materialize_measuring(
+            layout.with_file(changes, ranges), without_file=F.count_if(has_no_file)
+        )
+        touched, live = layout.split(ranges, changes)
+        # A file that is listed without its number of rows counts as full.
+        size = F.coalesce("row_count", F.lit(most)) + F.col("change_count")
+        sizes = dict(touched.select("file_name", size).collect())
+        full = {name: rows for name, rows in sizes.items() if rows > most}
+
+        # The largest files go first, so that the small ones fill the last wave of tasks.
+        if roomy := sorted(sizes.keys() - full.keys(), key=lambda name: (-sizes[name], name)):
+            live = live.unionByName(self._merge_each(roomy, changes))
+        if row_count := sum(full.values()) + counts["without_file"]:
+            is_full = F.col("file_name").isin(*full)
+            rest = changes.where(has_no_file | is_full).drop("file_name")
+            others = ranges.where(~is_full)
+            gaps = None if others.isEmpty() else others
+            live = live.unionByName(self._sort(list(full), rest, gaps, row_count))
+        return live
+
+    def _merge_each(self, names: list[str], changes: DataFrame) -> DataFrame:
+        """The ranges of the files that replace the named ones. Only the changes are shuffled.
+
+        The files are written when the result is computed.
         """
-        changes = changes.select(*self._schema.names)
-        version, ranges = self.next_version(), self._ranges()
-        touched, others = self._layout.split(ranges, changes) if version else (ranges, ranges)
-        gaps = None if others.isEmpty() else others
-        rows = self._layout.merged(self._rows_of(touched), changes, gaps)
-        path = f"{self._folder}/files-{uuid.uuid4().hex}"
+        numbers = self._spark.tvf.posexplode(F.lit(names)).toDF("_file_no", "file_name")
+        merge = partial(
+            merge_file,
+            folder_uri=qualified_uri(self._spark, self._folder),
+            subfolder=_new_subfolder(),
+            key=list(self._layout.key),
+            listing=to_arrow_schema(self._versions.schema),
+        )
+        return (
+            changes.join(F.broadcast(numbers), "file_name")  # One short row for each file.
+            .repartitionById(len(names), "_file_no")
+            .groupBy("_file_no")
+            .applyInArrow(lambda rows: merge(rows.drop_columns("_file_no")), self._versions.schema)
+        )
+
+    def _sort(
+        self, names: list[str], changes: DataFrame, others: DataFrame | None, row_count: int
+    ) -> DataFrame:
+        """Sort the named files and the changes into new files, and return their ranges."""
+        rows = self._layout.merged(self._rows_of(names), changes, others, row_count)
+        path = f"{self._folder}/{_new_subfolder()}"
         rows.write.parquet(path, partitionBy=folder_columns(rows), compression="snappy")
-        written = self._layout.ranges_of(self._spark.read.schema(self._schema).parquet(path))
-        self._versions.append(written.unionByName(others).hint("rebalance"), version)
+        return self._layout.ranges_of(self._spark.read.schema(self._schema).parquet(path))
 
     def _ranges(self) -> DataFrame:
         latest = self._versions.read(self._versions.batch_ids()[-1:])
         return latest.select(*self._versions.schema.names)
 
-    def _rows_of(self, ranges: DataFrame) -> DataFrame:
-        paths = (f"{self._folder}/{name}" for name in _file_names(ranges))
+    def _rows_of(self, names: list[str]) -> DataFrame:
+        paths = (f"{self._folder}/{name}" for name in names)
         return self._spark.read.schema(self._schema).parquet(*paths)

@@ -1,11 +1,13 @@
 """The request table and the ledger that jobs change in place."""
 
+from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 from itertools import count, groupby, pairwise
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerleaf.cli import main
 from ledgerleaf.plans import (
@@ -19,8 +21,9 @@ from ledgerleaf.plans import (
     upkeep,
 )
 from ledgerleaf.sources import clock
+from ledgerleaf.sources.clustered import ClusteredTable, Layout
 from ledgerleaf.sources.keyed import BatchLog, KeyedTable, read_keyed_table
-from ledgerleaf.sources.schemas import LEDGER_KEY
+from ledgerleaf.sources.schemas import LEDGER, LEDGER_KEY
 from ledgerleaf.sources.tables import LEDGER_LAYOUT, read_table
 from ledgerleaf.streaming.runner import Pace
 from ledgerleaf.streaming.statements import stream_request_service
@@ -32,6 +35,7 @@ from tests.support import (
     assert_agrees,
     files_in,
     form,
+    plan_of,
     posting,
     request,
     rows_moved,
@@ -264,6 +268,91 @@ def test_a_run_rewrites_only_the_files_that_it_touches(spark, tmp_path, many_fil
     assert lines.count() == 1203
 
 
+def test_a_run_that_touches_every_file_shuffles_only_its_writes(spark, tmp_path):
+    writes = [write(number, number * 61, trremk="written") for number in range(200)]
+    tables = write_tables(tmp_path, ledger=map(posting, range(0, 12_000, 2)), ledger_upserts=writes)
+    table = standing_ledger.StandingLedger(spark, tables, tables).table
+    before = live_files(table.read_with_places(), tables)
+    with rows_moved(spark) as moved:
+        result = standing_ledger.update_standing_ledger(spark, tables, tables)
+    after = live_files(table.read_with_places(), tables)
+    assert not before & after
+    assert moved["shuffled"] < 3 * len(writes)
+    assert_agrees(result.drop("last_run"), tables, ledger_sql.LEDGER_UPSERT)
+    assert_clustered(after)
+
+
+def postings_of(spark, folder, rows):
+    return read_table(spark, write_tables(folder, ledger=rows), "ledger")
+
+
+def test_empty_buckets_are_filled_and_flooded_files_are_divided(spark, tmp_path):
+    layout = replace(LEDGER_LAYOUT, file_rows=40)
+    table, expected = ClusteredTable(spark, f"{tmp_path}/ledger.standing", LEDGER, layout), {}
+    flood_and_strays = [*range(3000, 4500), *range(-500, 11_000, 250)]
+    for run, numbers in enumerate([[], [5000], range(0, 10_000, 10), [], flood_and_strays]):
+        rows = [posting(number, trremk=f"run {run}") for number in numbers]
+        table.upsert(postings_of(spark, tmp_path / str(run), rows))
+        expected |= dict.fromkeys(numbers, f"run {run}")
+        assert rows_of(table.read(), "seq_numb", "trremk") == sorted(expected.items())
+    places = table.read_with_places()
+    assert_clustered(live_files(places, tmp_path))
+    for name, bucket_no, rows in rows_of(places.groupBy("file_name", "bucket_no").count()):
+        assert f"/bucket_no={bucket_no}/" in name and rows <= 2 * layout.file_rows
+
+
+def test_writes_are_merged_all_along_a_long_file(spark, tmp_path):
+    stored = spark.range(0, 500_000, 2).withColumn("run", F.lit(0))
+    changes = spark.range(-9, 500_100, 3).union(spark.range(199_997, 199_999)).distinct()
+    changes = changes.withColumn("run", F.lit(1))
+    table = ClusteredTable(spark, str(tmp_path), stored.schema, Layout(["id"], buckets=1))
+    with settings(spark, {"spark.sql.shuffle.partitions": 1}):
+        table.upsert(stored)
+        table.upsert(changes)
+    expected = sorted(dict(rows_of(stored) + rows_of(changes)).items())
+    assert rows_of(table.read_with_places(), "row_no", "id", "run") == [
+        (row_no, *row) for row_no, row in enumerate(expected, 1)
+    ]
+
+
+def test_a_merge_keeps_one_row_for_a_repeated_or_partly_null_key(spark, tmp_path):
+    rows = postings_of(spark, tmp_path / "in", [posting(1), posting(1), posting(2), posting(3)])
+    rows = rows.withColumn("tracct", F.when(F.col("seq_numb") != 3, F.col("tracct")))
+    rows.write.parquet(f"{tmp_path}/ledger.parquet")
+    writes = [write(number, number) for number in range(4, 60)]
+    tables = write_tables(tmp_path, ledger_upserts=writes, ledger_staging=[])
+    result = standing_ledger.standing_ledger_upkeep(spark, tables, tables)
+    assert rows_of(result, "seq_numb") == [(number,) for number in range(1, 60)]
+    assert rows_of(result.where("tracct IS NULL"), "row_no") == [(1,)]
+
+
+def test_files_that_are_listed_without_row_counts_take_writes(spark, tmp_path):
+    tables = write_tables(tmp_path, ledger=map(posting, range(800)), ledger_upserts=FEW_WRITES)
+    standing_ledger.StandingLedger(spark, tables, tables)
+    versions = f"{tables}/ledger.standing/versions"
+    listed = spark.read.parquet(f"{versions}/batch_id=0")
+    listed.drop("row_count").write.parquet(f"{versions}/batch_id=1")
+    result = standing_ledger.update_standing_ledger(spark, tables, tables)
+    assert_agrees(result.drop("last_run"), tables, ledger_sql.LEDGER_UPSERT)
+
+
+def test_a_ledger_that_only_hadoop_can_open_takes_writes(spark, tmp_path):
+    tables = write_tables(tmp_path, ledger=map(posting, range(800)), ledger_upserts=FEW_WRITES)
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.bank.link./out", tmp_path.as_uri())
+    standing = standing_ledger.StandingLedger(spark, tables, "viewfs://bank/out")
+    standing.apply(read_table(spark, tables, "ledger_upserts"))
+    assert_agrees(standing.table.read().drop("last_run"), tables, ledger_sql.LEDGER_UPSERT)
+    assert_clustered(live_files(standing.table.read_with_places(), tmp_path))
+
+
+def test_rows_find_their_range_without_a_join_with_the_list_of_files(spark, tmp_path):
+    table = ClusteredTable(spark, f"{tmp_path}/ledger.standing", LEDGER, LEDGER_LAYOUT)
+    rows = postings_of(spark, tmp_path / "in", map(posting, range(100)))
+    table.upsert(rows)
+    ranges = LEDGER_LAYOUT.ranges_of(table.read())
+    assert "Join" not in plan_of(LEDGER_LAYOUT.merged(rows, rows, ranges))
+
+
 def test_an_upsert_keeps_the_layout_and_shuffles_only_touched_files(spark, tmp_path, many_files):
     rows = map(posting, range(0, 12_000, 2))
     tables = write_tables(tmp_path / "in", ledger=rows, ledger_upserts=FEW_WRITES)
