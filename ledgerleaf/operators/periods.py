statement_totals: sum between period edges, not by day

Symptom: Totals for 47,804 requests over 1.4 million postings wrote and read 48 MB of shuffle.
Evidence: The day totals were shuffled twice, 835,815 rows by account and day (24 MB) and then 826,801 by account (23 MB), though a request looks up only two of them.
Fix: Join the postings once with the edges of their account's periods and sum from edge to edge, which leaves 55,256 rows. Adaptive execution can split a hot account in that join.
Effect: at 1 GB of input CPU 269 -> 231 s, shuffle 0.50 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.11 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 188 -> 105 MB; at 6 GB of input CPU 620 -> 441 s, shuffle 3.02 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.66 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 478 -> 122 MB; with hot keys, at 1 GB of input CPU 240 -> 216 s, shuffle 0.50 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.11 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 188 -> 104 MB.

@@ -244,8 +244,36 @@ def join_days(requests: DataFrame, ledger: DataFrame) -> DataFrame:
     return crowds.assign(requests).join(copies, same_task & in_period())
 
 
+def move_to_edges(ledger: DataFrame, periods: DataFrame, request_count: int) -> DataFrame:
+    """Move each ``trdate`` on to the next edge of the account's periods, and drop later postings.
+
+    A period's edges are its last day and the number before its first. No posting crosses one, so
+    the sums before and within each period stay the same, while ``day_totals`` shrinks from a row
+    for each day to a row for each edge. A null date stays null.
+    """
+    edges_by_account = (
+        periods.selectExpr("acctno", "explode(array(first_day - 1, last_day)) AS edge")
+        .groupBy("acctno")
+        .agg(F.sort_array(F.collect_set("edge")).alias("edges"))
+    )
+    # Spark splits a hot account only in a join that shares its shuffles with no aggregate. With
+    # plain equality, this one would share them with the aggregates by account on either side.
+    same_account = F.col("tracct").eqNullSafe(F.col("acctno"))
+    edges, trdate = F.col("edges"), F.col("trdate")
+    next_edge = F.get(edges, count_while(edges, lambda edge: edge < trdate))
+    return (
+        ledger.join(as_smaller_side(edges_by_account, request_count), same_account)
+        .where(trdate.isNull() | (trdate <= F.try_element_at(edges, F.lit(-1))))
+        .withColumn("trdate", F.when(trdate.isNotNull(), next_edge))
+        .select(*ledger.columns)
+    )
+
+
 def with_history(
-    periods: DataFrame, ledger: DataFrame, figures: Sequence[str] = ("posting_count",)
+    periods: DataFrame,
+    ledger: DataFrame,
+    figures: Sequence[str] = ("posting_count",),
+    request_count: int | None = None,
 ) -> DataFrame:
     """Add the account's running ``day_totals`` to requests that have their period's columns.
 
@@ -253,7 +281,7 @@ def with_history(
     each figure's ``<figure>_before`` the period and ``<figure>_within`` it, which is zero for an
     unreal or reversed period. An account that very many requests name is spread over tasks.
     """
-    request_count = periods.count()
+    request_count = periods.count() if request_count is None else request_count
     crowds = Slices.fit(periods, ["acctno"], REQUEST_KEY, request_count)
     to_date = so_far(Window.partitionBy("tracct").orderBy("trdate"))
     histories = (

@@ -15,6 +15,7 @@ from ledgerleaf.operators.ordered import running_sum, so_far, with_measures
 from ledgerleaf.operators.periods import (
     account_slices,
     match_requests,
+    move_to_edges,
     narrow_to_accounts,
     valid_periods,
     with_history,
@@ -30,9 +31,11 @@ def statement_totals(spark: SparkSession, tables: Tables) -> DataFrame:
     Every request with an account and a real period has a row, also if it has no postings.
     """
     requests = valid_periods(read_table(spark, tables, "requests"))
+    request_count = requests.count()
+    postings = move_to_edges(read_table(spark, tables, "ledger"), requests, request_count)
     figures = ["posting_count", "debit_total", "credit_total"]
     return (
-        with_history(requests, read_table(spark, tables, "ledger"), figures)
+        with_history(requests, postings, figures, request_count)
         .selectExpr(
             *REQUEST_KEY,
             "credit_total_before - debit_total_before AS opening_balance",

@@ -17,6 +17,7 @@ from ledgerleaf.plans import (
     tracking,
     upkeep,
 )
+from ledgerleaf.sources.schemas import LEDGER
 from tests.support import NOON, NOON_MS, posting, request, rows_of, write, write_tables
 
 MILLISECOND, MICROSECOND = timedelta(milliseconds=1), timedelta(microseconds=1)
@@ -32,6 +33,16 @@ def run(spark, tmp_path):
     return run_job
 
 
+@pytest.fixture
+def write_unkeyed_ledger(spark, tmp_path):
+    """Give ``run`` a ledger with nulls in its key, which the declared schema refuses."""
+
+    def write_ledger(rows):
+        spark.createDataFrame(rows, LEDGER.toNullable()).write.parquet(f"{tmp_path}/ledger.parquet")
+
+    return write_ledger
+
+
 def debit(seq_numb, amount, **values):
     return posting(seq_numb, glsign="Db", amt=Decimal(amount), **values)
 
@@ -63,6 +74,53 @@ def test_totals_take_both_end_days_and_open_with_unreal_dates(run):
     ]
 
 
+def test_totals_of_periods_that_touch_overlap_or_repeat(run, cluster_plans):
+    # 2024000 is no date, but its number lies between the two years.
+    days = [2023365, 2024000, 2024001, 2024031, 2024032, 2024033]
+    rows = [posting(n, trdate=day, amt=Decimal(2**n)) for n, day in enumerate(days)]
+    requests = [
+        request(1),
+        request(1),
+        request(2, start_date=20231201, end_date=20231231),
+        request(3, start_date=20240131, end_date=20240201),
+        request(4, start_date=20240201, end_date=20240201),
+        request(5, start_date=20230101, end_date=20230131),
+    ]
+    assert run(balances.statement_totals, ledger=[*rows, rows[4]], requests=requests) == [
+        (1, 7, 3, 2, 0, 12, 15),
+        (1, 7, 3, 2, 0, 12, 15),
+        (2, 7, 0, 1, 0, 1, 1),
+        (3, 7, 7, 3, 0, 40, 47),
+        (4, 7, 15, 2, 0, 32, 47),
+        (5, 7, 0, 0, 0, 0, 0),
+    ]
+
+
+def test_totals_skip_null_accounts_and_add_null_dates_to_the_first_day(run, write_unkeyed_ledger):
+    rows = [
+        posting(1, tracct=None),
+        posting(2, trdate=None),
+        posting(3, amt=None),
+        posting(4, glsign=None),
+        posting(5, tracct=2, trdate=None),
+        posting(6, tracct=2, trdate=2024032),
+    ]
+    write_unkeyed_ledger(rows)
+    requests = [request(1), request(2, acctno=2), request(3, acctno=None)]
+    assert run(balances.statement_totals, requests=requests) == [
+        (1, 7, 0, 3, 0, 10, 10),
+        (2, 7, 0, 0, 0, 0, 0),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("rows", "requests", "totals"),
+    [([posting(1)], [], []), ([], [request(1)], [(1, 7, 0, 0, 0, 0, 0)])],
+)
+def test_totals_of_an_empty_table(run, rows, requests, totals):
+    assert run(balances.statement_totals, ledger=rows, requests=requests) == totals
+
+
 def test_running_balances_start_before_the_period(run):
     lines = run(balances.statement_running_balances, ledger=AROUND_JANUARY, requests=[request(1)])
     assert lines == [

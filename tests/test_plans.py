@@ -20,7 +20,16 @@ from ledgerleaf.plans import (
     tracking,
     upkeep,
 )
-from tests.support import NOON, hash_shuffles, plan_of, posting, request, settings, write_tables
+from tests.support import (
+    NOON,
+    hash_shuffles,
+    plan_of,
+    posting,
+    request,
+    rows_moved,
+    settings,
+    write_tables,
+)
 
 
 def columns_read(plan):
@@ -86,6 +95,46 @@ def test_the_accounts_and_dates_of_a_few_requests_reach_the_scan(spark, tmp_path
     assert "GreaterThanOrEqual(trdate,2024001), LessThanOrEqual(trdate,2024060)" in plan
 
 
+def test_the_totals_of_a_few_requests_read_their_accounts_and_shuffle_no_posting(spark, tmp_path):
+    requests = [request(1, acctno=5), request(2, acctno=9)]
+    tables = write_tables(tmp_path, ledger=[posting(1, tracct=5)], requests=requests)
+    plan = plan_of(balances.statement_totals(spark, tables))
+    assert "In(tracct, [5,9])" in plan
+    assert not re.search(r"\) Exchange\nInput .*amt#", plan)
+
+
+# A posting on each of 100 accounts on each of the first 60 days of 2024.
+DAILY_POSTINGS = [
+    posting(1, tracct=account, trdate=2024001 + day) for day in range(60) for account in range(100)
+]
+
+
+def test_totals_shuffle_the_days_of_an_account_once(spark, tmp_path):
+    requests = [request(account, acctno=account, end_date=20240229) for account in range(100)]
+    tables = write_tables(tmp_path, ledger=DAILY_POSTINGS, requests=requests)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}), rows_moved(spark) as moved:
+        totals = balances.statement_totals(spark, tables).collect()
+    assert [row.line_count for row in totals] == [60] * 100
+    assert moved["shuffled"] < 1.2 * len(DAILY_POSTINGS)
+    assert moved["read"] < 1.2 * len(DAILY_POSTINGS)
+
+
+def test_adaptive_execution_splits_the_postings_of_a_hot_account_for_its_totals(spark, tmp_path):
+    for part in range(4):
+        numbers = range(part * 3000, (part + 1) * 3000)
+        write_tables(tmp_path, ledger=[posting(n, tracct=n % 2 * n, amt=n) for n in numbers])
+    tables = write_tables(tmp_path, requests=[request(n, acctno=n) for n in range(2000)])
+    scaled_down = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    }
+    with settings(spark, scaled_down):
+        totals = balances.statement_totals(spark, tables)
+        assert max(row.line_count for row in totals.collect()) == 6000
+    assert re.search(r"Join\(skew=true\).*\nLeft keys .*tracct", plan_of(totals))
+
+
 @pytest.fixture(scope="module")
 def crowded(tmp_path_factory):
     """Tables of several files, in which half the rows name one account, customer or job."""
