@@ -14,6 +14,7 @@ from ledgerleaf.functions.dates import (
 from ledgerleaf.functions.money import is_payment, payee_text
 from ledgerleaf.operators.ordered import so_far
 from ledgerleaf.sources.tables import Tables, read_table
+from ledgerleaf.workspace import materialize
 
 _WEEK_SECONDS = 7 * SECONDS_PER_DAY
 
@@ -54,6 +55,17 @@ def dormant_account_reactivations(
     )
 
 
+def _mark_single_accounts(customers: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The customers who own accounts, with ``has_one_account``. Repeated rows count as several.
+
+    The result is written aside, so that a later join with the accounts gets shuffles of its own.
+    Only then can Spark split a customer who has very many.
+    """
+    counted = customers.join(accounts.groupBy("cifno").count(), "cifno")
+    has_one_account = F.sum("count").over(Window.partitionBy("cifno")) == 1
+    return materialize(counted.withColumn("has_one_account", has_one_account).drop("count"))
+
+
 def daily_turnover_over_profile(spark: SparkSession, tables: Tables) -> DataFrame:
     """The days on which a customer moved more, over all accounts, than they declared as normal.
 
@@ -67,8 +79,9 @@ def daily_turnover_over_profile(spark: SparkSession, tables: Tables) -> DataFram
             "daily_limit"
         ),
     )
-    owners = read_table(spark, tables, "accounts").join(
-        limits.where(F.col("daily_limit") > 0), "cifno"
+    accounts = read_table(spark, tables, "accounts")
+    owners = accounts.join(
+        _mark_single_accounts(limits.where(F.col("daily_limit") > 0), accounts), "cifno"
     )
     account_days = (
         read_table(spark, tables, "ledger")
@@ -79,6 +92,8 @@ def daily_turnover_over_profile(spark: SparkSession, tables: Tables) -> DataFram
     )
     return (
         account_days.join(owners, "acctno")
+        # The turnover of an only account is final, so its normal days need no further shuffle.
+        .where(~F.col("has_one_account") | (F.col("turnover") > F.col("daily_limit")))
         .groupBy("cifno", "txn_day")
         .agg(
             F.sum("turnover").alias("turnover"),

@@ -17,7 +17,7 @@ from ledgerleaf.plans import (
     tracking,
     upkeep,
 )
-from ledgerleaf.sources.schemas import LEDGER
+from ledgerleaf.sources.schemas import SCHEMAS
 from tests.support import NOON, NOON_MS, posting, request, rows_of, write, write_tables
 
 MILLISECOND, MICROSECOND = timedelta(milliseconds=1), timedelta(microseconds=1)
@@ -34,13 +34,15 @@ def run(spark, tmp_path):
 
 
 @pytest.fixture
-def write_unkeyed_ledger(spark, tmp_path):
-    """Give ``run`` a ledger with nulls in its key, which the declared schema refuses."""
+def write_unkeyed(spark, tmp_path):
+    """Give ``run`` tables with nulls in their keys, which the declared schemas refuse."""
 
-    def write_ledger(rows):
-        spark.createDataFrame(rows, LEDGER.toNullable()).write.parquet(f"{tmp_path}/ledger.parquet")
+    def write_rows(**tables):
+        for name, rows in tables.items():
+            table = spark.createDataFrame(rows, SCHEMAS[name].toNullable())
+            table.write.parquet(f"{tmp_path}/{name}.parquet")
 
-    return write_ledger
+    return write_rows
 
 
 def debit(seq_numb, amount, **values):
@@ -96,7 +98,7 @@ def test_totals_of_periods_that_touch_overlap_or_repeat(run, cluster_plans):
     ]
 
 
-def test_totals_skip_null_accounts_and_add_null_dates_to_the_first_day(run, write_unkeyed_ledger):
+def test_totals_skip_null_accounts_and_add_null_dates_to_the_first_day(run, write_unkeyed):
     rows = [
         posting(1, tracct=None),
         posting(2, trdate=None),
@@ -105,7 +107,7 @@ def test_totals_skip_null_accounts_and_add_null_dates_to_the_first_day(run, writ
         posting(5, tracct=2, trdate=None),
         posting(6, tracct=2, trdate=2024032),
     ]
-    write_unkeyed_ledger(rows)
+    write_unkeyed(ledger=rows)
     requests = [request(1), request(2, acctno=2), request(3, acctno=None)]
     assert run(balances.statement_totals, requests=requests) == [
         (1, 7, 0, 3, 0, 10, 10),
@@ -374,6 +376,40 @@ def test_turnover_must_exceed_the_limit(run):
     ) == [("C1", date(2024, 1, 15), Decimal("100.01"), 100, 2, 2)]
 
 
+def test_turnover_counts_an_account_as_often_as_it_or_its_owner_is_listed(run):
+    owners = [(1, "C1"), (2, "C2"), (2, "C2"), (3, "C3"), (4, "C4"), (1, "C4"), (5, "C5")]
+    limits = [("C1", "10"), ("C2", "10"), ("C3", "10"), ("C3", "15"), ("C4", "10"), ("C5", "9")]
+    day = date(2024, 1, 15)
+    assert run(
+        monitoring.daily_turnover_over_profile,
+        ledger=[posting(1, tracct=account) for account in range(1, 6)],
+        accounts=[{"acctno": account, "cifno": cifno} for account, cifno in owners],
+        demography=[{"cifno": cifno, "trx_normal_harian": limit} for cifno, limit in limits],
+    ) == [
+        ("C2", day, 20, 10, 2, 2),
+        ("C3", day, 20, 15, 2, 2),
+        ("C4", day, 20, 10, 2, 2),
+        ("C5", day, 10, 9, 1, 1),
+    ]
+
+
+def test_turnover_skips_null_keys_null_limits_and_unreal_dates(run, write_unkeyed):
+    rows = [posting(1, tracct=account) for account in (1, 2, 3, None)]
+    owners = [(1, "C1"), (None, "C1"), (2, None), (3, "C3")]
+    limits = [("C1", "5"), (None, "5"), ("C3", None)]
+    write_unkeyed(
+        ledger=[*rows, posting(2, trdate=None), posting(3, trdate=2023366)],
+        accounts=[{"acctno": account, "cifno": cifno} for account, cifno in owners],
+        demography=[{"cifno": cifno, "trx_normal_harian": limit} for cifno, limit in limits],
+    )
+    assert run(monitoring.daily_turnover_over_profile) == [("C1", date(2024, 1, 15), 10, 5, 1, 1)]
+
+
+def test_no_turnover_is_flagged_without_customers(run):
+    tables = {"ledger": [posting(1)], "accounts": [], "demography": []}
+    assert run(monitoring.daily_turnover_over_profile, **tables) == []
+
+
 def test_a_standing_payment_takes_three_months_in_a_row(run):
     days = [2023334, 2023335, 2023365, 2024031, 2024061, 2024092]
     rows = [debit(n, 50, trdate=day, eftacc="X9" + " " * n) for n, day in enumerate(days)]

@@ -119,6 +119,20 @@ def test_totals_shuffle_the_days_of_an_account_once(spark, tmp_path):
     assert moved["read"] < 1.2 * len(DAILY_POSTINGS)
 
 
+def test_normal_days_of_an_only_account_are_not_shuffled_by_customer(spark, tmp_path):
+    # Each account moves 10 a day, which is too much only for the first customer.
+    tables = write_tables(
+        tmp_path,
+        ledger=DAILY_POSTINGS,
+        accounts=[{"acctno": n, "cifno": f"C{n}"} for n in range(100)],
+        demography=[{"cifno": f"C{n}", "trx_normal_harian": str(9 + n)} for n in range(100)],
+    )
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}), rows_moved(spark) as moved:
+        days = monitoring.daily_turnover_over_profile(spark, tables).collect()
+    assert [day.cifno for day in days] == ["C0"] * 60
+    assert moved["shuffled"] < 2.2 * len(DAILY_POSTINGS)
+
+
 def test_adaptive_execution_splits_the_postings_of_a_hot_account_for_its_totals(spark, tmp_path):
     for part in range(4):
         numbers = range(part * 3000, (part + 1) * 3000)
